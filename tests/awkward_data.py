@@ -158,8 +158,11 @@ class _Maker:
         values = ["" if value is None else str(value) for value in row.values()]
         values[0], values[-1] = (self.mostly(value, ODD_NUMBERS) or "" for value in (values[0], values[-1]))
         values = self.mostly(values, [values[:-1], [*values, ""], [""] * len(values), list(row), [], [" "]])
-        must_quote = [bool(set(value) & set('",')) or self.rng.random() < 0.05 for value in values]
-        return ",".join('"' + value.replace('"', '""') + '"' if quote else value for value, quote in zip(values, must_quote))
+        return ",".join(map(self.csv_field, values))
+
+    def csv_field(self, value):
+        is_quoted = set(value) & set('",') or self.rng.random() < 0.05
+        return '"' + value.replace('"', '""') + '"' if is_quoted else value
 
     def files(self, suffix, make_record, header_only=None):
         """Return lines of oddly named files, with gaps in their numbers and one file spread over loads."""

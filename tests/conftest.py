@@ -3,12 +3,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
 from vidlake.session import build_session
 
+# Every example runs Spark jobs, so there are few, and always the same.
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

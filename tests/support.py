@@ -4,11 +4,16 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from vidlake.schemas import USER_FIELDS, VIDEO_FIELDS
+from vidlake.sources.storage import Storage
 from vidlake.sql_definitions import query_sql
 
 OPEN_END = datetime(2100, 12, 25, 5, 30)
@@ -50,6 +55,13 @@ def user(user_id, **changed):
     return {"seq": user_id or 0, **person, "subscription": "1", "categories": "art", **changed}
 
 
+def frame(spark, rows, schema):
+    """Build a DataFrame from tuples or dicts, through Arrow so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def write_dataset(folder, **tables):
     """Write rows, given as dicts, as the raw tables. Tables that are not named stay empty."""
     for name, columns in _TABLES.items():
@@ -65,6 +77,33 @@ def write_file(path, *lines):
     return str(path)
 
 
+def land(folder, user_times, video_times, prefix=""):
+    """Deliver one file per entity: changes to user 1, and videos of theirs whose id is their creation time."""
+    users = [f"1,Ann,Lee,a@example.test,US,1,art,{time}" for time in user_times]
+    videos = [f"{time},Clip,https://example.test/v,{time},1,0" for time in video_times]
+    write_file(folder / "users" / f"{prefix}users.csv", ",".join([*USER_FIELDS, "timestamp"]), *users)
+    write_file(folder / "videos" / f"{prefix}videos.csv", ",".join(VIDEO_FIELDS), *videos)
+    write_file(folder / "events" / f"{prefix}events.jsonl", '{"user_id":1}')
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def stopping_before(target_part):
+    """Let jobs die just before they commit or move anything to a path that contains ``target_part``."""
+    move = Storage.move
+
+    def move_or_die(storage, source, target):
+        if target_part in target:
+            raise Stopped(target)
+        move(storage, source, target)
+
+    with mock.patch.object(Storage, "move", move_or_die):
+        yield
+
+
 def run_sql(data_dir, name):
     """Return the column names and rows of a SQL definition or step."""
     with duckdb.connect() as connection:

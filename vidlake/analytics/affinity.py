@@ -17,12 +17,11 @@ from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
 from vidlake.operators.tagging import created_videos, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
-from vidlake.workspace import checkpointed
 
 _FOREVER = 2**63 - 1
 
 
-def likes_of_others(log: DataFrame) -> DataFrame:
+def exclude_own_videos(log: DataFrame) -> DataFrame:
     """Count the distinct likes (``n_likes``) of each user on each video that they did not create."""
     return (
         distinct_events(log, ["like", "created"])
@@ -40,11 +39,24 @@ def exact_affinity(log: DataFrame, profiles: DataFrame) -> DataFrame:
     Each category is looked up by video and tag. No video's tags are gathered into a list, so the
     cost of a like follows its user's few categories and not the tags piled on a popular video.
     """
-    likes = skew_join(likes_of_others(log), created_videos(log), ["video_id"], "left_semi")
+    likes = skew_join(exclude_own_videos(log), created_videos(log), ["video_id"], "left_semi")
     tags = given_tags(log).withColumn("is_match", F.lit(True))
     return _tally_any(skew_join(_per_category(likes, profiles), tags, ["video_id", "tag"], "left"), likes.columns)
 
 
+def likes_by_others(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who liked which video how often, leaving out creators' likes of their own videos."""
+    return exclude_own_videos(read_log(spark, data_dir))
+
+
+def likes_with_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the counted likes beside the user's categories and the video's tags, to explain a user's counts."""
+    log = read_log(spark, data_dir)
+    profiles = read_profiles(spark, data_dir).select("user_id", "categories")
+    likes = skew_join(skew_join(exclude_own_videos(log), profiles, ["user_id"]), tag_texts(log), ["video_id"])
+    return likes.select("user_id", "video_id", "n_likes", "categories", "tags")
+
+
 def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, count the likes of other people's videos that do and do not match their categories."""
     return exact_affinity(read_log(spark, data_dir), read_profiles(spark, data_dir)).orderBy("user_id")
@@ -52,9 +64,7 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_affinity_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag affinity where a category matches anywhere inside the video's comma-joined tags."""
-    log = read_log(spark, data_dir)
-    profiles = read_profiles(spark, data_dir).select("user_id", "categories")
-    likes = skew_join(skew_join(likes_of_others(log), profiles, ["user_id"]), tag_texts(log), ["video_id"])
+    likes = likes_with_interests(spark, data_dir)
     return _tally(likes.withColumn("is_match", any_category_within(F.col("categories"), F.col("tags"))))
 
 
@@ -80,7 +90,7 @@ def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(True).alias("value"),
     )
     probes = _per_category(likes, read_profiles(spark, data_dir))
-    judged = lookup_at(probes, checkpointed(periods), ["video_id", "tag"], F.col("timestamp"), "is_match")
+    judged = lookup_at(probes, periods, ["video_id", "tag"], F.col("timestamp"), "is_match")
     return _tally_any(judged, likes.columns)
 
 

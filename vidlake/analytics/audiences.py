@@ -89,7 +89,8 @@ def _similar_pairs(likes: DataFrame) -> DataFrame:
         both_sizes.alias("both_sizes"),
     )
 
-    likers = fan_out_join(checkpointed(hopeful), likes.select(F.col("video_id").alias("smaller"), "user_id"), ["smaller"])
+    likes_of_smaller = likes.select(F.col("video_id").alias("smaller"), "user_id")
+    likers = fan_out_join(checkpointed(hopeful), likes_of_smaller, ["smaller"])
     return (
         skew_join(likers, likes.select("video_id", "user_id"), ["video_id", "user_id"], "left_semi")
         .groupBy("smaller", "video_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.numbers import floor_div
+from vidlake.functions.tags import join_tags
 from vidlake.functions.times import day_to_date, epoch_day, to_utc
 from vidlake.operators.events import clean_arrivals, clean_events, distinct_events, flatten_events, is_type
 from vidlake.operators.joins import skew_join
@@ -38,6 +39,11 @@ def like_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_likes_over_time(read_log(spark, data_dir)).orderBy("bucket")
 
 
+def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the log as one flat row per distinct event, unvalidated, with its tags joined by commas."""
+    return distinct_events(read_log(spark, data_dir)).withColumn("tags", join_tags(F.col("tags")))
+
+
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five events that landed first, in an order that does not depend on the files."""
     shown = ["landed_at", "timestamp", "user_id", "video_id", "event"]
@@ -132,7 +138,7 @@ def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the users who were first active in each week through the later weeks.
 
-    A user's set of weeks is bounded by the calendar, however many events they have.
+    The window sees a user's distinct weeks, which the calendar bounds however many events they have.
     """
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import with_running_total
 from vidlake.sources.dataset import read_log
 from vidlake.sources.tables import replace_output
-from vidlake.workspace import checkpointed, new_folder
+from vidlake.workspace import checkpointed, measured, new_folder
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -81,15 +83,23 @@ def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(F.min("timestamp").alias("created"))
     )
     tags = given.select("video_id", "tag").dropna()
-    videos = given.groupBy("video_id").agg(F.min("created").alias("created"), F.count("tag").alias("n_tags"))
+    has_many_tags = F.col("n_tags") > MANY_TAGS
+    videos, found = measured(
+        given.groupBy("video_id").agg(F.min("created").alias("created"), F.count("tag").alias("n_tags")),
+        n_crowded=F.count_if(has_many_tags),
+    )
     delays = (
         skew_join(clean_events(log, ["like"]), videos, ["video_id"])
         .withColumn("delay", F.col("timestamp") - F.col("created"))
         .where(F.col("delay") >= 0)
     )
-    has_many_tags = F.col("n_tags") > MANY_TAGS
-    by_tag = _summarise(skew_join(delays.where(~has_many_tags), tags, ["video_id"]), "tag")
-    by_video = skew_join(tags, _summarise(delays.where(has_many_tags), "video_id"), ["video_id"])
+    tag_delays = skew_join(delays.where(~has_many_tags), tags, ["video_id"])
+    if not found["n_crowded"]:
+        quantiles = [F.col("points")[index].alias(name) for index, name in enumerate(QUANTILES)]
+        return _summarise(tag_delays, "tag", QUANTILES.values()).select("tag", "n_likes", *quantiles)
+    even_ranks = [(step + 1) / SUMMARY_POINTS for step in range(SUMMARY_POINTS)]
+    by_tag = _summarise(tag_delays, "tag", even_ranks)
+    by_video = skew_join(tags, _summarise(delays.where(has_many_tags), "video_id", even_ranks), ["video_id"])
     return _merged_quantiles(by_tag.unionByName(by_video.drop("video_id")))
 
 
@@ -121,10 +131,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _summarise(delays: DataFrame, key: str) -> DataFrame:
-    """Reduce each key's delays to their number and evenly ranked ``points``."""
-    ranks = F.expr(f"array({', '.join(f'{(step + 1) / SUMMARY_POINTS}D' for step in range(SUMMARY_POINTS))})")
-    points = F.percentile_approx("delay", ranks, SUMMARY_ACCURACY)
+def _summarise(delays: DataFrame, key: str, ranks: Iterable[float]) -> DataFrame:
+    """Reduce each key's delays to their number and the ``points`` at some ranks between 0 and 1."""
+    points = F.percentile_approx("delay", list(ranks), SUMMARY_ACCURACY)
     return delays.groupBy(key).agg(F.count("*").alias("n_likes"), points.alias("points"))
 
 

@@ -34,7 +34,8 @@ def count_early_likes(creations: DataFrame, likes: DataFrame) -> DataFrame:
         [*by_video, "timestamp"],
     )
     early_likes = F.col("likes_ahead") - F.col("own_likes")
-    first_by_other = F.when(F.col("first.user") != F.col("user_id"), F.col("first.timestamp")).otherwise(F.col("second_liker"))
+    first_is_own = F.col("first.user") == F.col("user_id")
+    first_by_other = F.when(first_is_own, F.col("second_liker")).otherwise(F.col("first.timestamp"))
     return counts.select(
         "video_id",
         F.col("user_id").alias("creator_id"),

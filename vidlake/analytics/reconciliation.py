@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.operators.joins import skew_join, without_rows
+from vidlake.operators.users import upsert_users
 from vidlake.schemas import USER_FIELDS
 from vidlake.sources.dataset import read_table, read_user_rows
 
@@ -19,6 +20,11 @@ def superseded_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(snapshot, updated, ["id"], "left_semi").select(snapshot.columns)
 
 
+def upserted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the update file to the snapshot, and show from which ``source`` and row each user comes."""
+    return upsert_users(read_user_rows(spark, data_dir))
+
+
 def union_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each different row of the snapshot and the update file once."""
     return read_user_rows(spark, data_dir).select(*USER_FIELDS).distinct()

@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
+    SELECT DISTINCT id,
+           translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address
     FROM (
         SELECT id, email FROM site_users UNION ALL SELECT id, email FROM user_updates
         UNION ALL SELECT id, email FROM user_changes UNION ALL SELECT id, email FROM stored_users

@@ -8,7 +8,8 @@ WITH states AS (
 SELECT id, make_timestamp(min("timestamp") * 1000000) AS started_at, make_timestamp(next_stop * 1000000) AS ended_at,
        next_stop - min("timestamp") AS seconds
 FROM (
-    SELECT *, min(if(subscription = '0', "timestamp", NULL)) OVER (PARTITION BY id ORDER BY "timestamp" DESC) AS next_stop
+    SELECT *, min(if(subscription = '0', "timestamp", NULL)) OVER (PARTITION BY id ORDER BY "timestamp" DESC)
+              AS next_stop
     FROM states
 )
 WHERE subscription = '1'

@@ -106,7 +106,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if n_baskets < needed:
         return empty_rows(spark, "tags STRING, n_tags INT, n_videos BIGINT, support DOUBLE")
-    # The miner takes a share and rounds its count up; half a basket less lands on ``needed`` exactly.
+    # The miner takes the ceiling of share times baskets; half a basket less lands on ``needed`` exactly.
     itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
     return itemsets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items"), CATEGORY_SEPARATOR).alias("tags"),

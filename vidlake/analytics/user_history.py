@@ -59,7 +59,7 @@ def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_table(spark, data_dir, "stored_users")
     final_month = F.lit(versions.agg(F.max(_month(F.col("effective_start")))).first()[0]).cast("int")
     instant = F.expr("INTERVAL 1 MICROSECOND")
-    month = F.col("month")
+    month_start = F.make_date(F.floor(F.col("month") / 12), F.pmod("month", 12) + 1, F.lit(1))
     return (
         versions.select(
             "id",
@@ -76,7 +76,7 @@ def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("version")["country"].alias("country"))
         .groupBy("month", "country")
         .agg(F.count("*").alias("n_users"))
-        .select(F.make_date(F.floor(month / 12), F.pmod(month, 12) + 1, F.lit(1)).alias("month_start"), "country", "n_users")
+        .select(month_start.alias("month_start"), "country", "n_users")
     )
 
 

@@ -6,7 +6,6 @@ to null fails. Values are never trimmed or case-folded.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from functools import cache
 

@@ -1,7 +1,4 @@
--- Reads staged_changes.
-SELECT *, try(make_timestamp("timestamp" * 1000000)) AS effective_start
-FROM staged_changes
-WHERE id IS NOT NULL AND fname IS NOT NULL AND lname IS NOT NULL AND country IS NOT NULL
-  AND (email IS NULL OR regexp_matches(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+.[A-Za-z]{2,6}'))
-  AND (subscription IS NULL OR subscription IN ('0', '1'))
-  AND "timestamp" >= 0 AND "timestamp" < epoch(TIMESTAMP '2100-12-25 05:30:00')
+-- uses: judged_changes
+SELECT * EXCLUDE (failed_rules), try(make_timestamp("timestamp" * 1000000)) AS effective_start
+FROM judged_changes
+WHERE failed_rules = ''

@@ -18,35 +18,44 @@ SIGNALS = (
     "comments",
     "busiest_minute",
     "longest_day_hours",
-    "tag_edits",
+    "edits_per_video",
     "foreign_tag_edits",
     "profile_changes",
     "extra_emails",
     "extra_countries",
 )
-# Added to each signal's variance, so that one that is nearly always zero cannot dominate.
-VARIANCE_FLOOR = 0.1
+# A signal that is nearly always zero has almost no variance, which would make a single occurrence
+# look extreme. This much is added to its variance, in proportion to its share of zeros.
+SPARSE_VARIANCE = 0.1
+# Added to every variance, so that the covariance can always be inverted.
+RIDGE = 1e-3
 # Under a normal distribution in nine dimensions, one account in 25,000 would lie further out.
 UNUSUAL_DISTANCE = 6.0
 
+_COUNTED = {
+    "likes": ["like"],
+    "comments": ["commented"],
+    "creations": ["created"],
+    "tag_edits": ["add_tags", "remove_tags"],
+}
+
 
 def account_signals(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """Count each of ``SIGNALS`` for every user with a clean event or a profile change."""
+    """Measure each of ``SIGNALS`` for every user with a clean event or a profile change."""
     minute = F.col("minute")
     activity = (
         clean_events(log)
         .groupBy("user_id", floor_div(F.col("timestamp"), 60).alias("minute"))
         .agg(
             F.count("*").alias("busiest_minute"),
-            F.count_if(is_type("like")).alias("likes"),
-            F.count_if(is_type("commented")).alias("comments"),
-            F.count_if(is_type("add_tags", "remove_tags")).alias("tag_edits"),
+            *[F.count_if(is_type(*types)).alias(name) for name, types in _COUNTED.items()],
         )
         .withColumn("hour_bit", F.call_function("shiftleft", F.lit(1), (minute * 60 % DAY / HOUR).cast("int")))
         .groupBy("user_id", floor_div(minute * 60, DAY))
         .agg(*_rolled_up(), F.bit_count(F.bit_or("hour_bit")).alias("hours"))
         .groupBy("user_id")
         .agg(*_rolled_up(), F.max("hours").cast("bigint").alias("longest_day_hours"))
+        .withColumn("edits_per_video", F.col("tag_edits") / (F.col("creations") + 1))
     )
     meddling = count_foreign_edits(log).groupBy("user_id").agg(
         F.sum(F.col("n_adds") + F.col("n_removes")).alias("foreign_tag_edits")
@@ -60,7 +69,8 @@ def account_signals(log: DataFrame, changes: DataFrame) -> DataFrame:
             F.greatest(F.count_distinct("country") - 1, F.lit(0)).alias("extra_countries"),
         )
     )
-    return activity.join(meddling, "user_id", "left").join(churn, "user_id", "full").fillna(0).select("user_id", *SIGNALS)
+    signals = activity.join(meddling, "user_id", "left").join(churn, "user_id", "full")
+    return signals.fillna(0).select("user_id", *SIGNALS)
 
 
 def score_accounts(signals: DataFrame) -> DataFrame:
@@ -84,7 +94,7 @@ def score_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rolled_up() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in ("likes", "comments", "tag_edits")]
+    sums = [F.sum(name).alias(name) for name in _COUNTED]
     return [*sums, F.max("busiest_minute").alias("busiest_minute")]
 
 
@@ -95,14 +105,15 @@ def _fit_normal(signals: DataFrame) -> tuple[Column, Column]:
     moments = signals.agg(
         F.array(*[F.avg(value) for value in values]),
         F.array(*[F.avg(values[row] * values[column]) for row, column in zip(rows, columns)]),
+        F.array(*[F.avg((F.col(name) == 0).cast("int")) for name in SIGNALS]),
     ).first()
-    means, products = (np.nan_to_num(np.array(moment, dtype=float)) for moment in moments)
-    covariance = VARIANCE_FLOOR * np.eye(len(values))
+    means, products, zero_shares = (np.nan_to_num(np.array(moment, dtype=float)) for moment in moments)
+    covariance = np.diag(SPARSE_VARIANCE * zero_shares + RIDGE)
     covariance[rows, columns] += products - means[rows] * means[columns]
 
     offsets = [value - float(mean) for value, mean in zip(values, means)]
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [sum(float(whitening[row, column]) * offsets[column] for column in range(row + 1)) for row in range(len(values))]
+    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(covariance))).tolist()
+    axes = [sum(weight * offset for weight, offset in zip(weights, offsets) if weight) for weights in whitening]
     excesses = [
         F.struct((offset / float(deviation)).alias("excess"), F.lit(name).alias("signal"))
         for name, offset, deviation in zip(SIGNALS, offsets, np.sqrt(covariance.diagonal()))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.models.linear import fit_probability, is_held_out
+from vidlake.operators.events import like_pairs
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import first_per_key
-from vidlake.operators.tagging import liked_tags
+from vidlake.operators.tagging import catalogue_tags, liked_tags
 from vidlake.operators.users import interests
 from vidlake.sources.dataset import read_log, read_profiles
-from vidlake.workspace import checkpointed, measured
+from vidlake.workspace import checkpointed, concurrently, measured
 
 
 def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,28 +22,34 @@ def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     regression learns from the training users how likely a candidate is to be listed, given how much
     the user likes it and how common it is. A user without candidates gets the commonest category.
     """
-    profiles = checkpointed(read_profiles(spark, data_dir).select("user_id", "categories"))
+    log = read_log(spark, data_dir)
+    inputs = [like_pairs(log), catalogue_tags(log), read_profiles(spark, data_dir).select("user_id", "categories")]
+    likes, tags, profiles = concurrently(spark, checkpointed, inputs)
     listed = interests(profiles.where(~is_held_out("user_id")))
     categories, overall = measured(
         listed.groupBy("tag").agg(F.count("*").alias("n_listing")),
         commonest=F.max_by("tag", F.struct("n_listing", "tag")),
     )
-    tastes = checkpointed(liked_tags(read_log(spark, data_dir)))
-    users = tastes.groupBy("user_id").agg(F.sum("n_videos").alias("n_total"), F.max("n_videos").alias("n_top"))
-    users = checkpointed(users.join(profiles, "user_id", "left_semi"))
-    reach = tastes.groupBy("tag").agg(F.count("*").alias("n_liking")).join(categories, "tag")
-    candidates = checkpointed(skew_join(skew_join(tastes, reach, ["tag"]), users, ["user_id"]))
+    candidates = checkpointed(_candidates(likes, tags, categories))
 
     training = skew_join(candidates, listed.select("user_id").distinct(), ["user_id"], "left_semi")
     training = training.join(listed.withColumn("is_listed", F.lit(True)), ["user_id", "tag"], "left")
-    features = [
-        F.col("n_videos") / F.col("n_top"),
-        *[F.log(count) for count in ("n_videos", "n_total", "n_listing", "n_liking")],
-    ]
+    features = [F.col("n_videos") / F.col("n_top"), *map(F.log, ["n_videos", "n_top", "n_listing", "n_liking"])]
     chance = fit_probability(training, features, F.col("is_listed").isNotNull())
     best = first_per_key(candidates.withColumn("chance", chance), ["user_id"], [F.desc("chance"), "tag"])
+
+    tagged_likes = skew_join(likes, tags.select("video_id").distinct(), ["video_id"], "left_semi")
+    users = tagged_likes.select("user_id").distinct().join(profiles, "user_id", "left_semi")
     return users.join(best.select("user_id", "tag"), "user_id", "left").select(
         "user_id",
         is_held_out("user_id").alias("held_out"),
         F.coalesce("tag", F.lit(overall["commonest"])).alias("category"),
     )
+
+
+def _candidates(likes: DataFrame, tags: DataFrame, categories: DataFrame) -> DataFrame:
+    """Count each user's liked videos per category, beside their top count and the category's reach."""
+    tastes = checkpointed(liked_tags(likes, skew_join(tags, categories, ["tag"], "left_semi")))
+    favourites = tastes.groupBy("user_id").agg(F.max("n_videos").alias("n_top"))
+    reach = tastes.groupBy("tag").agg(F.count("*").alias("n_liking")).join(categories, "tag")
+    return skew_join(skew_join(tastes, reach, ["tag"]), favourites, ["user_id"])

@@ -33,15 +33,17 @@ def fit_value(training: DataFrame, features: Sequence[Column], label: Column) ->
 
 
 def _fit(training: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    """Return the fitted linear term, or a constant if the labels offer nothing to learn."""
-    vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
+    """Return the fitted linear term, or a constant if the labels offer nothing to learn.
+
+    Equal examples are counted first, so the solver's passes read one weighted row for all of them.
+    """
+    values = F.array(*[feature.cast("double") for feature in features])
+    counts = training.groupBy(values.alias("features"), label.cast("double").alias("label")).count()
     examples, labels = measured(
-        training.select(vector.alias("features"), label.cast("double").alias("label")),
-        lowest=F.min("label"),
-        highest=F.max("label"),
+        counts.withColumn("features", array_to_vector("features")), lowest=F.min("label"), highest=F.max("label")
     )
     if labels["lowest"] == labels["highest"]:
         return F.lit(labels["lowest"] or 0.0) if family == "gaussian" else F.lit(0.0)
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(examples)
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="count").fit(examples)
     intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in [model.intercept, *model.coefficients])
     return sum((weight * feature.cast("double") for weight, feature in zip(weights, features)), F.lit(intercept))

@@ -32,25 +32,18 @@ def recommend(likes: DataFrame, users: DataFrame, limit: int = BY_LIKES) -> Data
     fill any places left, with negative scores, so a list is short only if no video remains.
     """
     likers = checkpointed(count_likers(likes))
-    neighbours = strongest_overlaps(likes, NEIGHBOURS, MIN_COMMON_LIKERS).join(likers, "video_id")
-    votes = neighbours.select("video_id", "related_id", (F.col("common") / (F.col("likers") + SHRINKAGE)).alias("vote"))
-    own_likes = skew_join(likes, users, ["user_id"], "left_semi")
-    # Decimals add up the same in any order, which keeps ties and ranks repeatable.
-    voted = (
-        skew_join(own_likes, votes, ["video_id"])
-        .groupBy("user_id", F.col("related_id").alias("video_id"))
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).cast("double").alias("score"))
-        .join(likes, ["user_id", "video_id"], "left_anti")
-    )
+    order = [F.desc("score"), "video_id"]
+    voted = checkpointed(top_per_key(_sum_votes(likes, likers, users), ["user_id"], order, limit))
+
+    short_lists = users.join(voted.where(F.col("rank") == limit), "user_id", "left_anti").withColumn("chart", F.lit(0))
     chart = checkpointed(with_position(likers, [], [F.desc("likers"), "video_id"]).withColumn("chart", F.lit(0)))
-    popular = first_unseen(chart, users.withColumn("chart", F.lit(0)), likes, limit)
+    popular = first_unseen(chart, short_lists, likes, limit).withColumn("score", -1 / F.col("likers"))
     scored = (
-        voted.unionByName(popular.select("user_id", "video_id", (-1 / F.col("likers")).alias("score")))
+        voted.unionByName(popular, allowMissingColumns=True)
         .groupBy("user_id", "video_id")
         .agg(F.max("score").alias("score"))
     )
-    ranked = top_per_key(scored, ["user_id"], [F.desc("score"), "video_id"], limit)
-    return ranked.select("user_id", "rank", "video_id", "score")
+    return top_per_key(scored, ["user_id"], order, limit).select("user_id", "rank", "video_id", "score")
 
 
 def recommend_from_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +88,18 @@ def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     charts = checkpointed(with_position(entries, ["chart"], order))
     candidates = first_unseen(charts, follows, seen, BY_CATEGORY).select("user_id", "video_id", "likers").distinct()
     return top_per_key(candidates, ["user_id"], order, BY_CATEGORY).select("user_id", "rank", "video_id", "likers")
+
+
+def _sum_votes(likes: DataFrame, likers: DataFrame, users: DataFrame) -> DataFrame:
+    """Score the neighbours of each user's liked videos, leaving out those that they like already."""
+    # Decimals add up the same in any order, which keeps ties and ranks repeatable.
+    vote = (F.col("common") / (F.col("likers") + SHRINKAGE)).cast("decimal(8,7)")
+    neighbours = strongest_overlaps(likes, NEIGHBOURS, MIN_COMMON_LIKERS).join(likers, "video_id")
+    votes = checkpointed(neighbours.select("video_id", "related_id", vote.alias("vote")))
+    own_likes = skew_join(likes, users, ["user_id"], "left_semi")
+    return (
+        skew_join(own_likes, votes, ["video_id"])
+        .groupBy("user_id", F.col("related_id").alias("video_id"))
+        .agg(F.sum("vote").cast("double").alias("score"))
+        .join(likes, ["user_id", "video_id"], "left_anti")
+    )

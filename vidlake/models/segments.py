@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vidlake.operators.events import like_pairs
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import with_position
-from vidlake.operators.tagging import liked_tags
+from vidlake.operators.tagging import catalogue_tags, liked_tags
 from vidlake.sources.dataset import read_log
 from vidlake.sources.tables import empty_rows
 from vidlake.workspace import checkpointed, counted, new_folder
@@ -27,7 +28,8 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     A user's vector counts their liked videos per tag and is scaled to length 1, so that segments
     reflect what people like and not how much.
     """
-    tastes = checkpointed(liked_tags(read_log(spark, data_dir)))
+    log = read_log(spark, data_dir)
+    tastes = checkpointed(liked_tags(like_pairs(log), catalogue_tags(log)))
     popularity = tastes.groupBy("tag").count()
     vocabulary, n_tags = counted(with_position(popularity, [], [F.desc("count"), "tag"]).select("tag", "position"))
     if not n_tags:
@@ -56,7 +58,8 @@ def _taste_vectors(tastes: DataFrame, dimensions: int) -> DataFrame:
         .select("user_id", "n_tags", _sparse_vector(dimensions).alias("features"))
         .write.parquet(path)
     )
-    return spark.read.schema(StructType.fromDDL("user_id BIGINT, n_tags BIGINT").add("features", VectorUDT())).parquet(path)
+    schema = StructType.fromDDL("user_id BIGINT, n_tags BIGINT").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
 def _sparse_vector(dimensions: int) -> Column:

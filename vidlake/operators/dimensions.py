@@ -45,7 +45,7 @@ def with_adjacent_versions(
 
 
 def revised_versions(dimension: DataFrame, changes: DataFrame, precedence: Order) -> DataFrame:
-    """Return the rows that a batch of changes inserts into the user dimension or alters in it.
+    """Return the rows that a batch of changes inserts into the user dimension (``is_new``) or alters in it.
 
     Each valid change starts a version, even a late one, which splits the version it falls into.
     Among changes to one user in one second the first by ``precedence`` wins, and a stored version
@@ -76,6 +76,7 @@ def revised_versions(dimension: DataFrame, changes: DataFrame, precedence: Order
             is_last.alias("is_active"),
             "effective_start",
             end.alias("effective_end"),
+            "is_new",
         )
     )
 
@@ -131,9 +132,9 @@ def with_creator_key(videos: DataFrame, users: DataFrame) -> DataFrame:
     return found.withColumn("creator_key", F.col("version.user_key")).drop("version")
 
 
-def new_videos(dimension: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Validate and type staged videos, and keep the distinct rows whose id is not stored yet."""
-    typed = valid_rows(uploads, video_rules("warehouse")).select(
+def typed_videos(uploads: DataFrame) -> DataFrame:
+    """Keep the staged videos that meet the warehouse's rules, and type their numeric text."""
+    return valid_rows(uploads, video_rules("warehouse")).select(
         "id",
         "name",
         "url",
@@ -141,4 +142,8 @@ def new_videos(dimension: DataFrame, uploads: DataFrame) -> DataFrame:
         parse_integer(F.col("creator_id")).alias("creator_id"),
         "private",
     )
-    return skew_join(typed, dimension.select("id").distinct(), ["id"], "left_anti").distinct()
+
+
+def new_videos(dimension: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Return the distinct valid, typed uploads whose id is not in the video dimension yet."""
+    return skew_join(typed_videos(uploads), dimension.select("id").distinct(), ["id"], "left_anti").distinct()

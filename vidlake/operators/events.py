@@ -24,14 +24,10 @@ def flatten_events(
     also inside envelopes, and children inherit the log columns in ``keep``. A null child gives a
     row of nulls. A log without an ``events`` column counts as already flat.
     """
-    needed = list(dict.fromkeys([*fields, "event"] if types else fields))
     if "events" in log.columns:
-        if types:
-            log = log.where(F.col("event").isin(*types) | F.col("events.event").isNotNull())
-        children = F.arrays_zip(*[F.col(f"events.{field}").alias(field) for field in needed])
-        log = log.select(*keep, F.inline(F.coalesce(children, F.array(F.struct(*needed)))))
+        log = _open_envelopes(log, list(dict.fromkeys([*fields, "event"])), keep)
     if types:
-        log = log.where(F.col("event").isin(*types))
+        log = log.where(is_type(*types))
     return log.select(*fields, *keep)
 
 
@@ -86,3 +82,17 @@ def is_timely() -> Column:
     """Tell whether an event landed less than a day after it happened, and not before. Never null."""
     landed = epoch_floor(F.col("landed_at"))
     return F.col("timestamp").between(landed - DAY + 1, landed).eqNullSafe(True)
+
+
+def _open_envelopes(log: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Explode only the envelopes; the far more common plain rows pass through without being wrapped.
+
+    The children's fields are picked before the explode, since Spark does not prune through one.
+    """
+    children = ", ".join(f"events.{field}" for field in fields)
+    return (
+        log.selectExpr(*keep, *fields, f"arrays_zip({children}) AS children", "events.event IS NULL AS is_plain")
+        .selectExpr("*", "posexplode_outer(children) AS (index, child)")
+        .where("is_plain OR index IS NOT NULL")
+        .selectExpr(*keep, *[f"IF(is_plain, {field}, child.{field}) AS {field}" for field in fields])
+    )

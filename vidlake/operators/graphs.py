@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
 from vidlake.workspace import broadcast_if_small, checkpointed, counted, measured
 
+STEPS_PER_CHECK = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with the lowest node of its ``component``.
@@ -26,12 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = checkpointed(_small_star(_large_star(links, nodes)))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Return each ``node``'s ``score`` for weighted edges ``source, target, weight``.
 
-    Nodes without outgoing edges spread their score over all nodes. Passes end when the scores move
-    by less than ``tolerance`` in total. Nodes without incoming edges, usually the great majority,
-    all have the same base score, so their edges are summed up once and stay out of the passes.
+    Nodes without outgoing edges spread their score over all nodes. Iteration ends when one step moves
+    the scores by less than ``tolerance`` in total.
+
+    A score is a base, equal for all nodes, plus what the node receives over edges. Most nodes receive
+    nothing, so only the others are iterated, together with one null node that holds the sum of all
+    bases. The edges of the rest are summed up once, as that node's outflow.
     """
     edges = checkpointed(edges)
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
@@ -41,40 +46,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         ends.groupBy("node").agg(F.sum("weight").alias("out"), F.bool_or(F.isnull("weight")).alias("is_target")),
         n_nodes=F.count("*"),
         n_targets=F.count_if("is_target"),
-        n_sinks=F.count_if(F.isnull("out")),
     )
-    n_nodes, n_targets = size["n_nodes"], size["n_targets"]
-    if not n_nodes:
+    if not size["n_nodes"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    flows = checkpointed(_flows(edges, nodes, size["n_nodes"]))
+    mass, is_base = F.col("mass"), F.col("node").isNull()
 
-    # A null source stands for all nodes without incoming edges together.
-    flows = checkpointed(
-        skew_join(edges, nodes.withColumnRenamed("node", "source"), ["source"])
-        .groupBy(F.when(F.col("is_target"), F.col("source")).alias("source"), F.col("target").alias("node"))
-        .agg(F.sum(F.col("weight") / F.col("out")).alias("share"))
-        .transform(skew_join, nodes.select("node", F.isnull("out").alias("is_sink")), ["node"])
-    )
-    base = 1 / n_nodes
-    sunk = size["n_sinks"] * base
-    scores = nodes.where("is_target").select("node", F.isnull("out").alias("is_sink"), F.lit(base).alias("score"))
+    def step(masses: DataFrame) -> DataFrame:
+        senders = broadcast_if_small(masses.select(_sender(F.col("node")), "mass"), size["n_targets"])
+        received = damping * F.sum(F.col("share") * mass) + F.when(is_base, 1 - damping).otherwise(0.0)
+        return skew_join(flows, senders, ["sender"]).groupBy("node").agg(received.alias("mass"))
+
+    masses = flows.select("node").distinct().withColumn("mass", is_base.cast("double"))
     while True:
-        next_base = (1 - damping + damping * sunk) / n_nodes
-        senders = broadcast_if_small(scores.select(F.col("node").alias("source"), "score"), n_targets)
-        sent = skew_join(flows, senders, ["source"], "left").select(
-            "node", "is_sink", (F.col("share") * F.coalesce("score", F.lit(base))).alias("received")
-        )
-        updated, totals = measured(
-            sent.unionByName(scores, allowMissingColumns=True)
-            .groupBy("node", "is_sink")
-            .agg((next_base + damping * F.sum("received")).alias("score"), F.max("score").alias("before")),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-            sunk=F.sum(F.when(F.col("is_sink"), F.col("score")).otherwise(0.0)),
+        for _ in range(STEPS_PER_CHECK - 1):
+            masses = step(masses)
+        before = checkpointed(masses)
+        masses, totals = measured(
+            step(before)
+            .unionByName(before.withColumnRenamed("mass", "before"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max(mass).alias("mass"), F.max("before").alias("before")),
+            moved=F.sum(F.abs(mass - F.col("before"))),
+            bases=F.sum(F.when(is_base, mass)),
         )
-        moved = totals["moved"] + abs(next_base - base) * (n_nodes - n_targets)
-        scores, base, sunk = updated.drop("before"), next_base, totals["sunk"]
-        if moved < tolerance:
-            others = nodes.where(~F.col("is_target")).select("node", F.lit(base).alias("score"))
-            return scores.drop("is_sink").unionByName(others)
+        if totals["moved"] < tolerance:
+            score = totals["bases"] / size["n_nodes"] + F.coalesce(mass, F.lit(0.0))
+            return nodes.join(masses, "node", "left").select("node", score.alias("score"))
 
 
 def bipartite_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
@@ -92,6 +90,28 @@ def bipartite_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
                 return edges
 
 
+def _flows(edges: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """Return the ``share`` of each ``sender``'s mass that goes to each ``node``.
+
+    A node without outgoing edges sends everything to the null node. That one sends along every edge
+    on behalf of all bases, and always to itself, if only nothing, so that it stays in the iteration.
+    """
+    source, nobody = F.col("source"), F.lit(None).cast("bigint")
+    senders = nodes.withColumnRenamed("node", "source")
+    along_edges = skew_join(edges, senders, ["source"]).select(
+        source, "is_target", F.col("target").alias("node"), (F.col("weight") / F.col("out")).alias("share")
+    )
+    to_everyone = senders.select(source, "is_target", nobody, F.isnull("out").cast("double"))
+    shares = along_edges.union(to_everyone)
+    of_bases = shares.groupBy("node").agg((F.sum("share") / n_nodes).alias("share"), _sender(nobody))
+    return shares.where("is_target").select("node", "share", _sender(source)).unionByName(of_bases)
+
+
+def _sender(node: Column) -> Column:
+    """Wrap a node in a struct, in which null equals null, so that the null node joins like any other."""
+    return F.struct(node.alias("node")).alias("sender")
+
+
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Give each node the lowest node around it. It is settled as a star's centre or a plain leaf."""
     ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")

@@ -8,32 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
-from vidlake.workspace import broadcast_if_small, counted
+from vidlake.operators.ordered import top_per_key
+from vidlake.workspace import broadcast_if_small, measured
 
-SHORT_HISTORY = 128
+LONG_HISTORY = 600
 
 
 def lookup_at(
-    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], at: Column, name: str
+    probes: DataFrame, intervals: DataFrame, keys: Sequence[str], at: Column, name: str, long: int = LONG_HISTORY
 ) -> DataFrame:
-    """Add to each probe the greatest ``value`` among its key's intervals that cover ``at``.
+    """Add to each probe, as ``name``, the greatest ``value`` among its key's intervals that cover ``at``.
 
     ``intervals`` has the keys, the BIGINT bounds ``first`` and ``last``, both included, and an
     orderable ``value``. No probe is lost or multiplied; one that nothing covers gets null.
 
     A join on the key with a range filter compares every probe with every interval of its key, which
     is quadratic for a busy account. So only short histories are scanned, as one small array per key.
-    Long ones are searched through aligned time blocks, in at most 64 steps per distinct probe.
+    A key with ``long`` intervals or more is searched, over all of them, through aligned time blocks,
+    in at most 64 steps per distinct probe.
     """
     intervals = intervals.where(F.col("first") <= F.col("last"))
     probes = probes.withColumn("_at", at)
-    sizes = intervals.groupBy(*keys).count()
-    long_keys, n_long = counted(sizes.where(F.col("count") > SHORT_HISTORY).select(*keys))
-    if not n_long:
-        return _scan_histories(probes, intervals, keys, name).drop("_at")
+    # The limit only keeps a long history from being gathered; it is recognised by reaching the limit.
+    whole_history = F.when(F.count("*") < long, F.collect_list(F.struct("value", "first", "last")))
+    histories, found = measured(
+        top_per_key(intervals, keys, ["first"], long).groupBy(*keys).agg(whole_history.alias("_history")),
+        n_long=F.count_if(F.isnull("_history")),
+    )
+    covering = F.filter("_history", lambda interval: F.col("_at").between(interval["first"], interval["last"]))
+    greatest = F.array_max(covering)["value"].alias(name)
+    scanned = skew_join(probes, histories, keys, "left").select(*probes.columns, greatest)
+    if not found["n_long"]:
+        return scanned.drop("_at")
 
-    long_keys = broadcast_if_small(long_keys, n_long)
-    scanned = _scan_histories(probes, skew_join(intervals, long_keys, keys, "left_anti"), keys, name)
+    long_keys = broadcast_if_small(histories.where(F.isnull("_history")).select(*keys), found["n_long"])
     points = skew_join(probes.select(*keys, "_at"), long_keys, keys, "left_semi").distinct()
     searched = _search_blocks(points, skew_join(intervals, long_keys, keys, "left_semi"), keys)
     return (
@@ -43,12 +51,6 @@ def lookup_at(
     )
 
 
-def _scan_histories(probes: DataFrame, intervals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    histories = intervals.groupBy(*keys).agg(F.collect_list(F.struct("value", "first", "last")).alias("_history"))
-    covering = F.filter("_history", lambda interval: F.col("_at").between(interval["first"], interval["last"]))
-    return skew_join(probes, histories, keys, "left").withColumn(name, F.array_max(covering)["value"]).drop("_history")
-
-
 def _search_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Answer points from the one block per level that holds each of them."""
     blocks = _aligned_blocks(intervals).groupBy(*keys, "level", "block").agg(F.max("value").alias("value"))

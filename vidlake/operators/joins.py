@@ -18,6 +18,9 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     grouped by the key, or a grouping by the key right after the join, silently prevents it. Joining
     on a hash of the key as well matches the same rows but gives the join a partitioning of its own.
     """
+    fact_types, lookup_types = ([dict(side.dtypes)[key] for key in keys] for side in (facts, lookup))
+    if fact_types != lookup_types:
+        raise TypeError(f"keys hash alike only in equal types, but {keys} are {fact_types} and {lookup_types}")
     # The label keeps successive joins on one key from sharing a partitioning.
     label = ",".join([how, *facts.columns, *lookup.columns])
     route = F.hash(*keys, F.lit(label))

@@ -89,7 +89,8 @@ def _partners_by_heavy_users(heavy_lists: DataFrame, limit: int, min_common: int
         F.col("leader").alias("other"), F.col("video_id").alias("related_id")
     )
     leader_likes = leaders.select(F.explode("heavy").alias("user_id"), F.col("leader").alias("video_id"))
-    between_lists = _both_ways(count_common_likers(leader_likes)).toDF("leader", "other", "common")
+    leader_pairs = count_common_likers(leader_likes).where(F.col("common") >= min_common)
+    between_lists = _both_ways(leader_pairs).toDF("leader", "other", "common")
     within_list = leaders.select("leader", F.col("leader").alias("other"), F.size("heavy").alias("common"))
     candidates = skew_join(between_lists.unionByName(within_list), lowest, ["other"])
     best = top_per_key(candidates, ["leader"], [F.desc("common"), "related_id"], limit + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.functions.times import epoch_day
-from vidlake.operators.events import flatten_events, is_type, like_pairs
+from vidlake.operators.events import flatten_events, is_type
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import on_periods
 
@@ -29,10 +29,9 @@ def catalogue_tags(log: DataFrame) -> DataFrame:
     return skew_join(given_tags(log).where(F.col("tag") != ""), created_videos(log), ["video_id"], "left_semi")
 
 
-def liked_tags(log: DataFrame) -> DataFrame:
+def liked_tags(likes: DataFrame, tags: DataFrame) -> DataFrame:
     """Count in ``n_videos`` how many of the videos that a user likes carry each tag."""
-    likes = skew_join(like_pairs(log), catalogue_tags(log), ["video_id"])
-    return likes.groupBy("user_id", "tag").agg(F.count("*").alias("n_videos"))
+    return skew_join(likes, tags, ["video_id"]).groupBy("user_id", "tag").agg(F.count("*").alias("n_videos"))
 
 
 def tag_switches(log: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Apply a rule set to rows, without a shuffle."""
+"""Apply a rule set to rows. Splitting them into valid and rejected needs no shuffle."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,3 +30,11 @@ def valid_rows(rows: DataFrame, rules: Rules) -> DataFrame:
 def rejected_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """Keep exactly the rows that ``valid_rows`` drops, and say why in ``failed_rules``."""
     return rows.where(~passes(rules)).withColumn("failed_rules", failed_rules(rules))
+
+
+def count_failures(rows: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
+    """Return for each key and ``rule`` the number of rows (``n_rows``) and of those that fail (``n_failed``)."""
+    failures = [F.count_if(~rule.eqNullSafe(True)).alias(name) for name, rule in rules.items()]
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *failures)
+    per_rule = counts.unpivot([*keys, "n_rows"], list(rules), "rule", "n_failed")
+    return per_rule.select(*keys, "rule", "n_rows", "n_failed")

@@ -1,13 +1,14 @@
-"""Set aside the users and videos that fail a rule set, and compare the rule sets."""
+"""Split users and videos by a rule set, set the rejects aside, and report on the rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.functions.rules import USER_PROFILES, Rules, user_rules, video_rules
+from vidlake.functions.rules import USER_PROFILES, Rules, user_change_rules, user_rules, video_rules
+from vidlake.operators.dimensions import typed_videos
 from vidlake.operators.users import latest_per_user
-from vidlake.operators.validation import passes, rejected_rows
+from vidlake.operators.validation import count_failures, passes, rejected_rows, valid_rows
 from vidlake.schemas import USER_FIELDS
 from vidlake.sources.dataset import read_table, read_user_rows
 from vidlake.sources.tables import replace_output
@@ -41,3 +42,23 @@ def compare_user_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count user rows by the verdicts of the three rule sets, to show where they disagree."""
     verdicts = [passes(user_rules(profile)).alias(f"passes_{profile}") for profile in USER_PROFILES]
     return read_user_rows(spark, data_dir).groupBy("source", *verdicts).agg(F.count("*").alias("n_rows"))
+
+
+def valid_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the staged user changes that the warehouse accepts; a missing email or flag is no fault."""
+    return valid_rows(read_table(spark, data_dir, "user_changes"), user_change_rules())
+
+
+def valid_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the staged videos that the warehouse accepts, with their creator and creation time typed."""
+    return typed_videos(read_table(spark, data_dir, "video_uploads"))
+
+
+def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each staged load, the rows that fail each warehouse rule, to show which rule is biting."""
+    inputs = {"user_changes": user_change_rules(), "video_uploads": video_rules("warehouse")}
+    users, videos = (
+        count_failures(read_table(spark, data_dir, name).withColumn("input", F.lit(name)), rules, ["input", "load_no"])
+        for name, rules in inputs.items()
+    )
+    return users.unionByName(videos)

@@ -1,6 +1,6 @@
 """Find out what landed files really hold, without a declared schema.
 
-Spark's own inference gives one merged type per column. These jobs count the evidence instead, which
+Spark's own inference gives one merged type per column. The profiles count the evidence instead, which
 shows the file and the handful of cells that turned a numeric column into text.
 """
 
@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.numbers import is_decimal, parse_integer
 from vidlake.functions.parsing import csv_fields, is_blank, json_type
-from vidlake.sources.csv_files import csv_records
+from vidlake.sources.csv_files import csv_records, read_csv
 from vidlake.sources.json_files import envelope_children, json_objects
 from vidlake.sources.lines import number_lines, read_lines
 from vidlake.sources.replay import recorded_files
 from vidlake.workspace import concurrently
 
 
+def read_inferred(spark: SparkSession, files: str) -> DataFrame:
+    """Read files by Spark's own inference: CSV with a header if the pattern ends in ``.csv``, else JSON Lines."""
+    return read_csv(spark, files, infer_types=True) if files.endswith(".csv") else spark.read.json(files)
+
+
 def profile_csv_files(spark: SparkSession, files: str) -> DataFrame:
     """Infer the type of each header column of each CSV file from the records of the header's width."""
     lines = number_lines(read_lines(spark, files))

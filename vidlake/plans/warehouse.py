@@ -85,6 +85,13 @@ def build_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.users.read()
 
 
+def preview_user_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, each version that the staged changes would ``insert`` or ``update``."""
+    stored, changes = read_table(spark, data_dir, "stored_users"), read_table(spark, data_dir, "user_changes")
+    action = F.when(F.col("is_new"), "insert").otherwise("update")
+    return revised_versions(stored, changes, feed_precedence()).select(action.alias("action"), *stored.columns)
+
+
 def build_dim_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load of staged videos to the stored video dimension and return it."""
     warehouse = stored_warehouse(spark, data_dir)

@@ -36,10 +36,6 @@ class Storage:
         paths = (match.getPath().toString() for match in matches)
         return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents, unless it exists."""
-        self._system(path).mkdirs(self._path(path))
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system. An existing target is never replaced."""
         system, destination = self._system(target), self._path(target)

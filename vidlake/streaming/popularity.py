@@ -13,7 +13,7 @@ from vidlake.operators.ordered import top_per_key
 from vidlake.sources.tables import KeyedTable
 from vidlake.streaming.dedupe import timely_arrivals
 from vidlake.streaming.runner import for_each_batch, replay_log, upsert_into
-from vidlake.workspace import checkpointed, new_folder
+from vidlake.workspace import counted, new_folder
 
 TRENDING_VIDEOS = 10
 TRENDING_WINDOW = "24 hours"
@@ -57,7 +57,9 @@ def keep_trending_videos(log: DataFrame, output: str) -> DataStreamWriter:
     )
 
     def update_charts(changed: DataFrame, batch_id: int) -> None:
-        risers = checkpointed(_chart(changed))
+        risers, n_risers = counted(_chart(changed))
+        if not n_risers:
+            return
         contenders = (
             table.read()
             .join(risers.select("window_start"), "window_start", "left_semi")

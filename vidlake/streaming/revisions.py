@@ -88,7 +88,9 @@ def keep_tag_affinity(log: DataFrame, profiles: DataFrame, output: str) -> DataS
 
 def early_likes_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table that ``keep_early_likes`` writes."""
-    schema = "video_id BIGINT, creator_id BIGINT, created_at TIMESTAMP_NTZ, early_likes BIGINT, first_like_seconds BIGINT"
+    schema = (
+        "video_id BIGINT, creator_id BIGINT, created_at TIMESTAMP_NTZ, early_likes BIGINT, first_like_seconds BIGINT"
+    )
     return KeyedTable(spark, path, schema, keys=["video_id", "creator_id", "created_at"])
 
 

@@ -1,4 +1,4 @@
-"""What the models may and may not learn from, and the estimates' paths for crowded videos."""
+"""What the models may and may not learn from, and how they cope with videos crowded with tags."""
 
 import random
 
@@ -8,23 +8,29 @@ import pytest
 from tests import properties
 from tests.support import bag, event, frame, write_dataset
 from vidlake.analytics.communities import find_communities
-from vidlake.analytics.estimates import MANY_TAGS, approx_like_delay_quantiles
+from vidlake.analytics.estimates import approx_like_delay_quantiles
 from vidlake.models.anomalies import SIGNALS, score_accounts
 from vidlake.models.categories import suggest_user_categories
 from vidlake.models.forecast import forecast_video_likes
+from vidlake.models.segments import segment_users
 from vidlake.models.subscription import predict_subscription
+from vidlake.operators.tagging import MANY_TAGS
 
 DAY = 86_400
 
 
+def read_rows(folder):
+    names = ["activity_log", "site_users", "user_updates"]
+    return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in names}
+
+
 @pytest.fixture
 def with_held_out_users_changed(data_root, tmp_path):
     """Return the smallest dataset, and a copy in which the held-out users have other values."""
 
     def build(**changed):
         source = data_root / "sf0.001"
-        names = ["activity_log", "site_users", "user_updates"]
-        tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in names}
+        tables = read_rows(source)
         for row in tables["site_users"] + tables["user_updates"]:
             if row["id"] is not None and row["id"] % 5 == 0:
                 row.update(changed)
@@ -84,3 +90,14 @@ def test_delay_quantiles_hold_for_a_video_with_very_many_tags(spark, tmp_path):
     folder = write_dataset(tmp_path, activity_log=log)
     rows = approx_like_delay_quantiles(spark, folder).collect()
     properties.check_approx_like_delay_quantiles(rows, folder, has_signal=True)
+
+
+@pytest.mark.parametrize("query", [segment_users, suggest_user_categories])
+def test_tastes_count_the_tags_of_crowded_videos(spark, data_root, tmp_path, query):
+    tables = read_rows(data_root / "sf0.001")
+    for video, offset in [(1, 0), (2, 1)]:
+        tags = ["art", *[f"tag {number + 60 * offset}" for number in range(MANY_TAGS)]]
+        tables["activity_log"].append(event(0, video, "created", 0, tags))
+        tables["activity_log"] += [event(fan, video, "like") for fan in range(0, 300, 2 + offset)]
+    folder = write_dataset(tmp_path, **tables)
+    getattr(properties, f"check_{query.__name__}")(query(spark, folder).collect(), folder, has_signal=False)

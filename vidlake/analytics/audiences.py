@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vidlake.functions.numbers import set_fingerprint
 from vidlake.operators.events import like_pairs
 from vidlake.operators.graphs import bipartite_core
 from vidlake.operators.joins import fan_out_join, skew_join
@@ -36,10 +37,9 @@ def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     128-bit fingerprint, are compared through one leader and only listed one by one at the end.
     """
     likes = checkpointed(like_pairs(read_log(spark, data_dir)))
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "user_id")) for seed in range(2)])
     audiences = (
         likes.groupBy("video_id")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("size"), set_fingerprint("user_id").alias("fingerprint"))
         .where(F.col("size") >= MIN_AUDIENCE)
     )
     leaders = audiences.groupBy("size", "fingerprint").agg(F.min("video_id").alias("leader"))

@@ -11,6 +11,7 @@ from vidlake.functions.times import day_to_date, epoch_day
 from vidlake.operators.events import clean_arrivals, clean_events, flatten_events, has_both_ids, is_clean
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import with_running_total
+from vidlake.operators.tagging import MANY_TAGS
 from vidlake.sources.dataset import read_log
 from vidlake.sources.tables import replace_output
 from vidlake.workspace import checkpointed, measured, new_folder
@@ -23,7 +24,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A summary's rank error is at most 1 / SUMMARY_POINTS + 1 / SUMMARY_ACCURACY, or 0.0026.
 SUMMARY_POINTS = 400
 SUMMARY_ACCURACY = 10_000
-MANY_TAGS = 64
 
 # With this many counters, a count is off by less than one in 4,000 occurrences.
 HITTER_COUNTERS = 10_000

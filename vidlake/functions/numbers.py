@@ -1,4 +1,4 @@
-"""Strict readings of numbers written as text. None of them raises on bad input."""
+"""Integer helpers, and strict readings of numbers written as text that never raise on bad input."""
 
 from __future__ import annotations
 
@@ -34,5 +34,10 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")
 
 
+def set_fingerprint(ids: str) -> Column:
+    """Aggregate a group's distinct ids into 128 bits, by which equal sets are found without gathering them."""
+    return F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), ids)) for seed in range(2)])
+
+
 def _significant_digits(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))

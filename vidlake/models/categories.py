@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.models.linear import fit_probability, is_held_out
 from vidlake.operators.events import like_pairs
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import first_per_key
-from vidlake.operators.tagging import catalogue_tags, liked_tags
+from vidlake.operators.tagging import catalogue_tags
+from vidlake.operators.tastes import count_tastes
 from vidlake.operators.users import interests
 from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.workspace import checkpointed, concurrently, measured
@@ -26,30 +27,41 @@ def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [like_pairs(log), catalogue_tags(log), read_profiles(spark, data_dir).select("user_id", "categories")]
     likes, tags, profiles = concurrently(spark, checkpointed, inputs)
     listed = interests(profiles.where(~is_held_out("user_id")))
-    categories, overall = measured(
-        listed.groupBy("tag").agg(F.count("*").alias("n_listing")),
-        commonest=F.max_by("tag", F.struct("n_listing", "tag")),
-    )
-    candidates = checkpointed(_candidates(likes, tags, categories))
+    categories, commonest = _count_categories(listed, tags)
+    tagged_likes = skew_join(likes, tags.select("video_id").distinct(), ["video_id"], "left_semi")
+    users = tagged_likes.groupBy("user_id").agg(F.count("*").alias("n_likes"))
+    users = checkpointed(users.join(profiles, "user_id", "left_semi"))
 
-    training = skew_join(candidates, listed.select("user_id").distinct(), ["user_id"], "left_semi")
-    training = training.join(listed.withColumn("is_listed", F.lit(True)), ["user_id", "tag"], "left")
-    features = [F.col("n_videos") / F.col("n_top"), *map(F.log, ["n_videos", "n_top", "n_listing", "n_liking"])]
-    chance = fit_probability(training, features, F.col("is_listed").isNotNull())
-    best = first_per_key(candidates.withColumn("chance", chance), ["user_id"], [F.desc("chance"), "tag"])
+    tastes = count_tastes(likes, skew_join(tags, categories, ["tag"], "left_semi"))
+    own = tastes.own.withColumn("n_videos", F.col("n_videos") + F.col("n_shared"))
+    own = skew_join(own, categories, ["tag"])
+    chance = _fit_chance(skew_join(own, users, ["user_id"]), listed)
 
-    tagged_likes = skew_join(likes, tags.select("video_id").distinct(), ["video_id"], "left_semi")
-    users = tagged_likes.select("user_id").distinct().join(profiles, "user_id", "left_semi")
+    def likeliest(candidates: DataFrame, key: str) -> DataFrame:
+        # A user's number of likes shifts all their candidates alike, so any value ranks them the same.
+        return first_per_key(candidates.withColumn("n_likes", F.lit(1)), [key], [chance.desc(), "tag"])
+
+    shared = skew_join(tastes.shared.withColumnRenamed("n_shared", "n_videos"), categories, ["tag"])
+    from_circle = skew_join(tastes.circles, likeliest(shared, "circle"), ["circle"])
+    best = likeliest(own.unionByName(from_circle, allowMissingColumns=True), "user_id")
     return users.join(best.select("user_id", "tag"), "user_id", "left").select(
-        "user_id",
-        is_held_out("user_id").alias("held_out"),
-        F.coalesce("tag", F.lit(overall["commonest"])).alias("category"),
+        "user_id", is_held_out("user_id").alias("held_out"), F.coalesce("tag", F.lit(commonest)).alias("category")
     )
 
 
-def _candidates(likes: DataFrame, tags: DataFrame, categories: DataFrame) -> DataFrame:
-    """Count each user's liked videos per category, beside their top count and the category's reach."""
-    tastes = checkpointed(liked_tags(likes, skew_join(tags, categories, ["tag"], "left_semi")))
-    favourites = tastes.groupBy("user_id").agg(F.max("n_videos").alias("n_top"))
-    reach = tastes.groupBy("tag").agg(F.count("*").alias("n_liking")).join(categories, "tag")
-    return skew_join(skew_join(tastes, reach, ["tag"]), favourites, ["user_id"])
+def _count_categories(listed: DataFrame, tags: DataFrame) -> tuple[DataFrame, str | None]:
+    """Count the users who list each category and the videos that carry it, and name the most listed."""
+    carrying = tags.groupBy("tag").agg(F.count("*").alias("n_carrying"))
+    categories, overall = measured(
+        listed.groupBy("tag").agg(F.count("*").alias("n_listing")).join(carrying, "tag", "left"),
+        commonest=F.max_by("tag", F.struct("n_listing", "tag")),
+    )
+    return categories, overall["commonest"]
+
+
+def _fit_chance(candidates: DataFrame, listed: DataFrame) -> Column:
+    """Learn from the candidates of the users who list any category which of them get listed."""
+    training = skew_join(candidates, listed.select("user_id").distinct(), ["user_id"], "left_semi")
+    training = training.join(listed.withColumn("is_listed", F.lit(True)), ["user_id", "tag"], "left")
+    features = [F.log(count) for count in ("n_videos", "n_likes", "n_listing", "n_carrying")]
+    return fit_probability(training, features, F.col("is_listed").isNotNull())

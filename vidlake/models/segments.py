@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from vidlake.operators.events import like_pairs
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import with_position
-from vidlake.operators.tagging import catalogue_tags, liked_tags
+from vidlake.operators.tagging import catalogue_tags
+from vidlake.operators.tastes import Tastes, count_tastes
 from vidlake.sources.dataset import read_log
 from vidlake.sources.tables import empty_rows
-from vidlake.workspace import checkpointed, counted, new_folder
+from vidlake.workspace import checkpointed, concurrently, counted, new_folder
 
 N_SEGMENTS = 8
 SEED = 7
@@ -29,37 +30,52 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     reflect what people like and not how much.
     """
     log = read_log(spark, data_dir)
-    tastes = checkpointed(liked_tags(like_pairs(log), catalogue_tags(log)))
-    popularity = tastes.groupBy("tag").count()
-    vocabulary, n_tags = counted(with_position(popularity, [], [F.desc("count"), "tag"]).select("tag", "position"))
-    if not n_tags:
+    tastes = count_tastes(*concurrently(spark, checkpointed, [like_pairs(log), catalogue_tags(log)]))
+    entries = _vector_entries(tastes)
+    axes, n_axes = counted(with_position(entries.groupBy("axis").count(), [], [F.desc("count"), "axis"]))
+    if not n_axes:
         return empty_rows(spark, "user_id BIGINT, n_tags BIGINT, segment INT")
-    users = _taste_vectors(skew_join(tastes, vocabulary, ["tag"]), min(n_tags, MAX_DIMENSIONS))
-    model = KMeans(k=N_SEGMENTS, seed=SEED, predictionCol="segment").fit(users)
-    return model.transform(users).select("user_id", "n_tags", "segment")
+    vectors = _unit_vectors(skew_join(entries, axes, ["axis"]), min(n_axes, MAX_DIMENSIONS))
+    model = KMeans(k=N_SEGMENTS, seed=SEED, predictionCol="segment").fit(vectors)
+    return _count_liked_tags(tastes).join(model.transform(vectors).drop("features"), "user_id")
 
 
-def _taste_vectors(tastes: DataFrame, dimensions: int) -> DataFrame:
+def _vector_entries(tastes: Tastes) -> DataFrame:
+    """Return the ``value`` of each user's vector on each ``axis``.
+
+    A crowded video gets one axis of its own, with the length of its tag vector. Spread over so many
+    tags, it is nearly at right angles to everything else anyway, and the vectors stay sparse.
+    """
+    of_tags = tastes.own.select("user_id", F.concat(F.lit("tag "), "tag"), "n_videos")
+    of_videos = tastes.crowded_likes.select("user_id", F.concat(F.lit("video "), "video_id"), F.sqrt("n_tags"))
+    return of_tags.union(of_videos).toDF("user_id", "axis", "value")
+
+
+def _count_liked_tags(tastes: Tastes) -> DataFrame:
+    only_own = tastes.own.where(F.col("n_shared") == 0).select("user_id", F.lit(1).alias("count"))
+    shared = skew_join(tastes.circles, tastes.shared.groupBy("circle").count(), ["circle"]).drop("circle")
+    return only_own.unionByName(shared).groupBy("user_id").agg(F.sum("count").alias("n_tags"))
+
+
+def _unit_vectors(entries: DataFrame, dimensions: int) -> DataFrame:
     """Write each user's unit vector to the shared folder and read it back as an MLlib vector.
 
     MLlib stores a sparse vector as a plain struct, so writing that struct needs no Python function.
     """
-    spark = tastes.sparkSession
+    spark = entries.sparkSession
     path = new_folder(spark, "taste-vectors")
     (
-        tastes.groupBy("user_id", (F.col("position") % dimensions).cast("int").alias("index"))
-        .agg(F.sum("n_videos").cast("double").alias("value"), F.count("*").alias("n_tags"))
+        entries.groupBy("user_id", (F.col("position") % dimensions).cast("int").alias("index"))
+        .agg(F.sum("value").alias("value"))
         .groupBy("user_id")
         .agg(
-            F.sum("n_tags").alias("n_tags"),
             F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"),
             F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
         )
-        .select("user_id", "n_tags", _sparse_vector(dimensions).alias("features"))
+        .select("user_id", _sparse_vector(dimensions).alias("features"))
         .write.parquet(path)
     )
-    schema = StructType.fromDDL("user_id BIGINT, n_tags BIGINT").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(StructType.fromDDL("user_id BIGINT").add("features", VectorUDT())).parquet(path)
 
 
 def _sparse_vector(dimensions: int) -> Column:

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from vidlake.functions.numbers import parse_integer
 from vidlake.functions.rules import user_change_rules, video_rules
 from vidlake.functions.times import epoch_micros, open_end, to_utc
-from vidlake.operators.intervals import lookup_at
+from vidlake.operators.intervals import LONG_HISTORY, lookup_at
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import Order, first_per_key, with_neighbours, with_running_total
 from vidlake.operators.validation import valid_rows
 from vidlake.schemas import USER_ATTRIBUTES
 
+# A user has far fewer videos than events, so for videos a much longer history is still cheaper to scan.
+LONG_CREATOR_HISTORY = 600
+
 
 def feed_precedence() -> Order:
     """Order tied rows of the change feed: the first load to bring one wins, with its last row."""
@@ -110,7 +113,9 @@ def compact_versions(dimension: DataFrame) -> DataFrame:
     )
 
 
-def with_user_version(rows: DataFrame, users: DataFrame, user_id: str, moment: str) -> DataFrame:
+def with_user_version(
+    rows: DataFrame, users: DataFrame, user_id: str, moment: str, long: int = LONG_HISTORY
+) -> DataFrame:
     """Add ``version``: the start, key and country of the user's version valid at ``moment``.
 
     Of overlapping versions the one that started last counts. Without any, ``version`` is null.
@@ -121,14 +126,14 @@ def with_user_version(rows: DataFrame, users: DataFrame, user_id: str, moment: s
         (epoch_micros(F.col("effective_end")) - 1).alias("last"),
         F.struct("effective_start", "user_key", "country").alias("value"),
     )
-    return lookup_at(rows, intervals, [user_id], epoch_micros(F.col(moment)), "version")
+    return lookup_at(rows, intervals, [user_id], epoch_micros(F.col(moment)), "version", long)
 
 
 def with_creator_key(videos: DataFrame, users: DataFrame) -> DataFrame:
     """Set ``creator_key`` to the key of the creator's version at the video's creation, or null."""
     creators = videos.select(F.col("creator_id").alias("id")).distinct()
     histories = skew_join(users, creators, ["id"], "left_semi")
-    found = with_user_version(videos, histories, "creator_id", "creation_timestamp")
+    found = with_user_version(videos, histories, "creator_id", "creation_timestamp", LONG_CREATOR_HISTORY)
     return found.withColumn("creator_key", F.col("version.user_key")).drop("version")
 
 

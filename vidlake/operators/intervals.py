@@ -11,7 +11,7 @@ from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import top_per_key
 from vidlake.workspace import broadcast_if_small, measured
 
-LONG_HISTORY = 600
+LONG_HISTORY = 64
 
 
 def lookup_at(
@@ -52,15 +52,19 @@ def lookup_at(
 
 
 def _search_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Answer points from the one block per level that holds each of them."""
+    """Answer points from the one block per level that holds each of them.
+
+    Both joins are left joins so that the points, whose growth Spark's size estimate misses, can never
+    be the side that is broadcast.
+    """
     blocks = _aligned_blocks(intervals).groupBy(*keys, "level", "block").agg(F.max("value").alias("value"))
     levels = blocks.groupBy(*keys).agg(F.collect_set("level").alias("levels"))
     wanted = (
-        skew_join(points, levels, keys)
+        skew_join(points, levels, keys, "left")
         .select(*keys, "_at", F.explode("levels").alias("level"))
         .withColumn("block", F.expr("shiftright(_at, level)"))
     )
-    found = skew_join(wanted, blocks, [*keys, "level", "block"])
+    found = skew_join(wanted, blocks, [*keys, "level", "block"], "left")
     return found.groupBy(*keys, "_at").agg(F.max("value").alias("_found"))
 
 

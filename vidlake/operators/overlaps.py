@@ -31,7 +31,9 @@ def count_common_likers(likes: DataFrame) -> DataFrame:
     later_blocks = blocks.where(F.col("block") > 0).select(
         "user_id", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), F.col("videos").alias("others")
     )
-    tiles = blocks.unionByName(skew_join(later_blocks, blocks, ["user_id", "block"]), allowMissingColumns=True)
+    # Spark's size estimate does not see the explode, so it must not choose to broadcast this side.
+    between_blocks = skew_join(later_blocks.hint("merge"), blocks, ["user_id", "block"])
+    tiles = blocks.unionByName(between_blocks, allowMissingColumns=True)
     rest_of_block = F.slice("videos", F.col("index") + 2, F.size("videos"))
     return (
         spread(tiles, ["user_id", "videos", "others"])

@@ -11,6 +11,8 @@ from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import on_periods
 
 TAGGING_TYPES = ("created", "add_tags")
+# A video with more tags than this is crowded: its likes are never multiplied by its tags.
+MANY_TAGS = 64
 
 
 def created_videos(log: DataFrame) -> DataFrame:
@@ -29,11 +31,6 @@ def catalogue_tags(log: DataFrame) -> DataFrame:
     return skew_join(given_tags(log).where(F.col("tag") != ""), created_videos(log), ["video_id"], "left_semi")
 
 
-def liked_tags(likes: DataFrame, tags: DataFrame) -> DataFrame:
-    """Count in ``n_videos`` how many of the videos that a user likes carry each tag."""
-    return skew_join(likes, tags, ["video_id"]).groupBy("user_id", "tag").agg(F.count("*").alias("n_videos"))
-
-
 def tag_switches(log: DataFrame) -> DataFrame:
     """Return ``video_id, tag, timestamp, is_on`` for every tag of every dated creation or edit."""
     events = flatten_events(log, [*TAGGING_TYPES, "remove_tags"], ["video_id", "event", "timestamp", "tags"])

@@ -25,7 +25,7 @@ from vidlake.sources.lines import delivery_path, file_name, number_lines, stream
 from vidlake.sources.replay import RecordedLoads
 from vidlake.sources.storage import Storage, escape_glob
 from vidlake.sources.tables import AppendTable
-from vidlake.streaming.runner import for_each_batch, run_through
+from vidlake.streaming.runner import for_each_batch, run_available, run_through
 from vidlake.workspace import measured, new_folder
 
 
@@ -126,10 +126,11 @@ def ingest_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the recorded user and video files land load by load, and return the final user dimension."""
+    """Run the incremental load after each recorded delivery, and return the final user dimension."""
     recorded = RecordedLoads(spark, data_dir, "users", "videos")
     warehouse = stored_warehouse(spark, data_dir)
-    run_through(watch_loads(spark, recorded.landing, warehouse.root), recorded.deliveries())
+    for _ in recorded.deliveries():
+        run_available(watch_loads(spark, recorded.landing, warehouse.root))
     return warehouse.users.read()
 
 

@@ -6,9 +6,9 @@ beside the report and, for each batch, recompute only the part of the report tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,7 +23,7 @@ from vidlake.schemas import EVENT
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import AppendTable, KeyedTable
 from vidlake.streaming.runner import for_each_batch, replay_log
-from vidlake.workspace import checkpointed, measured, new_folder
+from vidlake.workspace import broadcast_if_small, checkpointed, counted, measured, new_folder
 
 
 class Journal:
@@ -36,15 +36,16 @@ class Journal:
         schema = "user_id BIGINT, video_id BIGINT, event STRING, timestamp BIGINT, day BIGINT"
         self._table = AppendTable(spark, f"{output}/journal", schema)
 
-    def record(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch of new events and return them as stored."""
-        dated = events.withColumn("day", epoch_day(F.col("timestamp")))
-        self._table.append(dated.sortWithinPartitions("day"), batch_id)
-        return self._table.read_commits([batch_id])
+    def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
+        """Store a batch of new events. Return them as stored, and the days on or next to theirs."""
+        seen = Observation()
+        dated = events.withColumn("day", epoch_day(F.col("timestamp"))).sortWithinPartitions("day")
+        self._table.append(dated.observe(seen, F.collect_set("day").alias("days")), batch_id)
+        return self._table.read_commits([batch_id]), {day + step for day in seen.get["days"] for step in (-1, 0, 1)}
 
-    def on_days(self, days: Sequence[int]) -> DataFrame:
+    def on_days(self, days: Collection[int]) -> DataFrame:
         """Return all recorded events of some days."""
-        return self._table.read().where(F.col("day").isin(list(days)))
+        return self._table.read().where(F.col("day").isin(*days))
 
 
 def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -65,14 +66,9 @@ def keep_tag_affinity(log: DataFrame, profiles: DataFrame, output: str) -> DataS
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         journal.append(batch, batch_id)
-        is_new, is_tagging = F.col("commit") == batch_id, is_type(*TAGGING_TYPES)
-        touched = journal.read_commits([batch_id]).groupBy("video_id").agg(F.bool_or(is_tagging).alias("is_retagged"))
-        at_stake = checkpointed(
-            skew_join(journal.read_commits(journal.commits()), touched, ["video_id"]).where(
-                is_new | is_tagging | F.col("is_retagged")
-            )
-        )
-        taken_back = exact_affinity(at_stake.where(~is_new), profiles).withColumns({n: -F.col(n) for n in counts})
+        at_stake = checkpointed(_events_at_stake(journal, batch_id))
+        before = exact_affinity(at_stake.where(F.col("commit") < batch_id), profiles)
+        taken_back = before.withColumns({name: -F.col(name) for name in counts})
         deltas = checkpointed(exact_affinity(at_stake, profiles).unionByName(taken_back))
         totals = (
             table.read()
@@ -99,12 +95,9 @@ def keep_early_likes(log: DataFrame, output: str) -> DataStreamWriter:
     table, journal = early_likes_table(log.sparkSession, output), Journal(log.sparkSession, output)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        creation_days = F.array(F.col("day") - 1, "day")
-        touched, found = measured(
-            journal.record(batch, batch_id).select("video_id", F.explode(creation_days).alias("day")).distinct(),
-            days=F.collect_set("day"),
-        )
-        events = journal.on_days({day + later for day in found["days"] for later in (0, 1)})
+        new, days = journal.record(batch, batch_id)
+        touched = new.select("video_id", F.explode(F.array(F.col("day") - 1, "day")).alias("day")).distinct()
+        events = journal.on_days(days)
         creations = skew_join(events.where(is_type("created")), touched, ["video_id", "day"], "left_semi")
         table.upsert(count_early_likes(creations, events.where(is_type("like"))), batch_id)
 
@@ -128,16 +121,16 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
     """
     table, journal = sessions_table(log.sparkSession, output), Journal(log.sparkSession, output)
     place, slot = ["user_id", "slot"], F.col("slot")
-    event_slot = slot_of(F.col("timestamp"))
+    event_slot, day_of_slot = slot_of(F.col("timestamp")), epoch_day(slot * GAP_SECONDS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new_slots = journal.record(batch, batch_id).select("user_id", event_slot.alias("slot")).distinct()
+        new, days = journal.record(batch, batch_id)
+        new_slots = new.select("user_id", event_slot.alias("slot")).distinct()
         within_reach = new_slots.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        stored = table.read().select(*table.keys, "session_end", _each_slot())
+        stored = table.read().select(*table.keys, "session_end", _each_slot()).where(day_of_slot.isin(*days))
         reopened = checkpointed(stored.join(within_reach, place, "left_semi").drop("slot").distinct())
         slots, found = measured(
-            reopened.select("user_id", _each_slot()).unionByName(new_slots),
-            days=F.collect_set(epoch_day(slot * GAP_SECONDS)),
+            reopened.select("user_id", _each_slot()).unionByName(new_slots), days=F.collect_set(day_of_slot)
         )
         events = skew_join(journal.on_days(found["days"]).withColumn("slot", event_slot), slots, place, "left_semi")
         rebuilt = sessionize(events).join(reopened.select(table.keys), table.keys, "full")
@@ -167,6 +160,17 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_table(spark, output).read()
 
 
+def _events_at_stake(journal: AppendTable, batch_id: int) -> DataFrame:
+    """Return a batch, the earlier tagging of its videos, and the earlier likes of those that it retags."""
+    is_tagging = is_type(*TAGGING_TYPES)
+    new = journal.read_commits([batch_id])
+    earlier = journal.read_commits([commit for commit in journal.commits() if commit < batch_id])
+    retagged = broadcast_if_small(*counted(new.where(is_tagging).select("video_id").distinct()))
+    tagging = skew_join(earlier.where(is_tagging), new.select("video_id").distinct(), ["video_id"], "left_semi")
+    likes = skew_join(earlier.where(~is_tagging), retagged, ["video_id"], "left_semi")
+    return new.unionByName(tagging).unionByName(likes)
+
+
 def _each_slot() -> Column:
     first, last = (slot_of(epoch_floor(F.col(name))) for name in ("session_start", "session_end"))
     return F.explode(F.sequence(first, last)).alias("slot")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection
@@ -28,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vidlake-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -51,9 +53,12 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and return them with their number."""
+    """Checkpoint ``rows`` and return them with their number.
+
+    If there are none, the optimizer is told so and drops the parts of a plan that depend on them.
+    """
     saved, metrics = measured(rows, n_rows=F.count("*"))
-    return saved, metrics["n_rows"]
+    return (saved if metrics["n_rows"] else saved.limit(0)), metrics["n_rows"]
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -66,3 +71,10 @@ def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Collecti
     with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _temporary_folder() -> str:
+    """Make a local folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="vidlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -6,15 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
-from vidlake.analytics.affinity import tag_affinity
+from tests.support import bag, final_plan, run_sql, settings
+from vidlake.analytics.affinity import exact_affinity, tag_affinity
 from vidlake.operators.events import like_pairs
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import fan_out_join, skew_join
 from vidlake.operators.ordered import first_per_key, with_neighbours, with_position
 from vidlake.operators.overlaps import strongest_overlaps
 from vidlake.plans.event_validation import read_valid_events
-from vidlake.sources.dataset import read_log
+from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.sources.replay import recorded_files
 from vidlake.workspace import shared_folder
 
@@ -56,6 +56,13 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(at_scale, ske
     assert "skew=true" in plan(skew_join(skewed, lookup, ["key"]))
 
 
+def test_facts_are_not_broadcast_however_small_they_look(spark, skewed):
+    facts = spark.range(1).select(F.explode(F.sequence("id", F.lit(N_ROWS))).alias("key"))
+    for condition in (F.col("id") > 5, F.col("id") != F.col("key")):
+        assert "BuildLeft" in final_plan(facts.join(skewed, "key").where(condition))
+        assert "BuildLeft" not in final_plan(skew_join(facts, skewed, ["key"]).where(condition))
+
+
 def test_ordering_spreads_a_hot_key(at_scale, skewed):
     neighbours = with_neighbours(skewed, ["key"], "id", F.floor(F.col("id") / 500), following={"next": F.col("id")})
     assert largest_share(neighbours.where(~F.col("next").eqNullSafe(-1))) < 0.1
@@ -90,11 +97,18 @@ def test_the_log_is_scanned_once_and_pruned_inside_envelopes(spark, datasets):
     assert set(re.findall(r"(\w+):", read_schema)) == {"user_id", "video_id", "event", "events"}
 
 
-def test_tag_affinity_stays_in_the_jvm_and_gathers_no_group(at_scale, spark, datasets):
+def test_tag_affinity_stays_in_the_jvm_and_gathers_no_likes(at_scale, spark, datasets):
     plan = final_plan(tag_affinity(spark, datasets["ordinary"]))
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|collect_", plan)
 
 
+@pytest.mark.parametrize("many_edits", [1, 4, 1000])
+def test_tag_affinity_is_the_same_whichever_videos_count_as_busy(spark, datasets, many_edits):
+    folder = datasets["awkward"]
+    found = exact_affinity(read_log(spark, folder), read_profiles(spark, folder), many_edits)
+    assert bag(found) == bag(run_sql(folder, "tag_affinity")[1])
+
+
 def test_event_files_are_validated_without_a_shuffle(spark, datasets):
     plan = final_plan(read_valid_events(spark, recorded_files(spark, datasets["ordinary"], "events")))
     assert "Exchange" not in plan and plan.count("FileScan") == 1

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.numbers import floor_div
 from vidlake.functions.times import HOUR, to_utc
-from vidlake.operators.events import clean_events
+from vidlake.operators.events import clean_arrivals, clean_events, flatten_events
 from vidlake.operators.graphs import connected_components
 from vidlake.operators.joins import skew_join
 from vidlake.sources.dataset import read_log, read_table
+from vidlake.workspace import lookup_table
 
 BURST_SECONDS = 60
 BURST_LIKES = 20
@@ -42,14 +43,18 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the users who gave twenty likes or more within a minute, with their earliest peak.
 
-    Likes are counted per second and scanned hour by hour. The first seconds of an hour are also
-    lent to the hour before, so a minute that straddles the two is seen whole.
+    Half of any burst falls within one clock minute, so a cheap count of raw arrivals clears nearly
+    everyone. The other users' likes are counted per second and scanned hour by hour. The first seconds
+    of an hour are also lent to the hour before, so a minute that straddles the two is seen whole.
     """
-    second = F.col("timestamp")
+    log, second = read_log(spark, data_dir), F.col("timestamp")
+    per_minute = clean_arrivals(log, ["like"]).groupBy("user_id", floor_div(second, BURST_SECONDS)).count()
+    suspects = per_minute.where(F.col("count") * 2 >= BURST_LIKES).select("user_id").distinct()
+    likes = skew_join(flatten_events(log, ["like"]), lookup_table(suspects), ["user_id"], "left_semi")
     hours = F.sequence(floor_div(second - BURST_SECONDS + 1, HOUR), floor_div(second, HOUR))
     minute_ahead = Window.partitionBy("user_id", "hour").orderBy(second).rangeBetween(0, BURST_SECONDS - 1)
     return (
-        clean_events(read_log(spark, data_dir), ["like"])
+        clean_events(likes)
         .groupBy("user_id", "timestamp")
         .agg(F.count("*").alias("likes"))
         .withColumn("hour", F.explode(hours))

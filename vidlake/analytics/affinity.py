@@ -15,8 +15,12 @@ from vidlake.functions.tags import any_category_within, split_categories
 from vidlake.operators.events import distinct_events, flatten_events, has_both_ids, is_type
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
-from vidlake.operators.tagging import created_videos, given_tags, tag_periods
+from vidlake.operators.ordered import top_per_key
+from vidlake.operators.tagging import TAGGING_TYPES, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
+from vidlake.workspace import broadcast_if_small, checkpointed, measured
+
+MANY_EDITS = 64
 
 _FOREVER = 2**63 - 1
 
@@ -33,15 +37,22 @@ def exclude_own_videos(log: DataFrame) -> DataFrame:
     )
 
 
-def exact_affinity(log: DataFrame, profiles: DataFrame) -> DataFrame:
+def exact_affinity(log: DataFrame, profiles: DataFrame, many_edits: int = MANY_EDITS) -> DataFrame:
     """Count likes by whether one of the user's categories equals a tag ever given to the video.
 
-    Each category is looked up by video and tag. No video's tags are gathered into a list, so the
-    cost of a like follows its user's few categories and not the tags piled on a popular video.
+    A video's creators and tags normally travel with its likes as two short lists. For a video with
+    ``many_edits`` tagging events or more they stay rows, in which each like looks up its user and its
+    categories, so the cost of a like never grows with the tags piled on a popular video.
     """
-    likes = skew_join(exclude_own_videos(log), created_videos(log), ["video_id"], "left_semi")
-    tags = given_tags(log).withColumn("is_match", F.lit(True))
-    return _tally_any(skew_join(_per_category(likes, profiles), tags, ["video_id", "tag"], "left"), likes.columns)
+    likes = distinct_events(log, ["like"]).where(has_both_ids()).select("user_id", "video_id")
+    tagging = flatten_events(log, TAGGING_TYPES, ["user_id", "video_id", "event", "tags"]).dropna(subset="video_id")
+    videos, found = measured(_video_lists(tagging, many_edits), n_busy=F.count_if("is_busy"))
+    judged = _match_by_lists(likes, videos.where(~F.col("is_busy")), profiles)
+    if found["n_busy"]:
+        busy = broadcast_if_small(videos.where("is_busy").select("video_id"), found["n_busy"])
+        likes, tagging = (skew_join(events, busy, ["video_id"]) for events in (likes, tagging))
+        judged = judged.unionByName(_match_by_rows(likes, checkpointed(tagging), profiles))
+    return _tally(judged)
 
 
 def likes_by_others(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +82,10 @@ def tag_affinity_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag affinity by the tags that were on the video in the second of each like, removals included."""
     log = read_log(spark, data_dir)
-    pair = ["user_id", "video_id"]
     is_dated = F.col("timestamp").isNotNull()
-    creations = flatten_events(log, ["created"], [*pair, "timestamp"]).where(is_dated)
-    likes = (
-        distinct_events(log, ["like"])
-        .where(has_both_ids() & is_dated)
-        .groupBy(*pair, "timestamp")
-        .agg(F.count("*").alias("n_likes"))
-        .transform(skew_join, creations.select(pair).distinct(), pair, "left_anti")
-        .transform(skew_join, creations.select("video_id").distinct(), ["video_id"], "left_semi")
-    )
+    fields = ["user_id", "video_id", "timestamp"]
+    likes = distinct_events(log, ["like"]).where(has_both_ids() & is_dated).select(fields)
+    likes = _countable(likes, flatten_events(log, ["created"], fields).where(is_dated))
     periods = tag_periods(log).select(
         "video_id",
         "tag",
@@ -91,17 +95,62 @@ def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     probes = _per_category(likes, read_profiles(spark, data_dir))
     judged = lookup_at(probes, periods, ["video_id", "tag"], F.col("timestamp"), "is_match")
-    return _tally_any(judged, likes.columns)
+    return _tally(_any_match(judged, likes.columns))
+
+
+def _video_lists(tagging: DataFrame, many_edits: int) -> DataFrame:
+    """Gather each video's ``creators`` and ``tags``, which are complete unless the video ``is_busy``."""
+    is_creation = is_type("created")
+    return (
+        top_per_key(tagging, ["video_id"], ["event"], many_edits)
+        .groupBy("video_id")
+        .agg(
+            (F.count("*") == many_edits).alias("is_busy"),
+            F.bool_or(is_creation).alias("is_created"),
+            F.collect_set(F.when(is_creation, F.col("user_id"))).alias("creators"),
+            F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"),
+        )
+    )
+
+
+def _match_by_lists(likes: DataFrame, videos: DataFrame, profiles: DataFrame) -> DataFrame:
+    return (
+        skew_join(_with_wanted(likes, profiles), videos.where("is_created"), ["video_id"])
+        .where(~F.array_contains("creators", F.col("user_id")))
+        .select("user_id", F.lit(1).alias("n_likes"), F.arrays_overlap("wanted", "tags").alias("is_match"))
+    )
+
+
+def _match_by_rows(likes: DataFrame, tagging: DataFrame, profiles: DataFrame) -> DataFrame:
+    likes = _countable(likes, tagging.where(is_type("created")))
+    tags = given_tags(tagging).withColumn("is_match", F.lit(True))
+    return _any_match(skew_join(_per_category(likes, profiles), tags, ["video_id", "tag"], "left"), likes.columns)
+
+
+def _countable(likes: DataFrame, creations: DataFrame) -> DataFrame:
+    """Merge equal rows into ``n_likes``, and keep those on created videos that are not the user's own."""
+    pair = ["user_id", "video_id"]
+    return (
+        likes.groupBy(likes.columns)
+        .agg(F.count("*").alias("n_likes"))
+        .transform(skew_join, creations.select(pair).distinct(), pair, "left_anti")
+        .transform(skew_join, creations.select("video_id").distinct(), ["video_id"], "left_semi")
+    )
+
+
+def _with_wanted(likes: DataFrame, profiles: DataFrame) -> DataFrame:
+    wanted = profiles.select("user_id", split_categories(F.col("categories")).alias("wanted"))
+    return skew_join(likes, wanted, ["user_id"])
 
 
 def _per_category(likes: DataFrame, profiles: DataFrame) -> DataFrame:
     """Repeat each like for every ``tag`` that its user wants, or once with null if they want none."""
-    wanted = profiles.select("user_id", split_categories(F.col("categories")).alias("tag"))
-    return skew_join(likes, wanted, ["user_id"]).withColumn("tag", F.explode_outer("tag"))
+    return _with_wanted(likes, profiles).withColumn("tag", F.explode_outer("wanted")).drop("wanted")
 
 
-def _tally_any(judged: DataFrame, like_columns: list[str]) -> DataFrame:
-    return _tally(judged.groupBy(like_columns).agg((F.count("is_match") > 0).alias("is_match")))
+def _any_match(per_category: DataFrame, like_columns: list[str]) -> DataFrame:
+    matched = per_category.groupBy(like_columns).agg((F.count("is_match") > 0).alias("is_match"))
+    return matched.select("user_id", "n_likes", "is_match")
 
 
 def _tally(likes: DataFrame) -> DataFrame:

@@ -20,6 +20,15 @@ _JSON_TYPES = {
 }
 
 
+def evaluated_once(expression: Column) -> Column:
+    """Shield a costly expression from being copied into every later filter and field that uses it.
+
+    Spark pushes a filter through a projection by inlining the projection's expressions, but never
+    through a generator.
+    """
+    return F.explode(F.array(expression))
+
+
 def is_blank(line: Column) -> Column:
     """Tell whether a line holds nothing but spaces, tabs and carriage returns."""
     return line.rlike(r"\A[ \t\r]*\z")
@@ -36,23 +45,6 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def parse_json_object(line: Column) -> Column:
-    """Parse a line that is exactly one JSON object into a variant; any other line gives null.
-
-    Spark stops reading after the first value, so ``{"a":1} junk`` would pass. The line is therefore
-    parsed inside an array and must be followed directly by a marker derived from it.
-    """
-    marker = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), marker.cast("string"), F.lit("]")))
-
-    def unwrap(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == marker
-        return F.when(intact, F.variant_get(pair, "$[0]", "variant"))
-
-    # The one-element array gives the parsed value a name, so that it is parsed only once.
-    return F.when(line.rlike(r"\A[ \t\r]*\{"), F.transform(F.array(wrapped), unwrap)[0])
-
-
 def json_type(value: Column) -> Column:
     """Name a variant's JSON type, telling 64-bit integers from other numbers."""
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import broadcast_if_small, measured
+from vidlake.workspace import broadcast_if_small, lookup_table, measured
 
 LONG_HISTORY = 64
 
@@ -45,26 +45,22 @@ def lookup_at(
     points = skew_join(probes.select(*keys, "_at"), long_keys, keys, "left_semi").distinct()
     searched = _search_blocks(points, skew_join(intervals, long_keys, keys, "left_semi"), keys)
     return (
-        skew_join(scanned, searched, [*keys, "_at"], "left")
+        skew_join(scanned, lookup_table(searched), [*keys, "_at"], "left")
         .withColumn(name, F.coalesce(name, "_found"))
         .drop("_at", "_found")
     )
 
 
 def _search_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Answer points from the one block per level that holds each of them.
-
-    Both joins are left joins so that the points, whose growth Spark's size estimate misses, can never
-    be the side that is broadcast.
-    """
+    """Answer points from the one block per level that holds each of them."""
     blocks = _aligned_blocks(intervals).groupBy(*keys, "level", "block").agg(F.max("value").alias("value"))
     levels = blocks.groupBy(*keys).agg(F.collect_set("level").alias("levels"))
     wanted = (
-        skew_join(points, levels, keys, "left")
+        skew_join(points, levels, keys)
         .select(*keys, "_at", F.explode("levels").alias("level"))
         .withColumn("block", F.expr("shiftright(_at, level)"))
     )
-    found = skew_join(wanted, blocks, [*keys, "level", "block"], "left")
+    found = skew_join(wanted, blocks, [*keys, "level", "block"])
     return found.groupBy(*keys, "_at").agg(F.max("value").alias("_found"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ ROWS_PER_SALT = 256
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``facts`` per key to few ``lookup`` rows, so that a hot key can always be split.
+    """Join many ``facts`` per key to few ``lookup`` rows. A hot key can be split, and facts are never broadcast.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A lookup side that was just
@@ -22,10 +23,9 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     if fact_types != lookup_types:
         raise TypeError(f"keys hash alike only in equal types, but {keys} are {fact_types} and {lookup_types}")
     # The label keeps successive joins on one key from sharing a partitioning.
-    label = ",".join([how, *facts.columns, *lookup.columns])
+    label = zlib.crc32(",".join([how, *facts.columns, *lookup.columns]).encode())
     route = F.hash(*keys, F.lit(label))
-    joined = facts.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    return _join_from_left(facts.withColumn("_route", route), lookup.withColumn("_route", route), keys, how)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,10 +37,10 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     salts = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     salts = salts.where(F.col("_salts") > 1)
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = skew_join(left, salts, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), n_salts))
-    copies = skew_join(right, salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    on = [*keys, "_salt"]
-    return spread(salted.drop("_salts"), on).join(copies.drop("_salts"), on, how).drop("_salt")
+    one_salt, every_salt = F.pmod(F.xxhash64(*left.columns), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = skew_join(left, salts, keys, "left").withColumn("_route", one_salt).drop("_salts")
+    copies = skew_join(right, salts, keys, "left").withColumn("_route", every_salt).drop("_salts")
+    return _join_from_left(spread(salted, [*keys, "_route"]), copies, keys, how)
 
 
 def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -59,3 +59,19 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     An explicit partition count keeps adaptive execution from merging the small input into few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _join_from_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the keys and the non-null ``_route`` in such a way that only the right side can be broadcast.
+
+    Spark judges size by compressed files and does not see explodes, so in an inner join it will readily
+    broadcast millions of narrow facts. An inner join is therefore written as a filtered left join. Spark
+    would undo that on seeing a filter on the right side alone, so that side's columns are tied to both.
+    """
+    on = [*keys, "_route"]
+    if how != "inner":
+        return left.join(right, on, how).drop("_route")
+    matched = F.col("_route").eqNullSafe(F.col("_echo"))
+    from_right = [F.when(matched, F.col(name)).alias(name) for name in right.columns if name not in on]
+    joined = left.join(right.withColumn("_echo", F.col("_route")), on, "left")
+    return joined.where(matched).select(*left.columns, *from_right).drop("_route")

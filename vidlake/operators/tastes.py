@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vidlake.functions.numbers import set_fingerprint
 from vidlake.operators.joins import skew_join
 from vidlake.operators.tagging import MANY_TAGS
-from vidlake.workspace import broadcast_if_small, checkpointed, counted
+from vidlake.workspace import checkpointed, lookup_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Tastes:
 def count_tastes(likes: DataFrame, tags: DataFrame) -> Tastes:
     """Count tastes from distinct ``user_id, video_id`` and ``video_id, tag`` rows, both read several times."""
     sizes = tags.groupBy("video_id").agg(F.count("*").alias("n_tags"))
-    crowded = broadcast_if_small(*counted(sizes.where(F.col("n_tags") > MANY_TAGS)))
+    crowded = lookup_table(sizes.where(F.col("n_tags") > MANY_TAGS))
     crowded_likes = skew_join(likes, crowded, ["video_id"])
     circles = crowded_likes.groupBy("user_id").agg(set_fingerprint("video_id").alias("circle"))
     circle_likes = skew_join(crowded_likes, circles, ["user_id"]).select("circle", "video_id").distinct()

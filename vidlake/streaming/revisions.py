@@ -23,7 +23,7 @@ from vidlake.schemas import EVENT
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import AppendTable, KeyedTable
 from vidlake.streaming.runner import for_each_batch, replay_log
-from vidlake.workspace import broadcast_if_small, checkpointed, counted, measured, new_folder
+from vidlake.workspace import checkpointed, lookup_table, measured, new_folder
 
 
 class Journal:
@@ -133,7 +133,7 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
             reopened.select("user_id", _each_slot()).unionByName(new_slots), days=F.collect_set(day_of_slot)
         )
         events = skew_join(journal.on_days(found["days"]).withColumn("slot", event_slot), slots, place, "left_semi")
-        rebuilt = sessionize(events).join(reopened.select(table.keys), table.keys, "full")
+        rebuilt = sessionize(checkpointed(events)).join(reopened.select(table.keys), table.keys, "full")
         table.upsert(rebuilt, batch_id, delete_when=F.isnull("n_events"))
 
     return for_each_batch(clean_events(log), output, revise)
@@ -165,7 +165,7 @@ def _events_at_stake(journal: AppendTable, batch_id: int) -> DataFrame:
     is_tagging = is_type(*TAGGING_TYPES)
     new = journal.read_commits([batch_id])
     earlier = journal.read_commits([commit for commit in journal.commits() if commit < batch_id])
-    retagged = broadcast_if_small(*counted(new.where(is_tagging).select("video_id").distinct()))
+    retagged = lookup_table(new.where(is_tagging).select("video_id").distinct())
     tagging = skew_join(earlier.where(is_tagging), new.select("video_id").distinct(), ["video_id"], "left_semi")
     likes = skew_join(earlier.where(~is_tagging), retagged, ["video_id"], "left_semi")
     return new.unionByName(tagging).unionByName(likes)

@@ -66,6 +66,14 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows that are usually few, and broadcast them if they turn out to be.
+
+    Adaptive execution would find that out too, but only after it has begun to shuffle the other side.
+    """
+    return broadcast_if_small(*counted(rows))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Collection[Any]) -> list[Any]:
     """Run a Spark job for each of a few independent items side by side; results keep their order."""
     with ThreadPoolExecutor(len(items)) as pool:

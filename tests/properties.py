@@ -87,11 +87,11 @@ def check_tag_communities(rows, data_dir, has_signal):
     for row in rows:
         assert (row.community, row.community_size) == (min(members[row.community]), len(members[row.community]))
 
-    volumes = Counter()
+    volumes, total = Counter(), weights.total()
     for (tag, _), weight in weights.items():
-        volumes[community[tag]] += weight / weights.total()
+        volumes[community[tag]] += weight / total
     inside = sum(weight for (one, other), weight in weights.items() if community[one] == community[other])
-    modularity = inside / weights.total() - sum(volume**2 for volume in volumes.values())
+    modularity = inside / total - sum(volume**2 for volume in volumes.values())
     assert modularity >= 0.25 or not has_signal
 
 

@@ -97,9 +97,19 @@ def test_the_log_is_scanned_once_and_pruned_inside_envelopes(spark, datasets):
     assert set(re.findall(r"(\w+):", read_schema)) == {"user_id", "video_id", "event", "events"}
 
 
-def test_tag_affinity_stays_in_the_jvm_and_gathers_no_likes(at_scale, spark, datasets):
+def test_tag_affinity_stays_in_the_jvm_and_needs_no_broadcast(at_scale, spark, datasets):
     plan = final_plan(tag_affinity(spark, datasets["ordinary"]))
-    assert not re.search("Python|Cartesian|NestedLoop|Broadcast|collect_", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
+
+
+def test_tag_affinity_gathers_nothing_of_a_busy_video(spark, skewed):
+    kind = F.when(F.col("id") % 2 == 0, "created").otherwise("like").alias("event")
+    log = skewed.select(F.col("id").alias("user_id"), kind).selectExpr(
+        "*", "1L AS video_id", "0L AS timestamp", "array(string(user_id)) AS tags", "'' AS comment"
+    )
+    report = exact_affinity(log, log.selectExpr("user_id", "'2' AS categories")).agg(F.sum("count_same"))
+    assert "collect_" not in final_plan(report)
+    assert report.collect() == [(N_ROWS / 2,)]
 
 
 @pytest.mark.parametrize("many_edits", [1, 4, 1000])

@@ -15,10 +15,9 @@ from vidlake.functions.tags import any_category_within, split_categories
 from vidlake.operators.events import distinct_events, flatten_events, has_both_ids, is_type
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
-from vidlake.operators.ordered import top_per_key
 from vidlake.operators.tagging import TAGGING_TYPES, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
-from vidlake.workspace import broadcast_if_small, checkpointed, measured
+from vidlake.workspace import broadcast_if_small, checkpointed, counted
 
 MANY_EDITS = 64
 
@@ -45,13 +44,15 @@ def exact_affinity(log: DataFrame, profiles: DataFrame, many_edits: int = MANY_E
     categories, so the cost of a like never grows with the tags piled on a popular video.
     """
     likes = distinct_events(log, ["like"]).where(has_both_ids()).select("user_id", "video_id")
-    tagging = flatten_events(log, TAGGING_TYPES, ["user_id", "video_id", "event", "tags"]).dropna(subset="video_id")
-    videos, found = measured(_video_lists(tagging, many_edits), n_busy=F.count_if("is_busy"))
-    judged = _match_by_lists(likes, videos.where(~F.col("is_busy")), profiles)
-    if found["n_busy"]:
-        busy = broadcast_if_small(videos.where("is_busy").select("video_id"), found["n_busy"])
-        likes, tagging = (skew_join(events, busy, ["video_id"]) for events in (likes, tagging))
-        judged = judged.unionByName(_match_by_rows(likes, checkpointed(tagging), profiles))
+    tagging = flatten_events(log, TAGGING_TYPES, ["user_id", "video_id", "event", "tags"])
+    tagging = checkpointed(tagging.where(F.col("video_id").isNotNull()))
+    busy, n_busy = counted(tagging.groupBy("video_id").count().where(F.col("count") >= many_edits).drop("count"))
+    busy = broadcast_if_small(busy, n_busy)
+
+    judged = _match_by_lists(likes, skew_join(tagging, busy, ["video_id"], "left_anti"), profiles)
+    if n_busy:
+        likes, tagging = (skew_join(events, busy, ["video_id"], "left_semi") for events in (likes, tagging))
+        judged = judged.unionByName(_match_by_rows(likes, tagging, profiles))
     return _tally(judged)
 
 
@@ -98,22 +99,12 @@ def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tally(_any_match(judged, likes.columns))
 
 
-def _video_lists(tagging: DataFrame, many_edits: int) -> DataFrame:
-    """Gather each video's ``creators`` and ``tags``, which are complete unless the video ``is_busy``."""
-    is_creation = is_type("created")
-    return (
-        top_per_key(tagging, ["video_id"], ["event"], many_edits)
-        .groupBy("video_id")
-        .agg(
-            (F.count("*") == many_edits).alias("is_busy"),
-            F.bool_or(is_creation).alias("is_created"),
-            F.collect_set(F.when(is_creation, F.col("user_id"))).alias("creators"),
-            F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"),
-        )
+def _match_by_lists(likes: DataFrame, tagging: DataFrame, profiles: DataFrame) -> DataFrame:
+    videos = tagging.groupBy("video_id").agg(
+        F.bool_or(is_type("created")).alias("is_created"),
+        F.collect_set(F.when(is_type("created"), F.col("user_id"))).alias("creators"),
+        F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"),
     )
-
-
-def _match_by_lists(likes: DataFrame, videos: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         skew_join(_with_wanted(likes, profiles), videos.where("is_created"), ["video_id"])
         .where(~F.array_contains("creators", F.col("user_id")))

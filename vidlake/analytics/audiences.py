@@ -31,7 +31,7 @@ def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of videos, with five likers or more, whose likers have a Jaccard similarity of 0.5.
+    """Find every pair of videos, with five likers or more, whose likers overlap by half or more (Jaccard).
 
     Such pairs point to a series or to a like ring. Videos with identical likers, recognised by a
     128-bit fingerprint, are compared through one leader and only listed one by one at the end.
@@ -49,9 +49,9 @@ def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     leader_likes = skew_join(likes, videos.where(is_leader).drop("leader"), ["video_id"])
     identical = videos.where(~is_leader).select("leader", "leader", F.lit(1.0)).distinct()
     pairs = _similar_pairs(leader_likes).union(identical).toDF("leader_a", "leader_b", "similarity")
-    for side in "ab":
-        members = videos.select(F.col("leader").alias(f"leader_{side}"), F.col("video_id").alias(side))
-        pairs = fan_out_join(checkpointed(pairs), members, [f"leader_{side}"])
+    members = videos.select("leader", "video_id")
+    pairs = checkpointed(skew_join(members.toDF("leader_a", "a"), pairs, ["leader_a"]))
+    pairs = fan_out_join(pairs, members.toDF("leader_b", "b"), ["leader_b"])
     return pairs.where((F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("video_a"), F.greatest("a", "b").alias("video_b"), "similarity"
     )

@@ -17,6 +17,8 @@ SETTINGS = {
     # Several streams remember every event that they have seen, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so old state can be dropped with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Loads, batches and passes plan and compile the same steps again and again. These keep that cheap:
     # no Python call site per column, and one class loader whose generated code stays cached.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

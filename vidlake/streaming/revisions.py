@@ -23,7 +23,7 @@ from vidlake.schemas import EVENT
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import AppendTable, KeyedTable
 from vidlake.streaming.runner import for_each_batch, replay_log
-from vidlake.workspace import checkpointed, lookup_table, measured, new_folder
+from vidlake.workspace import checkpointed, counted, lookup_table, measured, new_folder
 
 
 class Journal:
@@ -66,10 +66,14 @@ def keep_tag_affinity(log: DataFrame, profiles: DataFrame, output: str) -> DataS
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         journal.append(batch, batch_id)
-        at_stake = checkpointed(_events_at_stake(journal, batch_id))
-        before = exact_affinity(at_stake.where(F.col("commit") < batch_id), profiles)
-        taken_back = before.withColumns({name: -F.col(name) for name in counts})
-        deltas = checkpointed(exact_affinity(at_stake, profiles).unionByName(taken_back))
+        new = journal.read_commits([batch_id])
+        earlier = journal.read_commits([commit for commit in journal.commits() if commit < batch_id])
+        at_stake, n_at_stake = counted(_events_at_stake(earlier, new))
+        deltas = exact_affinity(new.unionByName(at_stake), profiles)
+        if n_at_stake:
+            taken_back = exact_affinity(at_stake, profiles).withColumns({name: -F.col(name) for name in counts})
+            deltas = deltas.unionByName(taken_back)
+        deltas = checkpointed(deltas)
         totals = (
             table.read()
             .join(deltas.select("user_id"), "user_id", "left_semi")
@@ -160,15 +164,13 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_table(spark, output).read()
 
 
-def _events_at_stake(journal: AppendTable, batch_id: int) -> DataFrame:
-    """Return a batch, the earlier tagging of its videos, and the earlier likes of those that it retags."""
+def _events_at_stake(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Return the earlier tagging of a batch's videos, and the earlier likes of those that it retags."""
     is_tagging = is_type(*TAGGING_TYPES)
-    new = journal.read_commits([batch_id])
-    earlier = journal.read_commits([commit for commit in journal.commits() if commit < batch_id])
     retagged = lookup_table(new.where(is_tagging).select("video_id").distinct())
     tagging = skew_join(earlier.where(is_tagging), new.select("video_id").distinct(), ["video_id"], "left_semi")
     likes = skew_join(earlier.where(~is_tagging), retagged, ["video_id"], "left_semi")
-    return new.unionByName(tagging).unionByName(likes)
+    return tagging.unionByName(likes)
 
 
 def _each_slot() -> Column:

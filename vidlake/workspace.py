@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,11 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     its executors do not share a local disk.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlparse(configured).path not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or _temporary_folder())
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -38,9 +38,11 @@ def test_merging_takes_the_last_valid_row_whole_and_never_overwrites(spark, user
         main(command)
 
 
-def test_a_rerun_replaces_the_valid_events(spark, event_file, tmp_path):
+def test_a_rerun_replaces_the_valid_events_unless_its_input_is_missing(spark, event_file, tmp_path):
     for _ in range(2):
         assert main(["validate-events", event_file, f"{tmp_path}/out"]) == 0
+    with pytest.raises(FileNotFoundError):
+        main(["validate-events", f"{tmp_path}/mistyped/*.jsonl", f"{tmp_path}/out"])
     written = spark.read.parquet(f"{tmp_path}/out").select("user_id", "tags")
     assert bag(written) == bag([(3, ["ice"]), (1, None), (2, None), (2, None)])
 
@@ -68,6 +70,16 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path):
     assert like_rate_table(spark, f"{tmp_path}/out").read().collect() == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"), [("validate-log", "out"), ("publish-events", "out"), ("build-facts", "out/fact_events")]
+)
+def test_log_jobs_can_be_repeated(spark, tmp_path, command, table):
+    frame(spark, [event(1, 1, "like"), event(2, 1, "shared")], ACTIVITY_LOG).write.parquet(f"{tmp_path}/log")
+    for _ in range(2):
+        assert main([command, f"{tmp_path}/log", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/{table}").select("user_id").collect() == [(1,)]
+
+
 def test_every_query_is_listed_and_can_be_written(spark, datasets, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -99,8 +99,9 @@ def test_common_likers_are_counted_across_blocks(spark):
     assert bag(count_common_likers(frame(spark, likes, PAIRS))) == bag(expected)
 
 
-@pytest.mark.parametrize("heavy_user_likes", [0, 15, 1000])
-def test_setting_heavy_users_aside_changes_no_overlap(spark, heavy_user_likes):
+@pytest.mark.parametrize(("heavy_user_likes", "list_length"), [(0, 100), (15, 100), (15, 3), (1000, 100)])
+def test_setting_heavy_users_aside_changes_no_overlap(spark, monkeypatch, heavy_user_likes, list_length):
+    monkeypatch.setattr("vidlake.operators.overlaps.HEAVY_LIST_LENGTH", list_length)
     rng = random.Random(3)
     likes = {(bot, video) for bot in range(5) for video in rng.sample(range(60), 45)}
     likes |= {(fan, video) for fan in range(10, 50) for video in rng.sample(range(40, 80), 6)}

@@ -40,14 +40,14 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(members, sizes, ["group_id"]).select("id", "group_id", "group_size")
 
 
-def like_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the users who gave twenty likes or more within a minute, with their earliest peak.
+def find_like_bursts(log: DataFrame) -> DataFrame:
+    """Return ``peak_likes``, ``peak_start`` and ``total_likes`` for each user with a burst.
 
     Half of any burst falls within one clock minute, so a cheap count of raw arrivals clears nearly
     everyone. The other users' likes are counted per second and scanned hour by hour. The first seconds
     of an hour are also lent to the hour before, so a minute that straddles the two is seen whole.
     """
-    log, second = read_log(spark, data_dir), F.col("timestamp")
+    second = F.col("timestamp")
     per_minute = clean_arrivals(log, ["like"]).groupBy("user_id", floor_div(second, BURST_SECONDS)).count()
     suspects = per_minute.where(F.col("count") * 2 >= BURST_LIKES).select("user_id").distinct()
     likes = skew_join(flatten_events(log, ["like"]), lookup_table(suspects), ["user_id"], "left_semi")
@@ -68,3 +68,8 @@ def like_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("peak_likes") >= BURST_LIKES)
     )
+
+
+def like_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the users who gave twenty likes or more within a minute, with their earliest peak."""
+    return find_like_bursts(read_log(spark, data_dir))

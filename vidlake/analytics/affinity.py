@@ -80,9 +80,8 @@ def tag_affinity_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tally(likes.withColumn("is_match", any_category_within(F.col("categories"), F.col("tags"))))
 
 
-def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag affinity by the tags that were on the video in the second of each like, removals included."""
-    log = read_log(spark, data_dir)
+def affinity_at_like_time(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Count dated likes by whether one of the user's categories was a tag of the video in that second."""
     is_dated = F.col("timestamp").isNotNull()
     fields = ["user_id", "video_id", "timestamp"]
     likes = distinct_events(log, ["like"]).where(has_both_ids() & is_dated).select(fields)
@@ -94,11 +93,16 @@ def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("off_at") - 1, F.lit(_FOREVER)).alias("last"),
         F.lit(True).alias("value"),
     )
-    probes = _per_category(likes, read_profiles(spark, data_dir))
+    probes = _per_category(likes, profiles)
     judged = lookup_at(probes, periods, ["video_id", "tag"], F.col("timestamp"), "is_match")
     return _tally(_any_match(judged, likes.columns))
 
 
+def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag affinity by the tags that were on the video in the second of each like, removals included."""
+    return affinity_at_like_time(read_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
 def _match_by_lists(likes: DataFrame, tagging: DataFrame, profiles: DataFrame) -> DataFrame:
     videos = tagging.groupBy("video_id").agg(
         F.bool_or(is_type("created")).alias("is_created"),
@@ -136,11 +140,14 @@ def _with_wanted(likes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _per_category(likes: DataFrame, profiles: DataFrame) -> DataFrame:
     """Repeat each like for every ``tag`` that its user wants, or once with null if they want none."""
-    return _with_wanted(likes, profiles).withColumn("tag", F.explode_outer("wanted")).drop("wanted")
+    each_wanted = F.posexplode_outer("wanted").alias("index", "tag")
+    return _with_wanted(likes, profiles).select(*likes.columns, each_wanted)
 
 
 def _any_match(per_category: DataFrame, like_columns: list[str]) -> DataFrame:
-    matched = per_category.groupBy(like_columns).agg((F.count("is_match") > 0).alias("is_match"))
+    """Fold each like's rows back into one. Only its matches and its first row need to be shuffled for that."""
+    needed = per_category.where(F.col("is_match") | (F.coalesce("index", F.lit(0)) == 0))
+    matched = needed.groupBy(like_columns).agg((F.count("is_match") > 0).alias("is_match"))
     return matched.select("user_id", "n_likes", "is_match")
 
 

@@ -30,13 +30,13 @@ def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.select("video_id", "rank", "related_id", F.col("common").alias("common_likers"))
 
 
-def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of videos, with five likers or more, whose likers overlap by half or more (Jaccard).
+def find_similar_audiences(log: DataFrame) -> DataFrame:
+    """Return each similar pair, ``video_a < video_b``, with its exact ``similarity``. None is missed.
 
     Such pairs point to a series or to a like ring. Videos with identical likers, recognised by a
     128-bit fingerprint, are compared through one leader and only listed one by one at the end.
     """
-    likes = checkpointed(like_pairs(read_log(spark, data_dir)))
+    likes = checkpointed(like_pairs(log))
     audiences = (
         likes.groupBy("video_id")
         .agg(F.count("*").alias("size"), set_fingerprint("user_id").alias("fingerprint"))
@@ -57,6 +57,11 @@ def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every pair of videos, with five likers or more, whose likers overlap by half or more (Jaccard)."""
+    return find_similar_audiences(read_log(spark, data_dir))
+
+
 def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the largest set in which each user likes five of its videos and each video has ten likers."""
     core = bipartite_core(like_pairs(read_log(spark, data_dir)), CORE_DEGREES)

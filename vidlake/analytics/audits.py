@@ -67,15 +67,14 @@ def foreign_tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_foreign_edits(read_log(spark, data_dir))
 
 
-def private_video_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the likes and comments that outsiders left on videos uploaded only ever as private."""
-    uploads = read_table(spark, data_dir, "video_uploads")
+def count_private_reactions(log: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Count the likes, comments and users on each private video, leaving out its owners."""
     private = (
         uploads.groupBy(F.col("id").alias("video_id"))
         .agg(F.bool_and(F.col("private").eqNullSafe(1)).alias("is_private"))
         .where("is_private")
     )
-    reactions = flatten_events(read_log(spark, data_dir), ["like", "commented"]).where(has_both_ids())
+    reactions = flatten_events(log, ["like", "commented"]).where(has_both_ids())
     per_user = (
         skew_join(reactions, private, ["video_id"], "left_semi")
         .distinct()
@@ -89,12 +88,17 @@ def private_video_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each landing of the log its arrivals, and the new, resent, late and future-dated events.
+def private_video_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the likes and comments that outsiders left on videos uploaded only ever as private."""
+    return count_private_reactions(read_log(spark, data_dir), read_table(spark, data_dir, "video_uploads"))
+
+
+def count_deliveries(log: DataFrame) -> DataFrame:
+    """Count each ``landed_at``'s arrivals, and classify the events that first arrived with it.
 
     An event is late if it happened more than one landing interval before it first arrived.
     """
-    arrivals = flatten_events(read_log(spark, data_dir), keep=["landed_at"]).dropna("all", subset=EVENT_FIELDS)
+    arrivals = flatten_events(log, keep=["landed_at"]).dropna("all", subset=EVENT_FIELDS)
     landed_at, timestamp = F.col("landed_at"), F.col("timestamp")
     first_arrivals = (
         arrivals.groupBy(*EVENT_FIELDS)
@@ -116,6 +120,11 @@ def event_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each landing of the log its arrivals, and the new, resent, late and future-dated events."""
+    return count_deliveries(read_log(spark, data_dir))
+
+
 def _file_creators(uploads: DataFrame) -> DataFrame:
     creators = uploads.select(F.col("id").alias("video_id"), parse_integer(F.col("creator_id")).alias("user_id"))
     return creators.where(has_both_ids()).distinct()

@@ -22,13 +22,12 @@ def fan_links(log: DataFrame) -> DataFrame:
     )
 
 
-def creator_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank creators by their fans, the other users who like any of their videos. Ties share a rank.
+def rank_creators(log: DataFrame) -> DataFrame:
+    """Count each creator's videos, likes and fans, and rank them by fans.
 
     Ranks come from the histogram of fan counts, which for n likes has fewer than sqrt(2n) + 1 rows,
     so the creators themselves are never sorted in one task.
     """
-    log = read_log(spark, data_dir)
     creators = checkpointed(
         video_creators(log)
         .unionByName(fan_links(log), allowMissingColumns=True)
@@ -44,6 +43,11 @@ def creator_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(creators, ranks, ["fans"]).select(*creators.columns, "rank")
 
 
+def creator_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank creators by their fans, the other users who like any of their videos. Ties share a rank."""
+    return rank_creators(read_log(spark, data_dir))
+
+
 def creator_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score users by PageRank over who likes whose videos, so that influential fans weigh more."""
     edges = fan_links(read_log(spark, data_dir)).toDF("source", "target", "weight")

@@ -44,12 +44,12 @@ def deduplicated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_events(read_log(spark, data_dir)).withColumn("tags", join_tags(F.col("tags")))
 
 
-def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the five events that landed first, in an order that does not depend on the files."""
+def first_events(log: DataFrame) -> DataFrame:
+    """Return the distinct events that landed first, numbered in ``position``."""
     shown = ["landed_at", "timestamp", "user_id", "video_id", "event"]
     order = [F.asc_nulls_last(column) for column in shown]
     return (
-        flatten_events(read_log(spark, data_dir), keep=["landed_at"])
+        flatten_events(log, keep=["landed_at"])
         .dropna("all", subset=EVENT_FIELDS)
         .groupBy(*EVENT_FIELDS)
         .agg(F.min("landed_at").alias("landed_at"))
@@ -59,14 +59,19 @@ def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each video's likes, comments, audience and tag edits.
+def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the five events that landed first, in an order that does not depend on the files."""
+    return first_events(read_log(spark, data_dir))
+
+
+def summarise_videos(log: DataFrame) -> DataFrame:
+    """Count each video's clean events and their users by type, with its first and last activity.
 
     Counting per video and user first turns the three distinct counts into plain sums.
     """
     liked, commented = F.col("likes") > 0, F.col("comments") > 0
     return (
-        clean_events(read_log(spark, data_dir))
+        clean_events(log)
         .groupBy("video_id", "user_id")
         .agg(
             F.count_if(is_type("like")).alias("likes"),
@@ -89,14 +94,19 @@ def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def video_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each video's likes per day, with the trailing seven days and the running total.
+def video_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each video's likes, comments, audience and tag edits."""
+    return summarise_videos(read_log(spark, data_dir))
+
+
+def daily_like_trend(log: DataFrame) -> DataFrame:
+    """Return ``likes``, ``likes_7d`` and ``likes_to_date`` for each video and UTC date with a like.
 
     The windows run over daily counts, so a video brings them at most one row per calendar day.
     """
     by_day = Window.partitionBy("video_id").orderBy("day")
     return (
-        clean_events(read_log(spark, data_dir), ["like"])
+        clean_events(log, ["like"])
         .groupBy("video_id", epoch_day(F.col("timestamp")).alias("day"))
         .agg(F.count("*").alias("likes"))
         .select(
@@ -109,19 +119,24 @@ def video_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events and users by country, subscription and event type, with every subtotal.
+def video_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each video's likes per day, with the trailing seven days and the running total."""
+    return daily_like_trend(read_log(spark, data_dir))
+
+
+def cube_by_profile(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Return ``n_events`` and ``n_users`` for every subset of country, subscription and event type.
 
     ``rolled_up`` adds 4, 2 and 1 for a subtotal over these three, which tells it from a null value.
     A user has one country and one subscription, so user counts add up along both. Only the event
     type is rolled up per user, and the cube is taken over the few resulting cells.
     """
     per_user = (
-        clean_events(read_log(spark, data_dir))
+        clean_events(log)
         .groupingSets([["user_id", "event"], ["user_id"]], "user_id", "event")
         .agg(F.count("*").alias("n_events"))
     )
-    profiles = read_profiles(spark, data_dir).select("user_id", "country", "subscription")
+    profiles = profiles.select("user_id", "country", "subscription")
     axes = ["country", "subscription", "event"]
     subsets = [axes, ["country", "event"], ["subscription", "event"], ["event"]]
     return (
@@ -135,14 +150,19 @@ def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the users who were first active in each week through the later weeks.
+def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count events and users by country, subscription and event type, with every subtotal."""
+    return cube_by_profile(read_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def retention_by_cohort(log: DataFrame) -> DataFrame:
+    """Return the ``share`` of each cohort that is active at each ``week_offset``. Weeks start on Monday.
 
     The window sees a user's distinct weeks, which the calendar bounds however many events they have.
     """
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        clean_arrivals(read_log(spark, data_dir))
+        clean_arrivals(log)
         .select("user_id", _monday(F.col("timestamp")).alias("monday"))
         .distinct()
         .withColumn("cohort", F.min("monday").over(Window.partitionBy("user_id")))
@@ -156,6 +176,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the users who were first active in each week through the later weeks."""
+    return retention_by_cohort(read_log(spark, data_dir))
+
+
 def _monday(epoch: Column) -> Column:
     """Return the epoch day on which the week starts. Day 0 was a Thursday."""
     day = epoch_day(epoch)

@@ -69,13 +69,12 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     return rolling_active_users(stored)
 
 
-def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per creation tag the quantiles of the seconds from a video's creation to its likes.
+def like_delay_quantiles(log: DataFrame) -> DataFrame:
+    """Return each tag's exact ``n_likes`` and its delays at ``QUANTILES``, within 0.003 in rank.
 
     A like counts once for each tag of its video. A video with very many tags would multiply all its
     likes, so it is summarised once and only the summary goes to each tag.
     """
-    log = read_log(spark, data_dir)
     creations = flatten_events(log, ["created"], ["user_id", "video_id", "timestamp", "tags"]).where(is_clean())
     given = checkpointed(
         creations.select("video_id", "timestamp", F.explode_outer("tags").alias("tag"))
@@ -103,8 +102,13 @@ def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return _merged_quantiles(by_tag.unionByName(by_video.drop("video_id")))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users, videos and tags with about one in 300 of their kind's occurrences, or more.
+def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per creation tag the quantiles of the seconds from a video's creation to its likes."""
+    return like_delay_quantiles(read_log(spark, data_dir))
+
+
+def heavy_hitters(log: DataFrame) -> DataFrame:
+    """Return each dominant ``item`` with its ``kind`` and estimated occurrences, repeats included.
 
     One pass feeds a fixed-size frequent-items sketch per kind, so the ids are never shuffled.
     """
@@ -119,7 +123,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     # An overestimate may lift a few more than HITTER_ONE_IN items over the bar.
     leaders = F.call_function("approx_top_k", F.col("item"), F.lit(2 * HITTER_ONE_IN), F.lit(HITTER_COUNTERS))
     return (
-        flatten_events(read_log(spark, data_dir), fields=["user_id", "video_id", "tags"])
+        flatten_events(log, fields=["user_id", "video_id", "tags"])
         .select(F.explode(kinds).alias("kind", "items"))
         .select("kind", F.explode("items").alias("item"))
         .where(F.col("item").isNotNull())
@@ -131,6 +135,11 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users, videos and tags with about one in 300 of their kind's occurrences, or more."""
+    return heavy_hitters(read_log(spark, data_dir))
+
+
 def _summarise(delays: DataFrame, key: str, ranks: Iterable[float]) -> DataFrame:
     """Reduce each key's delays to their number and the ``points`` at some ranks between 0 and 1."""
     points = F.percentile_approx("delay", list(ranks), SUMMARY_ACCURACY)

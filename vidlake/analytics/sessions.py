@@ -34,8 +34,9 @@ def sessionize(events: DataFrame) -> DataFrame:
         .withColumn("opened", F.when(~continues.eqNullSafe(True), F.col("first")))
         .select("user_id", "slot", to_utc(F.max("opened").over(in_order)).alias("session_start"))
     )
+    # There are nearly as many slots as events, so they must not be broadcast however small they look.
     return (
-        skew_join(slotted, starts, ["user_id", "slot"])
+        skew_join(slotted, starts.hint("merge"), ["user_id", "slot"])
         .groupBy("user_id", "session_start")
         .agg(
             to_utc(F.max("timestamp")).alias("session_end"),

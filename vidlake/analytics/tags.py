@@ -42,9 +42,9 @@ def video_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_texts(read_log(spark, data_dir))
 
 
-def join_added_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each creation with each addition of tags to the same video, or with nothing if it has none."""
-    events = distinct_events(read_log(spark, data_dir), TAGGING_TYPES).where(F.col("video_id").isNotNull())
+def pair_with_additions(log: DataFrame) -> DataFrame:
+    """Return the two times and the joined tags of each pair of a creation and an addition."""
+    events = distinct_events(log, TAGGING_TYPES).where(F.col("video_id").isNotNull())
     texts = checkpointed(
         events.select("event", "video_id", "timestamp", F.coalesce(join_tags(F.col("tags")), F.lit("")).alias("text"))
     )
@@ -55,6 +55,11 @@ def join_added_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("video_id", "created_timestamp", "added_timestamp", tags.alias("tags"))
 
 
+def join_added_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each creation with each addition of tags to the same video, or with nothing if it has none."""
+    return pair_with_additions(read_log(spark, data_dir))
+
+
 def tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the periods during which each tag was on each video, honouring removals."""
     periods = tag_periods(read_log(spark, data_dir))
@@ -69,10 +74,9 @@ def top_videos_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("tag", "rank", "video_id", "likers")
 
 
-def category_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the users who want each category against the videos that offer it and those videos' likes."""
-    log = read_log(spark, data_dir)
-    likes, tags, wants = like_pairs(log), catalogue_tags(log), interests(read_profiles(spark, data_dir))
+def supply_and_demand(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Count each wanted category's users and videos, and those videos' likes by anyone and by those users."""
+    likes, tags, wants = like_pairs(log), catalogue_tags(log), interests(profiles)
     demand = wants.groupBy("tag").agg(F.count("*").alias("n_users"))
     supply = (
         skew_join(tags, count_likers(likes), ["video_id"], "left")
@@ -87,13 +91,17 @@ def category_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.join(supply, "tag", "left").join(served, "tag", "left").fillna(0).withColumnRenamed("tag", "category")
 
 
-def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two or more tags that many videos carry together, by parallel FP-growth.
+def category_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the users who want each category against the videos that offer it and those videos' likes."""
+    return supply_and_demand(read_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def mine_tag_sets(log: DataFrame) -> DataFrame:
+    """Return each frequent set of tags with its size, its videos and its share of all created videos.
 
     A rare tag is in no frequent set. Dropping those first keeps the baskets short and the miner's
     item list within 200 times the mean number of tags on a video.
     """
-    log = read_log(spark, data_dir)
     n_videos = created_videos(log).count()
     needed = max(FREQUENT_MIN_VIDEOS, math.ceil(n_videos / FREQUENT_ONE_IN))
     tags = catalogue_tags(log)
@@ -105,7 +113,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.size("items") > 1)
     )
     if n_baskets < needed:
-        return empty_rows(spark, "tags STRING, n_tags INT, n_videos BIGINT, support DOUBLE")
+        return empty_rows(log.sparkSession, "tags STRING, n_tags INT, n_videos BIGINT, support DOUBLE")
     # The miner takes the ceiling of share times baskets; half a basket less lands on ``needed`` exactly.
     itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
     return itemsets.where(F.size("items") > 1).select(
@@ -114,3 +122,8 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("freq").alias("n_videos"),
         (F.col("freq") / n_videos).alias("support"),
     )
+
+
+def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of two or more tags that many videos carry together, by parallel FP-growth."""
+    return mine_tag_sets(read_log(spark, data_dir))

@@ -16,8 +16,8 @@ from vidlake.schemas import USER_ATTRIBUTES
 from vidlake.sources.dataset import read_table
 
 
-def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each version's problems: a ``gap`` or ``overlap`` after it, ``not_open`` or ``wrong_flag``."""
+def find_history_problems(versions: DataFrame) -> DataFrame:
+    """Return a row per version and ``problem``; a sound user dimension gives none."""
     end, next_start = F.col("effective_end"), F.col("next_start")
     checks = {
         "gap": end < next_start,
@@ -25,7 +25,6 @@ def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "not_open": next_start.isNull() & (end != open_end()),
         "wrong_flag": F.col("is_active") != next_start.isNull(),
     }
-    versions = read_table(spark, data_dir, "stored_users")
     return (
         with_adjacent_versions(versions, following={"next_start": F.col("effective_start")})
         .withColumn("problem", F.explode(F.array(*[F.when(found, name) for name, found in checks.items()])))
@@ -34,13 +33,17 @@ def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the user dimension into a log of which attribute changed when, from what to what."""
+def audit_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each version's problems: a ``gap`` or ``overlap`` after it, ``not_open`` or ``wrong_flag``."""
+    return find_history_problems(read_table(spark, data_dir, "stored_users"))
+
+
+def diff_versions(versions: DataFrame) -> DataFrame:
+    """Return a row per attribute in which a version differs from the one before it."""
     comparisons = [
         F.struct(F.lit(name).alias("attribute"), F.col("old")[name].alias("old_value"), F.col(name).alias("new_value"))
         for name in USER_ATTRIBUTES
     ]
-    versions = read_table(spark, data_dir, "stored_users")
     return (
         with_adjacent_versions(versions, previous={"old": F.struct(*USER_ATTRIBUTES)})
         .where(F.col("old").isNotNull())
@@ -49,14 +52,18 @@ def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count users by country at each month start between the first and the last version's start.
+def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the user dimension into a log of which attribute changed when, from what to what."""
+    return diff_versions(read_table(spark, data_dir, "stored_users"))
+
+
+def count_users_by_month(versions: DataFrame) -> DataFrame:
+    """Count users by ``month_start`` and the country of the version that was valid then.
 
     Versions that cover no month start drop out, and of those that cover the same months only the
     latest matters. What is left of a user is bounded by the calendar, and is expanded to single
     months only after the shuffle.
     """
-    versions = read_table(spark, data_dir, "stored_users")
     final_month = F.lit(versions.agg(F.max(_month(F.col("effective_start")))).first()[0]).cast("int")
     instant = F.expr("INTERVAL 1 MICROSECOND")
     month_start = F.make_date(F.floor(F.col("month") / 12), F.pmod("month", 12) + 1, F.lit(1))
@@ -80,20 +87,24 @@ def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every staged change: ``rejected``, ``duplicate``, ``new_user``, ``late`` or ``in_order``.
+def users_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count users by country at each month start between the first and the last version's start."""
+    return count_users_by_month(read_table(spark, data_dir, "stored_users"))
+
+
+def change_outcomes(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each row of the change feed the ``outcome`` that it has against the stored versions.
 
     A change is a duplicate if something else starts the version at its second. Otherwise it is judged
     against the user's latest start that was known before its load.
     """
-    changes = read_table(spark, data_dir, "user_changes")
     rules = user_change_rules()
     start = F.col("effective_start")
     # A stored version has no load, and a null sorts before every load.
     starts = (
         valid_rows(changes, rules)
         .select("id", to_utc(F.col("timestamp")).alias("effective_start"), "load_no", "seq")
-        .unionByName(read_table(spark, data_dir, "stored_users").select("id", start), allowMissingColumns=True)
+        .unionByName(versions.select("id", start), allowMissingColumns=True)
     )
     earlier_loads = Window.partitionBy("id").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     known = (
@@ -112,9 +123,14 @@ def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the change feed the periods during which each user was subscribed."""
-    changes = read_table(spark, data_dir, "user_changes").where(
+def classify_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every staged change: ``rejected``, ``duplicate``, ``new_user``, ``late`` or ``in_order``."""
+    return change_outcomes(read_table(spark, data_dir, "user_changes"), read_table(spark, data_dir, "stored_users"))
+
+
+def find_spells(changes: DataFrame) -> DataFrame:
+    """Return each spell's start, end and length; the last two are null while it runs."""
+    changes = changes.where(
         F.col("id").isNotNull() & is_plausible(F.col("timestamp")) & F.col("subscription").isin("0", "1")
     )
     switches = first_per_key(changes, ["id", "timestamp"], feed_precedence()).select(
@@ -128,6 +144,11 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive from the change feed the periods during which each user was subscribed."""
+    return find_spells(read_table(spark, data_dir, "user_changes"))
+
+
 def creator_key_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each staged video to every stored version of its creator, or to nulls if there is none."""
     uploads = read_table(spark, data_dir, "video_uploads")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vidlake import schemas
 from vidlake.catalog import all_queries
 from vidlake.functions.rules import USER_PROFILES
-from vidlake.plans import event_validation, loads, reporting, schema_discovery, user_files
+from vidlake.plans import event_tables, event_validation, loads, reporting, schema_discovery, user_files
 from vidlake.session import build_session
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import replace_output
@@ -72,6 +72,8 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "report": (reporting.run_engagement_reports, "events snapshot updates output --multiline"),
     "stage": (loads.run_staging, "landing warehouse load"),
     "load": (loads.run_load, "landing warehouse load --changed-at"),
+    "publish-events": (event_tables.run_publication, "log table"),
+    "build-facts": (event_tables.run_fact_build, "log warehouse"),
     "watch-videos": (ingest.watch_videos, "landing output --pattern"),
     "watch-events": (ingest.watch_events, "landing output archive --pattern"),
     "watch-loads": (ingest.watch_loads, "landing warehouse"),

@@ -16,16 +16,15 @@ from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.workspace import checkpointed, concurrently, measured
 
 
-def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest one category to each user with a profile who likes a tagged video.
+def suggest_categories(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Learn from the users who are not ``held_out``, and pick everyone's likeliest ``category``.
 
     Candidates are the user's liked tags that some training user lists as a category. A logistic
     regression learns from the training users how likely a candidate is to be listed, given how much
     the user likes it and how common it is. A user without candidates gets the commonest category.
     """
-    log = read_log(spark, data_dir)
-    inputs = [like_pairs(log), catalogue_tags(log), read_profiles(spark, data_dir).select("user_id", "categories")]
-    likes, tags, profiles = concurrently(spark, checkpointed, inputs)
+    inputs = [like_pairs(log), catalogue_tags(log), profiles.select("user_id", "categories")]
+    likes, tags, profiles = concurrently(log.sparkSession, checkpointed, inputs)
     listed = interests(profiles.where(~is_held_out("user_id")))
     categories, commonest = _count_categories(listed, tags)
     tagged_likes = skew_join(likes, tags.select("video_id").distinct(), ["video_id"], "left_semi")
@@ -49,6 +48,11 @@ def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest one category to each user with a profile who likes a tagged video."""
+    return suggest_categories(read_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
 def _count_categories(listed: DataFrame, tags: DataFrame) -> tuple[DataFrame, str | None]:
     """Count the users who list each category and the videos that carry it, and name the most listed."""
     carrying = tags.groupBy("tag").agg(F.count("*").alias("n_carrying"))

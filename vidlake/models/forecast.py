@@ -17,13 +17,12 @@ HORIZON = 8 * DAY
 MAX_LOG_LIKES = 44.0
 
 
-def forecast_video_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the likes of days two to eight for each video old enough to check the forecast.
+def forecast_likes(log: DataFrame) -> DataFrame:
+    """Learn from the videos that are not ``held_out``, and set ``predicted`` beside ``next_week_likes``.
 
     A regression on the logarithmic scale weighs the first day's likes, comments and tag edits, and
     the likes of its second half, which tell a rising video from a fading one.
     """
-    log = read_log(spark, data_dir)
     last_landing = F.lit(log.agg(epoch_floor(F.max("landed_at"))).first()[0]).cast("bigint")
     creations = (
         clean_arrivals(log, ["created"])
@@ -53,3 +52,8 @@ def forecast_video_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     log_likes = fit_value(videos.where(~F.col("held_out")), features, F.log1p("next_week_likes"))
     predicted = F.expm1(F.least(F.greatest(log_likes, F.lit(0.0)), F.lit(MAX_LOG_LIKES)))
     return videos.select("video_id", "held_out", "first_day_likes", "next_week_likes", predicted.alias("predicted"))
+
+
+def forecast_video_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the likes of days two to eight for each video old enough to check the forecast."""
+    return forecast_likes(read_log(spark, data_dir))

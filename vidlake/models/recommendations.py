@@ -65,17 +65,15 @@ def recommend_from_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(training, held_out.select("user_id"))
 
 
-def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend the five most liked videos in a user's categories that are public and new to them."""
-    log = read_log(spark, data_dir)
+def recommend_popular_matches(log: DataFrame, profiles: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Rank for each user the public videos in their categories that they neither like nor created."""
     seen = checkpointed(
         flatten_events(log, ["like", "created"], ["user_id", "video_id", "event"])
         .where(has_both_ids())
         .groupBy("user_id", "video_id")
         .agg(F.bool_or(is_type("like")).alias("is_liked"))
     )
-    follows = checkpointed(interests(read_profiles(spark, data_dir)).withColumnRenamed("tag", "chart"))
-    uploads = read_table(spark, data_dir, "video_uploads")
+    follows = checkpointed(interests(profiles).withColumnRenamed("tag", "chart"))
     private = uploads.where(F.col("private") == 1).select(F.col("id").alias("video_id")).distinct()
     entries = (
         catalogue_tags(log)
@@ -90,6 +88,13 @@ def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_per_key(candidates, ["user_id"], order, BY_CATEGORY).select("user_id", "rank", "video_id", "likers")
 
 
+def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend the five most liked videos in a user's categories that are public and new to them."""
+    profiles = read_profiles(spark, data_dir)
+    uploads = read_table(spark, data_dir, "video_uploads")
+    return recommend_popular_matches(read_log(spark, data_dir), profiles, uploads)
+
+
 def _sum_votes(likes: DataFrame, likers: DataFrame, users: DataFrame) -> DataFrame:
     """Score the neighbours of each user's liked videos, leaving out those that they like already."""
     # Decimals add up the same in any order, which keeps ties and ranks repeatable.

@@ -23,13 +23,13 @@ SEED = 7
 MAX_DIMENSIONS = 2**18
 
 
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each user who likes a tagged video in one of eight segments, by k-means.
+def cluster_tastes(log: DataFrame) -> DataFrame:
+    """Return each user's number of liked tags and their ``segment``.
 
     A user's vector counts their liked videos per tag and is scaled to length 1, so that segments
     reflect what people like and not how much.
     """
-    log = read_log(spark, data_dir)
+    spark = log.sparkSession
     tastes = count_tastes(*concurrently(spark, checkpointed, [like_pairs(log), catalogue_tags(log)]))
     entries = _vector_entries(tastes)
     axes, n_axes = counted(with_position(entries.groupBy("axis").count(), [], [F.desc("count"), "axis"]))
@@ -40,6 +40,11 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_liked_tags(tastes).join(model.transform(vectors).drop("features"), "user_id")
 
 
+def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each user who likes a tagged video in one of eight segments, by k-means."""
+    return cluster_tastes(read_log(spark, data_dir))
+
+
 def _vector_entries(tastes: Tastes) -> DataFrame:
     """Return the ``value`` of each user's vector on each ``axis``.
 

@@ -17,14 +17,14 @@ from vidlake.workspace import checkpointed, measured
 PRIOR_USERS = 20
 
 
-def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user with a known subscription flag the modelled probability that it is set.
+def subscription_probabilities(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Learn from the users who are not ``held_out``, and give everyone a ``probability``.
 
     A logistic regression weighs the user's number of events of each type and how often other
     training users with the same country and categories subscribe.
     """
     users, training = measured(
-        read_profiles(spark, data_dir)
+        profiles
         .where(F.col("subscription").isin("0", "1"))
         .select(
             "user_id",
@@ -36,7 +36,7 @@ def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
         base_rate=F.coalesce(F.avg(F.when(~F.col("held_out"), F.col("label"))), F.lit(0.5)),
     )
     activity = (
-        distinct_events(read_log(spark, data_dir), EVENT_TYPES)
+        distinct_events(log, EVENT_TYPES)
         .groupBy("user_id")
         .agg(*[F.count_if(is_type(name)).alias(f"n_{name}") for name in EVENT_TYPES])
     )
@@ -52,6 +52,11 @@ def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.select(F.col("user_id").alias("id"), "label", "held_out", probability.alias("probability"))
 
 
+def predict_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each user with a known subscription flag the modelled probability that it is set."""
+    return subscription_probabilities(read_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
 def _trait_lifts(users: DataFrame, base_rate: float) -> DataFrame:
     """Sum, for each user, how far the subscription rates of their traits lie above the base rate.
 

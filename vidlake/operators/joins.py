@@ -68,7 +68,8 @@ def _join_from_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     broadcast millions of narrow facts. An inner join is therefore written as a filtered left join. Spark
     would undo that on seeing a filter on the right side alone, so that side's columns are tied to both.
     """
-    on = [*keys, "_route"]
+    # A sort compares an integer much faster than a struct or a long text, so the route leads.
+    on = ["_route", *keys]
     if how != "inner":
         return left.join(right, on, how).drop("_route")
     matched = F.col("_route").eqNullSafe(F.col("_echo"))

@@ -10,7 +10,7 @@ from vidlake.operators.dimensions import feed_precedence, with_user_version
 from vidlake.operators.events import clean_events
 from vidlake.operators.joins import without_rows
 from vidlake.plans.warehouse import Warehouse, stored_warehouse
-from vidlake.schemas import EVENT
+from vidlake.schemas import ACTIVITY_LOG, EVENT
 from vidlake.sources.dataset import read_log, read_table
 from vidlake.sources.replay import arrival_batch
 from vidlake.sources.tables import AppendTable, replace_output
@@ -45,6 +45,18 @@ def write_event_facts(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     return replace_output(facts, f"{warehouse.root}/fact_events")
 
 
+def run_publication(spark: SparkSession, log: str, table: str) -> DataFrame:
+    """Merge an increment of the typed Parquet log into the table of clean events by day."""
+    published = daily_events(spark, table)
+    publish_increment(published, spark.read.schema(ACTIVITY_LOG).parquet(log))
+    return published.read()
+
+
+def run_fact_build(spark: SparkSession, log: str, warehouse: str) -> DataFrame:
+    """Rebuild a warehouse's event facts from the typed Parquet log and its user dimension."""
+    return write_event_facts(Warehouse(spark, warehouse), spark.read.schema(ACTIVITY_LOG).parquet(log))
+
+
 def publish_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the log in increments, then count the table's events, users and videos by day and type."""
     log = read_log(spark, data_dir)

@@ -12,19 +12,19 @@ from vidlake.operators.validation import rejected_rows, valid_rows
 from vidlake.schemas import ACTIVITY_LOG, EVENT_FIELDS, EVENT_TYPES
 from vidlake.sources.dataset import table_path
 from vidlake.sources.json_files import event_records
-from vidlake.sources.lines import number_lines, read_lines
+from vidlake.sources.lines import Files, number_lines, read_lines
 from vidlake.sources.replay import recorded_files
 from vidlake.sources.tables import replace_output
 from vidlake.workspace import new_folder
 
 
-def read_valid_events(spark: SparkSession, files: str) -> DataFrame:
+def read_valid_events(spark: SparkSession, files: Files) -> DataFrame:
     """Read JSON Lines files and keep the events with integer ids and time and a known type."""
     records = event_records(read_lines(spark, files).select("line"))
     return valid_rows(records, event_record_rules()).select(*EVENT_FIELDS)
 
 
-def run_event_validation(spark: SparkSession, files: str, output: str) -> DataFrame:
+def run_event_validation(spark: SparkSession, files: Files, output: str) -> DataFrame:
     """Write the valid events of the JSON Lines files that match a pattern, replacing the output."""
     return replace_output(read_valid_events(spark, files), output)
 
@@ -34,7 +34,7 @@ def run_type_validation(spark: SparkSession, log: str, output: str) -> DataFrame
     return replace_output(flatten_events(spark.read.schema(ACTIVITY_LOG).parquet(log), EVENT_TYPES), output)
 
 
-def run_event_quarantine(spark: SparkSession, files: str, quarantine: str) -> DataFrame:
+def run_event_quarantine(spark: SparkSession, files: Files, quarantine: str) -> DataFrame:
     """Write each bad record of some JSON Lines files, with its place, text and failed rules."""
     records = event_records(number_lines(read_lines(spark, files)))
     rejected = rejected_rows(records, event_record_rules())

@@ -12,17 +12,18 @@ from vidlake.analytics.engagement import count_event_types, count_likes_over_tim
 from vidlake.operators.users import current_profiles
 from vidlake.plans.event_validation import read_valid_events
 from vidlake.plans.user_files import read_user_files, with_integer_id
+from vidlake.sources.lines import Files
 from vidlake.sources.replay import export_user_files, recorded_files
 from vidlake.sources.tables import replace_output
 from vidlake.workspace import concurrently, new_folder
 
 
 def run_engagement_reports(
-    spark: SparkSession, events: str, snapshot: str, updates: str, output: str, multiline: bool = False
+    spark: SparkSession, events: Files, snapshot: str, updates: str, output: str, multiline: bool = False
 ) -> dict[str, DataFrame]:
     """Write the ``event_types``, ``like_rate`` and ``tag_affinity`` reports under ``output``.
 
-    ``events`` is a pattern for JSON Lines files; ``snapshot`` and ``updates`` are user CSV inputs.
+    ``events`` are JSON Lines files; ``snapshot`` and ``updates`` are user CSV inputs.
     The JSON is parsed once, into a columnar table from which each report reads what it needs.
     """
     log = replace_output(read_valid_events(spark, events), new_folder(spark, "valid-events"))

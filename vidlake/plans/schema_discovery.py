@@ -13,7 +13,7 @@ from vidlake.functions.numbers import is_decimal, parse_integer
 from vidlake.functions.parsing import csv_fields, is_blank, json_type
 from vidlake.sources.csv_files import csv_records, read_csv
 from vidlake.sources.json_files import envelope_children, json_objects
-from vidlake.sources.lines import number_lines, read_lines
+from vidlake.sources.lines import Files, number_lines, read_lines
 from vidlake.sources.replay import recorded_files
 from vidlake.workspace import concurrently
 
@@ -23,7 +23,7 @@ def read_inferred(spark: SparkSession, files: str) -> DataFrame:
     return read_csv(spark, files, infer_types=True) if files.endswith(".csv") else spark.read.json(files)
 
 
-def profile_csv_files(spark: SparkSession, files: str) -> DataFrame:
+def profile_csv_files(spark: SparkSession, files: Files) -> DataFrame:
     """Infer the type of each header column of each CSV file from the records of the header's width."""
     lines = number_lines(read_lines(spark, files))
     place = ["file_name", "width", "index"]
@@ -53,7 +53,7 @@ def profile_csv_files(spark: SparkSession, files: str) -> DataFrame:
     )
 
 
-def profile_event_files(spark: SparkSession, files: str) -> DataFrame:
+def profile_event_files(spark: SparkSession, files: Files) -> DataFrame:
     """Count every key and JSON type in event files, on their lines and in their envelopes' children."""
     line_and_children = F.concat(F.array("object"), F.coalesce(envelope_children(), F.array()))
     members = F.try_variant_get("element", "$", "map<string, variant>")

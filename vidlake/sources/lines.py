@@ -16,16 +16,21 @@ from vidlake.sources.storage import Storage, escape_glob
 from vidlake.sources.tables import empty_rows
 from vidlake.workspace import broadcast_if_small, counted
 
+# A name pattern, or a list of exact paths.
+Files = str | Sequence[str]
+
 _LINES = "path STRING, split_start BIGINT, line STRING"
 _PIECE = r"/file_name=([^/]+)/from_line=(-?[0-9]+)/[^/]+\z"
 # Only a line feed ends a line; a carriage return is left to the parsers.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, files: str | Sequence[str]) -> DataFrame:
-    """Read a list of files, or all that match a pattern, as ``path, split_start, line``."""
+def read_lines(spark: SparkSession, files: Files) -> DataFrame:
+    """Read files as ``path, split_start, line``. A pattern that matches nothing is taken for a mistake."""
     paths = Storage(spark).glob(files) if isinstance(files, str) else files
     if not paths:
+        if isinstance(files, str):
+            raise FileNotFoundError(f"no file matches {files}")
         return empty_rows(spark, _LINES)
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text([escape_glob(path) for path in paths]))
 

@@ -42,11 +42,11 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     )
 
 
-def recorded_files(spark: SparkSession, data_dir: str, entity: str) -> str:
-    """Restore an entity's recorded files and return a pattern for the finished uploads of all loads."""
+def recorded_files(spark: SparkSession, data_dir: str, entity: str) -> list[str]:
+    """Restore an entity's recorded files and return the paths of the finished uploads of all loads."""
     folder = new_folder(spark, "replay")
     restore_files(read_table(spark, data_dir, _LINE_TABLES[entity]), folder)
-    return f"{folder}/load_no=*/{FILE_PATTERNS[entity]}"
+    return Storage(spark).glob(f"{folder}/load_no=*/{FILE_PATTERNS[entity]}")
 
 
 class RecordedLoads:

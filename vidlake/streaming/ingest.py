@@ -58,7 +58,8 @@ def watch_events(
     """Sort the records of each event file that lands into valid and rejected, then archive the file.
 
     Spark's own archiving lags a batch behind, so files are moved here, after both tables have
-    committed. If the batch then runs again with some files gone, its commits already stand.
+    committed. If the batch then runs again with some files gone, its commits already stand. A file
+    of zero bytes has no lines to be found by, and stays where it is.
     """
     valid, quarantine = event_outputs(spark, output)
     storage, rules = Storage(spark), event_record_rules()

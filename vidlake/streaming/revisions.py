@@ -131,7 +131,7 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
         new, days = journal.record(batch, batch_id)
         new_slots = new.select("user_id", event_slot.alias("slot")).distinct()
         within_reach = new_slots.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        stored = table.read().select(*table.keys, "session_end", _each_slot()).where(day_of_slot.isin(*days))
+        stored = table.read().where(_touches_any(days)).select(*table.keys, "session_end", _each_slot())
         reopened = checkpointed(stored.join(within_reach, place, "left_semi").drop("slot").distinct())
         slots, found = measured(
             reopened.select("user_id", _each_slot()).unionByName(new_slots), days=F.collect_set(day_of_slot)
@@ -173,6 +173,13 @@ def _events_at_stake(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return tagging.unionByName(likes)
 
 
+def _session_bounds() -> list[Column]:
+    return [epoch_floor(F.col(name)) for name in ("session_start", "session_end")]
+
+
+def _touches_any(days: Collection[int]) -> Column:
+    return F.exists(F.sequence(*map(epoch_day, _session_bounds())), lambda day: day.isin(*days))
+
+
 def _each_slot() -> Column:
-    first, last = (slot_of(epoch_floor(F.col(name))) for name in ("session_start", "session_end"))
-    return F.explode(F.sequence(first, last)).alias("slot")
+    return F.explode(F.sequence(*map(slot_of, _session_bounds()))).alias("slot")

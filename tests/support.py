@@ -131,19 +131,6 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _comparable(value):
     if isinstance(value, (list, tuple)):
         return tuple(_comparable(item) for item in value)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.properties import exact_pagerank
-from tests.support import bag, event, frame, settings
+from tests.support import bag, event, frame
 from vidlake.operators.charts import first_unseen
 from vidlake.operators.events import flatten_events
 from vidlake.operators.graphs import bipartite_core, connected_components, pagerank
@@ -19,6 +19,7 @@ from vidlake.operators.joins import fan_out_join, skew_join, without_rows
 from vidlake.operators.ordered import with_neighbours, with_position, with_running_total
 from vidlake.operators.overlaps import count_common_likers, strongest_overlaps
 from vidlake.schemas import ACTIVITY_LOG, EVENT_FIELDS
+from vidlake.session import settings
 
 PAIRS = "user_id BIGINT, video_id BIGINT"
 KEYED_TIMES = st.sets(st.tuples(st.integers(0, 2), st.integers(0, 30)), min_size=15)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, final_plan, run_sql, settings
+from tests.support import bag, final_plan, run_sql
 from vidlake.analytics.affinity import exact_affinity, tag_affinity
 from vidlake.operators.events import like_pairs
 from vidlake.operators.intervals import lookup_at
@@ -14,6 +14,7 @@ from vidlake.operators.joins import fan_out_join, skew_join
 from vidlake.operators.ordered import first_per_key, with_neighbours, with_position
 from vidlake.operators.overlaps import strongest_overlaps
 from vidlake.plans.event_validation import read_valid_events
+from vidlake.session import settings
 from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.sources.replay import recorded_files
 from vidlake.workspace import shared_folder

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings, write_file
+from tests.support import bag, frame, write_file
 from vidlake.plans.schema_discovery import read_inferred
 from vidlake.plans.staging import stage_files
 from vidlake.schemas import RECORDED_LINE
+from vidlake.session import settings
 from vidlake.sources.csv_files import read_csv, write_csv
 from vidlake.sources.layout import parse_layout
 from vidlake.sources.lines import number_lines, read_lines

@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import at, bag, event, frame, land, stopping_before, user, write_file
 from vidlake.plans.warehouse import Warehouse
 from vidlake.schemas import ACTIVITY_LOG, USER_CHANGE
+from vidlake.session import settings
 from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions
-from vidlake.streaming.runner import run_available
+from vidlake.streaming.runner import for_each_batch, replay_rows, run_available
 
 DAY = 86_400
 T = 100 * DAY
@@ -35,6 +37,19 @@ def stream(spark, tmp_path):
     return run
 
 
+def test_a_replay_comes_in_ordered_batches_with_few_partitions(spark, tmp_path):
+    partitions, batches = "spark.sql.shuffle.partitions", []
+
+    def note(batch, _batch_id):
+        batches.append(sorted(row.id for row in batch.collect()))
+        assert int(batch.sparkSession.conf.get(partitions)) == spark.sparkContext.defaultParallelism
+
+    with settings(spark, {partitions: "2000"}):
+        replay_rows(spark.range(6), F.col("id"), lambda rows: for_each_batch(rows, str(tmp_path), note))
+        assert spark.conf.get(partitions) == "2000"
+    assert batches == [[0, 1], [2, 3], [4, 5]]
+
+
 def test_like_rate_counts_a_resent_like_once_and_a_late_one_in_its_bucket(spark, stream):
     first = [event(1, 1, "like", 1500), event(2, 1, "like", 10**13, landed=1500)]
     second = [event(1, 1, "like", 1500, landed=T), event(3, 1, "like", 1999, landed=T)]

@@ -33,15 +33,15 @@ def count_early_likes(creations: DataFrame, likes: DataFrame) -> DataFrame:
         from_anyone.where("is_creation"),
         [*by_video, "timestamp"],
     )
-    early_likes = F.col("likes_ahead") - F.col("own_likes")
+    n_early = F.col("likes_ahead") - F.col("own_likes")
     first_is_own = F.col("first.user") == F.col("user_id")
     first_by_other = F.when(first_is_own, F.col("second_liker")).otherwise(F.col("first.timestamp"))
     return counts.select(
         "video_id",
         F.col("user_id").alias("creator_id"),
         to_utc(F.col("timestamp")).alias("created_at"),
-        early_likes.alias("early_likes"),
-        F.when(early_likes > 0, first_by_other - F.col("timestamp")).alias("first_like_seconds"),
+        n_early.alias("early_likes"),
+        F.when(n_early > 0, first_by_other - F.col("timestamp")).alias("first_like_seconds"),
     )
 
 

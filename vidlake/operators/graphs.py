@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each pass is a few joins and aggregations, ended by a checkpoint."""
+"""Iterative graph algorithms. A pass is a few joins and aggregations, and checkpoints keep the lineage short."""
 
 from __future__ import annotations
 
@@ -28,11 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = checkpointed(_small_star(_large_star(links, nodes)))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Return each ``node``'s ``score`` for weighted edges ``source, target, weight``.
 
-    Nodes without outgoing edges spread their score over all nodes. Iteration ends when one step moves
-    the scores by less than ``tolerance`` in total.
+    Nodes without outgoing edges spread their score over all nodes. Iteration ends when a step moves
+    no score by more than the fraction ``tolerance`` of itself, which means the same at any graph size.
 
     A score is a base, equal for all nodes, plus what the node receives over edges. Most nodes receive
     nothing, so only the others are iterated, together with one null node that holds the sum of all
@@ -67,7 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
             .unionByName(before.withColumnRenamed("mass", "before"), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max(mass).alias("mass"), F.max("before").alias("before")),
-            moved=F.sum(F.abs(mass - F.col("before"))),
+            moved=F.max(F.abs(mass - F.col("before")) / (mass + (1 - damping) / size["n_nodes"])),
             bases=F.sum(F.when(is_base, mass)),
         )
         if totals["moved"] < tolerance:
@@ -94,7 +94,7 @@ def _flows(edges: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
     """Return the ``share`` of each ``sender``'s mass that goes to each ``node``.
 
     A node without outgoing edges sends everything to the null node. That one sends along every edge
-    on behalf of all bases, and always to itself, if only nothing, so that it stays in the iteration.
+    on behalf of all bases. Flows to it with a share of zero are kept, so that it is always in the result.
     """
     source, nobody = F.col("source"), F.lit(None).cast("bigint")
     senders = nodes.withColumnRenamed("node", "source")

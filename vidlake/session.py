@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,16 @@ SETTINGS = {
 def build_session(name: str = "vidlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key, value in values.items() if spark.conf.get(key) != value}
+    try:
+        for key in before:
+            spark.conf.set(key, values[key])
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

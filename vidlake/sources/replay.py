@@ -86,6 +86,7 @@ class RecordedStream:
         self._folder = new_folder(spark, "replay")
         batched = rows.withColumn("batch", arrival_batch(rows, arrival, n_batches))
         batched.write.partitionBy("batch").parquet(f"{self._folder}/waiting")
+        self.n_bytes = self._storage.size(f"{self._folder}/waiting")
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder}/landing/*")
 
     def deliveries(self) -> Iterator[int]:

@@ -36,6 +36,10 @@ class Storage:
         paths = (match.getPath().toString() for match in matches)
         return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """Return the bytes in a file or under a folder."""
+        return self._system(path).getContentSummary(self._path(path)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within one file system. An existing target is never replaced."""
         system, destination = self._system(target), self._path(target)

@@ -11,9 +11,8 @@ from vidlake.operators.tagging import tag_switches
 from vidlake.operators.validation import valid_rows
 from vidlake.schemas import USER, USER_FIELDS
 from vidlake.sources.dataset import read_table
-from vidlake.sources.replay import RecordedStream
 from vidlake.sources.tables import KeyedTable
-from vidlake.streaming.runner import REPLAY_BATCHES, replay_log, run_through, upsert_into
+from vidlake.streaming.runner import replay_log, replay_rows, upsert_into
 from vidlake.workspace import new_folder
 
 
@@ -62,9 +61,8 @@ def keep_current_tags(log: DataFrame, output: str) -> DataStreamWriter:
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed in load order and return each user's final state."""
-    recorded = RecordedStream(read_table(spark, data_dir, "user_changes"), F.col("load_no"), REPLAY_BATCHES)
-    output = new_folder(spark, "current-users")
-    run_through(keep_current_users(recorded.stream, output), recorded.deliveries())
+    changes, output = read_table(spark, data_dir, "user_changes"), new_folder(spark, "current-users")
+    replay_rows(changes, F.col("load_no"), lambda stream: keep_current_users(stream, output))
     return current_users_table(spark, output).read()
 
 

@@ -19,6 +19,7 @@ def timely_arrivals(arrivals: DataFrame) -> DataFrame:
 
     Filtering first means that no wrong clock can push the watermark ahead. It then trails the
     landings by at least a day, so it never drops a timely event and state lives for only a day.
+    This relies on the log being streamed in the order in which it landed.
     """
     timely = arrivals.where(is_timely()).withColumn("event_time", F.timestamp_seconds("timestamp"))
     return timely.withWatermark("event_time", "1 day")

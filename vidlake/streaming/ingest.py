@@ -106,7 +106,7 @@ def validate_videos_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the recorded video files land load by load, and return the valid rows that were written."""
     recorded = RecordedLoads(spark, data_dir, "videos")
     output = new_folder(spark, "valid-videos")
-    run_through(watch_videos(spark, recorded.landing, output, "*/videos/*.csv"), recorded.deliveries())
+    run_through(watch_videos(spark, recorded.landing, output, "*/videos/*.csv").start(), recorded.deliveries())
     return AppendTable(spark, output, VIDEO).read()
 
 
@@ -115,7 +115,7 @@ def ingest_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = RecordedLoads(spark, data_dir, "events")
     output = new_folder(spark, "ingested")
     job = watch_events(spark, recorded.landing, output, f"{output}/archive", "*/events/*.jsonl")
-    run_through(job, recorded.deliveries())
+    run_through(job.start(), recorded.deliveries())
     valid, quarantine = event_outputs(spark, output)
     is_valid = F.col("failed_rules").isNull()
     return (

@@ -10,14 +10,20 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vidlake.functions.times import epoch_floor
+from vidlake.session import settings
 from vidlake.sources.dataset import read_log
 from vidlake.sources.replay import RecordedStream
 from vidlake.sources.tables import KeyedTable
 
+Job = Callable[[DataFrame], DataStreamWriter]
+
 REPLAY_BATCHES = 3
+BYTES_PER_STATE_PARTITION = 16 * 2**20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def for_each_batch(stream: DataFrame, output: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -36,9 +42,8 @@ def run_available(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_through(job: DataStreamWriter, deliveries: Iterable[int]) -> None:
-    """Keep a job running while recorded input is delivered, letting it catch up after each delivery."""
-    query = job.start()
+def run_through(query: StreamingQuery, deliveries: Iterable[int]) -> None:
+    """Deliver recorded input to a started job, let it catch up after each delivery, and stop it."""
     try:
         for _ in deliveries:
             query.processAllAvailable()
@@ -46,7 +51,19 @@ def run_through(job: DataStreamWriter, deliveries: Iterable[int]) -> None:
         query.stop()
 
 
-def replay_log(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Stream the activity log through a job in a few batches, in the order in which it landed."""
-    recorded = RecordedStream(read_log(spark, data_dir), epoch_floor(F.col("landed_at")), REPLAY_BATCHES)
-    run_through(job(recorded.stream), recorded.deliveries())
+def replay_rows(rows: DataFrame, arrival: Column, job: Job) -> None:
+    """Stream a table through a job in a few batches of ascending ``arrival``.
+
+    A stream saves state for every shuffle partition in every batch, and never merges small ones. So a
+    replay, whose size is known, starts with no more partitions than its data or the cores call for.
+    """
+    spark, recorded = rows.sparkSession, RecordedStream(rows, arrival, REPLAY_BATCHES)
+    useful = max(spark.sparkContext.defaultParallelism, recorded.n_bytes // BYTES_PER_STATE_PARTITION)
+    with settings(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
+        query = job(recorded.stream).start()
+    run_through(query, recorded.deliveries())
+
+
+def replay_log(spark: SparkSession, data_dir: str, job: Job) -> None:
+    """Stream the activity log through a job in the order in which it landed."""
+    replay_rows(read_log(spark, data_dir), epoch_floor(F.col("landed_at")), job)

@@ -162,8 +162,11 @@ def check_forecast_video_likes(rows, data_dir, has_signal):
 def check_segment_users(rows, data_dir, has_signal):
     tastes = _tastes(data_dir)
     assert sorted(row[:2] for row in rows) == sorted((fan, len(tags)) for fan, tags in tastes.items())
-    vocabulary = sorted(set().union(*tastes.values()))
-    vectors = np.array([[tastes[row.user_id][tag] for tag in vocabulary] for row in rows], dtype=float)
+    axes = {tag: axis for axis, tag in enumerate(sorted(set().union(*tastes.values())))}
+    vectors = np.zeros((len(rows), len(axes)))
+    for vector, row in zip(vectors, rows):
+        for tag, n_videos in tastes[row.user_id].items():
+            vector[axes[tag]] = n_videos
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     used, segments = np.unique([row.segment for row in rows], return_inverse=True)
     assert set(used) <= set(range(8))

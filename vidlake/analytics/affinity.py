@@ -17,7 +17,7 @@ from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
 from vidlake.operators.tagging import TAGGING_TYPES, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
-from vidlake.workspace import broadcast_if_small, checkpointed, counted
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
 
 MANY_EDITS = 64
 
@@ -47,7 +47,7 @@ def exact_affinity(log: DataFrame, profiles: DataFrame, many_edits: int = MANY_E
     tagging = flatten_events(log, TAGGING_TYPES, ["user_id", "video_id", "event", "tags"])
     tagging = checkpointed(tagging.where(F.col("video_id").isNotNull()))
     busy, n_busy = counted(tagging.groupBy("video_id").count().where(F.col("count") >= many_edits).drop("count"))
-    busy = broadcast_if_small(busy, n_busy)
+    busy = broadcast_if_small(busy, 2 * FIELD_BYTES * n_busy)
 
     judged = _match_by_lists(likes, skew_join(tagging, busy, ["video_id"], "left_anti"), profiles)
     if n_busy:

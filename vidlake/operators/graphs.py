@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
-from vidlake.workspace import broadcast_if_small, checkpointed, counted, measured
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, measured
 
 STEPS_PER_CHECK = 5
 
@@ -53,7 +53,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     mass, is_base = F.col("mass"), F.col("node").isNull()
 
     def step(masses: DataFrame) -> DataFrame:
-        senders = broadcast_if_small(masses.select(_sender(F.col("node")), "mass"), size["n_targets"])
+        senders = broadcast_if_small(masses.select(_sender(F.col("node")), "mass"), 4 * FIELD_BYTES * size["n_targets"])
         received = damping * F.sum(F.col("share") * mass) + F.when(is_base, 1 - damping).otherwise(0.0)
         return skew_join(flows, senders, ["sender"]).groupBy("node").agg(received.alias("mass"))
 

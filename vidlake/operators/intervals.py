@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import broadcast_if_small, lookup_table, measured
+from vidlake.workspace import lookup_table, measured
 
 LONG_HISTORY = 64
 
@@ -41,7 +41,7 @@ def lookup_at(
     if not found["n_long"]:
         return scanned.drop("_at")
 
-    long_keys = broadcast_if_small(histories.where(F.isnull("_history")).select(*keys), found["n_long"])
+    long_keys = lookup_table(histories.where(F.isnull("_history")).select(*keys))
     points = skew_join(probes.select(*keys, "_at"), long_keys, keys, "left_semi").distinct()
     searched = _search_blocks(points, skew_join(intervals, long_keys, keys, "left_semi"), keys)
     return (

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.workspace import shuffle_partitions
+
 ROWS_PER_SALT = 256
 
 
@@ -58,7 +60,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     An explicit partition count keeps adaptive execution from merging the small input into few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _join_from_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join, spread
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import broadcast_if_small, checkpointed, counted
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
 
 BLOCK_SIZE = 128
 HEAVY_USER_LIKES = 512
@@ -53,7 +53,7 @@ def strongest_overlaps(
     """
     activity = likes.groupBy("user_id").count().where(F.col("count") > heavy_user_likes)
     heavy_users, n_heavy = counted(activity.orderBy(F.desc("count")).limit(HEAVY_LIST_LENGTH).select("user_id"))
-    heavy_users = broadcast_if_small(heavy_users, n_heavy)
+    heavy_users = broadcast_if_small(heavy_users, FIELD_BYTES * n_heavy)
     heavy_lists, n_lists = counted(
         likes.join(heavy_users, "user_id", "left_semi")
         .groupBy("video_id")
@@ -62,7 +62,8 @@ def strongest_overlaps(
 
     pairs = count_common_likers(likes.join(heavy_users, "user_id", "left_anti"))
     for side in "ab":
-        lists = broadcast_if_small(heavy_lists.toDF(f"video_{side}", f"heavy_{side}"), n_lists * n_heavy)
+        lists = heavy_lists.toDF(f"video_{side}", f"heavy_{side}")
+        lists = broadcast_if_small(lists, FIELD_BYTES * n_lists * (3 + n_heavy))
         pairs = skew_join(pairs, lists, [f"video_{side}"], "left")
     common = F.col("common") + _n_shared("heavy_a", "heavy_b")
     light = _both_ways(pairs.select("video_a", "video_b", common.alias("common")).where(F.col("common") >= min_common))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vidlake.sources.storage import Storage, escape_glob
 from vidlake.sources.tables import empty_rows
-from vidlake.workspace import broadcast_if_small, counted
+from vidlake.workspace import lookup_table
 
 # A name pattern, or a list of exact paths.
 Files = str | Sequence[str]
@@ -62,7 +62,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     rows = lines.withColumn("row_id", F.monotonically_increasing_id())
     piece_start = F.coalesce(F.regexp_extract("path", _PIECE, 2).try_cast("bigint"), F.lit(1))
     lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("n_lines")
-    splits, n_splits = counted(
+    splits = lookup_table(
         rows.groupBy(split)
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines"))
         .withColumns({"file_name": file_name(), "first_line": piece_start + lines_before})
@@ -71,7 +71,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     line_no = F.when(place.between(0, F.col("n_lines") - 1), F.col("first_line") + place).otherwise(
         F.raise_error(F.concat(F.lit("the splits of this file changed between two reads: "), "path"))
     )
-    return rows.join(broadcast_if_small(splits, n_splits), split, "left").select(
+    return rows.join(splits, split, "left").select(
         "path", "file_name", line_no.alias("line_no"), "line"
     )
 

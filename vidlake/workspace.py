@@ -15,9 +15,11 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
+FIELD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,17 +67,28 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return (saved if metrics["n_rows"] else saved.limit(0)), metrics["n_rows"]
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast for narrow rows of a known, small count; larger inputs join by shuffle."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Hint a broadcast for rows of a known, small size; larger inputs join by shuffle."""
+    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint narrow rows that are usually few, and broadcast them if they turn out to be.
+    """Checkpoint rows that are usually few, and broadcast them if their bytes turn out to be.
 
     Adaptive execution would find that out too, but only after it has begun to shuffle the other side.
     """
-    return broadcast_if_small(*counted(rows))
+    saved, metrics = measured(rows, n_bytes=F.sum(row_bytes(rows)))
+    return broadcast_if_small(saved, metrics["n_bytes"]) if metrics["n_bytes"] else saved.limit(0)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """Estimate the memory that one of these rows takes, with its texts and arrays."""
+    return _value_bytes(F.struct(*rows.columns), rows.schema)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Collection[Any]) -> list[Any]:
@@ -85,6 +98,18 @@ def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Collecti
         return [future.result() for future in running]
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        with_items = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(with_items, slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def _temporary_folder() -> str:
     """Make a local folder that lasts as long as this process."""
     folder = tempfile.mkdtemp(prefix="vidlake-")

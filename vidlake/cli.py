@@ -15,7 +15,7 @@ from vidlake.functions.rules import USER_PROFILES
 from vidlake.plans import event_tables, event_validation, loads, reporting, schema_discovery, user_files
 from vidlake.session import build_session
 from vidlake.sources.dataset import read_profiles
-from vidlake.sources.tables import replace_output
+from vidlake.sources.tables import obsolete_folders, replace_output
 from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions
 from vidlake.streaming.runner import run_available
 
@@ -80,6 +80,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "stream-log": (stream_log, "report log output"),
     "stream-affinity": (stream_affinity, "log data_dir output"),
     "stream-users": (stream_users, "changes output"),
+    "obsolete": (obsolete_folders, "table"),
 }
 
 
@@ -111,7 +112,7 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _finish(result: DataFrame | dict[str, DataFrame] | DataStreamWriter | loads.LoadResult) -> int:
+def _finish(result: DataFrame | dict[str, DataFrame] | DataStreamWriter | loads.LoadResult | list[str]) -> int:
     """Run a stream until it has caught up, or show what a batch job wrote."""
     if isinstance(result, DataStreamWriter):
         run_available(result)
@@ -120,6 +121,9 @@ def _finish(result: DataFrame | dict[str, DataFrame] | DataStreamWriter | loads.
             print(f"{entity}: {table.n_rows} staged, {table.n_malformed} malformed")
         print("accepted" if result.accepted else "refused: users and videos must both have rows")
         return 0 if result.accepted else 1
+    elif isinstance(result, list):
+        for line in result:
+            print(line)
     else:
         for rows in result.values() if isinstance(result, dict) else [result]:
             rows.show(truncate=40)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 32
+
 
 def base_name(path: str) -> str:
     """Return the last segment of a path."""
@@ -30,9 +34,11 @@ class Storage:
         """Tell whether a file or folder exists."""
         return self._system(path).exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
+    def glob(self, pattern: str, only_empty_files: bool = False) -> list[str]:
         """Return the paths that match a pattern, sorted, leaving out the hidden ones as Spark does."""
         matches = self._system(pattern).globStatus(self._path(pattern)) or []
+        if only_empty_files:
+            matches = [match for match in matches if match.isFile() and not match.getLen()]
         paths = (match.getPath().toString() for match in matches)
         return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
 
@@ -49,6 +55,15 @@ class Storage:
         if not system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move many files to their targets, several at a time, since each move waits for the file system."""
+        with ThreadPoolExecutor(min(PARALLEL_MOVES, 1 + len(targets) // 16)) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
+    def touch(self, path: str) -> None:
+        """Create a new, empty file."""
+        self._system(path).create(self._path(path), False).close()
+
     def read_text(self, path: str) -> str:
         """Return the contents of a small UTF-8 document."""
         stream = self._system(path).open(self._path(path))

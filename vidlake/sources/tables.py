@@ -1,21 +1,22 @@
 """Parquet tables that change by whole, numbered commits.
 
-A commit is written to a hidden folder and then renamed to ``commit=<n>``. A job that stops midway
-therefore leaves the earlier state readable, and nothing is ever overwritten or deleted. Like a
-streaming checkpoint, a table needs atomic renames and a single writer.
+A commit is written to a hidden folder, moved to ``commit=<n>``, and only then marked as finished in
+``_commits``, so a move need not be atomic. Nothing is ever overwritten or deleted. Like a streaming
+checkpoint, a table needs a single writer.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import first_per_key
-from vidlake.sources.storage import Storage, escape_glob
+from vidlake.sources.storage import Storage, base_name, escape_glob
 
 COMMITS_PER_SNAPSHOT = 16
 
@@ -31,17 +32,27 @@ def replace_output(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     Spark's overwrite mode empties the folder before it writes, so a failed run loses the old output
     and a mistyped path loses whatever was there. Here earlier commits are only set aside, under
-    ``_replaced``, once the new one is in place.
+    ``_replaced``, once the new rows are written and just before these appear. No reader ever sees both.
     """
-    storage = Storage(rows.sparkSession)
     table = AppendTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
-    earlier = table.commits()
-    table.append(rows)
-    for commit in earlier:
-        storage.move(f"{path}/commit={commit}", f"{path}/_replaced/commit={commit}")
+    table.replace(rows)
     return table.read()
 
 
+def obsolete_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the folders of a table that only take up space: replaced outputs, drafts and folded commits.
+
+    They can be deleted whenever no job is using the table. That is left to the owner of the data.
+    """
+    storage = Storage(spark)
+    snapshots, changes = (AppendTable(spark, f"{table}/{part}", "commit BIGINT") for part in ("snapshots", "changes"))
+    folders = [f"{root}/{name}" for root in (table, snapshots.path, changes.path) for name in ("_drafts", "_replaced")]
+    for newest in snapshots.commits()[-1:]:
+        folders += [f"{snapshots.path}/commit={commit}" for commit in snapshots.commits() if commit < newest]
+        folders += [f"{changes.path}/commit={commit}" for commit in changes.commits() if commit <= newest]
+    return [folder for folder in folders if storage.exists(folder)]
+
+
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder."""
 
@@ -55,8 +66,7 @@ class AppendTable:
 
     def commits(self) -> list[int]:
         """Return the numbers of the finished commits, ascending."""
-        folders = self._storage.glob(f"{escape_glob(self.path)}/commit=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return sorted(int(base_name(marker)) for marker in self._storage.glob(f"{escape_glob(self.path)}/_commits/*"))
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add rows as the next commit, or as the given one unless it has been made already.
@@ -65,14 +75,21 @@ class AppendTable:
         """
         if commit is None:
             commit = max(self.commits(), default=-1) + 1
-        target = f"{self.path}/commit={commit}"
-        if self._storage.exists(target):
+        if self._storage.exists(self._marker(commit)):
             # A stateful stream saves its state only for batches that are consumed.
             rows.write.format("noop").mode("append").save()
             return
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.select(self.columns).write.parquet(draft, partitionBy=self.partition_by)
-        self._storage.move(draft, target)
+        draft = self._draft(rows)
+        self._set_aside(commit, "_drafts")
+        self._publish(draft, commit)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only commit."""
+        draft = self._draft(rows)
+        earlier = [_commit_of(folder) for folder in self._storage.glob(f"{escape_glob(self.path)}/commit=*")]
+        for commit in earlier:
+            self._set_aside(commit, "_replaced")
+        self._publish(draft, max(earlier, default=-1) + 1)
 
     def read(self) -> DataFrame:
         """Return the rows committed so far. Later commits do not affect the result."""
@@ -80,12 +97,43 @@ class AppendTable:
 
     def read_commits(self, commits: Sequence[int]) -> DataFrame:
         """Return the rows of some commits, each with its ``commit`` number."""
+        return self._read_folders([f"{self.path}/commit={commit}" for commit in commits])
+
+    def read_partitions(self, values: Collection[object], before: int | None = None) -> DataFrame:
+        """Return the rows with some numbers or dates in the first partition column, opening no other folders.
+
+        ``before`` leaves out that commit and all later ones.
+        """
+        commits = {commit for commit in self.commits() if before is None or commit < before}
+        pattern = f"{escape_glob(self.path)}/commit=*/{self.partition_by[0]}={{{','.join(map(str, values))}}}"
+        folders = self._storage.glob(pattern) if values else []
+        return self._read_folders([folder for folder in folders if _commit_of(folder) in commits]).drop("commit")
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, commit BIGINT"
-        if not commits:
+        if not folders:
             return empty_rows(self.spark, schema)
-        folders = [f"{escape_glob(self.path)}/commit={commit}" for commit in commits]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns, "commit")
+        return reader.parquet(*map(escape_glob, folders)).select(*self.columns, "commit")
+
+    def _draft(self, rows: DataFrame) -> str:
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        rows.select(self.columns).write.parquet(draft, partitionBy=self.partition_by)
+        return draft
+
+    def _publish(self, draft: str, commit: int) -> None:
+        self._storage.move(draft, f"{self.path}/commit={commit}")
+        self._storage.touch(self._marker(commit))
+
+    def _set_aside(self, commit: int, shelf: str) -> None:
+        """Move away whatever there is of a commit, its marker first."""
+        aside = f"{self.path}/{shelf}/{uuid.uuid4().hex}"
+        for path in (self._marker(commit), f"{self.path}/commit={commit}"):
+            if self._storage.exists(path):
+                self._storage.move(path, f"{aside}/{base_name(path)}")
+
+    def _marker(self, commit: int) -> str:
+        return f"{self.path}/_commits/{commit}"
 
 
 class KeyedTable:
@@ -93,12 +141,13 @@ class KeyedTable:
 
     A commit writes only the rows that it changes, so its cost follows the batch and not the table.
     Reading lays the recent changes over the last snapshot, and every few commits they are folded
-    into a new one.
+    into a new one. Its files are sorted by ``sort_by``, so that a filter on these columns can skip most rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sort_by: Sequence[str] = ()):
         self.path = path
         self.keys = list(keys)
+        self._sort_by = list(sort_by or keys)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, is_deleted BOOLEAN")
 
@@ -118,7 +167,7 @@ class KeyedTable:
         """Fold the recent changes into a new snapshot."""
         _, recent = self._live_commits()
         if recent:
-            self._snapshots.append(self.read(), recent[-1])
+            self._snapshots.append(self.read().sortWithinPartitions(self._sort_by), recent[-1])
 
     def read(self) -> DataFrame:
         """Return the current rows. Later commits do not affect the result."""
@@ -133,7 +182,23 @@ class KeyedTable:
         touched = self._changes.read_commits(recent).select(self.keys)
         return changed.unionByName(stored.join(touched, self.keys, "left_anti"))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Return the current rows that match the distinct ``wanted`` rows, whose columns are among the keys.
+
+        Each file is read once, and only the matching rows are compared to find the current ones.
+        """
+        snapshot, recent = self._live_commits()
+        stored = self._snapshots.read_commits(snapshot).withColumn("is_deleted", F.lit(False))
+        rows = skew_join(stored.unionByName(self._changes.read_commits(recent)), wanted, wanted.columns, "left_semi")
+        if recent:
+            rows = first_per_key(rows, self.keys, [F.desc("commit")])
+        return rows.where(~F.col("is_deleted")).select(self._snapshots.columns)
+
     def _live_commits(self) -> tuple[list[int], list[int]]:
         """Return the last snapshot, if there is one, and the changes made since."""
         snapshot = self._snapshots.commits()[-1:]
         return snapshot, [commit for commit in self._changes.commits() if not snapshot or commit > snapshot[0]]
+
+
+def _commit_of(folder: str) -> int:
+    return int(folder.rpartition("/commit=")[2].partition("/")[0])

@@ -15,6 +15,7 @@ from vidlake.functions.rules import USER_PROFILES
 from vidlake.plans import event_tables, event_validation, loads, reporting, schema_discovery, user_files
 from vidlake.session import build_session
 from vidlake.sources.dataset import read_profiles
+from vidlake.sources.lines import file_stream
 from vidlake.sources.tables import obsolete_folders, replace_output
 from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions
 from vidlake.streaming.runner import run_available
@@ -33,6 +34,8 @@ _OPTIONS = {
     "--profile": {"choices": USER_PROFILES, "help": "the rule set that users must pass"},
     "--pattern": {"help": "which paths under the landing folder to watch"},
     "--changed-at": {"type": int, "help": "epoch second of all changes, for user files without a timestamp column"},
+    "--undated": {"action": "store_true", "help": "user files have no timestamp column"},
+    "--schemas": {"help": "a folder whose users.json, videos.json or events.json replace the standard layouts"},
     "--output": {"help": "write the result here as Parquet"},
     "report": {"choices": list(_LOG_STREAMS)},
 }
@@ -46,18 +49,18 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 def stream_log(spark: SparkSession, report: str, log: str, output: str) -> DataStreamWriter:
     """Update a report from the Parquet files that have been added to the activity log."""
-    return _LOG_STREAMS[report](spark.readStream.schema(schemas.ACTIVITY_LOG).parquet(log), output)
+    return _LOG_STREAMS[report](file_stream(spark).schema(schemas.ACTIVITY_LOG).parquet(log), output)
 
 
 def stream_affinity(spark: SparkSession, log: str, data_dir: str, output: str) -> DataStreamWriter:
     """Update tag affinity from new log files, with the profiles in a folder of raw tables."""
-    stream = spark.readStream.schema(schemas.ACTIVITY_LOG).parquet(log)
+    stream = file_stream(spark).schema(schemas.ACTIVITY_LOG).parquet(log)
     return revisions.keep_tag_affinity(stream, read_profiles(spark, data_dir), output)
 
 
 def stream_users(spark: SparkSession, changes: str, output: str) -> DataStreamWriter:
     """Update each user's current state from new Parquet files of the change feed."""
-    return current_state.keep_current_users(spark.readStream.schema(schemas.USER_CHANGE).parquet(changes), output)
+    return current_state.keep_current_users(file_stream(spark).schema(schemas.USER_CHANGE).parquet(changes), output)
 
 
 # Each command's job, and its arguments, named like the job's parameters.
@@ -70,13 +73,13 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "merge-users": (user_files.run_user_merge, "snapshot updates output --profile --multiline"),
     "export-users": (user_files.run_user_export, "snapshot updates output --profile --multiline"),
     "report": (reporting.run_engagement_reports, "events snapshot updates output --multiline"),
-    "stage": (loads.run_staging, "landing warehouse load"),
-    "load": (loads.run_load, "landing warehouse load --changed-at"),
+    "stage": (loads.run_staging, "landing warehouse load --undated --schemas"),
+    "load": (loads.run_load, "landing warehouse load --changed-at --schemas"),
     "publish-events": (event_tables.run_publication, "log table"),
     "build-facts": (event_tables.run_fact_build, "log warehouse"),
     "watch-videos": (ingest.watch_videos, "landing output --pattern"),
     "watch-events": (ingest.watch_events, "landing output archive --pattern"),
-    "watch-loads": (ingest.watch_loads, "landing warehouse"),
+    "watch-loads": (ingest.watch_loads, "landing warehouse --undated --schemas"),
     "stream-log": (stream_log, "report log output"),
     "stream-affinity": (stream_affinity, "log data_dir output"),
     "stream-users": (stream_users, "changes output"),

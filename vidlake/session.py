@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Several streams remember every event that they have seen, which does not fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Several streams remember every event that they have seen, which does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # No output waits for a watermark, so old state can be dropped with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Loads, batches and passes plan and compile the same steps again and again. These keep that cheap:
@@ -36,11 +40,14 @@ def build_session(name: str = "vidlake", settings: Mapping[str, str] | None = No
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key, value in values.items() if spark.conf.get(key) != value}
+    before = {key: spark.conf.get(key, None) for key, value in values.items() if spark.conf.get(key, None) != value}
     try:
         for key in before:
             spark.conf.set(key, values[key])
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from vidlake.sources.storage import Storage, escape_glob
 from vidlake.sources.tables import empty_rows
@@ -35,9 +36,19 @@ def read_lines(spark: SparkSession, files: Files) -> DataFrame:
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text([escape_glob(path) for path in paths]))
 
 
-def stream_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Stream the lines of the files that match a pattern. Each path is read once, ever."""
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS).text(pattern))
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """Begin a stream of files that takes each path once, however old the file is.
+
+    By default Spark silently skips files dated a week before the newest, as backfills and delayed deliveries are.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
+def stream_lines(spark: SparkSession, pattern: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Stream the lines of the files that match a pattern, with the epoch second at which each was ``modified``."""
+    modified = F.unix_seconds("_metadata.file_modification_time").alias("modified")
+    return _with_origin(file_stream(spark, max_batch_bytes).options(**_TEXT_OPTIONS).text(pattern), modified)
 
 
 def delivery_path() -> Column:
@@ -60,27 +71,43 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     split = ["path", "split_start"]
     rows = lines.withColumn("row_id", F.monotonically_increasing_id())
-    piece_start = F.coalesce(F.regexp_extract("path", _PIECE, 2).try_cast("bigint"), F.lit(1))
     lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("n_lines")
     splits = lookup_table(
         rows.groupBy(split)
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines"))
-        .withColumns({"file_name": file_name(), "first_line": piece_start + lines_before})
+        .withColumns({"file_name": file_name(), "first_line": _piece_start() + lines_before})
     )
     place = F.col("row_id") - F.col("first_row_id")
     line_no = F.when(place.between(0, F.col("n_lines") - 1), F.col("first_line") + place).otherwise(
         F.raise_error(F.concat(F.lit("the splits of this file changed between two reads: "), "path"))
     )
     return rows.join(splits, split, "left").select(
-        "path", "file_name", line_no.alias("line_no"), "line"
+        "path", "file_name", line_no.alias("line_no"), *lines.drop(*split).columns
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def name_lines(lines: DataFrame) -> DataFrame:
+    """Add ``file_name`` but a null ``line_no``, which saves the extra pass of ``number_lines``."""
+    return lines.select("path", file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "line")
+
+
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """Drop line 1 of each file from lines that come straight from a reader, in one pass over the files."""
+    place = F.row_number().over(Window.partitionBy("path", "split_start").orderBy("row_id"))
+    placed = lines.withColumn("row_id", F.monotonically_increasing_id()).withColumn("place", place)
+    return placed.where((F.col("place") > 1) | (F.col("split_start") > 0) | (_piece_start() != 1)).select(lines.columns)
+
+
+def _piece_start() -> Column:
+    return F.coalesce(F.regexp_extract("path", _PIECE, 2).try_cast("bigint"), F.lit(1))
+
+
+def _with_origin(text: DataFrame, *more: Column) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
+        *more,
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vidlake.sources.csv_files import write_csv
 from vidlake.sources.dataset import read_table
 from vidlake.sources.layout import FILE_PATTERNS
+from vidlake.sources.lines import file_stream
 from vidlake.sources.storage import Storage
 from vidlake.workspace import concurrently, new_folder
 
@@ -87,7 +88,7 @@ class RecordedStream:
         batched = rows.withColumn("batch", arrival_batch(rows, arrival, n_batches))
         batched.write.partitionBy("batch").parquet(f"{self._folder}/waiting")
         self.n_bytes = self._storage.size(f"{self._folder}/waiting")
-        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder}/landing/*")
+        self.stream = file_stream(spark).schema(rows.schema).parquet(f"{self._folder}/landing/*")
 
     def deliveries(self) -> Iterator[int]:
         """Let one batch after another arrive on ``stream``, yielding each one's number."""

@@ -16,22 +16,25 @@ from vidlake.functions.numbers import parse_whole_number
 from vidlake.functions.rules import event_record_rules, video_rules
 from vidlake.operators.dimensions import file_precedence
 from vidlake.operators.validation import rejected_rows, valid_rows
-from vidlake.plans.staging import parse_lines
+from vidlake.plans.staging import in_standard_types, landing_layouts, parse_lines
 from vidlake.plans.warehouse import Warehouse, stored_warehouse
 from vidlake.schemas import EVENT, VIDEO, VIDEO_FIELDS
-from vidlake.sources.csv_files import csv_records, field_text
+from vidlake.sources.csv_files import field_text, split_records
 from vidlake.sources.json_files import event_records
-from vidlake.sources.lines import delivery_path, file_name, number_lines, stream_lines
+from vidlake.sources.lines import delivery_path, file_name, number_lines, stream_lines, without_first_lines
 from vidlake.sources.replay import RecordedLoads
 from vidlake.sources.storage import Storage, escape_glob
 from vidlake.sources.tables import AppendTable
 from vidlake.streaming.runner import for_each_batch, run_available, run_through
 from vidlake.workspace import measured, new_folder
 
+# A backlog is worked off in batches of about this size, so that a failure loses little work.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def screen_videos(lines: DataFrame) -> DataFrame:
-    """Keep the records of numbered video lines that meet the basic rules, with integer id and flag."""
-    records = csv_records(lines).where(F.size("fields") == len(VIDEO_FIELDS))
+    """Keep the records of video files that meet the basic rules, with integer id and flag."""
+    records = split_records(without_first_lines(lines)).where(F.size("fields") == len(VIDEO_FIELDS))
     videos = records.select([field_text(position).alias(name) for position, name in enumerate(VIDEO_FIELDS)])
     typed = {name: parse_whole_number(F.col(name)) for name in ("id", "private")}
     return valid_rows(videos, video_rules("basic")).withColumns(typed)
@@ -40,8 +43,8 @@ def screen_videos(lines: DataFrame) -> DataFrame:
 def watch_videos(spark: SparkSession, landing: str, output: str, pattern: str = "*.csv") -> DataStreamWriter:
     """Validate each video file that lands, once, and append its valid rows to ``output``."""
     table = AppendTable(spark, output, VIDEO)
-    lines = stream_lines(spark, f"{escape_glob(landing)}/{pattern}")
-    return for_each_batch(lines, output, lambda batch, number: table.append(screen_videos(number_lines(batch)), number))
+    lines = stream_lines(spark, f"{escape_glob(landing)}/{pattern}", MAX_BATCH_BYTES)
+    return for_each_batch(lines, output, lambda batch, number: table.append(screen_videos(batch), number))
 
 
 def event_outputs(spark: SparkSession, output: str) -> tuple[AppendTable, AppendTable]:
@@ -59,11 +62,11 @@ def watch_events(
 
     Spark's own archiving lags a batch behind, so files are moved here, after both tables have
     committed. If the batch then runs again with some files gone, its commits already stand. A file
-    of zero bytes has no lines to be found by, and stays where it is.
+    of zero bytes has no lines to be found by, so it is looked for in the landing folder.
     """
     valid, quarantine = event_outputs(spark, output)
     storage, rules = Storage(spark), event_record_rules()
-    depth = len(pattern.split("/"))
+    watched, depth = f"{escape_glob(landing)}/{pattern}", len(pattern.split("/"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         records = event_records(batch.select(file_name().alias("file_name"), "line")).persist()
@@ -72,32 +75,47 @@ def watch_events(
             quarantine.append(rejected_rows(records, rules), batch_id)
         finally:
             records.unpersist()
-        for (uri,) in batch.select("path").distinct().select(delivery_path()).distinct().collect():
-            path = unquote(uri)
-            storage.move(path, "/".join([archive, *path.split("/")[-depth:]]))
+        uris = batch.select("path").distinct().select(delivery_path()).distinct().collect()
+        paths = [*(unquote(uri) for (uri,) in uris), *storage.glob(watched, only_empty_files=True)]
+        storage.move_all({path: "/".join([archive, *path.split("/")[-depth:]]) for path in paths})
+
+    return for_each_batch(stream_lines(spark, watched, MAX_BATCH_BYTES), output, ingest)
+
 
-    return for_each_batch(stream_lines(spark, f"{escape_glob(landing)}/{pattern}"), output, ingest)
+def malformed_lines(spark: SparkSession, warehouse: str) -> AppendTable:
+    """Open the table of the lines that ``watch_loads`` could not read."""
+    schema = "load STRING, entity STRING, file_name STRING, line_no BIGINT, line STRING"
+    return AppendTable(spark, f"{warehouse}/malformed", schema)
 
 
-def watch_loads(spark: SparkSession, landing: str, warehouse: str) -> DataStreamWriter:
+def watch_loads(
+    spark: SparkSession, landing: str, warehouse: str, undated: bool = False, schemas: str | None = None
+) -> DataStreamWriter:
     """Apply the user and video files of each new load to the warehouse's dimensions.
 
     A load is a folder ``<landing>/<load>``, with ``users`` and ``videos`` inside, that is moved in
     whole. Loads that are waiting together are applied one by one, by number or else by name, so the
-    outcome does not depend on how often the job runs.
+    outcome does not depend on how often the job runs. Malformed lines go to ``<warehouse>/malformed``.
+
+    The rows of ``undated`` user files take their file's time. ``schemas`` is a folder of other layouts.
     """
-    dimensions = Warehouse(spark, warehouse)
+    dimensions, malformed = Warehouse(spark, warehouse), malformed_lines(spark, warehouse)
+    layouts = landing_layouts(spark, schemas, undated)
     segments = F.split(delivery_path(), "/")
     origin = {"load": F.element_at(segments, -3), "entity": F.element_at(segments, -2)}
 
-    def staged(lines: DataFrame, load: str, entity: str) -> DataFrame:
-        own_lines = lines.where((F.col("load") == load) & (F.col("entity") == entity))
-        return parse_lines(own_lines, entity).where(~F.col("is_malformed"))
+    def parsed(lines: DataFrame, entity: str) -> DataFrame:
+        rows = parse_lines(lines.where(F.col("entity") == entity), entity, layouts[entity])
+        return in_standard_types(rows.withColumn("timestamp", F.col("modified")) if undated else rows, entity)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         lines, found = measured(number_lines(batch).withColumns(origin).drop("path"), loads=F.collect_set("load"))
+        users, videos = parsed(lines, "users"), parsed(lines, "videos")
+        bad_users, bad_videos = (rows.where("is_malformed").select(malformed.columns) for rows in (users, videos))
+        malformed.append(bad_users.union(bad_videos), batch_id)
         for load in sorted(found["loads"], key=_load_order):
-            dimensions.apply_load(staged(lines, load, "users"), staged(lines, load, "videos"), file_precedence())
+            is_staged = (F.col("load") == load) & ~F.col("is_malformed")
+            dimensions.apply_load(users.where(is_staged), videos.where(is_staged), file_precedence())
 
     return for_each_batch(stream_lines(spark, f"{escape_glob(landing)}/*/{{users,videos}}/*.csv"), warehouse, apply)
 

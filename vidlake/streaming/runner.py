@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vidlake.functions.times import epoch_floor
-from vidlake.session import settings
+from vidlake.session import STATE_ON_DISK, settings
 from vidlake.sources.dataset import read_log
 from vidlake.sources.replay import RecordedStream
 from vidlake.sources.tables import KeyedTable
@@ -37,9 +37,16 @@ def upsert_into(table: KeyedTable, aggregates: DataFrame, delete_when: Column |
     return writer.outputMode("update")
 
 
+def start(job: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state in RocksDB, unless the session has chosen a state store of its own."""
+    spark = job._spark
+    with settings(spark, {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}):
+        return job.start()
+
+
 def run_available(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(job.trigger(availableNow=True)).awaitTermination()
 
 
 def run_through(query: StreamingQuery, deliveries: Iterable[int]) -> None:
@@ -60,7 +67,7 @@ def replay_rows(rows: DataFrame, arrival: Column, job: Job) -> None:
     spark, recorded = rows.sparkSession, RecordedStream(rows, arrival, REPLAY_BATCHES)
     useful = max(spark.sparkContext.defaultParallelism, recorded.n_bytes // BYTES_PER_STATE_PARTITION)
     with settings(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
-        query = job(recorded.stream).start()
+        query = start(job(recorded.stream))
     run_through(query, recorded.deliveries())
 
 

@@ -1,10 +1,14 @@
 """The commands, on plain files as they are delivered. All contents are made up for the tests."""
 
+import json
+import os
+
 import pytest
 
-from tests.support import bag, event, frame, land, write_file
+from tests.support import at, bag, event, frame, land, write_file
 from vidlake.catalog import all_queries
 from vidlake.cli import main
+from vidlake.plans.warehouse import Warehouse
 from vidlake.schemas import ACTIVITY_LOG, USER_FIELDS
 from vidlake.streaming.popularity import like_rate_table
 
@@ -38,6 +42,33 @@ def test_merging_takes_the_last_valid_row_whole_and_never_overwrites(spark, user
         main(command)
 
 
+def test_an_id_that_is_no_integer_is_rejected_intact(spark, tmp_path):
+    files = [write_file(tmp_path / name, ",".join(USER_FIELDS), "u7,Ann,Lee,a@example.test,UK,1,") for name in "ab"]
+    assert main(["merge-users", *files, f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/users").isEmpty()
+    assert bag(spark.read.parquet(f"{tmp_path}/out/rejected").select("id", "failed_rules")) == {("u7", "id"): 2}
+
+
+@pytest.mark.parametrize("has_schema", [False, True], ids=["seven columns", "own schema"])
+@pytest.mark.parametrize("command", ["stage 1 --undated", "load 1 --changed-at 500", "watch-loads --undated"])
+def test_user_files_in_other_layouts_are_loaded(spark, tmp_path, command, has_schema):
+    name, *options = command.split()
+    load, warehouse = tmp_path / "landing" / "1", Warehouse(spark, f"{tmp_path}/warehouse")
+    fields = dict(zip(USER_FIELDS, ["1", "Ann", "Lee", "a@example.test", "US", "1", "art"]))
+    if has_schema:
+        fields = dict(reversed(fields.items()))
+        layout = [{"name": field, "type": "INTEGER" if field == "subscription" else "STRING"} for field in fields]
+        write_file(tmp_path / "schemas" / "users.json", json.dumps(layout))
+        options += ["--schemas", f"{tmp_path}/schemas"]
+    land(load, user_times=[], video_times=[600])
+    os.utime(write_file(load / "users" / "users.csv", ",".join(fields), ",".join(fields.values())), (500, 500))
+    assert main([name, str(load.parent if name == "watch-loads" else load), warehouse.root, *options]) == 0
+    if name == "stage":
+        assert spark.read.parquet(f"{warehouse.root}/staging/users").first().fname == "Ann"
+    else:
+        assert warehouse.users.read().select("id", "fname", "effective_start").collect() == [(1, "Ann", at(500))]
+
+
 def test_a_rerun_replaces_the_valid_events_unless_its_input_is_missing(spark, event_file, tmp_path):
     for _ in range(2):
         assert main(["validate-events", event_file, f"{tmp_path}/out"]) == 0

@@ -6,16 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, write_file
+from tests.support import Stopped, bag, frame, stopping_before, write_file
+from vidlake.plans.event_validation import read_valid_events
 from vidlake.plans.schema_discovery import read_inferred
 from vidlake.plans.staging import stage_files
 from vidlake.schemas import RECORDED_LINE
 from vidlake.session import settings
 from vidlake.sources.csv_files import read_csv, write_csv
 from vidlake.sources.layout import parse_layout
-from vidlake.sources.lines import number_lines, read_lines
+from vidlake.sources.lines import number_lines, read_lines, without_first_lines
 from vidlake.sources.replay import restore_files
-from vidlake.sources.tables import COMMITS_PER_SNAPSHOT, AppendTable, KeyedTable, replace_output
+from vidlake.sources.tables import COMMITS_PER_SNAPSHOT, AppendTable, KeyedTable, obsolete_folders, replace_output
 
 ENTRIES = "key INT, value STRING"
 
@@ -34,6 +35,22 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert found == bag((name, n, f"{n}\rx\r") for name, length in names.items() for n in range(1, length + 1))
 
 
+def test_only_the_first_line_of_a_file_is_a_header_however_it_is_split(spark, tmp_path):
+    for name, length in {"big.csv": 3000, "small.csv": 3, "tiny.csv": 1}.items():
+        write_file(tmp_path / name, *range(length))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        found = bag(without_first_lines(read_lines(spark, f"{tmp_path}/*.csv")).select("line"))
+    assert found == bag((str(number),) for number in [1, 2, *range(1, 3000)])
+
+
+@pytest.mark.parametrize("oddity", ['"a":1,"a":2', f'"user_id":{"9" * 1200}'], ids=["repeated key", "long number"])
+def test_an_odd_child_spoils_neither_its_siblings_nor_its_line(spark, tmp_path, oddity):
+    like = '{"user_id":1,"video_id":2,"event":"like","timestamp":3}'
+    files = [write_file(tmp_path / "in", f'{{"events":[{like},{{{oddity}}},{like}]}}')]
+    assert read_valid_events(spark, files).count() == 2
+    assert stage_files(spark, "events", files, f"{tmp_path}/table").rows.first().events.count("like") == 2
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
     assert bag(numbered(spark, f"{tmp_path}/*.gz")) == bag([("a.csv.gz", 1, "one"), ("a.csv.gz", 2, "two")])
@@ -100,6 +117,25 @@ def test_replacing_an_output_survives_a_failed_run_and_deletes_nothing(spark, tm
     assert notes.exists()
 
 
+@pytest.mark.parametrize("stop_before", ["/_replaced/", "/commit=0", "/commit=1"])
+def test_a_stopped_replacement_never_shows_old_and_new_rows_together(spark, tmp_path, stop_before):
+    replace_output(frame(spark, [(1, "old")], ENTRIES), str(tmp_path))
+    with stopping_before(stop_before), pytest.raises(Stopped):
+        replace_output(frame(spark, [(1, "lost")], ENTRIES), str(tmp_path))
+    assert len(list(tmp_path.glob("commit=*"))) <= 1
+    replace_output(frame(spark, [(1, "new")], ENTRIES), str(tmp_path))
+    assert bag(spark.read.parquet(str(tmp_path)).select("value")) == {("new",): 1}
+    assert obsolete_folders(spark, str(tmp_path)) == [f"{tmp_path}/_drafts", f"{tmp_path}/_replaced"]
+
+
+def test_a_half_moved_commit_is_not_taken_for_finished(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), ENTRIES)
+    frame(spark, [(1, "half")], ENTRIES).write.parquet(f"{tmp_path}/commit=0")
+    assert table.read().isEmpty()
+    table.append(frame(spark, [(1, "whole"), (2, "whole")], ENTRIES), commit=0)
+    assert bag(table.read().select("value")) == {("whole",): 2}
+
+
 def test_a_keyed_table_matches_a_dict_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"])
     expected = {key: "first" for key in range(8)}
@@ -111,5 +147,9 @@ def test_a_keyed_table_matches_a_dict_through_compaction(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value}
         if step >= COMMITS_PER_SNAPSHOT - 2:
             assert bag(table.read()) == bag(expected.items())
+            wanted = frame(spark, [(key,) for key in range(6)], "key INT")
+            assert bag(table.read_matching(wanted)) == bag(item for item in expected.items() if item[0] < 6)
     assert len(list(tmp_path.glob("snapshots/commit=*"))) == 2
+    live = {str(path) for path in tmp_path.glob("*/commit=*")} - set(obsolete_folders(spark, str(tmp_path)))
+    assert live == {f"{tmp_path}/{name}" for name in ("snapshots/commit=15", "changes/commit=16", "changes/commit=17")}
     assert bag(at_first.select("value")) == {("first",): 8}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.functions.numbers import parse_integer
-from vidlake.functions.rules import user_rules
+from vidlake.functions.rules import Rules, user_rules
 from vidlake.operators.users import upsert_users, with_source
 from vidlake.operators.validation import rejected_rows, valid_rows
 from vidlake.schemas import USER, USER_FIELDS
@@ -27,9 +27,16 @@ def with_integer_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", parse_integer(F.col("id")))
 
 
+def user_file_rules(profile: str) -> Rules:
+    """Return a profile's rules for rows read as text, in which an id, if given, must also be an integer."""
+    rules = user_rules(profile)
+    is_readable = F.isnull("id") | parse_integer(F.col("id")).isNotNull()
+    return {**rules, "id": rules.get("id", F.lit(True)) & is_readable}
+
+
 def merge_valid_users(rows: DataFrame, profile: str) -> DataFrame:
     """Upsert the valid updates into the valid snapshot rows. An invalid update changes nothing."""
-    valid = with_integer_id(valid_rows(rows, user_rules(profile)))
+    valid = with_integer_id(valid_rows(rows, user_file_rules(profile)))
     return upsert_users(valid, "arrival").select(*USER_FIELDS)
 
 
@@ -46,7 +53,7 @@ def run_user_merge(
             raise FileExistsError(path)
     rows = read_user_files(spark, snapshot, updates, multiline)
     merge_valid_users(rows, profile).write.parquet(merged)
-    rejected_rows(rows, user_rules(profile)).drop("arrival").write.parquet(rejected)
+    rejected_rows(rows, user_file_rules(profile)).drop("arrival").write.parquet(rejected)
     return spark.read.schema(USER).parquet(merged)
 
 

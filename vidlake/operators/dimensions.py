@@ -55,15 +55,23 @@ def revised_versions(dimension: DataFrame, changes: DataFrame, precedence: Order
     beats them all, so a repeated batch yields no rows. Only the changed users' histories are read
     back; their ends and active flags are recomputed, which also repairs gaps and overlaps.
     """
-    valid = valid_rows(changes, user_change_rules())
-    proposed = valid.withColumns(
+    return revised_histories(skew_join(dimension, changed_users(changes), ["id"], "left_semi"), changes, precedence)
+
+
+def changed_users(changes: DataFrame) -> DataFrame:
+    """Return each ``id`` that has a valid change."""
+    return valid_rows(changes, user_change_rules()).select("id").distinct()
+
+
+def revised_histories(stored: DataFrame, changes: DataFrame, precedence: Order) -> DataFrame:
+    """Do the work of ``revised_versions``, given just the ``stored`` versions of the ``changed_users``."""
+    proposed = valid_rows(changes, user_change_rules()).withColumns(
         {
             "user_key": F.md5(F.concat_ws("|", "id", "timestamp")),
             "effective_start": to_utc(F.col("timestamp")),
             "is_new": F.lit(True),
         }
     )
-    stored = skew_join(dimension, valid.select("id").distinct(), ["id"], "left_semi")
     candidates = stored.withColumn("is_new", F.lit(False)).unionByName(proposed, allowMissingColumns=True)
     versions = first_per_key(candidates, ["id", "effective_start"], ["is_new", *precedence])
 
@@ -131,8 +139,16 @@ def with_user_version(
 
 def with_creator_key(videos: DataFrame, users: DataFrame) -> DataFrame:
     """Set ``creator_key`` to the key of the creator's version at the video's creation, or null."""
-    creators = videos.select(F.col("creator_id").alias("id")).distinct()
-    histories = skew_join(users, creators, ["id"], "left_semi")
+    return with_key_from_histories(videos, skew_join(users, creators_of(videos), ["id"], "left_semi"))
+
+
+def creators_of(videos: DataFrame) -> DataFrame:
+    """Return the ``id`` of each user who created one of these videos."""
+    return videos.select(F.col("creator_id").alias("id")).distinct()
+
+
+def with_key_from_histories(videos: DataFrame, histories: DataFrame) -> DataFrame:
+    """Do the work of ``with_creator_key``, given just the versions of the videos' creators."""
     found = with_user_version(videos, histories, "creator_id", "creation_timestamp", LONG_CREATOR_HISTORY)
     return found.withColumn("creator_key", F.col("version.user_key")).drop("version")
 

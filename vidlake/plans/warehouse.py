@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.operators.dimensions import feed_precedence, new_videos, revised_versions, with_creator_key
+from vidlake.operators.dimensions import (
+    changed_users,
+    creators_of,
+    feed_precedence,
+    new_videos,
+    revised_histories,
+    revised_versions,
+    with_key_from_histories,
+)
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import Order
 from vidlake.schemas import DIM_USER, DIM_VIDEO
@@ -35,13 +43,13 @@ class Warehouse:
 
     def merge_users(self, changes: DataFrame, precedence: Order) -> None:
         """Merge staged changes into the user dimension; ``precedence`` settles same-second ties."""
-        self.users.upsert(revised_versions(self.users.read(), changes, precedence))
+        self.users.upsert(revised_histories(self.users.read_matching(changed_users(changes)), changes, precedence))
 
     def append_videos(self, uploads: DataFrame) -> None:
         """Append the valid staged videos that are new, each tied to its creator's version."""
         videos, n_videos = counted(new_videos(self.videos.read(), uploads))
         if n_videos:
-            self.videos.append(with_creator_key(videos, self.users.read()))
+            self.videos.append(with_key_from_histories(videos, self.users.read_matching(creators_of(videos))))
 
     def apply_load(self, changes: DataFrame, uploads: DataFrame, precedence: Order) -> None:
         """Apply one staged load, users first, so that its videos can point to its new versions."""

@@ -7,21 +7,24 @@ counts as a match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.analytics.tags import tag_texts
-from vidlake.functions.tags import any_category_within, split_categories
+from vidlake.functions.tags import category_pieces, join_tags, split_categories
 from vidlake.operators.events import distinct_events, flatten_events, has_both_ids, is_type
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
-from vidlake.operators.tagging import TAGGING_TYPES, given_tags, tag_periods
+from vidlake.operators.tagging import TAGGING_TYPES, created_videos, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
 
-MANY_EDITS = 64
+LONG_LISTS = 256
 
 _FOREVER = 2**63 - 1
+_Splitter = Callable[[Column], Column]
 
 
 def exclude_own_videos(log: DataFrame) -> DataFrame:
@@ -36,17 +39,23 @@ def exclude_own_videos(log: DataFrame) -> DataFrame:
     )
 
 
-def exact_affinity(log: DataFrame, profiles: DataFrame, many_edits: int = MANY_EDITS) -> DataFrame:
-    """Count likes by whether one of the user's categories equals a tag ever given to the video.
+def exact_affinity(log: DataFrame, profiles: DataFrame, long_lists: int = LONG_LISTS) -> DataFrame:
+    """Count likes by whether one of the user's categories equals a tag ever given to the video."""
+    return affinity_of_likes(distinct_events(log, ["like"]), log, profiles, long_lists)
+
+
+def affinity_of_likes(likes: DataFrame, log: DataFrame, profiles: DataFrame, long_lists: int = LONG_LISTS) -> DataFrame:
+    """Count ``likes`` that are already distinct, by the creations and tags in ``log``.
 
-    A video's creators and tags normally travel with its likes as two short lists. For a video with
-    ``many_edits`` tagging events or more they stay rows, in which each like looks up its user and its
+    A video's creators and tags normally travel with its likes as two short lists. Where these would
+    have ``long_lists`` entries or more they stay rows, in which each like looks up its user and its
     categories, so the cost of a like never grows with the tags piled on a popular video.
     """
-    likes = distinct_events(log, ["like"]).where(has_both_ids()).select("user_id", "video_id")
+    likes = likes.where(has_both_ids()).select("user_id", "video_id")
     tagging = flatten_events(log, TAGGING_TYPES, ["user_id", "video_id", "event", "tags"])
     tagging = checkpointed(tagging.where(F.col("video_id").isNotNull()))
-    busy, n_busy = counted(tagging.groupBy("video_id").count().where(F.col("count") >= many_edits).drop("count"))
+    entries = tagging.groupBy("video_id").agg(F.sum(1 + F.coalesce(F.array_size("tags"), F.lit(0))).alias("n"))
+    busy, n_busy = counted(entries.where(F.col("n") >= long_lists).drop("n"))
     busy = broadcast_if_small(busy, 2 * FIELD_BYTES * n_busy)
 
     judged = _match_by_lists(likes, skew_join(tagging, busy, ["video_id"], "left_anti"), profiles)
@@ -62,11 +71,17 @@ def likes_by_others(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likes_with_interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the counted likes beside the user's categories and the video's tags, to explain a user's counts."""
-    log = read_log(spark, data_dir)
-    profiles = read_profiles(spark, data_dir).select("user_id", "categories")
-    likes = skew_join(skew_join(exclude_own_videos(log), profiles, ["user_id"]), tag_texts(log), ["video_id"])
-    return likes.select("user_id", "video_id", "n_likes", "categories", "tags")
+    """Show the counted likes beside the user's categories and the tags that match them, to explain the counts."""
+    log, profiles = read_log(spark, data_dir), read_profiles(spark, data_dir)
+    likes = _counted_likes(log)
+    tags = given_tags(log).withColumn("match", F.col("tag"))
+    matches = (
+        skew_join(_per_category(likes, profiles), tags, ["video_id", "tag"], "left")
+        .groupBy("user_id", "video_id", "n_likes")
+        .agg(join_tags(F.sort_array(F.collect_list("match"))).alias("matching_tags"))
+    )
+    explained = skew_join(matches, profiles.select("user_id", "categories"), ["user_id"])
+    return explained.select("user_id", "video_id", "n_likes", "categories", "matching_tags")
 
 
 def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +89,21 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_affinity(read_log(spark, data_dir), read_profiles(spark, data_dir)).orderBy("user_id")
 
 
+def substring_affinity(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Count likes by whether a category occurs inside the video's joined tags, so that ``art`` matches ``party``.
+
+    A video's text is searched once per category among its likers, and only the outcome goes to the likes.
+    """
+    likes, pair = _counted_likes(log), ["video_id", "tag"]
+    probes = checkpointed(_per_category(likes, profiles, category_pieces))
+    searched = skew_join(probes.select(pair).distinct(), tag_texts(log), ["video_id"])
+    found = searched.where(F.col("tags").contains(F.col("tag"))).select(*pair, F.lit(True).alias("is_match"))
+    return _tally(_any_match(skew_join(probes, found, pair, "left"), likes.columns))
+
+
 def tag_affinity_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag affinity where a category matches anywhere inside the video's comma-joined tags."""
-    likes = likes_with_interests(spark, data_dir)
-    return _tally(likes.withColumn("is_match", any_category_within(F.col("categories"), F.col("tags"))))
+    return substring_affinity(read_log(spark, data_dir), read_profiles(spark, data_dir))
 
 
 def affinity_at_like_time(log: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -133,15 +159,19 @@ def _countable(likes: DataFrame, creations: DataFrame) -> DataFrame:
     )
 
 
-def _with_wanted(likes: DataFrame, profiles: DataFrame) -> DataFrame:
-    wanted = profiles.select("user_id", split_categories(F.col("categories")).alias("wanted"))
+def _counted_likes(log: DataFrame) -> DataFrame:
+    return skew_join(exclude_own_videos(log), created_videos(log), ["video_id"], "left_semi")
+
+
+def _with_wanted(likes: DataFrame, profiles: DataFrame, split: _Splitter = split_categories) -> DataFrame:
+    wanted = profiles.select("user_id", split(F.col("categories")).alias("wanted"))
     return skew_join(likes, wanted, ["user_id"])
 
 
-def _per_category(likes: DataFrame, profiles: DataFrame) -> DataFrame:
+def _per_category(likes: DataFrame, profiles: DataFrame, split: _Splitter = split_categories) -> DataFrame:
     """Repeat each like for every ``tag`` that its user wants, or once with null if they want none."""
     each_wanted = F.posexplode_outer("wanted").alias("index", "tag")
-    return _with_wanted(likes, profiles).select(*likes.columns, each_wanted)
+    return _with_wanted(likes, profiles, split).select(*likes.columns, each_wanted)
 
 
 def _any_match(per_category: DataFrame, like_columns: list[str]) -> DataFrame:

@@ -19,14 +19,29 @@ PREVIEW_ROWS = 5
 
 def count_event_types(log: DataFrame) -> DataFrame:
     """Count the distinct events of each ``event`` value, known or not."""
-    return distinct_events(log).groupBy("event").agg(F.count("*").alias("n_events"))
+    return tally_event_types(distinct_events(log))
+
+
+def tally_event_types(events: DataFrame) -> DataFrame:
+    """Count events that are already distinct by their ``event`` value."""
+    return events.groupBy("event").agg(F.count("*").alias("n_events"))
 
 
 def count_likes_over_time(log: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Count the distinct, dated likes in each time ``bucket``. The log may be a stream."""
-    likes = distinct_events(log, ["like"]).where(F.col("timestamp").isNotNull())
+    """Count the distinct, dated likes in each time ``bucket``. The log may be a stream.
+
+    Any text on a like is compared by its digest, so that a stream's state has a fixed size per like.
+    """
+    has_text = F.isnotnull("tags") | F.isnotnull("comment")
+    digest = F.when(has_text, F.sha2(F.to_json(F.struct("tags", "comment")), 256)).alias("digest")
+    likes = flatten_events(log, ["like"]).select("user_id", "video_id", "timestamp", digest)
+    return tally_likes(likes.distinct(), bucket_seconds)
+
+
+def tally_likes(likes: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Count dated likes that are already distinct by time ``bucket``."""
     bucket = floor_div(F.col("timestamp"), bucket_seconds)
-    return likes.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("likes"))
+    return likes.where(F.isnotnull("timestamp")).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("likes"))
 
 
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:

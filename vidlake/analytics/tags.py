@@ -84,7 +84,7 @@ def supply_and_demand(log: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_videos"), F.sum("likers").alias("likes"))
     )
     served = (
-        skew_join(skew_join(likes, wants, ["user_id"]), tags, ["video_id", "tag"], "left_semi")
+        skew_join(fan_out_join(likes, wants, ["user_id"]), tags, ["video_id", "tag"], "left_semi")
         .groupBy("tag")
         .agg(F.count("*").alias("likes_by_interested"))
     )

@@ -20,10 +20,9 @@ def split_categories(categories: Column) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def any_category_within(categories: Column, text: Column) -> Column:
-    """Tell whether some category occurs inside ``text``, so that ``art`` matches ``party``.
+def category_pieces(categories: Column) -> Column:
+    """Return the distinct pieces to look for inside tag text. Missing or empty categories have none.
 
-    An empty piece, as in ``art;``, matches everything. Missing or empty categories match nothing.
+    An empty piece, as in ``art;``, stays, and occurs in every text.
     """
-    pieces = F.split(categories, CATEGORY_SEPARATOR)
-    return F.coalesce((categories != "") & F.exists(pieces, lambda piece: text.contains(piece)), F.lit(False))
+    return F.when(categories != "", F.array_distinct(F.split(categories, CATEGORY_SEPARATOR))).otherwise(F.array())

@@ -7,15 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.analytics.affinity import exact_affinity
-from vidlake.analytics.engagement import count_event_types, count_likes_over_time
+from vidlake.analytics.affinity import affinity_of_likes
+from vidlake.analytics.engagement import tally_event_types, tally_likes
+from vidlake.operators.events import is_type
 from vidlake.operators.users import current_profiles
 from vidlake.plans.event_validation import read_valid_events
 from vidlake.plans.user_files import read_user_files, with_integer_id
 from vidlake.sources.lines import Files
 from vidlake.sources.replay import export_user_files, recorded_files
 from vidlake.sources.tables import replace_output
-from vidlake.workspace import concurrently, new_folder
+from vidlake.workspace import checkpointed, concurrently, new_folder
 
 
 def run_engagement_reports(
@@ -24,14 +25,14 @@ def run_engagement_reports(
     """Write the ``event_types``, ``like_rate`` and ``tag_affinity`` reports under ``output``.
 
     ``events`` are JSON Lines files; ``snapshot`` and ``updates`` are user CSV inputs.
-    The JSON is parsed once, into a columnar table from which each report reads what it needs.
+    The JSON is parsed and deduplicated once for all three.
     """
-    log = replace_output(read_valid_events(spark, events), new_folder(spark, "valid-events"))
+    log = checkpointed(read_valid_events(spark, events).distinct().drop("comment"))
     profiles = current_profiles(with_integer_id(read_user_files(spark, snapshot, updates, multiline)), "arrival")
     reports = {
-        "event_types": count_event_types(log),
-        "like_rate": count_likes_over_time(log).orderBy("bucket"),
-        "tag_affinity": exact_affinity(log, profiles).orderBy("user_id"),
+        "event_types": tally_event_types(log),
+        "like_rate": tally_likes(log.where(is_type("like"))).orderBy("bucket"),
+        "tag_affinity": affinity_of_likes(log.where(is_type("like")), log, profiles).orderBy("user_id"),
     }
     return dict(concurrently(spark, lambda name: (name, replace_output(reports[name], f"{output}/{name}")), reports))
 

@@ -1,5 +1,8 @@
 """Streams that are stopped at the worst moment and restarted. File contents are made up for the tests."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import at, bag, event, frame, land, stopping_before, user, write_file
 from vidlake.plans.warehouse import Warehouse
 from vidlake.schemas import ACTIVITY_LOG, USER_CHANGE
-from vidlake.session import settings
+from vidlake.session import STATE_ON_DISK, settings
+from vidlake.sources.tables import AppendTable
 from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions
 from vidlake.streaming.runner import for_each_batch, replay_rows, run_available
 
@@ -67,7 +71,7 @@ def test_untimely_arrivals_are_diverted_and_drop_nothing(spark, stream):
 
 def test_late_and_tied_changes_do_not_overwrite_a_user(spark, stream):
     first = [user(1, fname="Kept", timestamp=200, load_no=1), user(2, timestamp=100, load_no=1)]
-    second = [user(1, timestamp=time, load_no=2) for time in (100, 200)]
+    second = [user(1, timestamp=moment, load_no=2) for moment in (100, 200)]
     second.append(user(2, categories=None, timestamp=101, load_no=2))
     output = stream(current_state.keep_current_users, first, second, schema=USER_CHANGE)
     users = current_state.current_users_table(spark, output).read()
@@ -113,6 +117,13 @@ def test_a_late_event_joins_two_sessions(spark, stream):
     ]
 
 
+def test_late_events_on_many_scattered_days_extend_their_sessions(spark, stream):
+    days = range(0, 5 * (revisions.MAX_TIME_RANGES + 4), 5)
+    batches = [[event(1, 1, "like", day * DAY + second) for day in days] for second in (0, 60)]
+    sessions = revisions.sessions_table(spark, stream(revisions.keep_sessions, *batches)).read()
+    assert bag(sessions.select("n_events")) == {(2,): len(days)}
+
+
 def test_each_video_file_is_validated_once(spark, tmp_path):
     output = tmp_path / "output"
     for prefix, times in [("a-", [1, 2]), ("b-", [2])]:
@@ -142,6 +153,68 @@ def test_event_files_are_ingested_once_and_archived_after_their_rows(spark, tmp_
     assert [path.name for path in landing.iterdir()] == ["d.jsonl.tmp"]
 
 
+def test_a_month_old_delivery_is_ingested_once_by_every_watcher(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, f"{tmp_path}/warehouse")
+    for load, age in [(1, 0), (2, 30 * DAY)]:
+        land(landing / str(load), user_times=[load], video_times=[load])
+        for file in (landing / str(load)).rglob("*.*"):
+            os.utime(file, (time.time() - age,) * 2)
+        run_available(ingest.watch_videos(spark, str(landing), f"{tmp_path}/videos", "*/videos/*.csv"))
+        run_available(ingest.watch_events(spark, str(landing), f"{tmp_path}/events", f"{tmp_path}/old", "*/*/*.jsonl"))
+        run_available(ingest.watch_loads(spark, str(landing), warehouse.root))
+    assert bag(spark.read.parquet(f"{tmp_path}/videos").select("id")) == bag([(1,), (2,)])
+    assert ingest.event_outputs(spark, f"{tmp_path}/events")[1].read().count() == 2
+    assert bag(warehouse.videos.read().select("id")) == bag([(1,), (2,)])
+
+
+def test_an_empty_event_file_is_archived(spark, tmp_path):
+    write_file(tmp_path / "landing" / "empty.jsonl")
+    run_available(ingest.watch_events(spark, f"{tmp_path}/landing", f"{tmp_path}/output", f"{tmp_path}/archive"))
+    assert (tmp_path / "archive" / "empty.jsonl").exists()
+
+
+def test_malformed_lines_of_a_watched_load_are_set_aside(spark, tmp_path):
+    write_file(tmp_path / "landing" / "7" / "users" / "a.csv", "header", "too,short")
+    run_available(ingest.watch_loads(spark, f"{tmp_path}/landing", f"{tmp_path}/warehouse"))
+    set_aside = ingest.malformed_lines(spark, f"{tmp_path}/warehouse").read()
+    assert set_aside.collect() == [("7", "users", "a.csv", 2, "too,short")]
+
+
+def test_state_goes_to_disk_in_a_session_that_chose_no_store(spark, tmp_path):
+    plain = spark.newSession()
+    for key in STATE_ON_DISK:
+        plain.conf.unset(key)
+    frame(plain, [event(1, 1, "like")], ACTIVITY_LOG).write.parquet(f"{tmp_path}/log")
+    log = plain.readStream.schema(ACTIVITY_LOG).parquet(f"{tmp_path}/log")
+    run_available(popularity.keep_like_rate(log, f"{tmp_path}/output"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output" / "_checkpoint" / "offsets" / "0").read_text()
+    assert all(plain.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
+def test_a_late_batch_opens_only_the_days_around_it(spark, tmp_path):
+    journal = revisions.Journal(spark, str(tmp_path))
+    for batch_id, day in enumerate([*range(20), 5]):
+        _, days = journal.record(frame(spark, [event(batch_id, 1, "like", day * DAY)], ACTIVITY_LOG), batch_id)
+    opened = sorted("/".join(file.split("/")[-3:-1]) for file in journal.on_days(days).inputFiles())
+    assert opened == ["commit=20/day=5", "commit=4/day=4", "commit=5/day=5", "commit=6/day=6"]
+
+
+def test_a_tag_that_a_video_already_has_rereads_none_of_its_likes(spark, stream, monkeypatch):
+    read_partitions, opened = AppendTable.read_partitions, []
+
+    def recording(table, values, before):
+        rows = read_partitions(table, values, before)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(AppendTable, "read_partitions", recording)
+    profiles = frame(spark, [(1, "art")], "user_id BIGINT, categories STRING")
+    batches = [event(9, 10, "created", tags=["art"]), event(1, 10, "like")], [event(8, 10, "add_tags", tags=["art"])]
+    output = stream(lambda log, path: revisions.keep_tag_affinity(log, profiles, path), *batches)
+    assert revisions.affinity_table(spark, output).read().collect() == [(1, 1, 0)]
+    assert opened and not any("/likes/" in file for file in opened)
+
+
 def test_loads_that_wait_together_are_applied_in_order(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     land(tmp_path / "landing" / "9", user_times=[100], video_times=[250])

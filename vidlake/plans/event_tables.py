@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from vidlake.functions.times import day_to_date, epoch_day, epoch_floor, to_utc
 from vidlake.operators.dimensions import feed_precedence, with_user_version
 from vidlake.operators.events import clean_events
-from vidlake.operators.joins import without_rows
+from vidlake.operators.joins import skew_join, without_rows
 from vidlake.plans.warehouse import Warehouse, stored_warehouse
 from vidlake.schemas import ACTIVITY_LOG, EVENT
 from vidlake.sources.dataset import read_log, read_table
 from vidlake.sources.replay import arrival_batch
 from vidlake.sources.tables import AppendTable, replace_output
-from vidlake.workspace import measured, new_folder
+from vidlake.workspace import lookup_table, measured, new_folder
 
 REPLAY_INCREMENTS = 2
 
@@ -27,13 +27,16 @@ def daily_events(spark: SparkSession, path: str) -> AppendTable:
 def publish_increment(table: AppendTable, log: DataFrame) -> None:
     """Add the clean events of some log rows that the table does not hold yet.
 
-    A resent event has the same date as its original, so only the increment's own days are searched,
-    and only days with new events get new files.
+    A resent event has the same date as its original, so only the increment's own days are opened,
+    and only days with new events get new files. Stored events are compared in full only if their hash
+    occurs in the increment.
     """
     dated = clean_events(log).withColumn("event_date", day_to_date(epoch_day(F.col("timestamp"))))
     events, seen = measured(dated, dates=F.collect_set("event_date"))
-    stored = table.read().where(F.col("event_date").isin(seen["dates"]))
-    table.append(without_rows(events, stored).hint("rebalance", "event_date"))
+    row_hash = F.xxhash64(*events.columns).alias("hash")
+    stored = table.read_partitions(seen["dates"]).select("*", row_hash)
+    alike = skew_join(stored, lookup_table(events.select(row_hash)), ["hash"], "left_semi")
+    table.append(without_rows(events, alike).hint("rebalance", "event_date"))
 
 
 def write_event_facts(warehouse: Warehouse, log: DataFrame) -> DataFrame:

@@ -6,46 +6,47 @@ beside the report and, for each batch, recompute only the part of the report tha
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vidlake.analytics.affinity import exact_affinity
+from vidlake.analytics.affinity import affinity_of_likes
 from vidlake.analytics.first_day import count_early_likes
 from vidlake.analytics.sessions import GAP_SECONDS, sessionize, slot_of
-from vidlake.functions.times import epoch_day, epoch_floor
-from vidlake.operators.events import clean_events, distinct_events, is_type
-from vidlake.operators.joins import skew_join
-from vidlake.operators.tagging import TAGGING_TYPES
-from vidlake.schemas import EVENT
+from vidlake.functions.times import DAY, epoch_day, epoch_floor, to_utc
+from vidlake.operators.events import clean_events, distinct_events, has_both_ids, is_type
+from vidlake.operators.joins import skew_join, without_rows
+from vidlake.operators.tagging import TAGGING_TYPES, given_tags
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import AppendTable, KeyedTable
 from vidlake.streaming.runner import for_each_batch, replay_log
-from vidlake.workspace import checkpointed, counted, lookup_table, measured, new_folder
+from vidlake.workspace import checkpointed, counted, measured, new_folder
 
+VIDEO_BUCKETS = 16
+MAX_TIME_RANGES = 16
 
-class Journal:
-    """Who did what and when, for the clean events streamed so far.
 
-    Files are sorted by day, so Parquet's statistics let a lookup skip the days it does not need.
-    """
+class Journal:
+    """Who did what and when, for the clean events streamed so far, partitioned by day."""
 
     def __init__(self, spark: SparkSession, output: str):
         schema = "user_id BIGINT, video_id BIGINT, event STRING, timestamp BIGINT, day BIGINT"
-        self._table = AppendTable(spark, f"{output}/journal", schema)
+        self._table = AppendTable(spark, f"{output}/journal", schema, ["day"])
 
     def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
         """Store a batch of new events. Return them as stored, and the days on or next to theirs."""
         seen = Observation()
-        dated = events.withColumn("day", epoch_day(F.col("timestamp"))).sortWithinPartitions("day")
+        dated = events.withColumn("day", epoch_day(F.col("timestamp"))).hint("rebalance", "day")
         self._table.append(dated.observe(seen, F.collect_set("day").alias("days")), batch_id)
         return self._table.read_commits([batch_id]), {day + step for day in seen.get["days"] for step in (-1, 0, 1)}
 
     def on_days(self, days: Collection[int]) -> DataFrame:
         """Return all recorded events of some days."""
-        return self._table.read().where(F.col("day").isin(*days))
+        return self._table.read_partitions(days)
 
 
 def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -53,30 +54,44 @@ def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "user_id BIGINT, count_same BIGINT, count_diff BIGINT", keys=["user_id"])
 
 
-def keep_tag_affinity(log: DataFrame, profiles: DataFrame, output: str) -> DataStreamWriter:
+def keep_tag_affinity(
+    log: DataFrame, profiles: DataFrame, output: str, n_buckets: int = VIDEO_BUCKETS
+) -> DataStreamWriter:
     """Keep the tag affinity report current for fixed user profiles.
 
-    The report is a sum over likes. A batch adds its own likes, and where it brings a creation or tags
-    for a video, it takes back that video's earlier likes and counts them anew.
+    The report is a sum over likes. A batch adds its own likes, and only where it gives a video a creator
+    or a tag that the video did not have does it take back the earlier likes and count them anew. Likes
+    and these traits are kept as bare ids in ``n_buckets`` by video, a number that must never change.
     """
-    table = affinity_table(log.sparkSession, output)
-    journal = AppendTable(log.sparkSession, f"{output}/journal", EVENT)
+    spark, table = log.sparkSession, affinity_table(log.sparkSession, output)
+    pair = "user_id BIGINT, video_id BIGINT, bucket INT"
+    likes = AppendTable(spark, f"{output}/likes", pair, ["bucket"])
+    traits = AppendTable(spark, f"{output}/traits", f"{pair}, event STRING, tags ARRAY<STRING>", ["bucket"])
     profiles = checkpointed(profiles.select("user_id", "categories"))
+    bucket, buckets = F.pmod(F.hash("video_id"), F.lit(n_buckets)), F.collect_set("bucket")
     counts = ["count_same", "count_diff"]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        journal.append(batch, batch_id)
-        new = journal.read_commits([batch_id])
-        earlier = journal.read_commits([commit for commit in journal.commits() if commit < batch_id])
-        at_stake, n_at_stake = counted(_events_at_stake(earlier, new))
-        deltas = exact_affinity(new.unionByName(at_stake), profiles)
+        def earlier(stored: AppendTable, videos: DataFrame, their_buckets: list[int]) -> tuple[DataFrame, int]:
+            rows = stored.read_partitions(their_buckets, before=batch_id)
+            return counted(skew_join(rows, videos.select("video_id").distinct(), ["video_id"], "left_semi"))
+
+        batch, touched = measured(batch.where(F.isnotnull("video_id")).withColumn("bucket", bucket), buckets=buckets)
+        known = earlier(traits, batch, touched["buckets"])[0].select(traits.columns)
+        offered = _traits(batch).withColumn("bucket", bucket).select(traits.columns)
+        gained, changed = measured(without_rows(offered, known), buckets=buckets)
+        new_likes = batch.where(is_type("like") & has_both_ids()).select(likes.columns)
+        for stored, rows in ((likes, new_likes), (traits, gained)):
+            stored.append(rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "video_id"), batch_id)
+
+        at_stake, n_at_stake = earlier(likes, gained, changed["buckets"])
+        deltas = affinity_of_likes(new_likes.unionByName(at_stake), known.union(gained), profiles)
         if n_at_stake:
-            taken_back = exact_affinity(at_stake, profiles).withColumns({name: -F.col(name) for name in counts})
-            deltas = deltas.unionByName(taken_back)
+            taken_back = affinity_of_likes(at_stake, known, profiles)
+            deltas = deltas.unionByName(taken_back.withColumns({name: -F.col(name) for name in counts}))
         deltas = checkpointed(deltas)
         totals = (
-            table.read()
-            .join(deltas.select("user_id"), "user_id", "left_semi")
+            table.read_matching(deltas.select("user_id").distinct())
             .unionByName(deltas)
             .groupBy("user_id")
             .agg(*[F.sum(name).alias(name) for name in counts])
@@ -114,7 +129,7 @@ def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
         "user_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
         "n_events BIGINT, likes BIGINT, n_videos BIGINT"
     )
-    return KeyedTable(spark, path, schema, keys=["user_id", "session_start"])
+    return KeyedTable(spark, path, schema, keys=["user_id", "session_start"], sort_by=["session_start"])
 
 
 def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
@@ -131,7 +146,7 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
         new, days = journal.record(batch, batch_id)
         new_slots = new.select("user_id", event_slot.alias("slot")).distinct()
         within_reach = new_slots.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        stored = table.read().where(_touches_any(days)).select(*table.keys, "session_end", _each_slot())
+        stored = table.read().where(_may_touch(days)).select(*table.keys, "session_end", _each_slot())
         reopened = checkpointed(stored.join(within_reach, place, "left_semi").drop("slot").distinct())
         slots, found = measured(
             reopened.select("user_id", _each_slot()).unionByName(new_slots), days=F.collect_set(day_of_slot)
@@ -164,21 +179,28 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_table(spark, output).read()
 
 
-def _events_at_stake(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """Return the earlier tagging of a batch's videos, and the earlier likes of those that it retags."""
-    is_tagging = is_type(*TAGGING_TYPES)
-    retagged = lookup_table(new.where(is_tagging).select("video_id").distinct())
-    tagging = skew_join(earlier.where(is_tagging), new.select("video_id").distinct(), ["video_id"], "left_semi")
-    likes = skew_join(earlier.where(~is_tagging), retagged, ["video_id"], "left_semi")
-    return tagging.unionByName(likes)
+def _traits(events: DataFrame) -> DataFrame:
+    """Reduce events to one creation without tags per video and creator, and one addition per video and tag."""
+    creations = events.where(is_type("created")).select("user_id", "video_id", "event").distinct()
+    additions = given_tags(events).select("video_id", F.lit("add_tags").alias("event"), F.array("tag").alias("tags"))
+    return creations.unionByName(additions, allowMissingColumns=True)
 
 
 def _session_bounds() -> list[Column]:
     return [epoch_floor(F.col(name)) for name in ("session_start", "session_end")]
 
 
-def _touches_any(days: Collection[int]) -> Column:
-    return F.exists(F.sequence(*map(epoch_day, _session_bounds())), lambda day: day.isin(*days))
+def _may_touch(days: Collection[int]) -> Column:
+    """Rule out sessions far from some days, by plain comparisons that reach the scan. Old ranges are merged."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)[-MAX_TIME_RANGES:]
+    ranges = zip(firsts[:1] + firsts[1:][1 - MAX_TIME_RANGES :], lasts)
+    start, end = F.col("session_start"), F.col("session_end")
+    overlaps = [
+        (end >= to_utc(F.lit(first * DAY))) & (start < to_utc(F.lit(last * DAY + DAY)))
+        for first, last in ranges
+    ]
+    return reduce(operator.or_, overlaps, F.lit(False))
 
 
 def _each_slot() -> Column:

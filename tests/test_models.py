@@ -4,17 +4,19 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import properties
 from tests.support import bag, event, frame, write_dataset
 from vidlake.analytics.communities import find_communities
-from vidlake.analytics.estimates import approx_like_delay_quantiles
+from vidlake.analytics.estimates import approx_like_delay_quantiles, like_delay_quantiles
 from vidlake.models.anomalies import SIGNALS, score_accounts
 from vidlake.models.categories import suggest_user_categories
 from vidlake.models.forecast import forecast_video_likes
 from vidlake.models.segments import segment_users
 from vidlake.models.subscription import predict_subscription
 from vidlake.operators.tagging import MANY_TAGS
+from vidlake.schemas import ACTIVITY_LOG
 
 DAY = 86_400
 
@@ -75,10 +77,39 @@ def test_the_odd_account_is_flagged_with_its_reason(spark):
     assert unusual.select("user_id", "main_signal").collect() == [(7, "extra_emails")]
 
 
-def test_tags_that_no_seed_reaches_still_get_a_community(spark):
-    videos = [["a", "b", "c"]] * 3 + [["x", "y"], ["alone"]]
+def communities_of(spark, videos):
     tags = frame(spark, [(n, tag) for n, carried in enumerate(videos) for tag in carried], "video_id INT, tag STRING")
-    assert dict(find_communities(tags, n_seeds=1).collect()) == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+    members = find_communities(tags).groupBy("community").agg(F.sort_array(F.collect_list("tag")))
+    return sorted(row[1] for row in members.collect())
+
+
+def test_unconnected_groups_of_tags_get_communities_of_their_own(spark):
+    assert communities_of(spark, [["a", "b", "c"]] * 3 + [["x", "y"], ["alone"]]) == [["a", "b", "c"], ["x", "y"]]
+
+
+def test_a_hundred_topics_around_one_hub_stay_apart(spark):
+    topics = [[f"{topic:02} {n}" for n in range(4)] for topic in range(100)]
+    found = communities_of(spark, topics * 10 + [[tag, "hub"] for topic in topics for tag in topic])
+    assert [[tag for tag in community if tag != "hub"] for community in found if community != ["hub"]] == topics
+
+
+@pytest.mark.parametrize("tags_per_video", [MANY_TAGS, MANY_TAGS + 1])
+def test_segments_follow_the_true_vectors_however_many_tags_a_video_has(spark, tmp_path, tags_per_video):
+    rng = random.Random(5)
+    log = []
+    for number in range(400):
+        tags = [f"{number % 8} {n}" for n in rng.sample(range(70), tags_per_video)]
+        log.append(event(-1, number, "created", 0, tags))
+        log += [event(number, video, "like") for video in rng.sample(range(number % 8, 400, 8), 2)]
+    folder = write_dataset(tmp_path, activity_log=log)
+    properties.check_segment_users(segment_users(spark, folder).collect(), folder, has_signal=False)
+
+
+def test_delay_quantiles_do_not_depend_on_an_unrelated_video(spark):
+    log = [event(0, 1, "created", 0, ["a"]), *(event(fan, 1, "like", fan**2) for fan in range(1237))]
+    crowded = event(0, 2, "created", 0, [f"tag {number}" for number in range(100)])
+    alone, beside = (bag(like_delay_quantiles(frame(spark, rows, ACTIVITY_LOG))) for rows in (log, [*log, crowded]))
+    assert alone == beside
 
 
 def test_delay_quantiles_hold_for_a_video_with_very_many_tags(spark, tmp_path):

@@ -10,30 +10,29 @@ from vidlake.operators.tagging import catalogue_tags
 from vidlake.sources.dataset import read_log
 from vidlake.workspace import checkpointed, measured
 
-N_SEEDS = 32
-MIN_MODULARITY_GAIN = 0.01
+MIN_MODULARITY_GAIN = 0.005
 
 
-def find_communities(tags: DataFrame, n_seeds: int = N_SEEDS) -> DataFrame:
+def find_communities(tags: DataFrame) -> DataFrame:
     """Give a ``community`` to each tag that shares a video with another, from ``video_id, tag`` rows.
 
-    Two tags are tied by the number of videos that carry both. The best-connected tags seed the
-    communities, and in each pass every tag moves to the one that raises modularity most, as in the
-    first phase of the Louvain method. A tag's tie to a community is summed over its videos, so the
-    pairs of tags are never listed and a pass is linear in the input.
+    Two tags are tied by the number of videos that carry both. Each tag starts out with the other tags
+    of its largest video, so there are as many communities as the graph calls for and yet few on any one
+    video. In each pass every tag then moves to the community that raises modularity most, as in the
+    first phase of the Louvain method, and those that lose all their tags vanish. A tag's tie to a
+    community is summed over its videos, so the pairs of tags are never listed.
     """
     tags = checkpointed(tags)
     partners = tags.groupBy("video_id").agg((F.count("*") - 1).alias("partners")).where(F.col("partners") > 0)
     carried = checkpointed(skew_join(tags, partners, ["video_id"]))
-    nodes, graph = measured(
-        carried.groupBy("tag").agg(F.sum("partners").alias("strength"), F.count("*").alias("n_videos")),
+    labels, graph = measured(
+        carried.groupBy("tag").agg(
+            F.sum("partners").alias("strength"),
+            F.count("*").alias("n_videos"),
+            F.max(F.struct("partners", "video_id"))["video_id"].alias("community"),
+        ),
         total=F.coalesce(F.sum("strength"), F.lit(1)),
     )
-    seeds = nodes.orderBy(F.desc("strength"), "tag").limit(n_seeds).select("tag", F.col("tag").alias("community"))
-    seeded = checkpointed(nodes.join(F.broadcast(seeds), "tag", "left"))
-    grown = _best_moves(carried, seeded, graph["total"])
-    labels = checkpointed(grown.select(*nodes.columns, F.coalesce("community", "best").alias("community")))
-
     best_labels, best_modularity = labels, -1.0
     while True:
         moves, score = measured(_best_moves(carried, labels, graph["total"]), fit=F.sum("fit"))
@@ -41,8 +40,8 @@ def find_communities(tags: DataFrame, n_seeds: int = N_SEEDS) -> DataFrame:
         if gain > 0:
             best_labels, best_modularity = labels, best_modularity + gain
         if gain < MIN_MODULARITY_GAIN:
-            return _place_unreached(carried, best_labels.select("tag", "community"))
-        labels = moves.select(*nodes.columns, F.col("best").alias("community"))
+            return best_labels.select("tag", "community")
+        labels = moves.select("tag", "strength", "n_videos", F.col("best").alias("community"))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,28 +53,17 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_moves(carried: DataFrame, labels: DataFrame, total_strength: int) -> DataFrame:
     """Add each tag's ``best`` community, and the ``fit`` of its own: its tie beyond what chance gives."""
-    placed = labels.where(F.col("community").isNotNull())
-    per_video = skew_join(carried, placed.select("tag", "community"), ["tag"]).groupBy("video_id", "community").count()
+    per_video = skew_join(carried, labels.select("tag", "community"), ["tag"]).groupBy("video_id", "community").count()
     ties = skew_join(carried, per_video, ["video_id"]).groupBy("tag", "community").agg(F.sum("count").alias("tie"))
-    # There is at most one row per seed.
-    volumes = F.broadcast(placed.groupBy("community").agg(F.sum("strength").alias("volume")))
-    options = ties.join(volumes, "community").withColumnRenamed("community", "option")
+    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+    options = skew_join(ties, volumes, ["community"]).withColumnRenamed("community", "option")
 
-    is_own = F.col("option").eqNullSafe(F.col("community"))
+    is_own = F.col("option") == F.col("community")
     tie = F.col("tie") - F.when(is_own, F.col("n_videos")).otherwise(0)
     volume = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     fit = tie - F.col("strength") * (volume / total_strength)
     return (
-        labels.join(options, "tag", "left")
+        skew_join(options, labels, ["tag"])
         .groupBy(labels.columns)
         .agg(F.max_by("option", F.struct(fit, is_own, "option")).alias("best"), F.max(F.when(is_own, fit)).alias("fit"))
     )
-
-
-def _place_unreached(carried: DataFrame, labels: DataFrame) -> DataFrame:
-    """Put each tag that no community reached with the lowest such tag on any of its videos."""
-    is_unreached = F.col("community").isNull()
-    unreached = skew_join(carried, labels.where(is_unreached).select("tag"), ["tag"], "left_semi")
-    lowest = unreached.groupBy("video_id").agg(F.min("tag").alias("community"))
-    islands = skew_join(unreached, lowest, ["video_id"]).groupBy("tag").agg(F.min("community").alias("community"))
-    return labels.where(~is_unreached).unionByName(islands)

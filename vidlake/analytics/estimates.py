@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from vidlake.functions.times import day_to_date, epoch_day
 from vidlake.operators.events import clean_arrivals, clean_events, flatten_events, has_both_ids, is_clean
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import with_running_total
-from vidlake.operators.tagging import MANY_TAGS
 from vidlake.sources.dataset import read_log
 from vidlake.sources.tables import replace_output
-from vidlake.workspace import checkpointed, measured, new_folder
+from vidlake.workspace import checkpointed, new_folder
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -29,6 +26,8 @@ SUMMARY_ACCURACY = 10_000
 HITTER_COUNTERS = 10_000
 # Between the one in 200 that must be reported and the one in 400 that must not.
 HITTER_ONE_IN = 300
+# The sketches of the input partitions are merged in this many groups before they all meet.
+HITTER_MERGE_GROUPS = 256
 
 
 def daily_user_sketches(log: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 def like_delay_quantiles(log: DataFrame) -> DataFrame:
     """Return each tag's exact ``n_likes`` and its delays at ``QUANTILES``, within 0.003 in rank.
 
-    A like counts once for each tag of its video. A video with very many tags would multiply all its
-    likes, so it is summarised once and only the summary goes to each tag.
+    A like counts once for each tag of its video. So that tags never multiply likes, every video is
+    summarised once, and only the distinct points of its summary go to each tag.
     """
     creations = flatten_events(log, ["created"], ["user_id", "video_id", "timestamp", "tags"]).where(is_clean())
     given = checkpointed(
@@ -82,24 +81,19 @@ def like_delay_quantiles(log: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("created"))
     )
     tags = given.select("video_id", "tag").dropna()
-    has_many_tags = F.col("n_tags") > MANY_TAGS
-    videos, found = measured(
-        given.groupBy("video_id").agg(F.min("created").alias("created"), F.count("tag").alias("n_tags")),
-        n_crowded=F.count_if(has_many_tags),
-    )
-    delays = (
+    even_ranks = [(step + 1) / SUMMARY_POINTS for step in range(SUMMARY_POINTS)]
+    videos = given.groupBy("video_id").agg(F.min("created").alias("created"))
+    points = (
         skew_join(clean_events(log, ["like"]), videos, ["video_id"])
         .withColumn("delay", F.col("timestamp") - F.col("created"))
         .where(F.col("delay") >= 0)
+        .groupBy("video_id")
+        .agg(F.count("*").alias("n_likes"), F.percentile_approx("delay", even_ranks, SUMMARY_ACCURACY).alias("points"))
+        .select("video_id", "n_likes", F.explode("points").alias("delay"))
+        .groupBy("video_id", "delay")
+        .agg(F.sum("n_likes").alias("weight"))
     )
-    tag_delays = skew_join(delays.where(~has_many_tags), tags, ["video_id"])
-    if not found["n_crowded"]:
-        quantiles = [F.col("points")[index].alias(name) for index, name in enumerate(QUANTILES)]
-        return _summarise(tag_delays, "tag", QUANTILES.values()).select("tag", "n_likes", *quantiles)
-    even_ranks = [(step + 1) / SUMMARY_POINTS for step in range(SUMMARY_POINTS)]
-    by_tag = _summarise(tag_delays, "tag", even_ranks)
-    by_video = skew_join(tags, _summarise(delays.where(has_many_tags), "video_id", even_ranks), ["video_id"])
-    return _merged_quantiles(by_tag.unionByName(by_video.drop("video_id")))
+    return _merged_quantiles(skew_join(tags, points, ["video_id"]))
 
 
 def approx_like_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +115,16 @@ def heavy_hitters(log: DataFrame) -> DataFrame:
         F.col("tags"),
     )
     # An overestimate may lift a few more than HITTER_ONE_IN items over the bar.
-    leaders = F.call_function("approx_top_k", F.col("item"), F.lit(2 * HITTER_ONE_IN), F.lit(HITTER_COUNTERS))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {HITTER_COUNTERS}), {2 * HITTER_ONE_IN})")
     return (
         flatten_events(log, fields=["user_id", "video_id", "tags"])
         .select(F.explode(kinds).alias("kind", "items"))
         .select("kind", F.explode("items").alias("item"))
         .where(F.col("item").isNotNull())
+        .groupBy("kind", F.spark_partition_id() % HITTER_MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(item, {HITTER_COUNTERS})").alias("sketch"), F.count("*").alias("total"))
         .groupBy("kind")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select("kind", "total", F.inline("leaders"))
         .where(F.col("count") * HITTER_ONE_IN >= F.col("total"))
         .select("kind", "item", F.col("count").alias("n_estimate"))
@@ -140,16 +136,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(read_log(spark, data_dir))
 
 
-def _summarise(delays: DataFrame, key: str, ranks: Iterable[float]) -> DataFrame:
-    """Reduce each key's delays to their number and the ``points`` at some ranks between 0 and 1."""
-    points = F.percentile_approx("delay", list(ranks), SUMMARY_ACCURACY)
-    return delays.groupBy(key).agg(F.count("*").alias("n_likes"), points.alias("points"))
-
-
-def _merged_quantiles(summaries: DataFrame) -> DataFrame:
-    """Read the quantiles off each tag's summaries, weighing a point by its summary's likes."""
-    points = summaries.select("tag", "n_likes", F.explode("points").alias("delay"))
-    weights = checkpointed(points.groupBy("tag", "delay").agg(F.sum("n_likes").alias("weight")))
+def _merged_quantiles(points: DataFrame) -> DataFrame:
+    """Read the quantiles off each tag's points, each of which weighs as much as its video has likes."""
+    weights = checkpointed(points.groupBy("tag", "delay").agg(F.sum("weight").alias("weight")))
     totals = weights.groupBy("tag").agg(F.sum("weight").alias("total"))
     ranked = with_running_total(weights, ["tag"], ["delay"], epoch_day(F.col("delay")), F.col("weight"), "reached")
     quantiles = [

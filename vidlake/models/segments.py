@@ -1,43 +1,57 @@
-"""Cluster users into taste segments."""
+"""Cluster users into taste segments, by k-means on vectors that are never written out.
+
+A user's vector is the sum of their liked videos' tag vectors, scaled to length 1. Its product with a
+centre is therefore a sum over videos, and a centre is a sum over videos too. Each step is linear in the
+likes plus the tags, however many tags there are and however many of them one video has.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vidlake.operators.events import like_pairs
 from vidlake.operators.joins import skew_join
-from vidlake.operators.ordered import with_position
 from vidlake.operators.tagging import catalogue_tags
 from vidlake.operators.tastes import Tastes, count_tastes
 from vidlake.sources.dataset import read_log
-from vidlake.sources.tables import empty_rows
-from vidlake.workspace import checkpointed, concurrently, counted, new_folder
+from vidlake.workspace import checkpointed, concurrently, counted, measured
 
 N_SEGMENTS = 8
 SEED = 7
-# Centres are dense, so beyond this many tags the rarest share coordinates with others.
-MAX_DIMENSIONS = 2**18
+MAX_MISPLACED = 0.04
+
+# A centre has one row per tag, with its coordinate in the segment's own column.
+_CENTRES = [f"centre_{segment}" for segment in range(N_SEGMENTS)]
 
 
-def cluster_tastes(log: DataFrame) -> DataFrame:
+def cluster_tastes(log: DataFrame, max_misplaced: float = MAX_MISPLACED) -> DataFrame:
     """Return each user's number of liked tags and their ``segment``.
 
     A user's vector counts their liked videos per tag and is scaled to length 1, so that segments
-    reflect what people like and not how much.
+    reflect what people like and not how much. The centres start as random directions. Iteration ends
+    when at most the share ``max_misplaced`` of the users is nearer to another segment's mean than to their own.
     """
-    spark = log.sparkSession
-    tastes = count_tastes(*concurrently(spark, checkpointed, [like_pairs(log), catalogue_tags(log)]))
-    entries = _vector_entries(tastes)
-    axes, n_axes = counted(with_position(entries.groupBy("axis").count(), [], [F.desc("count"), "axis"]))
-    if not n_axes:
-        return empty_rows(spark, "user_id BIGINT, n_tags BIGINT, segment INT")
-    vectors = _unit_vectors(skew_join(entries, axes, ["axis"]), min(n_axes, MAX_DIMENSIONS))
-    model = KMeans(k=N_SEGMENTS, seed=SEED, predictionCol="segment").fit(vectors)
-    return _count_liked_tags(tastes).join(model.transform(vectors).drop("features"), "user_id")
+    likes, tags = concurrently(log.sparkSession, checkpointed, [like_pairs(log), catalogue_tags(log)])
+    users, n_users = counted(_vector_lengths(count_tastes(likes, tags)).withColumn("segment", F.lit(None).cast("int")))
+    directions = {name: F.xxhash64(F.lit(SEED), F.lit(name), "tag") / 2.0**63 for name in _CENTRES}
+    centres, squared_lengths = tags.select("tag").distinct().withColumns(directions), dict.fromkeys(_CENTRES, 0.0)
+    sizes = {name: F.count_if(F.col("segment") == segment) for segment, name in enumerate(_CENTRES)}
+    while True:
+        products = _summed(likes, _summed(tags, centres, "tag", "video_id"), "video_id", "user_id")
+        moved = _reassigned(users.join(products, "user_id"), squared_lengths)
+        moved, counts = measured(moved, n_moved=F.count_if("has_moved"), **sizes)
+        if counts["n_moved"] <= max_misplaced * n_users:
+            return users.select("user_id", "n_tags", "segment")
+        users = moved.drop("has_moved")
+        shares = {name: _share_in_mean(segment, counts[name]) for segment, name in enumerate(_CENTRES)}
+        by_video = _summed(likes, users.withColumns(shares), "user_id", "video_id")
+        centres, squared_lengths = measured(
+            _summed(tags, by_video, "video_id", "tag"),
+            **{name: F.sum(F.col(name) * F.col(name)) for name in _CENTRES if counts[name]},
+        )
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,48 +59,30 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_tastes(read_log(spark, data_dir))
 
 
-def _vector_entries(tastes: Tastes) -> DataFrame:
-    """Return the ``value`` of each user's vector on each ``axis``.
-
-    A crowded video gets one axis of its own, with the length of its tag vector. Spread over so many
-    tags, it is nearly at right angles to everything else anyway, and the vectors stay sparse.
-    """
-    of_tags = tastes.own.select("user_id", F.concat(F.lit("tag "), "tag"), "n_videos")
-    of_videos = tastes.crowded_likes.select("user_id", F.concat(F.lit("video "), "video_id"), F.sqrt("n_tags"))
-    return of_tags.union(of_videos).toDF("user_id", "axis", "value")
-
+def _vector_lengths(tastes: Tastes) -> DataFrame:
+    """Return the number of tags in each user's vector, and its ``length`` before scaling."""
+    n_own, n_shared = F.col("n_videos").cast("double"), F.col("n_shared").cast("double")
+    own = tastes.own.select("user_id", (n_shared == 0).cast("bigint"), n_own * (n_own + 2 * n_shared))
+    circles = tastes.shared.groupBy("circle").agg(F.count("*").alias("n"), F.sum(n_shared * n_shared).alias("squares"))
+    parts = own.union(skew_join(tastes.circles, circles, ["circle"]).drop("circle")).toDF("user_id", "n", "squares")
+    return parts.groupBy("user_id").agg(F.sum("n").alias("n_tags"), F.sqrt(F.sum("squares")).alias("length"))
 
-def _count_liked_tags(tastes: Tastes) -> DataFrame:
-    only_own = tastes.own.where(F.col("n_shared") == 0).select("user_id", F.lit(1).alias("count"))
-    shared = skew_join(tastes.circles, tastes.shared.groupBy("circle").count(), ["circle"]).drop("circle")
-    return only_own.unionByName(shared).groupBy("user_id").agg(F.sum("count").alias("n_tags"))
 
+def _summed(links: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
+    """Give each ``target`` the sums of the values of the sources that it is linked to."""
+    return skew_join(links, values, [source]).groupBy(target).agg(*(F.sum(name).alias(name) for name in _CENTRES))
 
-def _unit_vectors(entries: DataFrame, dimensions: int) -> DataFrame:
-    """Write each user's unit vector to the shared folder and read it back as an MLlib vector.
 
-    MLlib stores a sparse vector as a plain struct, so writing that struct needs no Python function.
-    """
-    spark = entries.sparkSession
-    path = new_folder(spark, "taste-vectors")
-    (
-        entries.groupBy("user_id", (F.col("position") % dimensions).cast("int").alias("index"))
-        .agg(F.sum("value").alias("value"))
-        .groupBy("user_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"),
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
-        )
-        .select("user_id", _sparse_vector(dimensions).alias("features"))
-        .write.parquet(path)
+def _reassigned(products: DataFrame, squared_lengths: dict[str, float]) -> DataFrame:
+    """Move each user to the nearest centre, unless only rounding puts it ahead of their own."""
+    distances = F.array(*(squared_lengths.get(name, math.inf) - 2 * F.col(name) / F.col("length") for name in _CENTRES))
+    shortest = F.array_min("distances")
+    stays = (F.get("distances", "segment") <= shortest + 1e-12).eqNullSafe(True)
+    segment = F.when(stays, F.col("segment")).otherwise(F.array_position("distances", shortest) - 1).cast("int")
+    return products.withColumn("distances", distances).select(
+        "user_id", "n_tags", "length", segment.alias("segment"), (~stays).alias("has_moved")
     )
-    return spark.read.schema(StructType.fromDDL("user_id BIGINT").add("features", VectorUDT())).parquet(path)
 
 
-def _sparse_vector(dimensions: int) -> Column:
-    return F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(dimensions).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.transform("entries.value", lambda value: value / F.col("length")).alias("values"),
-    )
+def _share_in_mean(segment: int, n_members: int) -> Column:
+    return F.when(F.col("segment") == segment, 1 / (F.col("length") * max(n_members, 1))).otherwise(0.0)

@@ -23,13 +23,11 @@ class Tastes:
     - ``own``: ``user_id, tag, n_videos`` for ordinary videos, with the circle's count as ``n_shared``.
     - ``circles``: ``user_id, circle`` for the users who like a crowded video.
     - ``shared``: ``circle, tag, n_shared`` for the crowded videos.
-    - ``crowded_likes``: ``user_id, video_id, n_tags``.
     """
 
     own: DataFrame
     circles: DataFrame
     shared: DataFrame
-    crowded_likes: DataFrame
 
 
 def count_tastes(likes: DataFrame, tags: DataFrame) -> Tastes:
@@ -43,7 +41,7 @@ def count_tastes(likes: DataFrame, tags: DataFrame) -> Tastes:
 
     own = _count_tags(likes, skew_join(tags, crowded, ["video_id"], "left_anti"), "user_id", "n_videos")
     own = skew_join(skew_join(own, circles, ["user_id"], "left"), shared, ["circle", "tag"], "left")
-    return Tastes(checkpointed(own.drop("circle").fillna({"n_shared": 0})), circles, shared, crowded_likes)
+    return Tastes(checkpointed(own.drop("circle").fillna({"n_shared": 0})), circles, shared)
 
 
 def _count_tags(likes: DataFrame, tags: DataFrame, liker: str, name: str) -> DataFrame:

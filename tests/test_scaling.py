@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, run_sql
-from vidlake.analytics.affinity import exact_affinity, tag_affinity
+from vidlake.analytics.affinity import exact_affinity, substring_affinity, tag_affinity
+from vidlake.analytics.audiences import candidate_pairs
+from vidlake.models.recommendations import recommend
+from vidlake.operators import overlaps
 from vidlake.operators.events import like_pairs
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import fan_out_join, skew_join
@@ -17,7 +20,7 @@ from vidlake.plans.event_validation import read_valid_events
 from vidlake.session import settings
 from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.sources.replay import recorded_files
-from vidlake.workspace import shared_folder
+from vidlake.workspace import lookup_table, shared_folder
 
 N_ROWS = 60_000
 
@@ -88,8 +91,40 @@ def test_a_lookup_in_one_long_overlapping_history_is_not_quadratic(spark):
 
 def test_accounts_that_like_every_video_are_not_paired_up(spark):
     likes = spark.range(3 * N_ROWS).selectExpr("id % 3 AS user_id", "id div 3 AS video_id")
-    overlaps = strongest_overlaps(likes, limit=5, min_common=3)
-    assert overlaps.agg(F.count("*"), F.max("related_id"), F.min("common")).first() == (5 * N_ROWS, 5, 3)
+    related = strongest_overlaps(likes, limit=5, min_common=3)
+    assert related.agg(F.count("*"), F.max("related_id"), F.min("common")).first() == (5 * N_ROWS, 5, 3)
+
+
+def test_videos_with_stronger_partners_do_not_search_among_the_bots(spark, monkeypatch):
+    bots = spark.range(6 * 1200).where("hash(id) > 0").selectExpr("-1 - id % 6 AS user_id", "id div 6 AS video_id")
+    fans = spark.range(7 * 1200).selectExpr("id div 42 * 7 + id % 7 AS user_id", "id div 7 AS video_id")
+    paired = []
+
+    def recording(*arguments):
+        paired.append(fan_out_join(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(overlaps, "fan_out_join", recording)
+    related = strongest_overlaps(bots.union(fans), limit=5, min_common=3)
+    assert related.where("video_id div 6 = related_id div 6").count() == 5 * 1200
+    assert paired[0].isEmpty()
+
+
+def test_bots_alone_propose_no_similar_audiences(spark):
+    user = "if(id % 7 < 4, -1 - id % 7, id) AS user_id"
+    assert candidate_pairs(spark.range(7 * 2000).selectExpr(user, "id div 7 AS video_id", "7L AS size")).isEmpty()
+
+
+def test_recommending_does_not_pair_the_videos_of_bots(spark):
+    likes = spark.range(16 * 8000).where("hash(id) > 0").selectExpr("id % 16 AS user_id", "id div 16 AS video_id")
+    assert recommend(likes, spark.range(16).toDF("user_id"), circles_per_user=2).count() == 160
+
+
+def test_a_few_long_rows_are_not_broadcast(at_scale, spark, skewed, monkeypatch):
+    monkeypatch.setattr("vidlake.workspace.MAX_BROADCAST_BYTES", 10_000)
+    for length, is_broadcast in [(10, True), (10_000, False)]:
+        lookup = lookup_table(spark.range(3).selectExpr("id AS key", f"array(repeat(id, {length})) AS texts"))
+        assert ("Broadcast" in final_plan(skewed.limit(9).join(lookup, "key"))) == is_broadcast
 
 
 def test_the_log_is_scanned_once_and_pruned_inside_envelopes(spark, datasets):
@@ -113,10 +148,25 @@ def test_tag_affinity_gathers_nothing_of_a_busy_video(spark, skewed):
     assert report.collect() == [(N_ROWS / 2,)]
 
 
-@pytest.mark.parametrize("many_edits", [1, 4, 1000])
-def test_tag_affinity_is_the_same_whichever_videos_count_as_busy(spark, datasets, many_edits):
+def test_one_creation_with_very_many_tags_is_not_searched_for_each_like(spark):
+    log = spark.range(N_ROWS).selectExpr(
+        "id AS user_id",
+        "1L AS video_id",
+        "if(id = 0, 'created', 'like') AS event",
+        "0L AS timestamp",
+        "if(id = 0, transform(sequence(1, 20000), n -> 'tag ' || n), null) AS tags",
+        "'' AS comment",
+    )
+    profiles = spark.range(N_ROWS).selectExpr("id AS user_id", "array('tag 7', '1999', 'art')[id % 3] AS categories")
+    exact, loose = (report(log, profiles).agg(F.sum("count_same")) for report in (exact_affinity, substring_affinity))
+    assert "arrays_overlap" not in final_plan(exact)
+    assert (exact.first()[0], loose.first()[0]) == (N_ROWS / 3 - 1, 2 * N_ROWS / 3 - 1)
+
+
+@pytest.mark.parametrize("long_lists", [1, 8, 100_000])
+def test_tag_affinity_is_the_same_whichever_videos_count_as_busy(spark, datasets, long_lists):
     folder = datasets["awkward"]
-    found = exact_affinity(read_log(spark, folder), read_profiles(spark, folder), many_edits)
+    found = exact_affinity(read_log(spark, folder), read_profiles(spark, folder), long_lists)
     assert bag(found) == bag(run_sql(folder, "tag_affinity")[1])
 
 

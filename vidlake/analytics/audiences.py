@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake.functions.numbers import set_fingerprint
 from vidlake.operators.events import like_pairs
 from vidlake.operators.graphs import bipartite_core
 from vidlake.operators.joins import fan_out_join, skew_join
-from vidlake.operators.overlaps import count_common_likers, strongest_overlaps
+from vidlake.operators.overlaps import strongest_overlaps
 from vidlake.sources.dataset import read_log
 from vidlake.workspace import checkpointed
 
@@ -69,31 +69,42 @@ def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return core.select(F.inline(F.array(*ends))).groupBy("kind", "id").agg(F.count("*").alias("degree"))
 
 
-def _similar_pairs(likes: DataFrame) -> DataFrame:
-    """Return the similar pairs among ``user_id, video_id, size`` rows, exactly, by prefix filtering.
+def candidate_pairs(likes: DataFrame) -> DataFrame:
+    """Pair the videos of ``user_id, video_id, size`` rows that may be similar, by prefix and size filtering.
 
-    Two similar videos must share one of their less active likers, so only those propose candidates.
-    The likers left out bound how much overlap a candidate can still gain; the few candidates that
-    can reach the threshold are then counted in full.
+    Two similar videos must share one of their less active likers, so only those propose pairs. The
+    ``smaller`` video must share more of its likers, and so has fewer of them propose. Only videos of
+    neighbouring size classes meet. ``at_best`` bounds the overlap, by the likers who were left out.
     """
     activity = likes.groupBy("user_id").agg(F.count("*").alias("activity"))
-    likes = checkpointed(skew_join(likes, activity, ["user_id"]))
-    cuts = checkpointed(_activity_cuts(likes))
-    selective = skew_join(likes, cuts.select("video_id", "cut"), ["video_id"]).where(F.col("activity") <= F.col("cut"))
-
-    candidates = count_common_likers(selective.select("user_id", "video_id"))
-    for side in "ab":
-        sizes = cuts.select("video_id", "size", "n_left_out").toDF(f"video_{side}", f"size_{side}", f"rest_{side}")
-        candidates = skew_join(candidates, sizes, [f"video_{side}"])
-    both_sizes = F.col("size_a") + F.col("size_b")
-    at_best = F.least(F.col("common") + F.greatest("rest_a", "rest_b"), "size_a", "size_b")
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    hopeful = candidates.where(at_best / (both_sizes - at_best) >= float(MIN_SIMILARITY)).select(
-        F.when(a_is_smaller, F.col("video_a")).otherwise(F.col("video_b")).alias("smaller"),
-        F.when(a_is_smaller, F.col("video_b")).otherwise(F.col("video_a")).alias("video_id"),
-        both_sizes.alias("both_sizes"),
+    ranked = checkpointed(_with_more_active_likers(checkpointed(skew_join(likes, activity, ["user_id"]))))
+    share_of_smaller = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    least_overlap = math.ceil(MIN_AUDIENCE * share_of_smaller)
+    # Classes are a little wider than the largest ratio of sizes, so that rounding cannot part a pair.
+    size_class = F.floor(F.log(float(1 / MIN_SIMILARITY) + 0.01, "size"))
+
+    def proposing(share: Fraction, classes: Column) -> DataFrame:
+        at_least_as_active = F.col("n_from_here")
+        can_be_first = at_least_as_active * share.denominator >= F.col("size") * share.numerator
+        prefix = ranked.where(can_be_first & (at_least_as_active >= least_overlap))
+        return prefix.select("user_id", classes.alias("size_class"), "video_id", "size", "n_more_active")
+
+    smaller = proposing(share_of_smaller, size_class).toDF("user_id", "size_class", "smaller", "its_size", "its_rest")
+    larger = proposing(MIN_SIMILARITY, F.explode(F.array(size_class - 1, size_class)))
+    in_order = F.array("its_size", "smaller") < F.array("size", "video_id")
+    return (
+        fan_out_join(smaller, larger, ["user_id", "size_class"])
+        .where(in_order & (F.col("its_size") >= F.col("size") * float(MIN_SIMILARITY)))
+        .groupBy("smaller", "video_id", (F.col("its_size") + F.col("size")).alias("both_sizes"))
+        .agg((F.count("*") + F.min(F.least("its_rest", "n_more_active"))).alias("at_best"))
     )
 
+
+def _similar_pairs(likes: DataFrame) -> DataFrame:
+    """Return the similar pairs among ``user_id, video_id, size`` rows. Hopeful candidates are counted in full."""
+    likes = checkpointed(likes)
+    best_similarity = F.col("at_best") / (F.col("both_sizes") - F.col("at_best"))
+    hopeful = candidate_pairs(likes).where(best_similarity >= float(MIN_SIMILARITY)).drop("at_best")
     likes_of_smaller = likes.select(F.col("video_id").alias("smaller"), "user_id")
     likers = fan_out_join(checkpointed(hopeful), likes_of_smaller, ["smaller"])
     return (
@@ -104,19 +115,12 @@ def _similar_pairs(likes: DataFrame) -> DataFrame:
     )
 
 
-def _activity_cuts(likes: DataFrame) -> DataFrame:
-    """Find for each video the lowest ``cut`` such that its more active likers alone cannot make it similar.
+def _with_more_active_likers(likes: DataFrame) -> DataFrame:
+    """Add how many of the video's likers are more active than this one, and how many at least as active.
 
     The window sees one row per activity level, and n likes have fewer than sqrt(2n) different levels.
     """
-    least_overlap = math.ceil(2 * MIN_AUDIENCE * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
-    needed = F.greatest(F.col("size") * float(MIN_SIMILARITY), F.lit(least_overlap))
-    n_more_active = F.sum("count").over(Window.partitionBy("video_id").orderBy(F.desc("activity"))) - F.col("count")
-    return (
-        likes.groupBy("video_id", "size", "activity")
-        .count()
-        .withColumn("n_left_out", n_more_active)
-        .where(F.col("n_left_out") < needed)
-        .groupBy("video_id", "size")
-        .agg(F.min("activity").alias("cut"), F.max("n_left_out").alias("n_left_out"))
-    )
+    n_from_here = F.sum("count").over(Window.partitionBy("video_id").orderBy(F.desc("activity")))
+    levels = likes.groupBy("video_id", "activity").count().withColumn("n_from_here", n_from_here)
+    levels = levels.withColumn("n_more_active", F.col("n_from_here") - F.col("count")).drop("count")
+    return skew_join(likes, levels, ["video_id", "activity"])

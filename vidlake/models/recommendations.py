@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from vidlake.operators.charts import first_unseen
 from vidlake.operators.events import clean_arrivals, count_likers, flatten_events, has_both_ids, is_type
-from vidlake.operators.joins import skew_join
+from vidlake.operators.joins import fan_out_join, skew_join
 from vidlake.operators.ordered import top_per_key, with_position
-from vidlake.operators.overlaps import strongest_overlaps
 from vidlake.operators.tagging import catalogue_tags
 from vidlake.operators.users import interests
 from vidlake.sources.dataset import read_log, read_profiles, read_table
@@ -18,22 +17,28 @@ from vidlake.workspace import checkpointed
 BY_CATEGORY = 5
 BY_LIKES = 10
 MIN_LIKES = 5
-NEIGHBOURS = 10
-MIN_COMMON_LIKERS = 3
-# Added to a video's likers, so that a share among very few of them counts for less.
+CIRCLES_PER_USER = 10
+# Added to a circle's members, so that a share among very few of them counts for less.
 SHRINKAGE = 10
 
 
-def recommend(likes: DataFrame, users: DataFrame, limit: int = BY_LIKES) -> DataFrame:
+def recommend(
+    likes: DataFrame, users: DataFrame, limit: int = BY_LIKES, circles_per_user: int = CIRCLES_PER_USER
+) -> DataFrame:
     """Rank for each of ``users`` the videos that they do not like yet, from distinct like pairs.
 
-    This is item-based collaborative filtering (Deshpande and Karypis, 2004). Each liked video votes
-    for its nearest neighbours with the share of its likers who like them too. The most liked videos
-    fill any places left, with negative scores, so a list is short only if no video remains.
+    Users form overlapping taste circles: each joins those named after the ``circles_per_user`` most liked
+    of their videos. A circle's chart counts all likes of its members, and its best unseen entries vote with
+    the share of members who like them. Every like counts, and the work is linear in the likes. The most
+    liked videos fill any places left, with negative scores, so a list is short only if no video remains.
     """
     likers = checkpointed(count_likers(likes))
+    circles = top_per_key(
+        skew_join(likes, likers, ["video_id"]), ["user_id"], [F.desc("likers"), "video_id"], circles_per_user
+    )
+    members = checkpointed(circles.select("user_id", F.col("video_id").alias("chart")))
     order = [F.desc("score"), "video_id"]
-    voted = checkpointed(top_per_key(_sum_votes(likes, likers, users), ["user_id"], order, limit))
+    voted = checkpointed(top_per_key(_sum_votes(likes, members, users, limit), ["user_id"], order, limit))
 
     short_lists = users.join(voted.where(F.col("rank") == limit), "user_id", "left_anti").withColumn("chart", F.lit(0))
     chart = checkpointed(with_position(likers, [], [F.desc("likers"), "video_id"]).withColumn("chart", F.lit(0)))
@@ -95,16 +100,13 @@ def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_popular_matches(read_log(spark, data_dir), profiles, uploads)
 
 
-def _sum_votes(likes: DataFrame, likers: DataFrame, users: DataFrame) -> DataFrame:
-    """Score the neighbours of each user's liked videos, leaving out those that they like already."""
+def _sum_votes(likes: DataFrame, members: DataFrame, users: DataFrame, limit: int) -> DataFrame:
+    """Score the best entries, not yet liked, of the charts of each user's circles."""
     # Decimals add up the same in any order, which keeps ties and ranks repeatable.
-    vote = (F.col("common") / (F.col("likers") + SHRINKAGE)).cast("decimal(8,7)")
-    neighbours = strongest_overlaps(likes, NEIGHBOURS, MIN_COMMON_LIKERS).join(likers, "video_id")
-    votes = checkpointed(neighbours.select("video_id", "related_id", vote.alias("vote")))
-    own_likes = skew_join(likes, users, ["user_id"], "left_semi")
-    return (
-        skew_join(own_likes, votes, ["video_id"])
-        .groupBy("user_id", F.col("related_id").alias("video_id"))
-        .agg(F.sum("vote").cast("double").alias("score"))
-        .join(likes, ["user_id", "video_id"], "left_anti")
-    )
+    vote = (F.col("count") / (F.col("n_members") + SHRINKAGE)).cast("decimal(8,7)")
+    sizes = members.groupBy("chart").agg(F.count("*").alias("n_members"))
+    counts = fan_out_join(likes, members, ["user_id"]).groupBy("chart", "video_id").count()
+    entries = skew_join(counts, sizes, ["chart"]).select("chart", "video_id", vote.alias("vote"))
+    charts = checkpointed(with_position(entries, ["chart"], [F.desc("vote"), "video_id"]))
+    unseen = first_unseen(charts, members.join(users, "user_id", "left_semi"), likes, limit)
+    return unseen.groupBy("user_id", "video_id").agg(F.sum("vote").cast("double").alias("score"))

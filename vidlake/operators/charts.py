@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.operators.joins import skew_join
+from vidlake.operators.joins import fan_out_join, skew_join
 from vidlake.workspace import checkpointed
 
 
@@ -19,7 +19,7 @@ def first_unseen(charts: DataFrame, follows: DataFrame, seen: DataFrame, limit:
     """
     follow = ["user_id", "chart"]
     positions = charts.select("chart", "video_id", "position")
-    seen_entries = skew_join(skew_join(seen, follows, ["user_id"]), positions, ["chart", "video_id"])
+    seen_entries = skew_join(fan_out_join(seen, follows, ["user_id"]), positions, ["chart", "video_id"])
     taken = checkpointed(seen_entries.select(*follow, "position").unionByName(follows.withColumn("position", F.lit(0))))
 
     # With n places taken, the first free ones all lie within the first n + limit.

@@ -76,18 +76,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
 
 
 def bipartite_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
-    """Return the distinct edges left when nodes below their column's minimum degree are peeled off."""
-    edges, n_edges = counted(edges)
-    settled: set[str] = set()
+    """Return the distinct edges left when nodes below their column's minimum degree are peeled off.
+
+    The edges are written once. A pass peels both sides, and shuffles only the edges of the nodes that
+    it removes, to take them off their neighbours' degrees.
+    """
+    edges = checkpointed(edges)
+    ends = [F.struct(F.lit(side).alias("side"), F.col(column).alias("id")) for side, column in enumerate(min_degrees)]
+    arcs = edges.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias("node", "neighbour"))
+    is_weak = F.col("degree") < F.get(F.lit(list(min_degrees.values())), F.col("node.side"))
+    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
     while True:
-        for column, minimum in min_degrees.items():
-            weak = edges.groupBy(column).count().where(F.col("count") < minimum).select(column)
-            edges, n_left = counted(skew_join(edges, weak, [column], "left_anti"))
-            # Removing nodes lowers only the other side's degrees.
-            settled = {column} if n_left < n_edges else settled | {column}
-            n_edges = n_left
-            if len(settled) == len(min_degrees):
-                return edges
+        degrees, found = measured(degrees, n_weak=F.count_if(is_weak))
+        if not found["n_weak"]:
+            break
+        weak = broadcast_if_small(degrees.where(is_weak).select("node"), 4 * FIELD_BYTES * found["n_weak"])
+        losses = skew_join(arcs, weak, ["node"], "left_semi").groupBy(F.col("neighbour").alias("node")).count()
+        remaining = degrees.where(~is_weak).join(losses, "node", "left")
+        degrees = remaining.select("node", (F.col("degree") - F.coalesce("count", F.lit(0))).alias("degree"))
+    core = edges
+    for side, column in enumerate(min_degrees):
+        members = degrees.where(F.col("node.side") == side).select(F.col("node.id").alias(column))
+        core = skew_join(core, members, [column], "left_semi")
+    return core.select(edges.columns)
 
 
 def _flows(edges: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:

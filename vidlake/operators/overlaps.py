@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.operators.joins import skew_join, spread
+from vidlake.operators.joins import fan_out_join, skew_join, spread
 from vidlake.operators.ordered import top_per_key
 from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
 
@@ -67,33 +67,44 @@ def strongest_overlaps(
         pairs = skew_join(pairs, lists, [f"video_{side}"], "left")
     common = F.col("common") + _n_shared("heavy_a", "heavy_b")
     light = _both_ways(pairs.select("video_a", "video_b", common.alias("common")).where(F.col("common") >= min_common))
+    order = [F.desc("common"), "related_id"]
+    light = checkpointed(top_per_key(light, ["video_id"], order, limit))
 
+    last_places = light.where(F.col("rank") == limit).select("video_id", F.col("common").alias("needed"))
+    contenders = heavy_lists.where(F.size("heavy") >= min_common).join(last_places, "video_id", "left")
     partners = (
-        light.unionByName(_partners_by_heavy_users(heavy_lists, limit, min_common))
+        light.drop("rank")
+        .unionByName(_partners_by_heavy_users(counted(contenders.fillna({"needed": min_common}))[0], limit))
         .groupBy("video_id", "related_id")
         .agg(F.max("common").alias("common"))
     )
-    return top_per_key(partners, ["video_id"], [F.desc("common"), "related_id"], limit)
+    return top_per_key(partners, ["video_id"], order, limit)
 
 
-def _partners_by_heavy_users(heavy_lists: DataFrame, limit: int, min_common: int) -> DataFrame:
-    """Find each video's best partners when only heavy users are counted.
+def _partners_by_heavy_users(videos: DataFrame, limit: int) -> DataFrame:
+    """Find each video's best partners, with the ``needed`` likers or more, when only heavy users are counted.
 
-    A pair without another common liker can reach the result only from here. Videos with equal lists
-    are interchangeable, so one ``leader`` is compared for all of them, and only their lowest ids can
-    win a tie. One more than ``limit`` is kept, since a video is not its own partner.
+    A pair without another common liker can reach the result only from here, and a video whose list is
+    shorter than it needs does not search at all. Videos with equal lists are interchangeable, so one
+    ``leader`` is compared for all of them, and only their lowest ids can win a tie. One more than
+    ``limit`` is kept, since a video is not its own partner.
     """
-    eligible = heavy_lists.where(F.size("heavy") >= min_common)
-    leaders = eligible.groupBy("heavy").agg(F.min("video_id").alias("leader"))
-    members = skew_join(eligible, leaders, ["heavy"]).select("leader", "video_id")
+    leaders = videos.groupBy("heavy").agg(F.min("video_id").alias("leader"), F.min("needed").alias("needed"))
+    members = skew_join(videos, leaders.drop("needed"), ["heavy"]).select("leader", "video_id")
     lowest = top_per_key(members, ["leader"], ["video_id"], limit + 1).select(
         F.col("leader").alias("other"), F.col("video_id").alias("related_id")
     )
-    leader_likes = leaders.select(F.explode("heavy").alias("user_id"), F.col("leader").alias("video_id"))
-    leader_pairs = count_common_likers(leader_likes).where(F.col("common") >= min_common)
-    between_lists = _both_ways(leader_pairs).toDF("leader", "other", "common")
-    within_list = leaders.select("leader", F.col("leader").alias("other"), F.size("heavy").alias("common"))
-    candidates = skew_join(between_lists.unionByName(within_list), lowest, ["other"])
+    likes = leaders.select("leader", "needed", F.size("heavy").alias("size"), F.explode("heavy").alias("user_id"))
+    is_long_enough = F.col("size") >= F.col("needed")
+    others = likes.select("user_id", "size", F.col("leader").alias("other"))
+    between_lists = (
+        fan_out_join(likes.where(is_long_enough).drop("size"), others, ["user_id"])
+        .where(is_long_enough)
+        .groupBy("leader", "needed", "other")
+        .agg(F.count("*").alias("common"))
+        .where(F.col("common") >= F.col("needed"))
+    )
+    candidates = skew_join(between_lists, lowest, ["other"])
     best = top_per_key(candidates, ["leader"], [F.desc("common"), "related_id"], limit + 1)
     partners = skew_join(members, best, ["leader"]).where(F.col("video_id") != F.col("related_id"))
     return partners.select("video_id", "related_id", "common")

@@ -18,6 +18,7 @@ from vidlake.sql_definitions import query_sql
 
 OPEN_END = datetime(2100, 12, 25, 5, 30)
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 _LONG, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
 _EVENT = dict(user_id=_LONG, video_id=_LONG, event=_TEXT, timestamp=_LONG, tags=pa.list_(_TEXT), comment=_TEXT)
 _PERSON = dict(id=_LONG, fname=_TEXT, lname=_TEXT, email=_TEXT, country=_TEXT)
@@ -106,11 +107,18 @@ def stopping_before(target_part):
 
 def run_sql(data_dir, name):
     """Return the column names and rows of a SQL definition or step."""
+    types, rows = run_typed_sql(data_dir, name)
+    return list(types), rows
+
+
+def run_typed_sql(data_dir, name):
+    """Return the Spark type of each column of a SQL definition, and its rows."""
     with duckdb.connect() as connection:
         for table in _TABLES:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         cursor = connection.execute(query_sql(name))
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        types = {column: _SPARK_TYPES.get(str(kind), str(kind).lower()) for column, kind, *_ in cursor.description}
+        return types, cursor.fetchall()
 
 
 def sql_records(data_dir, name):

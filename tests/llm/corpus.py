@@ -50,15 +50,17 @@ def awkward_tables():
     passage, footer = prose(rng, 30), "All Rights Reserved, ÉTÉ"
     endings = ["", f"\n{footer}", f"\n\t{footer.lower()} \r"]
     texts = [prose(rng, rng.randint(1, 200)) + rng.choice(endings) for _ in range(60)]
-    texts += [None, "", " \t\n\n", "12 34 !?", "one", "two words", "日本語のテキスト", "a\x00b\x0bc\x0cd\x85e\xa0f"]
-    texts += [passage, passage.upper(), f"{prose(rng, 900)} {passage}", f"{prose(rng, 30_000)}\n{footer}\n", "x" * 70_000]
+    texts += [None, "", " \t\n\n", "12 34 !?", "one", "two words", "日本語のテキスト"]
+    texts += ["x" * 70_000, "a\x00b\x0bc\x0cd\x85e\xa0f"]
+    texts += [passage, passage.upper(), f"{prose(rng, 900)} {passage}", f"{prose(rng, 30_000)}\n{footer}\n"]
     languages, sources = ["aa", "aa", None], ["a", "b", "é", "", None]
     docs = [(n, text, rng.choice(languages), rng.choice(sources), None) for n, text in enumerate(texts)]
     docs += [docs[3], docs[3], (5, prose(rng, 40), "aa", "a", 1), (-7, texts[8], None, None, 1)]
     docs += [(None, texts[9], "aa", "b", 1), (None, prose(rng, 50), "aa", "b", 1), (None,) * 5, (None,) * 5]
     urls = [None, "", "example.com/en/", "://", "http://COM", "http://com/", "a://b://x.net/es/", "http://x.net?/es/"]
-    urls += ["https://WWW.Example.com/en/#x", "http://badexample.com/en/", "http://É.example.com/en/\n", "ftp://a..net/fr/?"]
-    urls += ["http://example.com:80/en/", "http://example.com/EN/", "http://" + "a." * 5000 + "net/fr/" + "b/" * 5000]
+    urls += ["https://WWW.Example.com/en/#x", "http://badexample.com/en/", "http://É.example.com/en/\n"]
+    urls += ["ftp://a..net/fr/?", "http://example.com:80/en/", "http://example.com/EN/"]
+    urls += ["http://" + "a." * 5000 + "net/fr/" + "b/" * 5000]
     pages = [(n, url, None) for n, url in enumerate(urls)]
     vectors = [(n, [rng.choice([-0.5, 0, 0.25, 1]) for _ in range(4)], None) for n in range(-60, 120)]
     vectors += [(150, None, 1), (200, [1, None], 1), (250, [float("nan")], 1), (300, [float("inf")], 1), (350, [], 1)]

@@ -37,6 +37,14 @@ def test_texts_are_shuffled_once_without_python_and_a_shared_id_is_split(spark):
     assert max(partition_sizes(sharded)) < 2000
 
 
+def test_the_copies_of_one_row_are_spread_too(spark):
+    copies = spark.range(4000, numPartitions=2).selectExpr("7L AS doc_id", "'again' AS text")
+    sharded = assign_shards(numbered(spark, 4000).union(copies), 5)
+    rows = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
+    assert [(row.shard, row.slot) for row in rows] == list(brute_force.placements([row.size for row in rows], 5))
+    assert len(rows) == 8000 and max(partition_sizes(sharded)) < 2000
+
+
 def test_files_hold_each_shard_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(numbered(spark, 2000), 3), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/part-*"))

@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.llm.rows import uniform_draw, unwrapped, wrapped
+from vidlake.llm.rows import unwrapped, wrapped
 from vidlake.operators.joins import skew_join
 from vidlake.workspace import counted, lookup_table, shuffle_partitions
 
@@ -43,9 +43,9 @@ def keep_bitmaps(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataF
     lines. The last run has a null end and reaches to the end of the text.
     """
     occurrences, n_occurrences = counted(_occurrences(docs, min_key_length))
-    # A very common line is split by document, so that it can spread over many ranges.
+    # A very common line is split by document, and a much repeated row by partition, to spread over the ranges.
     sliced = skew_join(occurrences, _common_lines(occurrences, n_occurrences), _LINE_HASH, "left").withColumn(
-        "slice", F.when(F.col("is_common"), F.hash("doc_id", "text_hash"))
+        "slice", F.when(F.col("is_common"), F.hash("doc_id", "text_hash", F.spark_partition_id()))
     )
     in_order = Window.partitionBy(*_LINE_HASH, "slice").orderBy(F.asc_nulls_last("doc_id"), "position")
     first_seen = F.first("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -101,7 +101,7 @@ def _common_lines(occurrences: DataFrame, n_occurrences: int) -> DataFrame:
     A sample only nominates them; their first documents are taken from all occurrences.
     """
     fraction = SAMPLES_PER_PARTITION * shuffle_partitions(occurrences.sparkSession) / max(n_occurrences, 1)
-    sampled = occurrences.where(uniform_draw(*occurrences.columns) < fraction).groupBy(*_LINE_HASH).count()
+    sampled = occurrences.sample(min(fraction, 1.0), seed=0).groupBy(*_LINE_HASH).count()
     nominated = lookup_table(sampled.where(F.col("count") >= SAMPLES_OF_A_COMMON_LINE).drop("count"))
     firsts = skew_join(occurrences, nominated, _LINE_HASH, "left_semi").groupBy(*_LINE_HASH)
     return lookup_table(firsts.agg(F.min("doc_id").alias("first_doc_id"), F.lit(True).alias("is_common")))

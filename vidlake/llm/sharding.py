@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from vidlake.llm.rows import document_key, unwrapped, wrapped
-from vidlake.workspace import counted, lookup_table, measured, shuffle_partitions
+from vidlake.workspace import checkpointed, lookup_table, measured, shuffle_partitions
 
 RECORD_OVERHEAD = 16
 SAMPLES_PER_RANGE = 30
@@ -29,14 +29,20 @@ def assign_shards(
     text. A row's size is its text's UTF-8 bytes (none if null) plus ``overhead``, and it goes to the
     shard that holds its middle. No shard misses the mean by more than the largest row, which is never
     split, so a very long text or a small corpus can leave shards empty. Repeated rows get slots of
-    their own, though in one task. No rows give no rows.
+    their own. No rows give no rows.
     """
     if n_shards < 1 or overhead < 1:
         raise ValueError("n_shards and overhead must be positive")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + overhead
     rows = wrapped(docs, key=F.struct(*order, document_key()), size=size)
     sizes, corpus = measured(rows.drop("row"), n_rows=F.count("*"), n_bytes=F.sum("size"))
-    range_no, n_ranges = _ranges(sizes, corpus["n_rows"])
+    sample = _sampled_keys(sizes, corpus["n_rows"])
+    if not sample.groupBy("key").count().where(F.col("count") > SAMPLES_PER_RANGE).isEmpty():
+        # One row repeats more often than a range can hold. Numbers tell its copies apart once they are stored.
+        rows = checkpointed(rows.withColumn("key", F.struct("key", F.monotonically_increasing_id())))
+        sizes = rows.drop("row")
+        sample = _sampled_keys(sizes, corpus["n_rows"])
+    range_no, n_ranges = _ranges(sample)
     offsets = _range_offsets(sizes.withColumn("range", range_no))
 
     def placed(unplaced: DataFrame) -> DataFrame:
@@ -64,17 +70,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _ranges(sizes: DataFrame, n_rows: int) -> tuple[Column, int]:
+def _sampled_keys(sizes: DataFrame, n_rows: int) -> DataFrame:
+    fraction = SAMPLES_PER_RANGE * shuffle_partitions(sizes.sparkSession) / max(n_rows, 1)
+    return checkpointed(sizes.select("key").sample(min(fraction, 1.0), seed=0))
+
+
+def _ranges(sample: DataFrame) -> tuple[Column, int]:
     """Return the number of the range that ``key`` lies in, and how many ranges there are.
 
     Spark's own range partitioning draws new bounds for each job. These are drawn once, one per shuffle
     partition, and searched by bisection, so that every pass and every repeated task agrees on them.
     """
-    n_wanted = shuffle_partitions(sizes.sparkSession)
-    sample, _ = counted(sizes.select("key").sample(min(1.0, SAMPLES_PER_RANGE * n_wanted / max(n_rows, 1)), seed=0))
+    n_wanted = shuffle_partitions(sample.sparkSession)
     lowest = sample.repartitionByRange(n_wanted, "key").groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
     as_json = [row[0] for row in lowest.select(F.to_json("key")).collect()]
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(as_json)}]"), ArrayType(sizes.schema["key"].dataType)))
+    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(as_json)}]"), ArrayType(sample.schema["key"].dataType)))
     n_ranges = max(len(as_json), 1)
 
     def advance(found: Column, step: Column) -> Column:

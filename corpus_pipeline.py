@@ -6,6 +6,9 @@ last return the columns that they were given, whatever their names. No documents
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,13 @@ from vidlake.llm.decontamination import Decontamination
 from vidlake.llm.language_id import keep_languages, learn_languages
 from vidlake.llm.mixing import Mixture, cyclic_weights
 from vidlake.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_corpus
-from vidlake.llm.sharding import assign_shards
+from vidlake.llm.sharding import assign_shards, write_shards
 from vidlake.llm.simhash import drop_near_duplicates
+from vidlake.session import build_session
 from vidlake.workspace import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that are null, have no letter or resemble none.
@@ -50,7 +56,7 @@ def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return assign_shards(docs, N_SHARDS)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", keep_one_per_group),
     ("decontamination", remove_benchmark_text),
@@ -61,9 +67,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder, so none is ever computed twice."""
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into training shards, one folder of Parquet files each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args(argv)
+    spark = build_session("vidlake corpus pipeline")
+    mixed = _run_stages(spark, arguments.corpus, STAGES[:-1])
+    write_shards(cut_into_shards(spark, mixed, arguments.corpus), arguments.output)
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = new_folder(spark, name)
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    main()

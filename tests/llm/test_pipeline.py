@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     _, targets = brute_force.source_targets(kept["decontamination"])
     assert all(abs(taken[source] - targets[source]) <= limit for source, limit in dict(s0=2000, s1=50, s2=50).items())
     assert rows("sharding") == rows("source_mixing")
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(current)
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    assert bag(spark.read.parquet(f"{folder}/shards").select(current.columns)) == bag(current)
 
 
 @pytest.mark.parametrize("corpus", ["awkward", "empty"])

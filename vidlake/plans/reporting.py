@@ -16,7 +16,7 @@ from vidlake.plans.user_files import read_user_files, with_integer_id
 from vidlake.sources.lines import Files
 from vidlake.sources.replay import export_user_files, recorded_files
 from vidlake.sources.tables import replace_output
-from vidlake.workspace import checkpointed, concurrently, new_folder
+from vidlake.workspace import checkpointed, concurrently, new_folder, side_by_side
 
 
 def run_engagement_reports(
@@ -27,8 +27,12 @@ def run_engagement_reports(
     ``events`` are JSON Lines files; ``snapshot`` and ``updates`` are user CSV inputs.
     The JSON is parsed and deduplicated once for all three.
     """
-    log = checkpointed(read_valid_events(spark, events).distinct().drop("comment"))
-    profiles = current_profiles(with_integer_id(read_user_files(spark, snapshot, updates, multiline)), "arrival")
+    log, users = side_by_side(
+        spark,
+        lambda: checkpointed(read_valid_events(spark, events).distinct().drop("comment")),
+        lambda: read_user_files(spark, snapshot, updates, multiline),
+    )
+    profiles = current_profiles(with_integer_id(users), "arrival")
     reports = {
         "event_types": tally_event_types(log),
         "like_rate": tally_likes(log.where(is_type("like"))).orderBy("bucket"),

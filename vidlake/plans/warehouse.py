@@ -20,7 +20,7 @@ from vidlake.schemas import DIM_USER, DIM_VIDEO
 from vidlake.sources.dataset import read_table
 from vidlake.sources.replay import load_numbers
 from vidlake.sources.tables import AppendTable, KeyedTable
-from vidlake.workspace import counted, new_folder
+from vidlake.workspace import counted, new_folder, side_by_side
 
 
 class Warehouse:
@@ -37,9 +37,12 @@ class Warehouse:
 
     def adopt(self, users: DataFrame, videos: DataFrame) -> None:
         """Start from dimensions that were kept elsewhere. A dimension that exists stays as it is."""
-        self.users.create(users)
-        if not self.videos.commits():
-            self.videos.append(videos)
+
+        def adopt_videos() -> None:
+            if not self.videos.commits():
+                self.videos.append(videos)
+
+        side_by_side(self.spark, lambda: self.users.create(users), adopt_videos)
 
     def merge_users(self, changes: DataFrame, precedence: Order) -> None:
         """Merge staged changes into the user dimension; ``precedence`` settles same-second ties."""
@@ -47,14 +50,14 @@ class Warehouse:
 
     def append_videos(self, uploads: DataFrame) -> None:
         """Append the valid staged videos that are new, each tied to its creator's version."""
-        videos, n_videos = counted(new_videos(self.videos.read(), uploads))
-        if n_videos:
-            self.videos.append(with_key_from_histories(videos, self.users.read_matching(creators_of(videos))))
+        self._append_new(*self._new_videos(uploads))
 
     def apply_load(self, changes: DataFrame, uploads: DataFrame, precedence: Order) -> None:
-        """Apply one staged load, users first, so that its videos can point to its new versions."""
-        self.merge_users(changes, precedence)
-        self.append_videos(uploads)
+        """Apply one staged load. Its videos are sorted out meanwhile but stored last, to point to its new versions."""
+        _, new = side_by_side(
+            self.spark, lambda: self.merge_users(changes, precedence), lambda: self._new_videos(uploads)
+        )
+        self._append_new(*new)
 
     def overview(self) -> DataFrame:
         """List the rows of both dimensions in common columns, resolving each video's creator key."""
@@ -76,6 +79,13 @@ class Warehouse:
         )
         return user_rows.unionByName(video_rows, allowMissingColumns=True)
 
+    def _new_videos(self, uploads: DataFrame) -> tuple[DataFrame, int]:
+        return counted(new_videos(self.videos.read(), uploads))
+
+    def _append_new(self, videos: DataFrame, n_videos: int) -> None:
+        if n_videos:
+            self.videos.append(with_key_from_histories(videos, self.users.read_matching(creators_of(videos))))
+
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Set up a new warehouse in the shared folder that starts from the stored dimensions."""

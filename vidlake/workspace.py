@@ -98,6 +98,11 @@ def concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Collecti
         return [future.result() for future in running]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run a few independent steps at once; results keep their order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(FIELD_BYTES).cast("bigint")
     if isinstance(kind, StructType):

@@ -20,7 +20,7 @@ from vidlake.plans.event_validation import read_valid_events
 from vidlake.session import settings
 from vidlake.sources.dataset import read_log, read_profiles
 from vidlake.sources.replay import recorded_files
-from vidlake.workspace import lookup_table, shared_folder
+from vidlake.workspace import checkpointed, lookup_table, shared_folder
 
 N_ROWS = 60_000
 
@@ -175,6 +175,13 @@ def test_event_files_are_validated_without_a_shuffle(spark, datasets):
     assert "Exchange" not in plan and plan.count("FileScan") == 1
 
 
+def test_size_estimates_do_not_grow_without_bound_in_a_loop(spark):
+    rows = spark.range(10)
+    for _ in range(8):
+        rows = checkpointed(rows.join(rows.select("id"), "id"))
+    assert rows.count() == 10 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

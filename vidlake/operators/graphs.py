@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
-from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, measured
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, measured
 
 STEPS_PER_CHECK = 5
 

@@ -46,9 +46,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies. In a loop its digits
+    double with each pass until planning stalls, so an estimate beyond any real size is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    execution = saved._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < 2**63:
+        return saved
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

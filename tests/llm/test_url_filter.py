@@ -22,6 +22,7 @@ def test_the_most_specific_rule_decides(spark):
         (BLOCK, "both.test", "/"),
         (None, "odd.test", "/"),
         (BLOCK, None, "/"),
+        (BLOCK, "a.te", "st/"),
     ]
     expected = [
         ("http://a.test/", "a.test", "/", "test/", ALLOW),

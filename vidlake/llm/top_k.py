@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vidlake.llm.bit_slices import SlicedIndex
@@ -53,7 +53,7 @@ def top_inner_products(
     n_cores = candidates.sparkSession.sparkContext.defaultParallelism
     n_row_blocks = max(math.ceil(n_rows / block_rows), math.ceil(n_cores / n_query_blocks))
 
-    def tiled(rows: DataFrame, query_block: str, row_block: str):
+    def tiled(rows: DataFrame, query_block: str, row_block: str) -> GroupedData:
         tile = (F.col("query_block") * n_row_blocks + F.col("row_block")).cast("int")
         blocks = rows.selectExpr("*", f"{query_block} AS query_block", f"{row_block} AS row_block")
         tiles = blocks.select(*rows.columns, tile.alias("tile"))

@@ -49,8 +49,9 @@ def judge_urls(
     Without a fitting rule, ``rule`` is null and the verdict is ``default``.
 
     A URL that is null or has no ``://`` has an empty host and path, and fits no rule. Repeated rows
-    stay repeated, and no pages give no rows. A rule without a verdict or host is ignored; one
-    without a path fits every path. ``prefix_bytes`` (1 to 7) affects the cost, never the result.
+    stay repeated, and no pages give no rows. A rule without a verdict or host is ignored. One
+    without a path fits every path, and one whose path lacks the leading slash fits none.
+    ``prefix_bytes`` (1 to 7) affects the cost, never the result.
     """
     rules, shapes = _hashed_rules(rules, prefix_bytes)
     # Equal rows are counted within their input partition, so that they never gather in one task.
@@ -94,7 +95,8 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> tuple[DataFrame, dict]
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
     ruling = F.struct(F.length(rule), F.length(host), F.col("verdict") == BLOCK, rule.alias("rule"), "verdict")
-    hashed = rules.where(F.isnotnull("verdict") & (host != "")).select(
+    can_fit = host.rlike(r"\A[^/]+\z") & ((path == "") | path.startswith("/"))
+    hashed = rules.where(F.isnotnull("verdict") & can_fit).select(
         _prefix(F.sha2(rule, 256), prefix_bytes).alias("prefix"),
         F.sha2(rule, 256).alias("rule_digest"),
         ruling.alias("ruling"),

@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, final_plan, frame
 from vidlake.llm.decontamination import Decontamination
 from vidlake.llm.suffix_automaton import SuffixAutomaton
+from vidlake.llm.window_screen import WORDS_PER_BLOCK, WindowScreen
 
 ITEM = "item_id BIGINT, text STRING"
 
@@ -31,12 +32,12 @@ def test_the_automaton_equals_brute_force(items, text, window):
     assert len(automaton.moves) <= 1 + 2 * sum(len(item.split()) for item in items)
 
 
-@pytest.mark.parametrize("part_bytes", [10**6, 150])
-def test_reports_equal_brute_force_in_one_part_or_several(spark, part_bytes):
+@pytest.mark.parametrize("part_bytes, screen_bytes", [(10**6, 10**6), (150, 10**6), (300, 8)])
+def test_reports_equal_brute_force_in_one_part_or_several(spark, part_bytes, screen_bytes):
     rng = random.Random(11)
     items = [(n, " ".join(rng.choices("abcd", k=rng.randint(3, 12)))) for n in range(20)]
     docs = [(n % 30, " ".join(rng.choices("abcd", k=rng.randint(0, 40)))) for n in range(40)]
-    check = Decontamination(frame(spark, items, ITEM), window=5, part_bytes=part_bytes)
+    check = Decontamination(frame(spark, items, ITEM), window=5, part_bytes=part_bytes, screen_bytes=screen_bytes)
     rows = check.report(documents(spark, docs + docs[:3])).collect()
     assert bag([row[:2] for row in rows]) == bag(docs + docs[:3])
     for row in rows:
@@ -44,6 +45,30 @@ def test_reports_equal_brute_force_in_one_part_or_several(spark, part_bytes):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), found)
 
 
+def test_the_screen_misses_no_window_and_clears_other_texts(spark):
+    items = frame(spark, [(1, "v w x y z"), (2, "short one"), (3, ""), (4, None)], ITEM)
+    screen = WindowScreen.of_items(items, bytes.split, window=4, n_bytes=1024)
+    across_blocks = b"pad " * (WORDS_PER_BLOCK - 2) + b"w x y z"
+    assert all(map(screen.may_hold_window, [b"v w x y", b"a short one here", across_blocks]))
+    assert not any(map(screen.may_hold_window, [b"", b"short", b"x y z", b"y x w v", b"one short"]))
+
+
+def test_the_corpus_is_read_twice_however_many_parts_the_benchmark_has(spark):
+    rng, n_read = random.Random(13), spark.sparkContext.accumulator(0)
+    items = [(n, prose(rng, 20)) for n in range(10)]
+    clean = [None, "", *(prose(rng, 50) for _ in range(88))]
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, clean + [text for _, text in items])
+    check = Decontamination(frame(spark, items, ITEM), part_bytes=300, screen_bytes=4096)
+    assert bag(check.clean(docs.mapInArrow(counting, docs.schema))) == bag(enumerate(clean))
+    assert n_read.value == 2 * 100
+
+
 def test_covered_documents_go_and_other_passages_are_cut_out(spark):
     rng = random.Random(12)
     item, filler = "Wer schrieb, über NACHT: vier?", [prose(rng, 1) for _ in range(96)]

@@ -1,7 +1,9 @@
 """Find benchmark passages in training documents, and remove them.
 
 The documents stream past a suffix automaton of the benchmark's items and are not shuffled. A benchmark
-too large for one automaton is cut into parts: each takes a pass, and what it finds is joined back.
+too large for one automaton is cut into parts. A Bloom filter of all their windows then picks the suspect
+documents, the further parts scan only these, and what they find is joined back. The corpus is thus read
+twice at most, however large the benchmark.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import re
 import string
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +21,9 @@ from pyspark.sql import functions as F
 from vidlake.llm.rows import document_key, unwrapped, wrapped
 from vidlake.llm.suffix_automaton import SuffixAutomaton, add_span
 from vidlake.llm.texts import per_row, utf8, words
+from vidlake.llm.window_screen import WindowScreen
 from vidlake.operators.joins import skew_join
-from vidlake.workspace import FIELD_BYTES, checkpointed, measured
+from vidlake.workspace import FIELD_BYTES, checkpointed, lookup_table, measured
 
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(128, 256)}
 _NORMAL_FORM = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
@@ -40,12 +44,15 @@ class Decontamination:
     alone, so repeated rows fare alike. With no items all documents are clean; no documents give no rows.
 
     One automaton takes about ``part_bytes`` of item text, and a hundred times as much memory in a task.
+    The filter for several parts takes ``screen_bytes``, and stays selective for twice as much item text.
+    Both affect the cost, never the result.
     """
 
     benchmark: DataFrame
     window: int = 13
     max_percent: float = 5
     part_bytes: int = 4 << 20
+    screen_bytes: int = 32 << 20
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words, n_hit, spans, item_ids, contaminated`` to every row.
@@ -71,41 +78,50 @@ class Decontamination:
         return unwrapped(kept, text=F.coalesce(cut_text, old["text"]), **renewed)
 
     def _scanned(self, docs: DataFrame, cut: bool) -> DataFrame:
-        """Scan the documents for each part of the benchmark. The last scan merges in what the others found."""
-        automata = self._automata()
-        last, no_spans = next(automata), F.array().cast(_SPANS)
-        earlier = None
-        for automaton in automata:
-            found = _scan(automaton, F.col("text"), no_spans, cut=False).alias("found")
-            hits = checkpointed(docs.select(document_key().alias("document"), found).where(F.size("found.spans") > 0))
-            earlier = hits if earlier is None else earlier.union(hits)
-        if earlier is None:
-            rows = wrapped(docs, known_spans=no_spans, known_items=F.array().cast("array<string>"))
+        """Scan all documents for the first part of the benchmark, and merge in what any others found."""
+        items, n_parts = self._parts()
+        if n_parts == 1:
+            rows = wrapped(docs, known_spans=F.array().cast(_SPANS), known_items=F.array().cast("array<string>"))
         else:
-            known = earlier.groupBy("document").agg(
-                F.flatten(F.collect_set("found.spans")).alias("known_spans"),
-                F.flatten(F.collect_set("found.item_ids")).alias("known_items"),
-            )
+            known = self._hits_of_further_parts(docs, items, n_parts)
             rows = skew_join(wrapped(docs, document=document_key()), known, ["document"], "left")
         n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
         is_covered = 100 * F.col("n_hit") >= self.max_percent * F.col("n_words")
         return (
-            rows.withColumn("found", _scan(last, F.col("row.text"), F.col("known_spans"), cut))
+            rows.withColumn("found", _scan(self._automaton(items, 0), F.col("row.text"), F.col("known_spans"), cut))
             .select("row", "known_items", "found.*")
             .withColumn("item_ids", F.sort_array(F.array_union("item_ids", F.coalesce("known_items", F.array()))))
             .withColumn("n_hit", n_hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & is_covered)
         )
 
-    def _automata(self) -> Iterator[SuffixAutomaton]:
-        """Build the automata of the benchmark's parts, of which there is at least one, one after another."""
+    def _hits_of_further_parts(self, docs: DataFrame, items: DataFrame, n_parts: int) -> DataFrame:
+        """Return the ``known_spans`` and ``known_items`` of each ``document`` that a part after the first hits."""
+        screen = WindowScreen.of_items(items.where(F.col("part") > 0), _normal_words, self.window, self.screen_bytes)
+        suspects = checkpointed(docs.select(document_key().alias("document"), "text").where(screen.suspects("text")))
+
+        def hits(part: int) -> DataFrame:
+            found = _scan(self._automaton(items, part), F.col("text"), F.array().cast(_SPANS), cut=False)
+            return checkpointed(suspects.select("document", found.alias("found")).where(F.size("found.spans") > 0))
+
+        by_document = reduce(DataFrame.union, map(hits, range(1, n_parts))).groupBy("document")
+        spans, item_ids = (F.flatten(F.collect_set(f"found.{name}")) for name in ("spans", "item_ids"))
+        return lookup_table(by_document.agg(spans.alias("known_spans"), item_ids.alias("known_items")))
+
+    def _parts(self) -> tuple[DataFrame, int]:
+        """Deal the distinct items out to parts, of which there is at least one."""
         items = self.benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
         items, size = measured(items, n_bytes=F.sum(F.octet_length("text") + FIELD_BYTES))
         n_parts = (size["n_bytes"] or 0) // self.part_bytes + 1
-        for part in range(n_parts):
-            own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-            normalised = [(item_id, bytes(text).translate(_NORMAL_FORM).split()) for item_id, text in own]
-            yield SuffixAutomaton(normalised, self.window)
+        return items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))), n_parts
+
+    def _automaton(self, items: DataFrame, part: int) -> SuffixAutomaton:
+        own = items.where(F.col("part") == part).select("item_id", "text").collect()
+        return SuffixAutomaton([(item_id, list(_normal_words(bytes(text)))) for item_id, text in own], self.window)
+
+
+def _normal_words(text: bytes) -> Iterator[bytes]:
+    return words(text.translate(_NORMAL_FORM))
 
 
 def _scan(automaton: SuffixAutomaton, text: Column, known_spans: Column, cut: bool) -> Column:

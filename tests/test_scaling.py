@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,19 @@ def skewed(spark):
     return spark.range(N_ROWS, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
 
 
+@pytest.fixture
+def paired(monkeypatch):
+    """The pairs of videos that each search among the heavy users makes."""
+    searches = []
+
+    def recording(*arguments):
+        searches.append(fan_out_join(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(overlaps, "fan_out_join", recording)
+    return searches
+
+
 def largest_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -95,19 +109,29 @@ def test_accounts_that_like_every_video_are_not_paired_up(spark):
     assert related.agg(F.count("*"), F.max("related_id"), F.min("common")).first() == (5 * N_ROWS, 5, 3)
 
 
-def test_videos_with_stronger_partners_do_not_search_among_the_bots(spark, monkeypatch):
+def test_videos_with_stronger_partners_do_not_search_among_the_bots(spark, paired):
     bots = spark.range(6 * 1200).where("hash(id) > 0").selectExpr("-1 - id % 6 AS user_id", "id div 6 AS video_id")
     fans = spark.range(7 * 1200).selectExpr("id div 42 * 7 + id % 7 AS user_id", "id div 7 AS video_id")
-    paired = []
-
-    def recording(*arguments):
-        paired.append(fan_out_join(*arguments))
-        return paired[-1]
-
-    monkeypatch.setattr(overlaps, "fan_out_join", recording)
     related = strongest_overlaps(bots.union(fans), limit=5, min_common=3)
     assert related.where("video_id div 6 = related_id div 6").count() == 5 * 1200
-    assert paired[0].isEmpty()
+    assert paired and all(pairs.isEmpty() for pairs in paired)
+
+
+def test_bots_with_overlapping_likes_are_searched_by_prefix(spark, paired):
+    likes = spark.range(16 * 1500).where("hash(id) > 0").selectExpr("id % 16 AS user_id", "id div 16 AS video_id")
+    liked = np.zeros((16, 1500), int)
+    liked[tuple(zip(*likes.collect()))] = 1
+    common = liked.T @ liked
+    n_co_likes = common.sum()
+    np.fill_diagonal(common, 0)
+    expected = [
+        (video, other, common[video, other], rank)
+        for video, others in enumerate(np.argsort(-common, kind="stable")[:, :5].tolist())
+        for rank, other in enumerate(others, 1)
+        if common[video, other] >= 3
+    ]
+    assert bag(strongest_overlaps(likes, limit=5, min_common=3)) == bag(expected)
+    assert sum(pairs.count() for pairs in paired) < n_co_likes / 3
 
 
 def test_bots_alone_propose_no_similar_audiences(spark):

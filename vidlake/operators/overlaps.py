@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import fan_out_join, skew_join, spread
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, lookup_table
 
 BLOCK_SIZE = 128
 HEAVY_USER_LIKES = 512
 HEAVY_LIST_LENGTH = 1024
+TRIAL_LISTS = 32
 
 
 def count_common_likers(likes: DataFrame) -> DataFrame:
@@ -48,16 +49,18 @@ def strongest_overlaps(
     """Rank each video's partners by ``common`` likers, then id, and keep the first ``limit``.
 
     Every user counts, but the videos of the most active ones are not paired up. Each video instead
-    carries the short list of those heavy users who like it, and two lists are intersected only for
-    pairs that can reach the result. Which users count as heavy affects the cost, never the result.
+    carries the short list of those heavy users who like it, least active first, and two lists are intersected
+    only for pairs that can reach the result. Which users count as heavy affects the cost, never the result.
     """
     activity = likes.groupBy("user_id").count().where(F.col("count") > heavy_user_likes)
-    heavy_users, n_heavy = counted(activity.orderBy(F.desc("count")).limit(HEAVY_LIST_LENGTH).select("user_id"))
-    heavy_users = broadcast_if_small(heavy_users, FIELD_BYTES * n_heavy)
+    most_active = activity.orderBy(F.desc("count"), "user_id").limit(HEAVY_LIST_LENGTH)
+    liker = F.row_number().over(Window.orderBy("count", "user_id")).alias("liker")
+    heavy_users, n_heavy = counted(most_active.select("user_id", liker))
+    heavy_users = broadcast_if_small(heavy_users, 2 * FIELD_BYTES * n_heavy)
     heavy_lists, n_lists = counted(
-        likes.join(heavy_users, "user_id", "left_semi")
+        likes.join(heavy_users, "user_id")
         .groupBy("video_id")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("heavy"))
+        .agg(F.sort_array(F.collect_list("liker")).alias("heavy"))
     )
 
     pairs = count_common_likers(likes.join(heavy_users, "user_id", "left_anti"))
@@ -84,30 +87,45 @@ def strongest_overlaps(
 def _partners_by_heavy_users(videos: DataFrame, limit: int) -> DataFrame:
     """Find each video's best partners, with the ``needed`` likers or more, when only heavy users are counted.
 
-    A pair without another common liker can reach the result only from here, and a video whose list is
-    shorter than it needs does not search at all. Videos with equal lists are interchangeable, so one
-    ``leader`` is compared for all of them, and only their lowest ids can win a tie. One more than
-    ``limit`` is kept, since a video is not its own partner.
+    A pair without another common liker can reach the result only from here. Videos with equal lists are
+    interchangeable, so one ``leader`` is compared for all of them, and only their ``lowest`` ids can win a
+    tie. One more than ``limit`` is kept, since a video is not its own partner.
+
+    A trial against a few long lists first raises what each leader needs. That shortens its prefix, so
+    that the full search reaches fewer lists.
     """
     leaders = videos.groupBy("heavy").agg(F.min("video_id").alias("leader"), F.min("needed").alias("needed"))
     members = skew_join(videos, leaders.drop("needed"), ["heavy"]).select("leader", "video_id")
-    lowest = top_per_key(members, ["leader"], ["video_id"], limit + 1).select(
-        F.col("leader").alias("other"), F.col("video_id").alias("related_id")
-    )
-    likes = leaders.select("leader", "needed", F.size("heavy").alias("size"), F.explode("heavy").alias("user_id"))
-    is_long_enough = F.col("size") >= F.col("needed")
-    others = likes.select("user_id", "size", F.col("leader").alias("other"))
-    between_lists = (
-        fan_out_join(likes.where(is_long_enough).drop("size"), others, ["user_id"])
-        .where(is_long_enough)
-        .groupBy("leader", "needed", "other")
-        .agg(F.count("*").alias("common"))
-        .where(F.col("common") >= F.col("needed"))
+    lowest = top_per_key(videos, ["heavy"], ["video_id"], limit + 1).groupBy("heavy")
+    leaders, _ = counted(leaders.join(lowest.agg(F.sort_array(F.collect_list("video_id")).alias("lowest")), "heavy"))
+
+    entries = leaders.select("*", F.posexplode("heavy").alias("index", "liker"))
+    entries = entries.withColumn("n_from_here", F.size("heavy") - F.col("index"))
+    longest = top_per_key(entries, ["liker"], [F.desc("n_from_here"), "leader"], TRIAL_LISTS)
+    last_places = _best_lists(entries, longest, limit + 1).where(F.col("rank") == limit + 1)
+    reached = lookup_table(last_places.select("leader", "common"))
+    raised = skew_join(entries, reached, ["leader"], "left").withColumn("needed", F.greatest("needed", "common"))
+    partners = skew_join(members, _best_lists(raised, entries, limit + 1), ["leader"])
+    return partners.where(F.col("video_id") != F.col("related_id")).select("video_id", "related_id", "common")
+
+
+def _best_lists(searching: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
+    """Rank for each searching ``leader`` the videos of the offered lists, by prefix filtering.
+
+    Two lists that share the ``needed`` likers both have that many from their first common ``liker`` on.
+    They meet there and are intersected on the spot, so only the best pairs are ever shuffled.
+    """
+    is_in_prefix = F.col("n_from_here") >= F.col("needed")
+    prefixes = searching.where(is_in_prefix).select("liker", "leader", "needed", "heavy")
+    others = offered.select("liker", "n_from_here", "lowest", F.col("heavy").alias("other"))
+    shared = F.array_intersect("heavy", "other")
+    candidates = (
+        fan_out_join(prefixes, others, ["liker"])
+        .where(is_in_prefix & (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("liker")))
+        .select("leader", F.size(shared).alias("common"), "lowest")
+        .select("leader", "common", F.explode("lowest").alias("related_id"))
     )
-    candidates = skew_join(between_lists, lowest, ["other"])
-    best = top_per_key(candidates, ["leader"], [F.desc("common"), "related_id"], limit + 1)
-    partners = skew_join(members, best, ["leader"]).where(F.col("video_id") != F.col("related_id"))
-    return partners.select("video_id", "related_id", "common")
+    return top_per_key(candidates, ["leader"], [F.desc("common"), "related_id"], limit)
 
 
 def _n_shared(left: str, right: str) -> Column:

@@ -87,6 +87,12 @@ def test_ordering_spreads_a_hot_key(at_scale, skewed):
     assert largest_share(with_position(skewed, ["key"], ["id"]).where("position > 0")) < 0.2
 
 
+def test_numbered_rows_are_not_broadcast_to_the_task_of_their_key(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(skewed.where("key = 0"), ["key"], ["id"]).where("position > 0")
+        assert "BuildLeft" not in final_plan(numbered) and largest_share(numbered) < 0.6
+
+
 def test_first_rows_are_picked_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(first_per_key(skewed, ["key"], ["id"])))
 

@@ -7,7 +7,9 @@ non-null expression that never decreases along the order, such as the day of a t
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,8 +68,11 @@ def with_neighbours(
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, value: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over each key's rows up to and including this one."""
-    chunked = rows.withColumn("_chunk", chunk)
+    """Add the sum of ``value`` over each non-null key's rows up to and including this one.
+
+    The join is a left one, or Spark could broadcast the rows to the one task that has their key's offsets.
+    """
+    chunked = rows.where(reduce(operator.and_, map(F.isnotnull, keys), F.lit(True))).withColumn("_chunk", chunk)
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk")
     offsets = (
         chunked.groupBy(*keys, "_chunk")
@@ -76,7 +81,7 @@ def with_running_total(
     )
     so_far = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        chunked.join(offsets, [*keys, "_chunk"])
+        chunked.join(offsets, [*keys, "_chunk"], "left")
         .withColumn(name, F.col("_offset") + F.sum(value).over(so_far))
         .drop("_chunk", "_offset")
     )

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import partition_sizes
 from tests.support import bag, final_plan, frame
 from vidlake.llm.mixing import Mixture, cyclic_weights, prose_quality
 from vidlake.session import settings
@@ -62,6 +63,21 @@ def test_the_mix_follows_the_decisions_in_any_partitioning_and_texts_are_not_shu
     assert bag(Mixture(mixture.weights, seed=1).apply(docs)) != bag(mixed)
 
 
+def test_a_budget_can_end_among_the_copies_of_one_row(spark):
+    copies = spark.range(4000, numPartitions=2).selectExpr(
+        "bigint(null) AS doc_id", "'once again' AS text", "string(null) AS source", "id % 5 AS turn"
+    )
+    docs = corpus(spark, web=4000).withColumn("turn", F.lit(0)).union(copies)
+    mixture = Mixture(weights(spark, web=1, null=11))
+    taken = mixture.decisions(docs).groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")))
+    assert bag(taken) == bag([("web", 1000.0, 1000), (None, 11_000.0, 11_000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mixture.apply(docs)
+        spread_over = partition_sizes(mixed.where(F.isnull("source")))
+    assert sum(spread_over) == 5500 and len(spread_over) >= 4
+    assert bag(mixture.apply(docs.repartition(3))) == bag(mixed)
+
+
 def test_prose_rates_higher_than_shouting_and_symbols(spark):
     texts = frame(spark, [("Une phrase très simple.",), ("BUY!! $$$ NOW",), ("",), (None,)], "text STRING")
     plain, junk, empty, null = (row[0] for row in texts.select(prose_quality(F.col("text"))).collect())

@@ -131,7 +131,7 @@ def test_the_mix_comes_near_the_targets(result, corpora, corpus):
     assert len(set(sizes.values())) == len(sizes)
     for source, size in sizes.items():
         own = [row for row in rows if row.source_size == size and row.size]
-        largest = max(row.size * copies for row, copies in Counter(own).items())
+        largest = max(row.size for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= largest / 2
         assert {row.taken / row.size for row in own} <= {targets[source] // size, -(-targets[source] // size)}
 

@@ -54,7 +54,8 @@ class Mixture:
 
     The null source is a source like any other. One without a positive weight, or of size 0, gets
     nothing. A null size is 0, and a quality that is null or not positive puts a document last. Rows equal
-    in id and text draw the same key, so they are taken together, like one document. No rows give no rows.
+    in id and text draw the same key; if the budget ends among them, only as many as fit are taken, in the
+    order of their other columns. No rows give no rows.
     """
 
     weights: DataFrame
@@ -67,13 +68,14 @@ class Mixture:
     def decisions(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id, source, size, source_size, target, copies`` for every row."""
         draws = self._draws(docs)
-        return _with_copies(draws, self._plan(draws)).select(
+        return _with_copies(draws, self._plan(draws), F.col("size")).select(
             "doc_id", "origin.source", "size", "source_size", "target", "copies"
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return the mix: each row, unchanged, as often as ``decisions`` says."""
-        rows = _with_copies(wrapped(docs, origin=_origin(), key=self._key()), self._plan(self._draws(docs)))
+        keyed, other_columns = wrapped(docs, origin=_origin(), key=self._key()), F.col("row").dropFields("text")
+        rows = _with_copies(keyed, self._plan(self._draws(docs)), F.to_json(other_columns))
         return unwrapped(rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
     def _key(self) -> Column:
@@ -88,6 +90,8 @@ class Mixture:
     def _plan(self, draws: DataFrame) -> DataFrame:
         """Give each source its ``target``, its whole ``epochs``, and the ``last_key`` of its sample.
 
+        Of the ``n_tied`` rows with that key, usually one, ``n_taken`` belong to the sample.
+
         The sizes are summed in key order on two levels: over narrow bands of keys, and then over the
         documents of the one band in which the budget runs out. Bands are even on a logarithmic scale,
         on which no band holds more than its partition's share of a source, whatever the qualities.
@@ -99,9 +103,9 @@ class Mixture:
         bands = banded.groupBy("origin", "band").agg(F.sum("size").alias("size"))
         last_bands = lookup_table(_where_budget_ends(bands.join(budgets, "origin"), "band").drop("size"))
         keys = skew_join(banded, last_bands, ["origin", "band"]).groupBy("origin", "budget", "key")
-        last_keys = _where_budget_ends(keys.agg(F.sum("size").alias("size")), "key").select(
-            "origin", F.col("key").alias("last_key"), (2 * F.col("budget") >= F.col("size")).alias("takes_last")
-        )
+        steps = keys.agg(F.sum("size").alias("size"), F.count("*").alias("n_tied"))
+        n_taken = F.floor(F.col("n_tied") * F.col("budget") / F.col("size") + 0.5).alias("n_taken")
+        last_keys = _where_budget_ends(steps, "key").select("origin", F.col("key").alias("last_key"), "n_tied", n_taken)
         return lookup_table(targets.join(last_keys, "origin", "left"))
 
     def _targets(self, draws: DataFrame) -> DataFrame:
@@ -133,7 +137,16 @@ def _where_budget_ends(steps: DataFrame, order: str) -> DataFrame:
     return left.where((F.col("budget") > 0) & (F.col("budget") <= F.col("size")))
 
 
-def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    is_sampled = (F.col("key") < F.col("last_key")) | (F.col("key") == F.col("last_key")) & F.col("takes_last")
-    copies = F.col("epochs") + F.when(is_sampled, 1).otherwise(0)
-    return skew_join(rows, plan, ["origin"], "left").withColumn("copies", copies)
+def _with_copies(rows: DataFrame, plan: DataFrame, tie_break: Column) -> DataFrame:
+    """Add each row's ``copies``. Only rows of a tie that the budget divides are numbered, in many ranges."""
+    is_last, is_divided = F.col("key") == F.col("last_key"), F.col("n_taken").between(1, F.col("n_tied") - 1)
+    planned = skew_join(rows, plan, ["origin"], "left")
+    numbered = planned.withColumn("position", F.lit(1))
+    if not plan.where(is_divided).isEmpty():
+        is_contested = (is_last & is_divided).eqNullSafe(True)
+        turn = F.struct(tie_break, F.monotonically_increasing_id())
+        contested = checkpointed(planned.where(is_contested).withColumn("turn", turn))
+        in_turn = with_position(contested, ["origin"], ["turn"]).drop("turn")
+        numbered = numbered.where(~is_contested).unionByName(in_turn)
+    is_sampled = (F.col("key") < F.col("last_key")) | is_last & (F.col("position") <= F.col("n_taken"))
+    return numbered.withColumn("copies", F.col("epochs") + F.when(is_sampled, 1).otherwise(0))

@@ -1,10 +1,13 @@
 """The suffix automaton, the contamination rule, and the cutting of spans."""
 
 import random
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -12,7 +15,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, final_plan, frame
 from vidlake.llm.decontamination import Decontamination
 from vidlake.llm.suffix_automaton import SuffixAutomaton
-from vidlake.llm.window_screen import WORDS_PER_BLOCK, WindowScreen
+from vidlake.llm.window_screen import WORDS_PER_BLOCK, build_screen
 
 ITEM = "item_id BIGINT, text STRING"
 
@@ -47,12 +50,18 @@ def test_reports_equal_brute_force_in_one_part_or_several(spark, part_bytes, scr
 
 def test_the_screen_misses_no_window_and_clears_other_texts(spark):
     items = frame(spark, [(1, "v w x y z"), (2, "short one"), (3, ""), (4, None)], ITEM)
-    screen = WindowScreen.of_items(items, bytes.split, window=4, n_bytes=1024)
+    screen = build_screen(items, bytes.split, window=4, n_bytes=1024)
     across_blocks = b"pad " * (WORDS_PER_BLOCK - 2) + b"w x y z"
     assert all(map(screen.may_hold_window, [b"v w x y", b"a short one here", across_blocks]))
     assert not any(map(screen.may_hold_window, [b"", b"short", b"x y z", b"y x w v", b"one short"]))
 
 
+def test_the_screen_works_where_the_library_is_not_installed(spark):
+    screen = build_screen(frame(spark, [(1, "a b")], ITEM), bytes.split, window=2, n_bytes=64)
+    task = "import pickle, sys; sys.modules['vidlake'] = None; assert pickle.load(sys.stdin.buffer)(b'a b c')"
+    subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(screen.may_hold_window), check=True)
+
+
 def test_the_corpus_is_read_twice_however_many_parts_the_benchmark_has(spark):
     rng, n_read = random.Random(13), spark.sparkContext.accumulator(0)
     items = [(n, prose(rng, 20)) for n in range(10)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vidlake.llm.rows import document_key, unwrapped, wrapped
 from vidlake.llm.suffix_automaton import SuffixAutomaton, add_span
 from vidlake.llm.texts import per_row, utf8, words
-from vidlake.llm.window_screen import WindowScreen
+from vidlake.llm.window_screen import build_screen
 from vidlake.operators.joins import skew_join
 from vidlake.workspace import FIELD_BYTES, checkpointed, lookup_table, measured
 
@@ -97,7 +97,7 @@ class Decontamination:
 
     def _hits_of_further_parts(self, docs: DataFrame, items: DataFrame, n_parts: int) -> DataFrame:
         """Return the ``known_spans`` and ``known_items`` of each ``document`` that a part after the first hits."""
-        screen = WindowScreen.of_items(items.where(F.col("part") > 0), _normal_words, self.window, self.screen_bytes)
+        screen = build_screen(items.where(F.col("part") > 0), _normal_words, self.window, self.screen_bytes)
         suspects = checkpointed(docs.select(document_key().alias("document"), "text").where(screen.suspects("text")))
 
         def hits(part: int) -> DataFrame:

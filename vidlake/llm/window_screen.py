@@ -34,29 +34,6 @@ class WindowScreen:
     lengths: frozenset[int]
     cells: np.ndarray
 
-    @classmethod
-    def of_items(cls, items: DataFrame, split: WordSplitter, window: int, n_bytes: int) -> WindowScreen:
-        """Fill ``n_bytes`` with each run of ``window`` words in the items' ``text``, and each shorter item."""
-        n_cells = max(n_bytes // 8, 1)
-
-        def describe(text: bytes) -> tuple[int, list[int]]:
-            length = len(list(islice(split(text), window)))
-            found = _run_hashes(split(text), {length})
-            slots = (_slots(runs, probe, n_cells) for runs in found for probe in range(N_PROBES))
-            return length, [slot for some in slots for slot in some.tolist()]
-
-        described = items.select(per_row(describe, "length INT, slots ARRAY<BIGINT>")(utf8("text")).alias("item"))
-        described, seen = measured(described.select("item.*"), lengths=F.collect_set("length"))
-        filled = (
-            described.select(F.explode("slots").alias("slot"))
-            .groupBy(F.shiftright("slot", 6).cast("int").alias("cell"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
-            .toArrow()
-        )
-        cells = np.zeros(n_cells, np.int64)
-        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(split, frozenset(seen["lengths"]), cells.view(np.uint64))
-
     def suspects(self, text: Column | str) -> Column:
         """Tell whether a text may hold a window. One that is null or has no words holds none."""
         return per_row(lambda data: self.may_hold_window(data), "BOOLEAN")(utf8(text))
@@ -73,6 +50,29 @@ class WindowScreen:
         return False
 
 
+def build_screen(items: DataFrame, split: WordSplitter, window: int, n_bytes: int) -> WindowScreen:
+    """Fill ``n_bytes`` with each run of ``window`` words in the items' ``text``, and each shorter item."""
+    n_cells = max(n_bytes // 8, 1)
+
+    def describe(text: bytes) -> tuple[int, list[int]]:
+        length = len(list(islice(split(text), window)))
+        found = _run_hashes(split(text), {length})
+        slots = (_slots(runs, probe, n_cells) for runs in found for probe in range(N_PROBES))
+        return length, [slot for some in slots for slot in some.tolist()]
+
+    described = items.select(per_row(describe, "length INT, slots ARRAY<BIGINT>")(utf8("text")).alias("item"))
+    described, seen = measured(described.select("item.*"), lengths=F.collect_set("length"))
+    filled = (
+        described.select(F.explode("slots").alias("slot"))
+        .groupBy(F.shiftright("slot", 6).cast("int").alias("cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
+        .toArrow()
+    )
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return WindowScreen(split, frozenset(seen["lengths"]), cells.view(np.uint64))
+
+
 def _run_hashes(words: Iterable[bytes], lengths: Collection[int]) -> Iterator[np.ndarray]:
     """Hash all runs of words of the given lengths, in blocks that overlap by the longest."""
     longest, hashes = max(lengths, default=0), map(xxhash.xxh3_64_intdigest, words)

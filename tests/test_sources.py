@@ -1,6 +1,7 @@
 """Reading landed files and committing tables. Malformed lines are made up for the tests."""
 
 import gzip
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,6 +17,7 @@ from vidlake.sources.csv_files import read_csv, write_csv
 from vidlake.sources.layout import parse_layout
 from vidlake.sources.lines import number_lines, read_lines, without_first_lines
 from vidlake.sources.replay import restore_files
+from vidlake.sources.storage import Storage
 from vidlake.sources.tables import COMMITS_PER_SNAPSHOT, AppendTable, KeyedTable, obsolete_folders, replace_output
 
 ENTRIES = "key INT, value STRING"
@@ -136,6 +138,28 @@ def test_a_half_moved_commit_is_not_taken_for_finished(spark, tmp_path):
     assert bag(table.read().select("value")) == {("whole",): 2}
 
 
+def test_a_lookup_lists_only_new_commits_even_after_a_stop(spark, tmp_path):
+    table, touch = AppendTable(spark, str(tmp_path), ENTRIES, ["key"]), Storage.touch
+
+    def touch_or_die(storage, path):
+        if path.endswith("key=2/1"):
+            raise Stopped(path)
+        touch(storage, path)
+
+    for step in range(3):
+        table.append(frame(spark, [(step, "own"), (step + 1, "next")], ENTRIES))
+    with mock.patch.object(Storage, "touch", touch_or_die), pytest.raises(Stopped):
+        table.read_partitions([2])
+    assert bag(table.read_partitions([2])) == bag([(2, "own"), (2, "next")])
+
+    table.append(frame(spark, [(0, "late")], ENTRIES))
+    with mock.patch.object(Storage, "glob", autospec=True, side_effect=Storage.glob) as glob:
+        assert bag(table.read_partitions([0, 9])) == bag([(0, "own"), (0, "late")])
+    assert [call.args[1] for call in glob.call_args_list if "/commit=" in call.args[1]] == [f"{tmp_path}/commit=3/*"]
+    assert bag(table.read_partitions([0], before=3)) == bag([(0, "own")])
+    assert spark.read.parquet(str(tmp_path)).count() == 7
+
+
 def test_a_keyed_table_matches_a_dict_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"])
     expected = {key: "first" for key in range(8)}

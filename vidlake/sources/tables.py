@@ -102,12 +102,24 @@ class AppendTable:
     def read_partitions(self, values: Collection[object], before: int | None = None) -> DataFrame:
         """Return the rows with some numbers or dates in the first partition column, opening no other folders.
 
-        ``before`` leaves out that commit and all later ones.
+        ``before`` leaves out that commit and all later ones. This is for the table's writer: it notes under
+        ``_partitions`` which commits hold each value, so that no commit's folder is ever listed twice.
         """
         commits = {commit for commit in self.commits() if before is None or commit < before}
-        pattern = f"{escape_glob(self.path)}/commit=*/{self.partition_by[0]}={{{','.join(map(str, values))}}}"
-        folders = self._storage.glob(pattern) if values else []
-        return self._read_folders([folder for folder in folders if _commit_of(folder) in commits]).drop("commit")
+        self._note_partitions(commits)
+        pattern = f"{escape_glob(self.path)}/_partitions/{self.partition_by[0]}={{{','.join(map(str, values))}}}/*"
+        notes = [note.split("/")[-2:] for note in self._storage.glob(pattern)] if values else []
+        folders = [f"{self.path}/commit={commit}/{partition}" for partition, commit in notes if int(commit) in commits]
+        return self._read_folders(folders).drop("commit")
+
+    def _note_partitions(self, commits: set[int]) -> None:
+        """Leave an empty file for each partition of the commits not ``noted`` yet, and last for the commit itself."""
+        noted = {int(base_name(note)) for note in self._storage.glob(f"{escape_glob(self.path)}/_partitions/noted/*")}
+        for commit in commits - noted:
+            partitions = map(base_name, self._storage.glob(f"{escape_glob(self.path)}/commit={commit}/*"))
+            for name in [*partitions, "noted"]:
+                if not self._storage.exists(note := f"{self.path}/_partitions/{name}/{commit}"):
+                    self._storage.touch(note)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, commit BIGINT"

@@ -2,6 +2,7 @@
 
 import gzip
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,7 +19,14 @@ from vidlake.sources.layout import parse_layout
 from vidlake.sources.lines import number_lines, read_lines, without_first_lines
 from vidlake.sources.replay import restore_files
 from vidlake.sources.storage import Storage
-from vidlake.sources.tables import COMMITS_PER_SNAPSHOT, AppendTable, KeyedTable, obsolete_folders, replace_output
+from vidlake.sources.tables import (
+    COMMITS_PER_SNAPSHOT,
+    AppendTable,
+    KeyedTable,
+    TieredTable,
+    obsolete_folders,
+    replace_output,
+)
 
 ENTRIES = "key INT, value STRING"
 
@@ -160,6 +168,40 @@ def test_a_lookup_lists_only_new_commits_even_after_a_stop(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 7
 
 
+def test_merged_batches_keep_their_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vidlake.sources.tables.COMMITS_PER_MERGE", 3)
+    table = TieredTable(spark, str(tmp_path), ENTRIES, "key")
+    batches = [[(0, f"batch {number}"), (0, "repeated"), (1, "other")] for number in range(14)]
+    for batch_id in [*range(10), *range(9, 14)]:
+        table.append(frame(spark, batches[batch_id], ENTRIES).coalesce(1), batch_id)
+        earlier = [row for batch in batches[:batch_id] for row in batch[:2]]
+        assert bag(table.read_partitions([0], before=batch_id)) == bag(earlier)
+    assert bag(table.read_batch(13)) == bag(batches[13])
+    assert bag(table.read_partitions([1])) == {(1, "other"): 14}
+
+    names = ["_merged/_merged/commit=8", "_merged/commit=11", "commit=12", "commit=13"]
+    live = {f"{tmp_path}/{name}" for name in names}
+    opened = {urlparse(file).path.rpartition("/key=")[0] for file in table.read_partitions([0]).inputFiles()}
+    assert opened == live
+    assert {str(path) for path in tmp_path.rglob("commit=*")} - set(obsolete_folders(spark, str(tmp_path))) == live
+
+
+@pytest.mark.parametrize("stop_before", ["/_merged/commit=3", "/_merged/_merged/commit=3"])
+def test_a_stopped_merge_neither_loses_nor_repeats_rows(spark, tmp_path, monkeypatch, stop_before):
+    monkeypatch.setattr("vidlake.sources.tables.COMMITS_PER_MERGE", 2)
+    table, rows = TieredTable(spark, str(tmp_path), ENTRIES, "key"), [(0, str(number)) for number in range(7)]
+
+    def store(*batch_ids):
+        for batch_id in batch_ids:
+            table.append(frame(spark, [rows[batch_id]], ENTRIES).coalesce(1), batch_id)
+
+    with stopping_before(stop_before), pytest.raises(Stopped):
+        store(0, 1, 2, 3, 4)
+    assert bag(table.read_partitions([0], before=4)) == bag(rows[:4])
+    store(4, 5, 6)
+    assert bag(table.read_partitions([0])) == bag(rows)
+
+
 def test_a_keyed_table_matches_a_dict_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"])
     expected = {key: "first" for key in range(8)}

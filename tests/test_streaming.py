@@ -199,11 +199,24 @@ def test_a_late_batch_opens_only_the_days_around_it(spark, tmp_path):
     assert opened == ["commit=20/day=5", "commit=4/day=4", "commit=5/day=5", "commit=6/day=6"]
 
 
+def test_a_late_tag_revises_likes_from_merged_batches(spark, stream, monkeypatch):
+    monkeypatch.setattr("vidlake.sources.tables.COMMITS_PER_MERGE", 2)
+    profiles = frame(spark, [(1, "art"), (2, "golf")], "user_id BIGINT, categories STRING")
+    output = stream(
+        lambda log, path: revisions.keep_tag_affinity(log, profiles, path),
+        [event(9, 10, "created", tags=["news"]), event(1, 10, "like")],
+        [event(2, 10, "like")],
+        [event(9, 10, "add_tags", tags=["art"])],
+    )
+    assert os.path.isdir(f"{output}/likes/_merged/commit=1")
+    assert bag(revisions.affinity_table(spark, output).read()) == bag([(1, 1, 0), (2, 0, 1)])
+
+
 def test_a_tag_that_a_video_already_has_rereads_none_of_its_likes(spark, stream, monkeypatch):
     read_partitions, opened = AppendTable.read_partitions, []
 
-    def recording(table, values, before):
-        rows = read_partitions(table, values, before)
+    def recording(table, *selection):
+        rows = read_partitions(table, *selection)
         opened.extend(rows.inputFiles())
         return rows
 

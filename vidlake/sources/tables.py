@@ -8,7 +8,8 @@ checkpoint, a table needs a single writer.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from vidlake.operators.ordered import first_per_key
 from vidlake.sources.storage import Storage, base_name, escape_glob
 
 COMMITS_PER_SNAPSHOT = 16
+COMMITS_PER_MERGE = 24
 
 
 def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -40,13 +42,17 @@ def replace_output(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def obsolete_folders(spark: SparkSession, table: str) -> list[str]:
-    """List the folders of a table that only take up space: replaced outputs, drafts and folded commits.
+    """List the folders of a table that only take up space: replaced outputs, drafts, and folded or merged commits.
 
     They can be deleted whenever no job is using the table. That is left to the owner of the data.
     """
     storage = Storage(spark)
     snapshots, changes = (AppendTable(spark, f"{table}/{part}", "commit BIGINT") for part in ("snapshots", "changes"))
-    folders = [f"{root}/{name}" for root in (table, snapshots.path, changes.path) for name in ("_drafts", "_replaced")]
+    tiers = list(_tiers(AppendTable(spark, table, "commit BIGINT")))
+    parts = [*(tier for tier, _ in tiers), snapshots, changes]
+    folders = [f"{part.path}/{name}" for part in parts for name in ("_drafts", "_replaced")]
+    for tier, first_live in tiers:
+        folders += [f"{tier.path}/commit={commit}" for commit in tier.commits() if 0 <= commit < first_live]
     for newest in snapshots.commits()[-1:]:
         folders += [f"{snapshots.path}/commit={commit}" for commit in snapshots.commits() if commit < newest]
         folders += [f"{changes.path}/commit={commit}" for commit in changes.commits() if commit <= newest]
@@ -99,13 +105,13 @@ class AppendTable:
         """Return the rows of some commits, each with its ``commit`` number."""
         return self._read_folders([f"{self.path}/commit={commit}" for commit in commits])
 
-    def read_partitions(self, values: Collection[object], before: int | None = None) -> DataFrame:
+    def read_partitions(self, values: Collection[object], before: int | None = None, since: int = 0) -> DataFrame:
         """Return the rows with some numbers or dates in the first partition column, opening no other folders.
 
-        ``before`` leaves out that commit and all later ones. This is for the table's writer: it notes under
+        Only commits from ``since`` and below ``before`` count. This is for the table's writer: it notes under
         ``_partitions`` which commits hold each value, so that no commit's folder is ever listed twice.
         """
-        commits = {commit for commit in self.commits() if before is None or commit < before}
+        commits = {commit for commit in self.commits() if since <= commit and (before is None or commit < before)}
         self._note_partitions(commits)
         pattern = f"{escape_glob(self.path)}/_partitions/{self.partition_by[0]}={{{','.join(map(str, values))}}}/*"
         notes = [note.split("/")[-2:] for note in self._storage.glob(pattern)] if values else []
@@ -148,6 +154,38 @@ class AppendTable:
         return f"{self.path}/_commits/{commit}"
 
 
+class TieredTable:
+    """A stream's own record, to which every batch appends and in which batches look partitions up.
+
+    Every few commits are merged into one commit of the next tier, and so on upwards. The folders that a
+    lookup opens, and the times that a row is rewritten, thus grow with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str, sort_by: Sequence[str] = ()):
+        self._lowest = AppendTable(spark, path, schema, [partition_by])
+        self._order = [partition_by, *sort_by]
+        self.columns = self._lowest.columns
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, once. Only earlier batches are merged, since this one may yet run again."""
+        self._lowest.append(rows, batch_id)
+        for tier, first_live in _tiers(self._lowest):
+            waiting = [commit for commit in tier.commits() if first_live <= commit < batch_id]
+            if len(waiting) < COMMITS_PER_MERGE:
+                break
+            merged = tier.read_commits(waiting).hint("rebalance", self._order[0]).sortWithinPartitions(self._order)
+            _tier_above(tier).append(merged, waiting[-1])
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Return the rows of the batch that was stored last."""
+        return self._lowest.read_commits([batch_id]).drop("commit")
+
+    def read_partitions(self, values: Collection[object], before: int | None = None) -> DataFrame:
+        """Return the rows of some partitions. ``before`` is the id of the current batch, to leave that one out."""
+        parts = [tier.read_partitions(values, before, first_live) for tier, first_live in _tiers(self._lowest)]
+        return reduce(DataFrame.union, parts)
+
+
 class KeyedTable:
     """A table with one row per non-null key, which takes upserts and deletions.
 
@@ -212,5 +250,17 @@ class KeyedTable:
         return snapshot, [commit for commit in self._changes.commits() if not snapshot or commit > snapshot[0]]
 
 
+def _tiers(tier: AppendTable) -> Iterator[tuple[AppendTable, int]]:
+    """Yield a table and the tiers above it, each with the number from which its commits are not merged yet."""
+    above = _tier_above(tier)
+    yield tier, max(above.commits(), default=-1) + 1
+    if above.commits():
+        yield from _tiers(above)
+
+
+def _tier_above(tier: AppendTable) -> AppendTable:
+    return AppendTable(tier.spark, f"{tier.path}/_merged", tier.schema, tier.partition_by)
+
+
 def _commit_of(folder: str) -> int:
     return int(folder.rpartition("/commit=")[2].partition("/")[0])

@@ -22,7 +22,7 @@ from vidlake.operators.events import clean_events, distinct_events, has_both_ids
 from vidlake.operators.joins import skew_join, without_rows
 from vidlake.operators.tagging import TAGGING_TYPES, given_tags
 from vidlake.sources.dataset import read_profiles
-from vidlake.sources.tables import AppendTable, KeyedTable
+from vidlake.sources.tables import KeyedTable, TieredTable
 from vidlake.streaming.runner import for_each_batch, replay_log
 from vidlake.workspace import checkpointed, counted, measured, new_folder
 
@@ -35,14 +35,14 @@ class Journal:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = "user_id BIGINT, video_id BIGINT, event STRING, timestamp BIGINT, day BIGINT"
-        self._table = AppendTable(spark, f"{output}/journal", schema, ["day"])
+        self._table = TieredTable(spark, f"{output}/journal", schema, "day")
 
     def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
         """Store a batch of new events. Return them as stored, and the days on or next to theirs."""
         seen = Observation()
         dated = events.withColumn("day", epoch_day(F.col("timestamp"))).hint("rebalance", "day")
         self._table.append(dated.observe(seen, F.collect_set("day").alias("days")), batch_id)
-        return self._table.read_commits([batch_id]), {day + step for day in seen.get["days"] for step in (-1, 0, 1)}
+        return self._table.read_batch(batch_id), {day + step for day in seen.get["days"] for step in (-1, 0, 1)}
 
     def on_days(self, days: Collection[int]) -> DataFrame:
         """Return all recorded events of some days."""
@@ -65,14 +65,15 @@ def keep_tag_affinity(
     """
     spark, table = log.sparkSession, affinity_table(log.sparkSession, output)
     pair = "user_id BIGINT, video_id BIGINT, bucket INT"
-    likes = AppendTable(spark, f"{output}/likes", pair, ["bucket"])
-    traits = AppendTable(spark, f"{output}/traits", f"{pair}, event STRING, tags ARRAY<STRING>", ["bucket"])
+    trait = f"{pair}, event STRING, tags ARRAY<STRING>"
+    likes = TieredTable(spark, f"{output}/likes", pair, "bucket", ["video_id"])
+    traits = TieredTable(spark, f"{output}/traits", trait, "bucket", ["video_id"])
     profiles = checkpointed(profiles.select("user_id", "categories"))
     bucket, buckets = F.pmod(F.hash("video_id"), F.lit(n_buckets)), F.collect_set("bucket")
     counts = ["count_same", "count_diff"]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        def earlier(stored: AppendTable, videos: DataFrame, their_buckets: list[int]) -> tuple[DataFrame, int]:
+        def earlier(stored: TieredTable, videos: DataFrame, their_buckets: list[int]) -> tuple[DataFrame, int]:
             rows = stored.read_partitions(their_buckets, before=batch_id)
             return counted(skew_join(rows, videos.select("video_id").distinct(), ["video_id"], "left_semi"))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +19,17 @@ BYTES = Vocabulary({bytes([value]): value for value in range(256)})
 END = 256
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    return Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def packed_ids(spark, vocabulary, text):
+    packed = pack_documents(documents(spark, [text]).coalesce(1), vocabulary)
+    rows = sorted(packed.collect(), key=lambda row: row.piece_nos)
+    return np.concatenate([np.frombuffer(row.token_ids, "<u2")[: row.n_tokens] for row in rows]).tolist()
+
+
 @settings(max_examples=300)
 @given(st.integers(1, 33).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), max_size=60))))
 def test_the_segment_tree_fills_bins_like_a_linear_search(case):
@@ -63,13 +75,21 @@ def test_the_order_of_the_input_does_not_matter(spark):
     assert bag(one) == bag(other)
 
 
-def test_a_long_text_gets_the_ids_that_the_tokenizer_gives_it_whole(spark):
-    vocabulary = Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def test_a_long_text_gets_the_ids_that_the_tokenizer_gives_it_whole(spark, vocabulary):
     rng = random.Random(14)
     text = "".join(prose(rng, 3) + rng.choice(["  ", "\n\n ", "'s ", " <|endoftext|> ", "é "]) for _ in range(9000))
-    rows = sorted(pack_documents(documents(spark, [text]), vocabulary).collect(), key=lambda row: row.piece_nos)
-    ids = np.concatenate([np.frombuffer(row.token_ids, "<u2")[: row.n_tokens] for row in rows])
-    assert ids.tolist() == [*vocabulary.encoding().encode_ordinary(text), vocabulary.end_id]
+    assert packed_ids(spark, vocabulary, text) == [*vocabulary.encoding().encode_ordinary(text), vocabulary.end_id]
+
+
+@pytest.mark.parametrize("separator", ["\n", "\t\r\n", ",", "。", "2024", "'ll"])
+def test_a_long_text_without_spaces_is_not_cut_inside_a_word(spark, vocabulary, separator):
+    text = separator.join(random.Random(15).choices(["information", "understanding", "international"], k=20_000))
+    assert packed_ids(spark, vocabulary, text) == [*vocabulary.encoding().encode_ordinary(text), vocabulary.end_id]
+
+
+def test_unbroken_runs_longer_than_a_block_decode_to_themselves(spark, vocabulary):
+    text = "é" * 70_000 + " " * 1_200_000 + "7" * 70_000 + "-" * 70_000
+    assert vocabulary.encoding().decode(packed_ids(spark, vocabulary, text)[:-1]) == text
 
 
 def test_a_large_vocabulary_gets_wider_ids(spark):

@@ -8,7 +8,6 @@ Modeling" (2024).
 from __future__ import annotations
 
 import base64
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ BLOCK_CHARACTERS = 1 << 15
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_UP_TO_A_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
+# Searched backwards: where that pattern splits, whatever comes before and after.
+_LAST_RUN_END = regex.compile(r"\S(?=[ \t\r\n])|\p{L}(?=\P{L})|\p{N}(?=\P{N})", regex.REVERSE)
 _PACKED = (
     "n_tokens INT, token_ids BINARY, position_ids BINARY, segment_offsets ARRAY<INT>, "
     "doc_ids ARRAY<BIGINT>, piece_nos ARRAY<INT>"
@@ -87,6 +88,10 @@ def pack_documents(
     A null text counts as empty, and leaves just its end id. Null ids stay null, repeated rows are
     packed as often as they occur, and no rows give no rows. A task packs about ``pool_rows`` rows at
     once; pieces of equal length go by id, so the result does not depend on the order within a pool.
+
+    With the default split pattern, a text of any length gets the ids that the tokenizer gives it whole.
+    Only an unbroken run of about ``BLOCK_CHARACTERS`` or more letters, digits, symbols or spaces is
+    tokenised in parts, which still decode to that run.
     """
     if row_length < 1:
         raise ValueError("row_length must be positive")
@@ -175,11 +180,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, row_lengt
 
 
 def _text_blocks(text: str) -> Iterator[str]:
-    """Cut a long text after words, where the tokenizer cuts too. A block without such a place is cut at its end."""
+    """Cut a long text where the tokenizer cuts too. A block without such a place is cut at its end."""
     start = 0
     while (limit := start + BLOCK_CHARACTERS) < len(text):
-        whole_words = _UP_TO_A_WORD_END.match(text, start, limit)
-        end = whole_words.end() if whole_words else limit
+        run_end = _LAST_RUN_END.search(text, start, limit)
+        end = run_end.end() if run_end else limit
         yield text[start:end]
         start = end
     yield text[start:]

@@ -3,6 +3,9 @@
 import random
 from unittest import mock
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import bag, final_plan, frame
 from vidlake.llm.url_filter import ALLOW, BLOCK, drop_blocked, judge_urls, rule_table
 from vidlake.session import settings
@@ -66,3 +69,25 @@ def test_dropping_blocked_pages_leaves_the_others_as_they_are(spark):
     given = frame(spark, rows, "url STRING, verdict STRING, `_route` STRING")
     kept = drop_blocked(given, rule_table(spark, [(BLOCK, "b.test", "/")]))
     assert kept.columns == given.columns and bag(kept) == bag(rows[:2] + rows[3:])
+
+
+def test_pages_are_not_shuffled_to_drop_the_many_urls_of_a_blocked_site(spark):
+    url = F.format_string("http://u%d.h%d.test/page/%d", "id", F.col("id") % 3, "id")
+    crawl = spark.range(3000).select(url.alias("url"), F.sha2(url, 256).alias("html"))
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch("vidlake.workspace.MAX_BROADCAST_BYTES", 1000):
+        kept = drop_blocked(crawl, rule_table(spark, [(BLOCK, "h1.test", "/")]))
+        assert "Exchange hashpartitioning" not in final_plan(kept)
+        assert bag(kept) == bag(crawl.where(~F.col("url").contains(".h1.")))
+
+
+@pytest.mark.parametrize("default", [ALLOW, BLOCK])
+@pytest.mark.parametrize("n_rules", [0, 2, 4])
+def test_the_dropped_pages_are_those_that_are_judged_blocked(spark, default, n_rules):
+    rules = [(BLOCK, "a.test", "/x/"), (ALLOW, "w.a.test", "/x/yz"), (ALLOW, "test", "/"), (BLOCK, "b.test", None)]
+    hosts = ["", "test", "a.test", "W.a.test", "v.w.a.test", "ba.test", "b.test", "a..test"]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/x/yz/more", "?/x/", "/://a.test/x/"]
+    given = pages(spark, [None, "a.test/x/", *(f"http://{host}{path}" for host in hosts for path in paths)])
+    table = rule_table(spark, rules[:n_rules])
+    allowed = judge_urls(given, table, default=default).where(F.col("verdict") != BLOCK).select("url")
+    assert bag(drop_blocked(given, table, default)) == bag(allowed)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from vidlake.llm.rows import unwrapped, wrapped
 from vidlake.operators.joins import skew_join
-from vidlake.workspace import broadcast_if_small, measured, row_bytes
+from vidlake.workspace import broadcast_if_small, lookup_table, measured, row_bytes
 
 ALLOW, BLOCK = "allow", "block"
+PREFIX_BYTES = 4
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -40,7 +41,11 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("url",), default: str = ALLOW, prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    keep: Sequence[str] = ("url",),
+    default: str = ALLOW,
+    prefix_bytes: int = PREFIX_BYTES,
 ) -> DataFrame:
     """Return the columns ``keep`` of every row with the ``host, path, rule, verdict`` of its ``url``.
 
@@ -54,6 +59,28 @@ def judge_urls(
     ``prefix_bytes`` (1 to 7) affects the cost, never the result.
     """
     rules, shapes = _hashed_rules(rules, prefix_bytes)
+    return _judged(pages, rules, shapes, keep, default, prefix_bytes)
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """Return the rows, unchanged, whose ``url`` ``judge_urls`` does not block.
+
+    A URL's longest expression, its *scope*, contains all its others and so settles its verdict. Each scope
+    is judged once, and the pages are shuffled only if the blocked scopes are too many to broadcast.
+    """
+    rules, shapes = _hashed_rules(rules, PREFIX_BYTES)
+    url = F.col("url")
+    expressions = _expressions(url_host(url), url_path(url), shapes["label_counts"], shapes["path_lengths"])
+    scope = F.concat_ws("", F.lit("://"), F.try_element_at(expressions, F.lit(-1)))
+    judged = _judged(pages.select(scope.alias("url")).distinct(), rules, shapes, ["url"], default, PREFIX_BYTES)
+    blocked = lookup_table(judged.where(F.col("verdict") == BLOCK).select(url.alias("scope")))
+    return unwrapped(skew_join(wrapped(pages, scope=scope), blocked, ["scope"], "left_anti"))
+
+
+def _judged(
+    pages: DataFrame, rules: DataFrame, shapes: dict, keep: Sequence[str], default: str, prefix_bytes: int
+) -> DataFrame:
+    """Do the work of ``judge_urls``, given the result of ``_hashed_rules``."""
     # Equal rows are counted within their input partition, so that they never gather in one task.
     located = pages.select(
         F.struct(*keep).alias("row"),
@@ -79,14 +106,6 @@ def judge_urls(
     return unwrapped(judged, host=F.col("host"), path=F.col("path"), rule=F.col("ruling.rule"), verdict=verdict)
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Return the rows, unchanged, whose ``url`` ``judge_urls`` does not block."""
-    address = F.struct("url")
-    blocked = judge_urls(pages, rules, default=default).where(F.col("verdict") == BLOCK)
-    addresses = blocked.select(address.alias("address")).distinct()
-    return unwrapped(skew_join(wrapped(pages, address=address), addresses, ["address"], "left_anti"))
-
-
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> tuple[DataFrame, dict]:
     """Prepare the rules for the join, and list the numbers of host labels and the path lengths in use.
 
@@ -113,7 +132,7 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> tuple[DataFrame, dict]
 
 
 def _expressions(host: Column, path: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
-    """Combine the suffixes of a host with the prefixes of a path, in the sizes that some rule has."""
+    """Combine the suffixes of a host with the prefixes of a path, in the sizes that some rule has, longest last."""
 
     def up_to(sizes: list[int], limit: Column) -> Column:
         return F.filter(F.lit(sorted(sizes)).cast("array<int>"), lambda size: size <= limit)

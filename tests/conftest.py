@@ -50,3 +50,18 @@ def datasets(data_root, tmp_path_factory):
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_dataset(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """Each DataFrame that gets checkpointed, with its saved copy."""
+    frames, made = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        saved = checkpoint(rows)
+        made.append((rows, saved))
+        return saved
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    return made

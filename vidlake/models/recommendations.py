@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlake.operators.charts import first_unseen
+from vidlake.operators.charts import first_unseen, video_lists
 from vidlake.operators.events import clean_arrivals, count_likers, flatten_events, has_both_ids, is_type
-from vidlake.operators.joins import fan_out_join, skew_join
+from vidlake.operators.joins import fan_out_join, skew_join, spread
 from vidlake.operators.ordered import top_per_key, with_position
 from vidlake.operators.tagging import catalogue_tags
 from vidlake.operators.users import interests
 from vidlake.sources.dataset import read_log, read_profiles, read_table
-from vidlake.workspace import checkpointed
+from vidlake.workspace import checkpointed, lookup_table, measured
 
 BY_CATEGORY = 5
 BY_LIKES = 10
@@ -20,6 +20,8 @@ MIN_LIKES = 5
 CIRCLES_PER_USER = 10
 # Added to a circle's members, so that a share among very few of them counts for less.
 SHRINKAGE = 10
+# A circle whose members have more likes than this is charted by many tasks.
+LARGE_CIRCLE = 250_000
 
 
 def recommend(
@@ -38,7 +40,13 @@ def recommend(
     )
     members = checkpointed(circles.select("user_id", F.col("video_id").alias("chart")))
     order = [F.desc("score"), "video_id"]
-    voted = checkpointed(top_per_key(_sum_votes(likes, members, users, limit), ["user_id"], order, limit))
+
+    def most_voted(entries: DataFrame) -> DataFrame:
+        scores = entries.groupBy("user_id", "video_id").agg(F.sum("vote").cast("double").alias("score"))
+        return top_per_key(scores, ["user_id"], order, limit)
+
+    charts = checkpointed(_circle_charts(likes, members, limit))
+    voted = checkpointed(first_unseen(charts, members.join(users, "user_id", "left_semi"), likes, limit, most_voted))
 
     short_lists = users.join(voted.where(F.col("rank") == limit), "user_id", "left_anti").withColumn("chart", F.lit(0))
     chart = checkpointed(with_position(likers, [], [F.desc("likers"), "video_id"]).withColumn("chart", F.lit(0)))
@@ -100,13 +108,44 @@ def recommend_by_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_popular_matches(read_log(spark, data_dir), profiles, uploads)
 
 
-def _sum_votes(likes: DataFrame, members: DataFrame, users: DataFrame, limit: int) -> DataFrame:
-    """Score the best entries, not yet liked, of the charts of each user's circles."""
+def _circle_charts(likes: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Rank each circle's videos by all likes of its members, down to the last place that a member can need.
+
+    A small circle gets each member's likes as one list, and counts and ranks them where they arrive.
+    """
     # Decimals add up the same in any order, which keeps ties and ranks repeatable.
     vote = (F.col("count") / (F.col("n_members") + SHRINKAGE)).cast("decimal(8,7)")
-    sizes = members.groupBy("chart").agg(F.count("*").alias("n_members"))
-    counts = fan_out_join(likes, members, ["user_id"]).groupBy("chart", "video_id").count()
-    entries = skew_join(counts, sizes, ["chart"]).select("chart", "video_id", vote.alias("vote"))
-    charts = checkpointed(with_position(entries, ["chart"], [F.desc("vote"), "video_id"]))
-    unseen = first_unseen(charts, members.join(users, "user_id", "left_semi"), likes, limit)
-    return unseen.groupBy("user_id", "video_id").agg(F.sum("vote").cast("double").alias("score"))
+    is_large = F.col("n_likes") > LARGE_CIRCLE
+    activity = checkpointed(likes.groupBy("user_id").agg(F.count("*").alias("n_likes")))
+    depth = (F.max("n_likes") + limit).alias("depth")
+    circles, found = measured(
+        skew_join(members, activity, ["user_id"])
+        .groupBy("chart")
+        .agg(F.count("*").alias("n_members"), depth, F.sum("n_likes").alias("n_likes")),
+        n_counted=F.sum("n_likes"),
+        n_large=F.count_if(is_large),
+    )
+
+    def chart_small(likes: DataFrame, members: DataFrame) -> DataFrame:
+        lists = members.join(video_lists(likes), "user_id", "left").select("chart", "videos")
+        position = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("count"), "video_id"))
+        return (
+            spread(lists, ["chart"], found["n_counted"] or 0)
+            .select("chart", F.explode_outer("videos").alias("video_id"))
+            .groupBy("chart", "video_id")
+            .count()
+            .withColumn("position", position.cast("bigint"))
+            .join(circles.hint("shuffle_hash"), "chart")
+            .withColumn("vote", vote)
+        )
+
+    if found["n_large"]:
+        large, heavy = (lookup_table(sizes.where(is_large)) for sizes in (circles, activity))
+        in_small, in_large = (skew_join(members, large, ["chart"], how) for how in ("left_anti", "left_semi"))
+        counts = fan_out_join(likes, in_large, ["user_id"]).groupBy("chart", "video_id").count()
+        entries = skew_join(counts, large, ["chart"]).withColumn("vote", vote)
+        charts = chart_small(skew_join(likes, heavy, ["user_id"], "left_anti"), in_small)
+        charts = charts.unionByName(with_position(entries, ["chart"], [F.desc("vote"), "video_id"]))
+    else:
+        charts = chart_small(likes, members)
+    return charts.where(F.col("position") <= F.col("depth")).select("chart", "position", "video_id", "vote")

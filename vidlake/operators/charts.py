@@ -2,32 +2,94 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.operators.joins import fan_out_join, skew_join
-from vidlake.workspace import checkpointed
+from vidlake.operators.joins import fan_out_join, skew_join, spread
+from vidlake.workspace import checkpointed, lookup_table, measured
+
+LONGEST_LIST = 1000
 
 
-def first_unseen(charts: DataFrame, follows: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
+def first_unseen(
+    charts: DataFrame,
+    follows: DataFrame,
+    seen: DataFrame,
+    limit: int,
+    per_user: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+) -> DataFrame:
     """Return, with its ``user_id``, at least the first ``limit`` unseen entries of each followed chart.
 
     ``charts`` has ``chart``, ``position`` from 1 and ``video_id``; ``follows`` has ``user_id, chart``;
-    ``seen`` has ``user_id, video_id``. Users are never paired with whole charts: each of the wanted
-    entries lies at most ``limit`` places after the top of its chart or after a seen entry, so only
-    those places are tried, however much a user has seen.
+    ``seen`` has ``user_id, video_id``. Users are never paired with whole charts. For one who has seen n
+    videos, each wanted entry lies within the first n + ``limit`` places, and at most ``limit`` places after
+    the top or after a seen entry. The unseen entries in just those places are returned.
+
+    The places normally travel to their user as one list; more than ``LONGEST_LIST`` stay rows. ``per_user``
+    reduces each user's entries, which for the lists needs no further shuffle.
     """
-    follow = ["user_id", "chart"]
-    positions = charts.select("chart", "video_id", "position")
-    seen_entries = skew_join(fan_out_join(seen, follows, ["user_id"]), positions, ["chart", "video_id"])
-    taken = checkpointed(seen_entries.select(*follow, "position").unionByName(follows.withColumn("position", F.lit(0))))
+    depth, is_deep = F.coalesce("count", F.lit(0)) + limit, F.col("depth") > LONGEST_LIST
+    follows = skew_join(follows.where(F.isnotnull("user_id")), seen.groupBy("user_id").count(), ["user_id"], "left")
+    follows, found = measured(
+        follows.select("user_id", "chart", depth.alias("depth")), n_places=F.sum("depth"), n_deep=F.count_if(is_deep)
+    )
+    if not found["n_deep"]:
+        return per_user(_unseen_by_lists(charts, follows, seen, limit, found["n_places"] or 0))
 
-    # With n places taken, the first free ones all lie within the first n + limit.
-    depths = taken.groupBy(follow).agg((F.count("*") - 1 + limit).alias("depth"))
-    free = (
-        skew_join(taken, depths, follow)
+    deep = follows.where(is_deep)
+    deep_users, deep_charts = (lookup_table(deep.select(key).distinct()) for key in ("user_id", "chart"))
+    few, many = (skew_join(seen, deep_users, ["user_id"], how) for how in ("left_anti", "left_semi"))
+    by_lists = _unseen_by_lists(charts, follows.where(~is_deep), few, limit, found["n_places"])
+    by_rows = _unseen_by_rows(skew_join(charts, deep_charts, ["chart"], "left_semi"), deep, many, limit)
+    return per_user(by_lists).unionByName(per_user(by_rows))
+
+
+def video_lists(pairs: DataFrame, n_made: int = 0) -> DataFrame:
+    """Gather each user's ``videos``, of which there must be few, for a join to rows that are spread alike."""
+    by_user = spread(pairs.select("user_id", "video_id"), ["user_id"], n_made).groupBy("user_id")
+    return by_user.agg(F.collect_list("video_id").alias("videos")).hint("shuffle_hash")
+
+
+def _unseen_by_lists(charts: DataFrame, follows: DataFrame, seen: DataFrame, limit: int, n_places: int) -> DataFrame:
+    fields = [name for name in charts.columns if name not in ("chart", "position")]
+    tops = (
+        charts.where(F.col("position") <= LONGEST_LIST)
+        .groupBy("chart")
+        .agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias("entries"))
+        .select("chart", *[F.col("entries")[name].alias(name) for name in fields])
+    )
+    offered = skew_join(follows, tops, ["chart"]).select(
+        "user_id", "chart", *[F.slice(name, 1, F.col("depth").cast("int")).alias(name) for name in fields]
+    )
+    seen_here = F.array_intersect("video_id", F.coalesce("videos", F.array()))
+    taken = F.array_prepend(F.transform(seen_here, lambda video: F.array_position("video_id", video).cast("int")), 0)
+    following = F.transform("taken", lambda place: F.sequence(place, F.least(place + limit, F.size("video_id"))))
+    # An outer explode keeps Spark from computing the places a second time, just to see whether there are any.
+    return (
+        spread(offered, ["user_id"], n_places)
+        .join(video_lists(seen, n_places), "user_id", "left")
+        .withColumn("taken", taken)
+        .withColumn("free", F.array_except(F.flatten(following), "taken"))
+        .withColumn("position", F.explode_outer("free"))
+        .where(F.isnotnull("position"))
+        .select("user_id", "chart", "position", *[F.get(name, F.col("position") - 1).alias(name) for name in fields])
+        .withColumn("position", F.col("position").cast("bigint"))
+    )
+
+
+def _unseen_by_rows(charts: DataFrame, follows: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
+    follow, positions = ["user_id", "chart"], charts.select("chart", "video_id", "position")
+    taken = checkpointed(
+        skew_join(fan_out_join(seen, follows, ["user_id"]), positions, ["chart", "video_id"])
         .where(F.col("position") <= F.col("depth"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.lit(limit), F.col("depth") - F.col("position")))))
+        .select(*follows.columns, "position")
+        .unionByName(follows.withColumn("position", F.lit(0)))
+    )
+    each_step = F.explode(F.sequence(F.lit(0), F.least(F.lit(limit), F.col("depth") - F.col("position"))))
+    free = (
+        taken.withColumn("step", each_step)
         .groupBy(*follow, (F.col("position") + F.col("step")).alias("position"))
         .agg(F.min("step").alias("step"))
         .where(F.col("step") > 0)

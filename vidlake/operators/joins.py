@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vidlake.workspace import shuffle_partitions
 
 ROWS_PER_SALT = 256
+ROWS_PER_TASK = 1_000_000
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,12 +56,13 @@ def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     return skew_join(rows.select(whole_row), others.select(whole_row), ["_row"], "left_anti").select("_row.*")
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], n_made: int = 0) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 
     An explicit partition count keeps adaptive execution from merging the small input into few tasks.
+    If the step is known to make ``n_made`` rows, partitions are added until a task's share fits in memory.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), n_made // ROWS_PER_TASK), *keys)
 
 
 def _join_from_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

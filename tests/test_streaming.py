@@ -245,3 +245,14 @@ def test_loads_that_wait_together_are_applied_in_order(spark, tmp_path):
     commits = sorted(tmp_path.rglob("commit=*"))
     run()
     assert sorted(tmp_path.rglob("commit=*")) == commits
+
+
+def test_trending_counts_a_liker_once_per_window_without_state_per_like(spark, stream):
+    likes = [(1, T + 3 * DAY), (1, T), (2, T + 20_000), (1, T + 40_000), (1, T + 1), (1, T + DAY), (3, -5 * DAY)]
+    rows = [event(fan, 7, "like", moment) for fan, moment in likes]
+    output = stream(popularity.keep_trending_videos, rows[:3], rows[3:])
+    starts = {moment - moment % 10_800 - step * 10_800 for _, moment in likes for step in range(8)}
+    likers = {start: {fan for fan, moment in likes if start <= moment < start + DAY} for start in starts}
+    charts = popularity.trending_table(spark, output).read()
+    assert bag(charts) == bag((at(start), 1, 7, len(fans)) for start, fans in likers.items())
+    assert not os.path.exists(f"{output}/_checkpoint/state")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake.analytics.engagement import count_likes_over_time
-from vidlake.functions.times import to_utc
+from vidlake.functions.times import DAY, HOUR, to_utc
 from vidlake.operators.events import flatten_events, has_both_ids
+from vidlake.operators.joins import spread
 from vidlake.operators.ordered import top_per_key
 from vidlake.sources.tables import KeyedTable
 from vidlake.streaming.dedupe import timely_arrivals
+from vidlake.streaming.journal import Journal, journal_day
 from vidlake.streaming.runner import for_each_batch, replay_log, upsert_into
-from vidlake.workspace import counted, new_folder
+from vidlake.workspace import new_folder
 
 TRENDING_VIDEOS = 10
-TRENDING_WINDOW = "24 hours"
-TRENDING_STEP = "3 hours"
+TRENDING_WINDOW = DAY
+TRENDING_STEP = 3 * HOUR
 
 
 def like_rate_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,34 +44,24 @@ def trending_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_trending_videos(log: DataFrame, output: str) -> DataStreamWriter:
     """Keep the ten videos with the most timely likers in each sliding 24-hour window.
 
-    Counts only grow, so a window's new chart is drawn from its old chart and the videos whose count
-    the batch changed. All other counts stay in the stream's state until their window is over.
+    A journal notes once who liked which video in which three hours, not once for each of the eight windows.
+    A batch redraws from it the charts of the windows that overlap its days.
     """
     table = trending_table(log.sparkSession, output)
+    journal = Journal(log.sparkSession, output, "user_id BIGINT, video_id BIGINT, timestamp BIGINT")
     likes = flatten_events(log, ["like"], ["user_id", "video_id", "timestamp"], keep=["landed_at"])
-    counts = (
-        timely_arrivals(likes.where(has_both_ids()))
-        .select(F.window("event_time", TRENDING_WINDOW, TRENDING_STEP), "video_id", "user_id")
-        .dropDuplicates()
-        .groupBy("window", "video_id")
-        .agg(F.count("*").alias("likers"))
-        .select(to_utc(F.unix_seconds("window.start")).alias("window_start"), "video_id", "likers")
-    )
+    step_start = F.col("timestamp") - F.pmod("timestamp", F.lit(TRENDING_STEP))
+    likes = timely_arrivals(likes.where(has_both_ids())).withColumn("timestamp", step_start)
 
-    def update_charts(changed: DataFrame, batch_id: int) -> None:
-        risers, n_risers = counted(_chart(changed))
-        if not n_risers:
+    def update_charts(batch: DataFrame, batch_id: int) -> None:
+        _, days = journal.record(batch, batch_id)
+        if not days:
             return
-        contenders = (
-            table.read()
-            .join(risers.select("window_start"), "window_start", "left_semi")
-            .unionByName(risers)
-            .groupBy("window_start", "video_id")
-            .agg(F.max("likers").alias("likers"))
-        )
-        table.upsert(_chart(contenders), batch_id)
+        is_complete = journal_day(F.col("window_start")).isin([day for day in days if day + 1 in days])
+        charts = _chart(_likers_by_window(journal.on_days(days)).where(is_complete))
+        table.upsert(charts.withColumn("window_start", to_utc(F.col("window_start"))), batch_id)
 
-    return for_each_batch(counts, output, update_charts).outputMode("update")
+    return for_each_batch(likes, output, update_charts)
 
 
 def stream_like_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +78,22 @@ def stream_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_table(spark, output).read()
 
 
+def _likers_by_window(likes: DataFrame) -> DataFrame:
+    """Count each video's distinct likers per window, from distinct likes dated at the start of their step.
+
+    A like counts in those of its windows that the user's previous like of the video is not in. Likes with
+    the same run of windows are added up before the run is spelled out, so a hot video has few rows by then.
+    """
+    previous = F.lag("timestamp").over(Window.partitionBy("user_id", "video_id").orderBy("timestamp"))
+    first = F.greatest(F.col("timestamp") - TRENDING_WINDOW, previous) + TRENDING_STEP
+    runs = likes.withColumn("first", first).groupBy("video_id", "first", "timestamp").count()
+    return (
+        spread(runs, ["video_id"])
+        .withColumn("window_start", F.explode_outer(F.sequence("first", "timestamp", F.lit(TRENDING_STEP))))
+        .groupBy("window_start", "video_id")
+        .agg(F.sum("count").alias("likers"))
+    )
+
+
 def _chart(counts: DataFrame) -> DataFrame:
     return top_per_key(counts, ["window_start"], [F.desc("likers"), "video_id"], TRENDING_VIDEOS)

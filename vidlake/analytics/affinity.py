@@ -19,7 +19,7 @@ from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import skew_join
 from vidlake.operators.tagging import TAGGING_TYPES, created_videos, given_tags, tag_periods
 from vidlake.sources.dataset import read_log, read_profiles
-from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, lookup_table
 
 LONG_LISTS = 256
 
@@ -107,11 +107,13 @@ def tag_affinity_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def affinity_at_like_time(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Count dated likes by whether one of the user's categories was a tag of the video in that second."""
+    """Count dated likes by whether one of the user's categories was a tag of the video in that second.
+
+    The tags that a video ever had are hashed into 64 bits. A category whose bit is not among them cannot
+    match at any time, so only the others are looked up in the video's history.
+    """
     is_dated = F.col("timestamp").isNotNull()
     fields = ["user_id", "video_id", "timestamp"]
-    likes = distinct_events(log, ["like"]).where(has_both_ids() & is_dated).select(fields)
-    likes = _countable(likes, flatten_events(log, ["created"], fields).where(is_dated))
     periods = tag_periods(log).select(
         "video_id",
         "tag",
@@ -119,9 +121,19 @@ def affinity_at_like_time(log: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce(F.col("off_at") - 1, F.lit(_FOREVER)).alias("last"),
         F.lit(True).alias("value"),
     )
-    probes = _per_category(likes, profiles)
+    periods = checkpointed(periods)
+    likes = distinct_events(log, ["like"]).where(has_both_ids() & is_dated).select(fields)
+    likes = _with_tag_bits(likes, flatten_events(log, ["created"], fields).where(is_dated), periods)
+    possible = F.filter("wanted", lambda tag: _tag_bit(tag).bitwiseAND(F.col("tag_bits")) != 0).alias("wanted")
+    # The checkpoint fixes the numbers, which tell apart a user's likes of one video in the same second.
+    like_no = F.monotonically_increasing_id().alias("like_no")
+    likes = checkpointed(_with_wanted(likes, profiles).select(*fields, possible, like_no))
+
+    probes = likes.select(*fields, "like_no", F.explode("wanted").alias("tag"))
     judged = lookup_at(probes, periods, ["video_id", "tag"], F.col("timestamp"), "is_match")
-    return _tally(_any_match(judged, likes.columns))
+    matches = judged.where("is_match").groupBy("user_id").agg(F.count_distinct("like_no").alias("count_same"))
+    counts = likes.groupBy("user_id").count().join(matches, "user_id", "left").fillna({"count_same": 0})
+    return counts.select("user_id", "count_same", (F.col("count") - F.col("count_same")).alias("count_diff"))
 
 
 def tag_affinity_at_like_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +171,25 @@ def _countable(likes: DataFrame, creations: DataFrame) -> DataFrame:
     )
 
 
+def _with_tag_bits(likes: DataFrame, creations: DataFrame, tags: DataFrame) -> DataFrame:
+    """Keep the likes on created videos that are not the user's own, and add the video's ``tag_bits``.
+
+    One join brings both the bits and a creator. Further creators are rare, and are looked up apart.
+    """
+    pair = ["user_id", "video_id"]
+    creations = checkpointed(creations.select(pair).distinct())
+    creators = creations.groupBy("video_id").agg(F.min("user_id").alias("creator"))
+    is_other = ~F.col("user_id").eqNullSafe(F.col("creator"))
+    further = lookup_table(skew_join(creations, creators, ["video_id"]).where(is_other).select(pair))
+    bits = tags.groupBy("video_id").agg(F.bit_or(_tag_bit(F.col("tag"))).alias("tag_bits"))
+    likes = skew_join(likes, creators.join(bits, "video_id", "left"), ["video_id"]).where(is_other).drop("creator")
+    return skew_join(likes, further, pair, "left_anti")
+
+
+def _tag_bit(tag: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(tag), F.lit(64)))
+
+
 def _counted_likes(log: DataFrame) -> DataFrame:
     return skew_join(exclude_own_videos(log), created_videos(log), ["video_id"], "left_semi")
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlake.operators.joins import skew_join
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import lookup_table, measured
+from vidlake.workspace import checkpointed, counted, lookup_table, measured
 
 LONG_HISTORY = 64
+MANY_POINTS = 20_000
 
 
 def lookup_at(
@@ -25,7 +26,8 @@ def lookup_at(
     A join on the key with a range filter compares every probe with every interval of its key, which
     is quadratic for a busy account. So only short histories are scanned, as one small array per key.
     A key with ``long`` intervals or more is searched, over all of them, through aligned time blocks,
-    in at most 64 steps per distinct probe.
+    in at most 64 steps per distinct probe. If these probes are many, only the moments at which an
+    answer can change are searched.
     """
     intervals = intervals.where(F.col("first") <= F.col("last"))
     probes = probes.withColumn("_at", at)
@@ -42,8 +44,9 @@ def lookup_at(
         return scanned.drop("_at")
 
     long_keys = lookup_table(histories.where(F.isnull("_history")).select(*keys))
-    points = skew_join(probes.select(*keys, "_at"), long_keys, keys, "left_semi").distinct()
-    searched = _search_blocks(points, skew_join(intervals, long_keys, keys, "left_semi"), keys)
+    points, n_points = counted(skew_join(probes.select(*keys, "_at"), long_keys, keys, "left_semi").distinct())
+    search = _search_changes if n_points > MANY_POINTS else _search_blocks
+    searched = search(points, skew_join(intervals, long_keys, keys, "left_semi"), keys)
     return (
         skew_join(scanned, lookup_table(searched), [*keys, "_at"], "left")
         .withColumn(name, F.coalesce(name, "_found"))
@@ -51,6 +54,28 @@ def lookup_at(
     )
 
 
+def _search_changes(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each point the answer of the latest moment, up to its own, at which an interval began or was over.
+
+    Points and changes are put in order in range partitions, each of which passes its last change on.
+    """
+    intervals = checkpointed(intervals)
+    each_change = F.explode(F.array("first", F.try_add("last", F.lit(1)))).alias("_at")
+    changes = intervals.select(*keys, each_change).where(F.isnotnull("_at")).distinct()
+    moments = changes.withColumn("_change", F.col("_at")).unionByName(points, allowMissingColumns=True)
+    moments = checkpointed(moments.repartitionByRange(*keys, "_at").withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    passed_on = (
+        moments.groupBy(*keys, "_range")
+        .agg(F.max("_change").alias("_change"))
+        .select(*keys, "_range", F.max("_change").over(earlier_ranges).alias("_earlier"))
+    )
+    latest = F.coalesce(F.max("_change").over(Window.partitionBy(*keys, "_range").orderBy("_at")), "_earlier")
+    placed = moments.join(passed_on, [*keys, "_range"], "left").withColumn("_since", latest).where(F.isnull("_change"))
+    answers = _search_blocks(changes, intervals, keys).withColumnRenamed("_at", "_since")
+    return skew_join(placed.select(*keys, "_at", "_since"), answers, [*keys, "_since"]).drop("_since")
+
+
 def _search_blocks(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Answer points from the one block per level that holds each of them."""
     blocks = _aligned_blocks(intervals).groupBy(*keys, "level", "block").agg(F.max("value").alias("value"))

@@ -256,3 +256,12 @@ def test_trending_counts_a_liker_once_per_window_without_state_per_like(spark, s
     charts = popularity.trending_table(spark, output).read()
     assert bag(charts) == bag((at(start), 1, 7, len(fans)) for start, fans in likers.items())
     assert not os.path.exists(f"{output}/_checkpoint/state")
+
+
+def test_affinity_counts_a_resent_like_once_without_state_per_like(spark, stream):
+    profiles = frame(spark, [(1, "art")], "user_id BIGINT, categories STRING")
+    likes = [event(1, 10, "like"), event(1, 10, "like", None)]
+    batches = [event(9, 10, "created", tags=["art"]), *likes], [*likes, event(1, 10, "like", comment="")]
+    output = stream(lambda log, path: revisions.keep_tag_affinity(log, profiles, path), *batches)
+    assert revisions.affinity_table(spark, output).read().collect() == [(1, 3, 0)]
+    assert not os.path.exists(f"{output}/_checkpoint/state")

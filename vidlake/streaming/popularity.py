@@ -14,8 +14,8 @@ from vidlake.operators.ordered import top_per_key
 from vidlake.sources.tables import KeyedTable
 from vidlake.streaming.dedupe import timely_arrivals
 from vidlake.streaming.journal import Journal, journal_day
-from vidlake.streaming.runner import for_each_batch, replay_log, upsert_into
-from vidlake.workspace import new_folder
+from vidlake.streaming.runner import for_each_batch, replay_log
+from vidlake.workspace import checkpointed, new_folder
 
 TRENDING_VIDEOS = 10
 TRENDING_WINDOW = DAY
@@ -30,9 +30,16 @@ def like_rate_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_like_rate(log: DataFrame, output: str) -> DataStreamWriter:
     """Keep the likes per time bucket exact.
 
-    A like may be resent any time later, so there is no watermark and the state holds every like.
+    A like may be resent any time later, so a journal holds every like, and a batch adds only its new ones.
     """
-    return upsert_into(like_rate_table(log.sparkSession, output), count_likes_over_time(log))
+    table, journal = like_rate_table(log.sparkSession, output), Journal(log.sparkSession, output)
+
+    def add_likes(batch: DataFrame, batch_id: int) -> None:
+        added = checkpointed(count_likes_over_time(journal.record(batch, batch_id)[0]))
+        counts = table.read_matching(added.select("bucket")).unionByName(added)
+        table.upsert(counts.groupBy("bucket").agg(F.sum("likes").alias("likes")), batch_id)
+
+    return for_each_batch(flatten_events(log, ["like"]), output, add_likes)
 
 
 def trending_table(spark: SparkSession, path: str) -> KeyedTable:

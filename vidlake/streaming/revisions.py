@@ -10,7 +10,7 @@ import operator
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,11 +18,12 @@ from vidlake.analytics.affinity import affinity_of_likes
 from vidlake.analytics.first_day import count_early_likes
 from vidlake.analytics.sessions import GAP_SECONDS, sessionize, slot_of
 from vidlake.functions.times import DAY, epoch_day, epoch_floor, to_utc
-from vidlake.operators.events import clean_events, distinct_events, has_both_ids, is_type
+from vidlake.operators.events import clean_events, flatten_events, has_both_ids, is_type
 from vidlake.operators.joins import skew_join, without_rows
 from vidlake.operators.tagging import TAGGING_TYPES, given_tags
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import KeyedTable, TieredTable
+from vidlake.streaming.journal import Journal
 from vidlake.streaming.runner import for_each_batch, replay_log
 from vidlake.workspace import checkpointed, counted, measured, new_folder
 
@@ -30,25 +31,6 @@ VIDEO_BUCKETS = 16
 MAX_TIME_RANGES = 16
 
 
-class Journal:
-    """Who did what and when, for the clean events streamed so far, partitioned by day."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        schema = "user_id BIGINT, video_id BIGINT, event STRING, timestamp BIGINT, day BIGINT"
-        self._table = TieredTable(spark, f"{output}/journal", schema, "day")
-
-    def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
-        """Store a batch of new events. Return them as stored, and the days on or next to theirs."""
-        seen = Observation()
-        dated = events.withColumn("day", epoch_day(F.col("timestamp"))).hint("rebalance", "day")
-        self._table.append(dated.observe(seen, F.collect_set("day").alias("days")), batch_id)
-        return self._table.read_batch(batch_id), {day + step for day in seen.get["days"] for step in (-1, 0, 1)}
-
-    def on_days(self, days: Collection[int]) -> DataFrame:
-        """Return all recorded events of some days."""
-        return self._table.read_partitions(days)
-
-
 def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
     """Open the table that ``keep_tag_affinity`` writes."""
     return KeyedTable(spark, path, "user_id BIGINT, count_same BIGINT, count_diff BIGINT", keys=["user_id"])
@@ -64,6 +46,7 @@ def keep_tag_affinity(
     and these traits are kept as bare ids in ``n_buckets`` by video, a number that must never change.
     """
     spark, table = log.sparkSession, affinity_table(log.sparkSession, output)
+    journal = Journal(spark, output)
     pair = "user_id BIGINT, video_id BIGINT, bucket INT"
     trait = f"{pair}, event STRING, tags ARRAY<STRING>"
     likes = TieredTable(spark, f"{output}/likes", pair, "bucket", ["video_id"])
@@ -77,8 +60,9 @@ def keep_tag_affinity(
             rows = stored.read_partitions(their_buckets, before=batch_id)
             return counted(skew_join(rows, videos.select("video_id").distinct(), ["video_id"], "left_semi"))
 
-        batch, touched = measured(batch.where(F.isnotnull("video_id")).withColumn("bucket", bucket), buckets=buckets)
-        known = earlier(traits, batch, touched["buckets"])[0].select(traits.columns)
+        batch = journal.record(batch, batch_id)[0].withColumn("bucket", bucket)
+        videos, touched = measured(batch.select("video_id", "bucket").distinct(), buckets=buckets)
+        known = earlier(traits, videos, touched["buckets"])[0].select(traits.columns)
         offered = _traits(batch).withColumn("bucket", bucket).select(traits.columns)
         gained, changed = measured(without_rows(offered, known), buckets=buckets)
         new_likes = batch.where(is_type("like") & has_both_ids()).select(likes.columns)
@@ -99,7 +83,7 @@ def keep_tag_affinity(
         )
         table.upsert(totals, batch_id, delete_when=F.col("count_same") + F.col("count_diff") == 0)
 
-    return for_each_batch(distinct_events(log, ["like", *TAGGING_TYPES]), output, revise)
+    return for_each_batch(flatten_events(log, ["like", *TAGGING_TYPES]).where(F.isnotnull("video_id")), output, revise)
 
 
 def early_likes_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -265,3 +265,10 @@ def test_affinity_counts_a_resent_like_once_without_state_per_like(spark, stream
     output = stream(lambda log, path: revisions.keep_tag_affinity(log, profiles, path), *batches)
     assert revisions.affinity_table(spark, output).read().collect() == [(1, 3, 0)]
     assert not os.path.exists(f"{output}/_checkpoint/state")
+
+
+def test_sessions_count_a_resent_event_once_without_state_per_event(spark, stream):
+    first = [event(1, 1, "like", T), event(1, 1, "add_tags", T, ["a", "b"]), event(1, 2, "Like", T)]
+    output = stream(revisions.keep_sessions, first, [*first, event(1, 1, "add_tags", T, ["b", "a"])])
+    assert revisions.sessions_table(spark, output).read().collect() == [(1, at(T), at(T), 3, 1, 1)]
+    assert not os.path.exists(f"{output}/_checkpoint/state")

@@ -18,9 +18,10 @@ from vidlake.analytics.affinity import affinity_of_likes
 from vidlake.analytics.first_day import count_early_likes
 from vidlake.analytics.sessions import GAP_SECONDS, sessionize, slot_of
 from vidlake.functions.times import DAY, epoch_day, epoch_floor, to_utc
-from vidlake.operators.events import clean_events, flatten_events, has_both_ids, is_type
+from vidlake.operators.events import flatten_events, has_both_ids, is_clean, is_type
 from vidlake.operators.joins import skew_join, without_rows
 from vidlake.operators.tagging import TAGGING_TYPES, given_tags
+from vidlake.schemas import EVENT_TYPES
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import KeyedTable, TieredTable
 from vidlake.streaming.journal import Journal
@@ -101,11 +102,11 @@ def keep_early_likes(log: DataFrame, output: str) -> DataStreamWriter:
     def revise(batch: DataFrame, batch_id: int) -> None:
         new, days = journal.record(batch, batch_id)
         touched = new.select("video_id", F.explode(F.array(F.col("day") - 1, "day")).alias("day")).distinct()
-        events = journal.on_days(days)
+        events = journal.on_days(days).drop("tags", "comment")
         creations = skew_join(events.where(is_type("created")), touched, ["video_id", "day"], "left_semi")
         table.upsert(count_early_likes(creations, events.where(is_type("like"))), batch_id)
 
-    return for_each_batch(clean_events(log, ["created", "like"]), output, revise)
+    return for_each_batch(flatten_events(log, ["created", "like"]).where(is_clean()), output, revise)
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -124,7 +125,7 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
     Those are rebuilt from their events, and any that lose their start are deleted.
     """
     table, journal = sessions_table(log.sparkSession, output), Journal(log.sparkSession, output)
-    place, slot = ["user_id", "slot"], F.col("slot")
+    fields, place, slot = ["user_id", "video_id", "event", "timestamp"], ["user_id", "slot"], F.col("slot")
     event_slot, day_of_slot = slot_of(F.col("timestamp")), epoch_day(slot * GAP_SECONDS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
@@ -133,14 +134,13 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
         within_reach = new_slots.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
         stored = table.read().where(_may_touch(days)).select(*table.keys, "session_end", _each_slot())
         reopened = checkpointed(stored.join(within_reach, place, "left_semi").drop("slot").distinct())
-        slots, found = measured(
-            reopened.select("user_id", _each_slot()).unionByName(new_slots), days=F.collect_set(day_of_slot)
-        )
-        events = skew_join(journal.on_days(found["days"]).withColumn("slot", event_slot), slots, place, "left_semi")
-        rebuilt = sessionize(checkpointed(events)).join(reopened.select(table.keys), table.keys, "full")
+        slots, found = measured(reopened.select("user_id", _each_slot()), days=F.collect_set(day_of_slot))
+        earlier = journal.on_days(found["days"], before=batch_id).withColumn("slot", event_slot)
+        events = checkpointed(skew_join(earlier, slots, place, "left_semi").select(fields)).union(new.select(fields))
+        rebuilt = sessionize(events).join(reopened.select(table.keys), table.keys, "full")
         table.upsert(rebuilt, batch_id, delete_when=F.isnull("n_events"))
 
-    return for_each_batch(clean_events(log), output, revise)
+    return for_each_batch(flatten_events(log, EVENT_TYPES).where(is_clean()), output, revise)
 
 
 def stream_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -220,3 +220,19 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+
+
+def test_one_chance_liker_does_not_make_two_large_audiences_hopeful(spark):
+    own_likers = spark.range(1, 149).selectExpr("id AS user_id", "if(id < 60, 1L, 2L) AS video_id")
+    likes = own_likers.union(spark.range(1, 3).selectExpr("0L", "id")).selectExpr("*", "30 + 30 * video_id AS size")
+    elsewhere = spark.range(1, 149).selectExpr("id", "explode(sequence(1000 * id, 1001 * id + 1))", "1L")
+    (pair,) = candidate_pairs(likes.union(elsewhere)).collect()
+    assert 1 <= pair.at_best < pair.both_sizes / 3
+
+
+def test_large_audiences_propose_the_same_pairs_as_small_ones(spark, monkeypatch):
+    likes = spark.range(900).where("hash(id) > 0").selectExpr("id % 30 AS user_id", "id div 30 AS video_id")
+    likes = likes.selectExpr("*", "count(*) OVER (PARTITION BY video_id) AS size")
+    expected = bag(candidate_pairs(likes))
+    monkeypatch.setattr("vidlake.analytics.audiences.LARGE_AUDIENCE", 15)
+    assert expected and bag(candidate_pairs(likes)) == expected

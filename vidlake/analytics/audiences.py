@@ -20,6 +20,7 @@ RELATED_VIDEOS = 5
 MIN_COMMON_LIKERS = 3
 MIN_AUDIENCE = 5
 MIN_SIMILARITY = Fraction(1, 2)
+LARGE_AUDIENCE = 20_000
 CORE_DEGREES = {"user_id": 5, "video_id": 10}
 
 
@@ -74,7 +75,8 @@ def candidate_pairs(likes: DataFrame) -> DataFrame:
 
     Two similar videos must share one of their less active likers, so only those propose pairs. The
     ``smaller`` video must share more of its likers, and so has fewer of them propose. Only videos of
-    neighbouring size classes meet. ``at_best`` bounds the overlap, by the likers who were left out.
+    neighbouring size classes meet. ``at_best`` bounds the overlap, by the likers who were left out: those
+    that a pair shares were all left out by one video, the one whose proposers end at the lower activity.
     """
     activity = likes.groupBy("user_id").agg(F.count("*").alias("activity"))
     ranked = checkpointed(_with_more_active_likers(checkpointed(skew_join(likes, activity, ["user_id"]))))
@@ -89,6 +91,10 @@ def candidate_pairs(likes: DataFrame) -> DataFrame:
         prefix = ranked.where(can_be_first & (at_least_as_active >= least_overlap))
         return prefix.select("user_id", classes.alias("size_class"), "video_id", "size", "n_more_active")
 
+    def left_out(share: Fraction, size: str) -> Column:
+        return F.greatest(F.ceil(F.col(size) * share.numerator / share.denominator), F.lit(least_overlap)) - 1
+
+    most_left_out = F.greatest(left_out(share_of_smaller, "its_size"), left_out(MIN_SIMILARITY, "size"))
     smaller = proposing(share_of_smaller, size_class).toDF("user_id", "size_class", "smaller", "its_size", "its_rest")
     larger = proposing(MIN_SIMILARITY, F.explode(F.array(size_class - 1, size_class)))
     in_order = F.array("its_size", "smaller") < F.array("size", "video_id")
@@ -96,7 +102,7 @@ def candidate_pairs(likes: DataFrame) -> DataFrame:
         fan_out_join(smaller, larger, ["user_id", "size_class"])
         .where(in_order & (F.col("its_size") >= F.col("size") * float(MIN_SIMILARITY)))
         .groupBy("smaller", "video_id", (F.col("its_size") + F.col("size")).alias("both_sizes"))
-        .agg((F.count("*") + F.min(F.least("its_rest", "n_more_active"))).alias("at_best"))
+        .agg((F.count("*") + F.min(F.least("its_rest", "n_more_active", most_left_out))).alias("at_best"))
     )
 
 
@@ -118,9 +124,14 @@ def _similar_pairs(likes: DataFrame) -> DataFrame:
 def _with_more_active_likers(likes: DataFrame) -> DataFrame:
     """Add how many of the video's likers are more active than this one, and how many at least as active.
 
-    The window sees one row per activity level, and n likes have fewer than sqrt(2n) different levels.
+    Of a large audience the window sees only one row per activity level, and n likes have fewer than
+    sqrt(2n) different levels.
     """
-    n_from_here = F.sum("count").over(Window.partitionBy("video_id").orderBy(F.desc("activity")))
-    levels = likes.groupBy("video_id", "activity").count().withColumn("n_from_here", n_from_here)
+    by_activity, is_large = Window.partitionBy("video_id").orderBy(F.desc("activity")), F.col("size") > LARGE_AUDIENCE
+    small = likes.where(~is_large).withColumns(
+        {"n_from_here": F.count("*").over(by_activity), "n_more_active": F.rank().over(by_activity) - 1}
+    )
+    large = likes.where(is_large)
+    levels = large.groupBy("video_id", "activity").count().withColumn("n_from_here", F.sum("count").over(by_activity))
     levels = levels.withColumn("n_more_active", F.col("n_from_here") - F.col("count")).drop("count")
-    return skew_join(likes, levels, ["video_id", "activity"])
+    return small.unionByName(skew_join(large, levels, ["video_id", "activity"]))

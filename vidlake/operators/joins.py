@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vidlake.workspace import shuffle_partitions
+from vidlake.workspace import lookup_table, shuffle_partitions
 
 ROWS_PER_SALT = 256
 ROWS_PER_TASK = 1_000_000
@@ -38,7 +38,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     Its left rows are salted into small groups, and its right rows are sent to each of them.
     """
     salts = left.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    salts = salts.where(F.col("_salts") > 1)
+    salts = lookup_table(salts.where(F.col("_salts") > 1))
     n_salts = F.coalesce("_salts", F.lit(1))
     one_salt, every_salt = F.pmod(F.xxhash64(*left.columns), n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
     salted = skew_join(left, salts, keys, "left").withColumn("_route", one_salt).drop("_salts")

@@ -1,27 +1,32 @@
-"""Cluster users into taste segments, by k-means on vectors that are never written out.
+"""Cluster users into taste segments, by k-means on vectors that are never written out in full.
 
 A user's vector is the sum of their liked videos' tag vectors, scaled to length 1. Its product with a
 centre is therefore a sum over videos, and a centre is a sum over videos too. Each step is linear in the
 likes plus the tags, however many tags there are and however many of them one video has.
+
+Summing over videos shuffles every like in every step, though. So each user's counts of the most common
+tags are listed once, and only the rare tags and those of crowded videos go by way of the videos.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake.operators.events import like_pairs
-from vidlake.operators.joins import skew_join
-from vidlake.operators.tagging import catalogue_tags
+from vidlake.operators.joins import skew_join, spread
+from vidlake.operators.tagging import MANY_TAGS, catalogue_tags
 from vidlake.operators.tastes import Tastes, count_tastes
 from vidlake.sources.dataset import read_log
-from vidlake.workspace import checkpointed, concurrently, counted, measured
+from vidlake.workspace import checkpointed, concurrently, counted, lookup_table, measured
 
 N_SEGMENTS = 8
 SEED = 7
 MAX_MISPLACED = 0.04
+# These tags are numbered in 16 bits, which keeps the users' lists short.
+COMMON_TAGS = 20_000
 
 # A centre has one row per tag, with its coordinate in the segment's own column.
 _CENTRES = [f"centre_{segment}" for segment in range(N_SEGMENTS)]
@@ -35,21 +40,21 @@ def cluster_tastes(log: DataFrame, max_misplaced: float = MAX_MISPLACED) -> Data
     when at most the share ``max_misplaced`` of the users is nearer to another segment's mean than to their own.
     """
     likes, tags = concurrently(log.sparkSession, checkpointed, [like_pairs(log), catalogue_tags(log)])
-    users, n_users = counted(_vector_lengths(count_tastes(likes, tags)).withColumn("segment", F.lit(None).cast("int")))
+    tastes = count_tastes(likes, tags)
+    vectors = _Vectors(likes, tags, tastes)
+    users, n_users = counted(_vector_lengths(tastes).withColumn("segment", F.lit(None).cast("int")))
     directions = {name: F.xxhash64(F.lit(SEED), F.lit(name), "tag") / 2.0**63 for name in _CENTRES}
     centres, squared_lengths = tags.select("tag").distinct().withColumns(directions), dict.fromkeys(_CENTRES, 0.0)
     sizes = {name: F.count_if(F.col("segment") == segment) for segment, name in enumerate(_CENTRES)}
     while True:
-        products = _summed(likes, _summed(tags, centres, "tag", "video_id"), "video_id", "user_id")
-        moved = _reassigned(users.join(products, "user_id"), squared_lengths)
+        moved = _reassigned(vectors.times(centres).join(users.hint("shuffle_hash"), "user_id"), squared_lengths)
         moved, counts = measured(moved, n_moved=F.count_if("has_moved"), **sizes)
         if counts["n_moved"] <= max_misplaced * n_users:
             return users.select("user_id", "n_tags", "segment")
         users = moved.drop("has_moved")
         shares = {name: _share_in_mean(segment, counts[name]) for segment, name in enumerate(_CENTRES)}
-        by_video = _summed(likes, users.withColumns(shares), "user_id", "video_id")
         centres, squared_lengths = measured(
-            _summed(tags, by_video, "video_id", "tag"),
+            vectors.weighted_sums(users.withColumns(shares).select("user_id", *_CENTRES)),
             **{name: F.sum(F.col(name) * F.col(name)) for name in _CENTRES if counts[name]},
         )
 
@@ -59,6 +64,44 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_tastes(read_log(spark, data_dir))
 
 
+class _Vectors:
+    """The users' vectors before scaling, in two parts that add up: a list per user, and likes with their tags."""
+
+    def __init__(self, likes: DataFrame, tags: DataFrame, tastes: Tastes):
+        common = tastes.own.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(COMMON_TAGS)
+        tag_no = F.row_number().over(Window.orderBy("tag")).cast("smallint").alias("tag_no")
+        self._common = lookup_table(common.select("tag", tag_no))
+        entry = F.struct(F.col("n_videos").cast("int").alias("n_videos"), "tag_no")
+        self._lists = checkpointed(
+            spread(skew_join(tastes.own, self._common, ["tag"]).select("user_id", "tag_no", "n_videos"), ["user_id"])
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .select("user_id", "entries.tag_no", "entries.n_videos")
+        )
+        crowded = tags.groupBy("video_id").count().where(F.col("count") > MANY_TAGS)
+        marked = skew_join(skew_join(tags, self._common, ["tag"], "left"), crowded, ["video_id"], "left")
+        self._tags, _ = counted(marked.where(F.isnull("tag_no") | F.isnotnull("count")).select(tags.columns))
+        self._likes, _ = counted(skew_join(likes, self._tags.select("video_id").distinct(), ["video_id"], "left_semi"))
+
+    def times(self, centres: DataFrame) -> DataFrame:
+        """Return the product of each user's vector with every centre."""
+        common = F.broadcast(skew_join(centres, self._common, ["tag"]).drop("tag"))
+        listed = self._lists.select("user_id", _each_entry()).join(common, "tag_no")
+        rest = skew_join(self._likes, _summed(self._tags, centres, "tag", "video_id"), ["video_id"])
+        return _totals(listed.unionByName(rest, allowMissingColumns=True), "user_id", F.coalesce("n_videos", F.lit(1)))
+
+    def weighted_sums(self, weights: DataFrame) -> DataFrame:
+        """Return, by tag, the sum of all vectors under each column of the users' ``weights``."""
+        entries = self._lists.join(weights.hint("shuffle_hash"), "user_id", "left").select(*_CENTRES, _each_entry())
+        listed = skew_join(_totals(entries, "tag_no", F.col("n_videos")), self._common, ["tag_no"]).drop("tag_no")
+        rest = _summed(self._tags, _summed(self._likes, weights, "user_id", "video_id"), "video_id", "tag")
+        return _totals(listed.unionByName(rest), "tag")
+
+
+def _each_entry() -> Column:
+    return F.inline(F.arrays_zip("tag_no", "n_videos"))
+
+
 def _vector_lengths(tastes: Tastes) -> DataFrame:
     """Return the number of tags in each user's vector, and its ``length`` before scaling."""
     n_own, n_shared = F.col("n_videos").cast("double"), F.col("n_shared").cast("double")
@@ -70,7 +113,11 @@ def _vector_lengths(tastes: Tastes) -> DataFrame:
 
 def _summed(links: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
     """Give each ``target`` the sums of the values of the sources that it is linked to."""
-    return skew_join(links, values, [source]).groupBy(target).agg(*(F.sum(name).alias(name) for name in _CENTRES))
+    return _totals(skew_join(links, values, [source]), target)
+
+
+def _totals(values: DataFrame, key: str, weight: Column | int = 1) -> DataFrame:
+    return values.groupBy(key).agg(*(F.sum(F.col(name) * weight).alias(name) for name in _CENTRES))
 
 
 def _reassigned(products: DataFrame, squared_lengths: dict[str, float]) -> DataFrame:

@@ -37,7 +37,7 @@ def count_tastes(likes: DataFrame, tags: DataFrame) -> Tastes:
     crowded_likes = skew_join(likes, crowded, ["video_id"])
     circles = crowded_likes.groupBy("user_id").agg(set_fingerprint("video_id").alias("circle"))
     circle_likes = skew_join(crowded_likes, circles, ["user_id"]).select("circle", "video_id").distinct()
-    shared = _count_tags(circle_likes, tags, "circle", "n_shared")
+    shared = lookup_table(_count_tags(circle_likes, tags, "circle", "n_shared"))
 
     own = _count_tags(likes, skew_join(tags, crowded, ["video_id"], "left_anti"), "user_id", "n_videos")
     own = skew_join(skew_join(own, circles, ["user_id"], "left"), shared, ["circle", "tag"], "left")

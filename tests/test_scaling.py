@@ -13,6 +13,7 @@ from vidlake.analytics.audiences import candidate_pairs
 from vidlake.models.recommendations import recommend
 from vidlake.operators import overlaps
 from vidlake.operators.events import like_pairs
+from vidlake.operators.graphs import pagerank
 from vidlake.operators.intervals import lookup_at
 from vidlake.operators.joins import fan_out_join, skew_join
 from vidlake.operators.ordered import first_per_key, with_neighbours, with_position
@@ -236,3 +237,9 @@ def test_large_audiences_propose_the_same_pairs_as_small_ones(spark, monkeypatch
     expected = bag(candidate_pairs(likes))
     monkeypatch.setattr("vidlake.analytics.audiences.LARGE_AUDIENCE", 15)
     assert expected and bag(candidate_pairs(likes)) == expected
+
+
+def test_pagerank_does_not_broadcast_its_scores(at_scale, spark, checkpoints):
+    pagerank(spark.range(6).selectExpr("id AS source", "(id + 1) % 6 AS target", "1 AS weight"), damping=0.1)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows, _ in checkpoints if "mass" in rows.columns]
+    assert plans and not any("Broadcast" in plan for plan in plans)

@@ -45,7 +45,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     nodes, size = measured(
         ends.groupBy("node").agg(F.sum("weight").alias("out"), F.bool_or(F.isnull("weight")).alias("is_target")),
         n_nodes=F.count("*"),
-        n_targets=F.count_if("is_target"),
     )
     if not size["n_nodes"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -53,7 +52,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     mass, is_base = F.col("mass"), F.col("node").isNull()
 
     def step(masses: DataFrame) -> DataFrame:
-        senders = broadcast_if_small(masses.select(_sender(F.col("node")), "mass"), 4 * FIELD_BYTES * size["n_targets"])
+        # A broadcast would take all scores through one process, again in every step.
+        senders = masses.select(_sender(F.col("node")), "mass").hint("shuffle_hash")
         received = damping * F.sum(F.col("share") * mass) + F.when(is_base, 1 - damping).otherwise(0.0)
         return skew_join(flows, senders, ["sender"]).groupBy("node").agg(received.alias("mass"))
 
@@ -72,7 +72,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         )
         if totals["moved"] < tolerance:
             score = totals["bases"] / size["n_nodes"] + F.coalesce(mass, F.lit(0.0))
-            return nodes.join(masses, "node", "left").select("node", score.alias("score"))
+            return nodes.join(masses.hint("shuffle_hash"), "node", "left").select("node", score.alias("score"))
 
 
 def bipartite_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:

@@ -272,3 +272,15 @@ def test_sessions_count_a_resent_event_once_without_state_per_event(spark, strea
     output = stream(revisions.keep_sessions, first, [*first, event(1, 1, "add_tags", T, ["b", "a"])])
     assert revisions.sessions_table(spark, output).read().collect() == [(1, at(T), at(T), 3, 1, 1)]
     assert not os.path.exists(f"{output}/_checkpoint/state")
+
+
+@pytest.mark.parametrize("n_hashes", [0, 100], ids=["on a busy day", "on a quiet day"])
+def test_an_event_is_passed_on_as_it_first_landed_without_state_per_event(spark, stream, monkeypatch, n_hashes):
+    monkeypatch.setattr("vidlake.streaming.journal.MAX_BROADCAST_HASHES", n_hashes)
+    monkeypatch.setattr("vidlake.streaming.journal.EVENTS_PER_FILE", 1)
+    first = [event(None, 1, None, T, landed=T + delay) for delay in (1, 0)]
+    second = [event(None, 1, None, T, landed=T + 2), event(1, None, None, T, landed=T + 2)]
+    output = stream(dedupe.dedupe_events, first, second)
+    passed = spark.read.parquet(output).select("user_id", "video_id", "landed_at")
+    assert bag(passed) == bag([(None, 1, at(T)), (1, None, at(T + 2))])
+    assert not os.path.exists(f"{output}/_checkpoint/state")

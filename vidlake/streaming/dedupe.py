@@ -10,19 +10,14 @@ from vidlake.functions.tags import join_tags
 from vidlake.operators.events import flatten_events, is_timely
 from vidlake.schemas import EVENT, EVENT_FIELDS
 from vidlake.sources.tables import AppendTable
+from vidlake.streaming.journal import Journal
 from vidlake.streaming.runner import for_each_batch, replay_log
 from vidlake.workspace import new_folder
 
 
 def timely_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Keep the timely arrivals and give them a watermarked ``event_time``.
-
-    Filtering first means that no wrong clock can push the watermark ahead. It then trails the
-    landings by at least a day, so it never drops a timely event and state lives for only a day.
-    This relies on the log being streamed in the order in which it landed.
-    """
-    timely = arrivals.where(is_timely()).withColumn("event_time", F.timestamp_seconds("timestamp"))
-    return timely.withWatermark("event_time", "1 day")
+    """Keep the timely arrivals. Each is judged by its own landing, so no wrong clock affects another."""
+    return arrivals.where(is_timely())
 
 
 def arrivals_table(spark: SparkSession, path: str) -> AppendTable:
@@ -31,11 +26,18 @@ def arrivals_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def dedupe_events(log: DataFrame, output: str) -> DataStreamWriter:
-    """Append each timely event once and each untimely arrival as it came, both in one commit."""
+    """Append each timely event once and each untimely arrival as it came, both in one commit.
+
+    Repeats are recognised by a journal, in a hidden folder that readers of the table pass over.
+    """
     table = arrivals_table(log.sparkSession, output)
-    arrivals = flatten_events(log, keep=["landed_at"]).withColumn("is_timely", is_timely())
-    passed = timely_arrivals(arrivals).dropDuplicates([*EVENT_FIELDS, "event_time"]).drop("event_time")
-    return for_each_batch(passed.unionByName(arrivals.where(~F.col("is_timely"))), output, table.append)
+    journal = Journal(log.sparkSession, f"{output}/_seen", f"{EVENT}, landed_at TIMESTAMP_NTZ")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        passed = journal.record(timely_arrivals(batch), batch_id)[0].drop("day").withColumn("is_timely", F.lit(True))
+        table.append(passed.unionByName(batch.where(~is_timely()).withColumn("is_timely", F.lit(False))), batch_id)
+
+    return for_each_batch(flatten_events(log, keep=["landed_at"]), output, pass_on)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlake.operators.joins import fan_out_join, skew_join, spread
+from vidlake.operators.joins import ROWS_PER_TASK, fan_out_join, skew_join, spread
 from vidlake.operators.ordered import top_per_key
-from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, lookup_table
+from vidlake.workspace import FIELD_BYTES, broadcast_if_small, checkpointed, counted, lookup_table, measured
 
 BLOCK_SIZE = 128
+CROWDED_VIDEO_PAIRS = ROWS_PER_TASK // 10
 HEAVY_USER_LIKES = 512
 HEAVY_LIST_LENGTH = 1024
 TRIAL_LISTS = 32
@@ -18,29 +19,28 @@ TRIAL_LISTS = 32
 def count_common_likers(likes: DataFrame) -> DataFrame:
     """Count the ``common`` likers of every two videos that have any, with ``video_a < video_b``.
 
-    This is a blocked sparse matrix product. A user's videos are cut into small blocks, and the pairs
-    of blocks are spread over the cluster and summed before the shuffle. The work is still quadratic
-    in a user's likes, so callers first take out the likes of very active users.
+    Most pairs occur once, so summing them before a shuffle saves little. Each video is instead sent its
+    likers' lists of lower ids, and its pairs are made and counted in that task. Only a crowded video, which
+    would swamp its task, has its pairs summed where the lists are and then shuffled. The work is still
+    quadratic in a user's likes, so callers first take out the likes of very active users.
     """
-    n_blocks = likes.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks"))
-    blocks = checkpointed(
-        skew_join(likes, n_blocks.where(F.col("n_blocks") > 1), ["user_id"], "left")
-        .fillna({"n_blocks": 1})
-        .groupBy("user_id", F.pmod(F.xxhash64("video_id"), "n_blocks").alias("block"))
-        .agg(F.sort_array(F.collect_list("video_id")).alias("videos"))
+    blocks, total = measured(
+        spread(likes, ["user_id"])
+        .withColumn("n_lower", F.row_number().over(Window.partitionBy("user_id").orderBy("video_id")) - 1)
+        .groupBy("user_id", F.floor(F.col("n_lower") / BLOCK_SIZE).alias("block"))
+        .agg(F.sort_array(F.collect_list("video_id")).alias("videos"), F.sum("n_lower").alias("n_pairs")),
+        n_pairs=F.sum("n_pairs"),
     )
-    later_blocks = blocks.where(F.col("block") > 0).select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), F.col("videos").alias("others")
-    )
-    tiles = blocks.unionByName(skew_join(later_blocks, blocks, ["user_id", "block"]), allowMissingColumns=True)
-    rest_of_block = F.slice("videos", F.col("index") + 2, F.size("videos"))
-    return (
-        spread(tiles, ["user_id", "videos", "others"])
-        .select("videos", "others", F.posexplode("videos").alias("index", "one"))
-        .select("one", F.explode(F.coalesce("others", rest_of_block)).alias("other"))
-        .groupBy(F.least("one", "other").alias("video_a"), F.greatest("one", "other").alias("video_b"))
-        .agg(F.count("*").alias("common"))
+    crowded = lookup_table(
+        blocks.select("block", F.posexplode("videos").alias("index", "video_b"))
+        .groupBy("video_b")
+        .agg(F.sum(F.col("block") * BLOCK_SIZE + F.col("index")).alias("n_pairs"))
+        .where(F.col("n_pairs") > CROWDED_VIDEO_PAIRS)
+        .select("video_b")
     )
+    lists = _lower_videos(blocks)
+    gathered = spread(skew_join(lists, crowded, ["video_b"], "left_anti"), ["video_b"], total["n_pairs"] or 0)
+    return _count_pairs(gathered).union(_count_pairs(skew_join(lists, crowded, ["video_b"], "left_semi")))
 
 
 def strongest_overlaps(
@@ -64,10 +64,12 @@ def strongest_overlaps(
     )
 
     pairs = count_common_likers(likes.join(heavy_users, "user_id", "left_anti"))
+    pairs = pairs.where(F.col("common") + n_heavy >= min_common)
     for side in "ab":
         lists = heavy_lists.toDF(f"video_{side}", f"heavy_{side}")
         lists = broadcast_if_small(lists, FIELD_BYTES * n_lists * (3 + n_heavy))
-        pairs = skew_join(pairs, lists, [f"video_{side}"], "left")
+        at_best = F.col("common") + F.coalesce(F.array_size(f"heavy_{side}"), F.lit(0))
+        pairs = skew_join(pairs, lists, [f"video_{side}"], "left").where(at_best >= min_common)
     common = F.col("common") + _n_shared("heavy_a", "heavy_b")
     light = _both_ways(pairs.select("video_a", "video_b", common.alias("common")).where(F.col("common") >= min_common))
     order = [F.desc("common"), "related_id"]
@@ -84,6 +86,26 @@ def strongest_overlaps(
     return top_per_key(partners, ["video_id"], order, limit)
 
 
+def _lower_videos(blocks: DataFrame) -> DataFrame:
+    """List for each like of a ``video_b`` the user's videos with ``lower`` ids, in one row per block of them.
+
+    Pairs of blocks are spread over the cluster first, so no task makes all the lists of a very active user.
+    """
+    within = blocks.select("videos", F.posexplode("videos").alias("index", "video_b")).where(F.col("index") > 0)
+    later_blocks = blocks.where(F.col("block") > 0).select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block"), "videos"
+    )
+    full_blocks = blocks.where(F.size("videos") == BLOCK_SIZE).select("user_id", "block", "videos")
+    tiles = skew_join(later_blocks, full_blocks.withColumnRenamed("videos", "lower"), ["user_id", "block"])
+    across = spread(tiles, ["user_id", "block", "videos"]).select(F.explode("videos").alias("video_b"), "lower")
+    return within.select("video_b", F.slice("videos", 1, F.col("index")).alias("lower")).union(across)
+
+
+def _count_pairs(lists: DataFrame) -> DataFrame:
+    pairs = lists.select(F.explode("lower").alias("video_a"), "video_b")
+    return pairs.groupBy("video_a", "video_b").agg(F.count("*").alias("common"))
+
+
 def _partners_by_heavy_users(videos: DataFrame, limit: int) -> DataFrame:
     """Find each video's best partners, with the ``needed`` likers or more, when only heavy users are counted.
 

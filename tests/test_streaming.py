@@ -12,7 +12,7 @@ from vidlake.plans.warehouse import Warehouse
 from vidlake.schemas import ACTIVITY_LOG, USER_CHANGE
 from vidlake.session import STATE_ON_DISK, settings
 from vidlake.sources.tables import AppendTable
-from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions
+from vidlake.streaming import current_state, dedupe, ingest, popularity, revisions, runner
 from vidlake.streaming.runner import for_each_batch, replay_rows, run_available
 
 DAY = 86_400
@@ -41,6 +41,18 @@ def stream(spark, tmp_path):
     return run
 
 
+def source_rows_read(spark, folder, job, *batches):
+    """Run a job once per batch of log rows, and return how many rows each run read from its source."""
+    counts = []
+    for rows in batches:
+        frame(spark, rows, ACTIVITY_LOG).coalesce(1).write.parquet(f"{folder}/source", mode="append")
+        log = spark.readStream.schema(ACTIVITY_LOG).parquet(f"{folder}/source")
+        query = runner.start(job(log, f"{folder}/output").trigger(availableNow=True))
+        query.awaitTermination()
+        counts.append(sum(progress.numInputRows for progress in query.recentProgress))
+    return counts
+
+
 def test_a_replay_comes_in_ordered_batches_with_few_partitions(spark, tmp_path):
     partitions, batches = "spark.sql.shuffle.partitions", []
 
@@ -284,3 +296,21 @@ def test_an_event_is_passed_on_as_it_first_landed_without_state_per_event(spark,
     passed = spark.read.parquet(output).select("user_id", "video_id", "landed_at")
     assert bag(passed) == bag([(None, 1, at(T)), (1, None, at(T + 2))])
     assert not os.path.exists(f"{output}/_checkpoint/state")
+
+
+def test_affinity_reads_each_batch_once_and_finds_its_traits_without_the_journal(spark, tmp_path, checkpoints):
+    profiles = frame(spark, [(1, "art")], "user_id BIGINT, categories STRING")
+    batches = [event(9, 10, "created"), event(1, 10, "like")], [event(9, 10, "add_tags", tags=["art"])]
+    read = source_rows_read(spark, tmp_path, lambda log, to: revisions.keep_tag_affinity(log, profiles, to), *batches)
+    assert revisions.affinity_table(spark, f"{tmp_path}/output").read().collect() == [(1, 1, 0)]
+    assert read == [2, 1]
+    assert not any("/journal/" in file for rows, _ in checkpoints for file in rows.inputFiles())
+
+
+def test_affinity_gains_nothing_from_resent_traits_missing_ids_or_tags_on_a_like(spark, stream):
+    profiles = frame(spark, [(1, "art"), (2, None)], "user_id BIGINT, categories STRING")
+    first = [event(None, 10, "created", None, [None, "news"]), event(2, 20, "created", tags=["art"])]
+    first += [event(1, 10, "like", tags=["art"]), event(None, 10, "like"), event(1, None, "like"), event(1, 20, "like")]
+    first += [event(2, 10, "like"), event(2, 20, "like"), event(1, 20, "add_tags"), event(9, None, "created")]
+    output = stream(lambda log, path: revisions.keep_tag_affinity(log, profiles, path), first, first * 2)
+    assert bag(revisions.affinity_table(spark, output).read()) == bag([(1, 1, 1), (2, 0, 1)])

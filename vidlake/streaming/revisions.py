Read each batch once in stream_tag_affinity

Symptom: stream_tag_affinity read 42.1 million rows for a log of 3.8 million.
Evidence: Each batch was read and flattened up to three times to record it, and its journal commit was then scanned five times, three of them only to find videos, creators and tags.
Fix: The flattened batch is checkpointed, and one pass reduces it to what it says about videos. The journal commit is read once, to store the new likes, which are counted from that narrower table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1467 -> 1500 s, shuffle 5.19 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.53 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 5750 -> 6038 s, shuffle 33.53 -> 33.35 GB, spill 0.36 -> 0.55 GB, read 28.10 -> 15.52 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1418 -> 1511 MB; with hot keys, at 1 GB of input CPU 1445 -> 1541 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -61,17 +61,19 @@ def keep_tag_affinity(
             rows = stored.read_partitions(their_buckets, before=batch_id)
             return counted(skew_join(rows, videos.select("video_id").distinct(), ["video_id"], "left_semi"))
 
-        batch = journal.record(batch, batch_id)[0].withColumn("bucket", bucket)
-        videos, touched = measured(batch.select("video_id", "bucket").distinct(), buckets=buckets)
+        batch = checkpointed(batch)
+        new = journal.record(batch, batch_id)[0].withColumn("bucket", bucket)
+        # A resent event offers only traits that are known, so just the likes have to be new.
+        videos, touched = measured(_by_video(batch).withColumn("bucket", bucket), buckets=buckets)
         known = earlier(traits, videos, touched["buckets"])[0].select(traits.columns)
-        offered = _traits(batch).withColumn("bucket", bucket).select(traits.columns)
+        offered = _traits(videos).withColumn("bucket", bucket).select(traits.columns)
         gained, changed = measured(without_rows(offered, known), buckets=buckets)
-        new_likes = batch.where(is_type("like") & has_both_ids()).select(likes.columns)
+        new_likes = new.where(is_type("like") & has_both_ids()).select(likes.columns)
         for stored, rows in ((likes, new_likes), (traits, gained)):
             stored.append(rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "video_id"), batch_id)
 
         at_stake, n_at_stake = earlier(likes, gained, changed["buckets"])
-        deltas = affinity_of_likes(new_likes.unionByName(at_stake), known.union(gained), profiles)
+        deltas = affinity_of_likes(likes.read_batch(batch_id).unionByName(at_stake), known.union(gained), profiles)
         if n_at_stake:
             taken_back = affinity_of_likes(at_stake, known, profiles)
             deltas = deltas.unionByName(taken_back.withColumns({name: -F.col(name) for name in counts}))
@@ -164,6 +166,13 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_table(spark, output).read()
 
 
+def _by_video(events: DataFrame) -> DataFrame:
+    """Keep only what events tell about their videos: creators, given tags, and one row for all of a video's likes."""
+    creator = F.when(is_type("created"), F.col("user_id")).alias("user_id")
+    tags = F.when(is_type(*TAGGING_TYPES), F.col("tags")).alias("tags")
+    return events.select(creator, "video_id", "event", tags).distinct()
+
+
 def _traits(events: DataFrame) -> DataFrame:
     """Reduce events to one creation without tags per video and creator, and one addition per video and tag."""
     creations = events.where(is_type("created")).select("user_id", "video_id", "event").distinct()

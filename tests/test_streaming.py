@@ -1,13 +1,14 @@
 """Streams that are stopped at the worst moment and restarted. File contents are made up for the tests."""
 
 import os
+import random
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, event, frame, land, stopping_before, user, write_file
+from tests.support import at, bag, event, frame, land, run_sql, stopping_before, user, write_dataset, write_file
 from vidlake.plans.warehouse import Warehouse
 from vidlake.schemas import ACTIVITY_LOG, USER_CHANGE
 from vidlake.session import STATE_ON_DISK, settings
@@ -314,3 +315,42 @@ def test_affinity_gains_nothing_from_resent_traits_missing_ids_or_tags_on_a_like
     first += [event(2, 10, "like"), event(2, 20, "like"), event(1, 20, "add_tags"), event(9, None, "created")]
     output = stream(lambda log, path: revisions.keep_tag_affinity(log, profiles, path), first, first * 2)
     assert bag(revisions.affinity_table(spark, output).read()) == bag([(1, 1, 1), (2, 0, 1)])
+
+
+def test_sessions_read_each_batch_and_each_earlier_day_once(spark, tmp_path, monkeypatch):
+    on_days, opened = revisions.Journal.on_days, []
+
+    def recording(journal, days, before=None):
+        rows = on_days(journal, days, before)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(revisions.Journal, "on_days", recording)
+    first = [event(1, 1, "like", T)]
+    read = source_rows_read(spark, tmp_path, revisions.keep_sessions, first, [*first, event(1, 2, "like", T + 60)])
+    assert revisions.sessions_table(spark, f"{tmp_path}/output").read().collect() == [(1, at(T), at(T + 60), 2, 2, 2)]
+    assert read == [1, 2] and len(opened) == 1
+
+
+@pytest.mark.parametrize("n_slots", [0, 10_000], ids=["with many slots", "with few slots"])
+def test_sessions_equal_their_definition_when_odd_and_resent_events_come_in_any_order(
+    spark, tmp_path, stream, monkeypatch, n_slots
+):
+    monkeypatch.setattr(revisions, "MAX_BROADCAST_SLOTS", n_slots)
+    pick = random.Random(1).choice
+    moments = [None, -1, *(T + step * 900 + second for step in range(-25, 25) for second in (0, 1))]
+    choices = [[None, 1, 2, 3, 4], [None, 1, 2, 3], ["like", "commented", None], moments, [None, []], [None, ""]]
+    events = [event(*map(pick, choices)) for _ in range(300)]
+    batches = [[pick(events) for _ in range(150)] for _ in range(3)]
+    sessions = revisions.sessions_table(spark, stream(revisions.keep_sessions, *batches)).read()
+    _, expected = run_sql(write_dataset(tmp_path, activity_log=sum(batches, [])), "stream_user_sessions")
+    assert expected and bag(sessions) == bag(expected)
+
+
+def test_sessions_stopped_between_the_journal_and_the_report_lose_nothing(spark, tmp_path):
+    first = [event(1, 1, "like", T), event(1, 1, "like", T + 3600)]
+    source_rows_read(spark, tmp_path, revisions.keep_sessions, first)
+    with stopping_before("/changes/commit=1"), pytest.raises(StreamingQueryException):
+        source_rows_read(spark, tmp_path, revisions.keep_sessions, [*first, event(1, 2, "commented", T + 1800)])
+    source_rows_read(spark, tmp_path, revisions.keep_sessions, [event(None, None, None)])
+    assert revisions.sessions_table(spark, f"{tmp_path}/output").read().collect() == [(1, at(T), at(T + 3600), 3, 2, 2)]

@@ -19,20 +19,32 @@ def slot_of(epoch: Column) -> Column:
     return floor_div(epoch, GAP_SECONDS)
 
 
-def sessionize(events: DataFrame) -> DataFrame:
+def slot_spans(events: DataFrame) -> DataFrame:
+    """Return the ``first`` and ``last`` time of each user's events in each ``slot``."""
+    slots = events.groupBy("user_id", slot_of(F.col("timestamp")).alias("slot"))
+    return slots.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+
+def sessionize(events: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Summarise clean, distinct events by session.
 
-    Session borders are found among slots, not events, so the window sees at most 48 rows per user
+    Session borders are found among slots, not events, so the window sees at most 48 slots per user
     and day, and the events themselves are only joined and aggregated.
+
+    A caller that has the events' ``spans``, as from ``slot_spans``, saves a pass over them. A slot may have
+    several spans, and a span may reach as far as the session that it is part of.
     """
     slotted = events.select("user_id", "video_id", "event", "timestamp", slot_of(F.col("timestamp")).alias("slot"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= GAP_SECONDS
+    in_order = Window.partitionBy("user_id").orderBy("slot", "first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first") - reached <= GAP_SECONDS
+    is_next_slot = ~F.col("slot").eqNullSafe(F.lag("slot").over(in_order))
     starts = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("opened", F.when(~continues.eqNullSafe(True), F.col("first")))
-        .select("user_id", "slot", to_utc(F.max("opened").over(in_order)).alias("session_start"))
+        (slot_spans(events) if spans is None else spans)
+        .withColumns({"opened": F.when(~continues.eqNullSafe(True), F.col("first")), "is_next_slot": is_next_slot})
+        .withColumn("session_start", to_utc(F.max("opened").over(in_order)))
+        .where("is_next_slot")
+        .select("user_id", "slot", "session_start")
     )
     # There are nearly as many slots as events, so they must not be broadcast however small they look.
     return (

@@ -27,6 +27,11 @@ def journal_day(epoch: Column) -> Column:
     return F.least(F.greatest(epoch_day(epoch), F.lit(-1)), F.lit(YEAR_2100 // DAY))
 
 
+def days_around(days: Collection[int]) -> set[int]:
+    """Return some days and those next to them."""
+    return {day + step for day in days for step in (-1, 0, 1)}
+
+
 class Journal:
     """The events streamed so far, each once, partitioned by the ``day`` of their ``timestamp``.
 
@@ -37,22 +42,31 @@ class Journal:
         self._table = TieredTable(spark, f"{output}/journal", f"{schema}, day BIGINT", "day")
         self._fields = [name for name in self._table.columns if name not in ("landed_at", "day")]
 
-    def record(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, set[int]]:
-        """Store a batch's events that no earlier batch had. Return them, and the days on or next to the batch's."""
+    def record(self, events: DataFrame, batch_id: int, at_hand: DataFrame | None = None) -> tuple[DataFrame, set[int]]:
+        """Store a batch's events that no earlier batch had. Return them, and the days on or next to the batch's.
+
+        A caller that has already read records of earlier batches can give them as ``at_hand``, to be searched
+        in place of the journal. They must include every record that the batch repeats.
+        """
         dated = events.withColumn("day", journal_day(F.col("timestamp"))).select(self._table.columns)
         sizes = dict(dated.groupBy("day").count().collect())
-        self._table.append(self._first_arrivals(dated, sizes, batch_id), batch_id)
-        return self._table.read_batch(batch_id), {day + step for day in sizes for step in (-1, 0, 1)}
+        self._table.append(self._first_arrivals(dated, sizes, batch_id, at_hand), batch_id)
+        return self._table.read_batch(batch_id), days_around(sizes)
 
     def on_days(self, days: Collection[int], before: int | None = None) -> DataFrame:
         """Return the recorded events of some days. ``before`` is the id of the current batch, to leave it out."""
         return self._table.read_partitions(days, before)
 
-    def _first_arrivals(self, events: DataFrame, sizes: dict[int, int], batch_id: int) -> DataFrame:
+    def _first_arrivals(
+        self, events: DataFrame, sizes: dict[int, int], batch_id: int, at_hand: DataFrame | None
+    ) -> DataFrame:
         """Drop the repeats. On days with only a few late events, just the records with their hashes are shuffled."""
         days, digest = sorted(sizes, key=sizes.get), F.xxhash64(*self._fields)
         n_quiet = sum(total <= MAX_BROADCAST_HASHES for total in accumulate(map(sizes.get, days)))
-        quiet, busy = (self.on_days(some, batch_id) for some in (days[:n_quiet], days[n_quiet:]))
+        quiet, busy = (
+            self.on_days(some, batch_id) if at_hand is None else at_hand.where(F.col("day").isin(some))
+            for some in (days[:n_quiet], days[n_quiet:])
+        )
         is_quiet = F.col("day").isin(days[:n_quiet])
         wanted = F.broadcast(events.where(is_quiet).select(digest.alias("digest")))
         earlier = quiet.join(wanted, digest == F.col("digest"), "left_semi").union(busy)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vidlake.analytics.affinity import affinity_of_likes
 from vidlake.analytics.first_day import count_early_likes
-from vidlake.analytics.sessions import GAP_SECONDS, sessionize, slot_of
+from vidlake.analytics.sessions import GAP_SECONDS, sessionize, slot_of, slot_spans
 from vidlake.functions.times import DAY, epoch_day, epoch_floor, to_utc
 from vidlake.operators.events import flatten_events, has_both_ids, is_clean, is_type
 from vidlake.operators.joins import skew_join, without_rows
@@ -24,12 +24,13 @@ from vidlake.operators.tagging import TAGGING_TYPES, given_tags
 from vidlake.schemas import EVENT_TYPES
 from vidlake.sources.dataset import read_profiles
 from vidlake.sources.tables import KeyedTable, TieredTable
-from vidlake.streaming.journal import Journal
+from vidlake.streaming.journal import Journal, days_around
 from vidlake.streaming.runner import for_each_batch, replay_log
 from vidlake.workspace import checkpointed, counted, measured, new_folder
 
 VIDEO_BUCKETS = 16
 MAX_TIME_RANGES = 16
+MAX_BROADCAST_SLOTS = 100_000
 
 
 def affinity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -124,23 +125,35 @@ def keep_sessions(log: DataFrame, output: str) -> DataStreamWriter:
     """Keep users' sessions current.
 
     A new event can only extend or join the sessions in its own half hour and the two next to it.
-    Those are rebuilt from their events, and any that lose their start are deleted.
+    Those are rebuilt from their events, and any that lose their start are deleted. A resent event reopens
+    the session that it is in, so the same earlier events also tell which of a batch's are repeats.
     """
     table, journal = sessions_table(log.sparkSession, output), Journal(log.sparkSession, output)
     fields, place, slot = ["user_id", "video_id", "event", "timestamp"], ["user_id", "slot"], F.col("slot")
     event_slot, day_of_slot = slot_of(F.col("timestamp")), epoch_day(slot * GAP_SECONDS)
+    extent = {"days": F.collect_set(day_of_slot), "n_slots": F.count("*")}
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new, days = journal.record(batch, batch_id)
-        new_slots = new.select("user_id", event_slot.alias("slot")).distinct()
-        within_reach = new_slots.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
-        stored = table.read().where(_may_touch(days)).select(*table.keys, "session_end", _each_slot())
-        reopened = checkpointed(stored.join(within_reach, place, "left_semi").drop("slot").distinct())
-        slots, found = measured(reopened.select("user_id", _each_slot()), days=F.collect_set(day_of_slot))
-        earlier = journal.on_days(found["days"], before=batch_id).withColumn("slot", event_slot)
-        events = checkpointed(skew_join(earlier, slots, place, "left_semi").select(fields)).union(new.select(fields))
-        rebuilt = sessionize(events).join(reopened.select(table.keys), table.keys, "full")
-        table.upsert(rebuilt, batch_id, delete_when=F.isnull("n_events"))
+        batch = checkpointed(batch)
+        spans, arrived = measured(slot_spans(batch), **extent)
+        within_reach = spans.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        within_reach = _with_join_hint(within_reach, 3 * arrived["n_slots"])
+        stored = table.read().where(_may_touch(days_around(arrived["days"]))).select(*table.keys, "session_end")
+        reopened = stored.select("*", _each_slot()).join(within_reach, place, "left_semi").drop("slot").distinct()
+        slots, found = measured(reopened.select("user_id", _each_slot(), *_session_bounds()), **extent)
+
+        recorded = journal.on_days(found["days"], before=batch_id).withColumn("slot", event_slot)
+        wanted = _with_join_hint(slots.select(place), found["n_slots"])
+        earlier, at_hand = skew_join(recorded, wanted, place, "left_semi").drop("slot"), None
+        # Repeats are told by their tags and comments too, which cost more to shuffle than to read again.
+        if found["n_slots"] <= MAX_BROADCAST_SLOTS:
+            earlier = at_hand = counted(earlier)[0]
+        new, _ = journal.record(batch, batch_id, at_hand)
+
+        rebuilt = sessionize(earlier.select(fields).union(new.select(fields)), spans.unionByName(slots))
+        first_slots = slots.where(slot == slot_of(F.col("first")))
+        old_keys = first_slots.select("user_id", to_utc(F.col("first")).alias("session_start"))
+        table.upsert(rebuilt.join(old_keys, table.keys, "full"), batch_id, delete_when=F.isnull("n_events"))
 
     return for_each_batch(flatten_events(log, EVENT_TYPES).where(is_clean()), output, revise)
 
@@ -181,7 +194,7 @@ def _traits(events: DataFrame) -> DataFrame:
 
 
 def _session_bounds() -> list[Column]:
-    return [epoch_floor(F.col(name)) for name in ("session_start", "session_end")]
+    return [epoch_floor(F.col("session_start")).alias("first"), epoch_floor(F.col("session_end")).alias("last")]
 
 
 def _may_touch(days: Collection[int]) -> Column:
@@ -199,3 +212,8 @@ def _may_touch(days: Collection[int]) -> Column:
 
 def _each_slot() -> Column:
     return F.explode(F.sequence(*map(slot_of, _session_bounds()))).alias("slot")
+
+
+def _with_join_hint(slots: DataFrame, n_slots: int) -> DataFrame:
+    """Broadcast slots only if they are few. Spark would judge them by the compressed files that they came from."""
+    return slots.hint("broadcast" if n_slots <= MAX_BROADCAST_SLOTS else "merge")
